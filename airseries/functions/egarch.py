@@ -7,6 +7,7 @@ needs the one before through a nonlinear map, which no window function can expre
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,17 @@ MEAN_ABS_NORMAL = math.sqrt(2 / math.pi)
 LOG_VARIANCE_LIMIT = 30.0
 NU_RANGE = (2.05, 500.0)
 
+# The recursion starts from a mean of this many squared residuals, each weighing less by this.
+START_ROWS, _START_DECAY = 75, 0.94
+
 # The search runs on (omega, alpha, gamma, beta, ln(nu - 2), *c).
 _BETA, _SHAPE = 3, 4
 _MAX_TRIALS = 200
-_GAIN_AT_OPTIMUM = 1e-9
+_GAIN_AT_OPTIMUM = 1e-7
 # Past this derivative of h in omega the recursion magnifies its own rounding errors.
 _MAX_SENSITIVITY = 1e5
+# Short series often climb towards that limit. The search gives up after meeting it this often.
+_MAX_UNSTABLE_TRIALS = 3
 
 
 class Fit(NamedTuple):
@@ -34,16 +40,37 @@ class Fit(NamedTuple):
     converged: bool
 
 
-def advance(h: float, levels: np.ndarray, impacts: np.ndarray, beta: float) -> np.ndarray:
-    """Run h = level + impact / exp(h/2) + beta * h once for each level and impact."""
-    exp, limit, path = math.exp, LOG_VARIANCE_LIMIT, []
-    h, beta = float(h), float(beta)
+def start_variance(resid: np.ndarray) -> float:
+    """The variance before the first residual, from the first `START_ROWS` of them."""
+    head = resid[:START_ROWS]
+    return float(np.average(head**2, weights=_START_DECAY ** np.arange(len(head))))
+
+
+def log_variances(
+    resid: np.ndarray,
+    coefficients: Sequence[float],
+    h: float,
+    previous: float | None = None,
+    shift: np.ndarray | float = 0.0,
+) -> np.ndarray:
+    """The log variance at each residual, under (omega, alpha, gamma, beta) and c . x = `shift`.
+
+    `h` and `previous` are the log variance and the residual before the first. At the start of a
+    series there is no such residual, and the first step has no shock terms.
+    """
+    omega, alpha, gamma, beta = map(float, coefficients)
+    before = _delayed(resid, previous or 0.0)
+    impacts = alpha * np.abs(before) + gamma * before
+    levels = np.full(len(resid), omega) + shift
+    levels[int(previous is None) :] -= alpha * MEAN_ABS_NORMAL
+
+    exp, high, low, path = math.exp, LOG_VARIANCE_LIMIT, -LOG_VARIANCE_LIMIT, []
     for level, impact in zip(levels.tolist(), impacts.tolist(), strict=True):
         h = level + impact * exp(-0.5 * h) + beta * h
-        if h > limit:
-            h = limit
-        elif h < -limit:
-            h = -limit
+        if h > high:
+            h = high
+        elif h < low:
+            h = low
         path.append(h)
     return np.array(path)
 
@@ -53,7 +80,7 @@ def default_start(resid: np.ndarray) -> np.ndarray:
     return np.array([0.1 * math.log(np.mean(resid**2)), 0.1, 0.0, 0.9, 8.0])
 
 
-def fit(resid: np.ndarray, start_variance: float, regressors: np.ndarray, start: np.ndarray) -> Fit:
+def fit(resid: np.ndarray, regressors: np.ndarray, start: np.ndarray) -> Fit:
     """Maximise the likelihood by damped Newton steps; the result is never worse than `start`."""
     low, high = np.full(len(start), -np.inf), np.full(len(start), np.inf)
     low[_BETA], high[_BETA] = 0.0, 1.0
@@ -62,18 +89,19 @@ def fit(resid: np.ndarray, start_variance: float, regressors: np.ndarray, start:
     theta[_SHAPE] = math.log(start[_SHAPE] - 2)
 
     with np.errstate(all="ignore"):
-        best = _Likelihood(resid, math.log(start_variance), regressors, theta)
-        usable, converged, damping = best.differentiate(), False, 0.01
+        best = _Likelihood(resid, math.log(start_variance(resid)), regressors, theta)
+        usable, converged, damping, unstable = best.differentiate(), False, 0.01, 0
         for _ in range(_MAX_TRIALS if usable else 0):
             step, gain = _newton_step(best, low, high, damping)
             converged = gain < _GAIN_AT_OPTIMUM
-            if converged or damping > 1e6:
+            if converged or damping > 1e6 or unstable == _MAX_UNSTABLE_TRIALS:
                 break
             trial = best.moved_to(np.clip(best.theta + step, low, high))
-            if trial.loglik > best.loglik and trial.differentiate():
+            better = trial.loglik > best.loglik
+            if better and trial.differentiate():
                 best, damping = trial, damping / 5
             else:
-                damping = max(damping * 8, 1e-9)
+                damping, unstable = max(damping * 8, 1e-9), unstable + better
         estimates = best.theta.copy()
         estimates[_SHAPE] = best.nu
         std_errors = best.robust_errors() if usable else np.full(len(start), np.nan)
@@ -102,13 +130,10 @@ class _Likelihood:
     ) -> None:
         self.resid, self.log_start, self.regressors = resid, log_start, regressors
         self.theta = theta
-        omega, alpha, gamma, beta, shape = theta[: len(TERMS)]
+        shape = theta[_SHAPE]
         self.nu = min(max(2 + math.exp(shape), NU_RANGE[0]), NU_RANGE[1])
-
-        levels = omega + theta[len(TERMS) :] @ regressors
-        levels[1:] -= alpha * MEAN_ABS_NORMAL
-        previous = _delayed(resid)
-        self.h = advance(log_start, levels, alpha * np.abs(previous) + gamma * previous, beta)
+        shift = theta[len(TERMS) :] @ regressors
+        self.h = log_variances(resid, theta[:_SHAPE], log_start, shift=shift)
         self.z = resid * np.exp(-self.h / 2)
         self.surprise = np.log1p(self.z**2 / (self.nu - 2))
         self.loglik = float(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PLAIN_DECIMAL = r"^\d{1,9}+\.?\d*+\z"
 _DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 _DATE_AND_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
@@ -26,7 +27,9 @@ def to_number(text: Column) -> Column:
 
     A plain cast is too generous: it also accepts 'NaN', 'inf', '1d' and hexadecimal floats.
     """
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    # Nearly all text is plain and cannot overflow, which spares it the second cast in `finite`.
+    return F.when(text.rlike(_PLAIN_DECIMAL), number).when(text.rlike(_DECIMAL), finite(number))
 
 
 def to_instant(text: Column, strict: bool = False) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from airseries.functions.numeric import clip, inverse_log
 from airseries.functions.times import DAY_HOURS, add_hours
 from airseries.operators.mean_model import STATE_HOURS
-from airseries.operators.uncertainty import DEFAULT_SAMPLING, Sampling, shock_factors, spread_out
-from airseries.operators.windows import position_from_end, rolling_mean
+from airseries.operators.uncertainty import DEFAULT_SAMPLING, Sampling, shock_factors
+from airseries.operators.windows import position_from_end, rolling_mean, tail_rows
 from airseries.schemas import STATION
 
 # The edges of a sampled band are held within this range, in µg/m³.
@@ -32,9 +32,7 @@ def last_hours(tail: DataFrame, *columns: str) -> DataFrame:
 
 def training_origins(features: DataFrame, models: DataFrame) -> DataFrame:
     """An origin at the end of each modelled station's `log_features`."""
-    tail = features.withColumn("from_end", position_from_end()).where(
-        F.col("from_end") <= STATE_HOURS
-    )
+    tail = tail_rows(features, STATE_HOURS)
     state = F.transform(
         "hours", lambda hour: hour["log_value"] - F.col("missing_coef") * hour["is_missing"]
     )
@@ -66,7 +64,8 @@ def log_path(horizon: int) -> Column:
 def mean_forecast(origins: DataFrame, horizon: int = DAY_HOURS) -> DataFrame:
     """One row per origin and `step`, with that hour as `ts`, its `log_point` and its `point`."""
     step = F.col("step") + 1
-    return origins.select("*", F.posexplode(log_path(horizon)).alias("step", "log_point")).withColumns(
+    steps = origins.select("*", F.posexplode(log_path(horizon)).alias("step", "log_point"))
+    return steps.withColumns(
         {
             "step": step,
             "ts": add_hours(F.col("ts"), step),
@@ -85,7 +84,7 @@ def quantile_forecast(
 
     A path adds a shock of the volatility model to the log forecast; shocks do not feed back.
     """
-    drawn = spread_out(origins).withColumn("factors", shock_factors(horizon, level, sampling))
+    drawn = origins.withColumn("factors", shock_factors(horizon, level, sampling))
     median, lower, upper = (
         F.exp("log_point") * F.get("factors", 3 * (F.col("step") - 1) + i) - F.col("log_offset")
         for i in range(3)
@@ -94,6 +93,15 @@ def quantile_forecast(
     return mean_forecast(drawn, horizon).withColumns(band).drop("factors")
 
 
+def with_history(forecast: DataFrame, series: DataFrame, hours: int = 30) -> DataFrame:
+    """A `quantile_forecast` as `kind` 'forecast', after the series' last hours as 'history'."""
+    history = tail_rows(series, hours).select(STATION, "ts", F.lit("history").alias("kind"), "value")
+    ahead = forecast.withColumns({"kind": F.lit("forecast"), "value": F.col("median")})
+    return history.unionByName(
+        ahead.select(*history.columns, "lower", "upper"), allowMissingColumns=True
+    )
+
+
 def realised_volatility(residuals: DataFrame) -> DataFrame:
     """Add `volatility`, the mean absolute `resid` of the last 72 rows, and their count `n`."""
     return rolling_mean(residuals, F.abs("resid"), "volatility", RECENT_ROWS, MIN_RECENT_ROWS)

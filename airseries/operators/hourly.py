@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from airseries.functions.numeric import TOLERANCE, stable_sum
 from airseries.functions.times import add_hours, hour_index, hour_start, to_local_time
 from airseries.operators.cleaning import dedup_first, valid_measurements, valid_readings
-from airseries.operators.windows import by_time, lag_features, skip_rows, tail_rows
+from airseries.operators.partitioning import spread
+from airseries.operators.windows import by_time, lag_features, so_far, tail_rows
 from airseries.schemas import STATION
 
 # A gap is unrolled in pieces of this many hours, so a stray date cannot build a huge array.
@@ -54,14 +55,17 @@ def pool_hourly_means(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def with_following_gap(hourly: DataFrame) -> DataFrame:
-    """Add `gap_hours`, the empty hours after each observed one, and the `value_after` them."""
-    hour = hour_index(F.col("ts"))
-    return hourly.withColumns(
-        {
-            "gap_hours": F.coalesce(F.lead(hour).over(by_time()) - hour - 1, F.lit(0)),
-            "value_after": F.lead("value").over(by_time()),
-        }
-    )
+    """Add `gap_hours`, the empty hours after each observed one, and the `value_after` them.
+
+    `elapsed`, the hours since the station's first, comes from the same pass.
+    """
+    hour, window = F.col("hour"), by_time()
+    columns = {
+        "gap_hours": F.coalesce(F.lead(hour).over(window) - hour - 1, F.lit(0)),
+        "value_after": F.lead("value").over(window),
+        "elapsed": hour - F.first(hour).over(so_far()),
+    }
+    return hourly.withColumn("hour", hour_index(F.col("ts"))).withColumns(columns).drop("hour")
 
 
 def hourly_grid(hourly: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def hourly_grid(hourly: DataFrame) -> DataFrame:
     gap_hours, piece, observed = F.col("gap_hours"), F.col("piece"), F.col("slot") == 0
     piece_end = F.least(piece + (_PIECE_HOURS - 1), gap_hours)
     return (
-        with_following_gap(hourly)
+        with_following_gap(spread(hourly, STATION))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), gap_hours, F.lit(_PIECE_HOURS))))
         .withColumn("slot", F.explode(F.sequence(piece, piece_end)))
         .select(
@@ -82,6 +86,7 @@ def hourly_grid(hourly: DataFrame) -> DataFrame:
             add_hours(F.col("ts"), F.col("slot")).alias("ts"),
             F.when(observed, F.col("n")).otherwise(0).alias("n"),
             F.when(observed, F.col("value")).alias("value"),
+            (F.col("elapsed") + F.col("slot")).alias("elapsed"),
             "slot",
             "gap_hours",
             F.col("value").alias("value_before"),
@@ -118,7 +123,7 @@ def repair_gaps(hourly: DataFrame, limits: RepairLimits = TRAINING_LIMITS) -> Da
         .when(slot > gap_hours - limits.backward, after)
     )
     return hourly_grid(hourly).select(
-        STATION, "ts", value.alias("value"), (slot == 0).alias("observed")
+        STATION, "ts", value.alias("value"), (slot == 0).alias("observed"), "elapsed"
     )
 
 
@@ -169,7 +174,7 @@ def changed_hours(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def training_series(measurements: DataFrame) -> DataFrame:
     """Each station's repaired hourly series with a one-hour lag, less its lagless first hour."""
-    lagged = skip_rows(lag_features(repair_gaps(training_hours(measurements))))
+    lagged = lag_features(repair_gaps(training_hours(measurements))).where("elapsed > 0")
     local_time = to_local_time(F.col("ts")).alias("local_time")
     return lagged.select(STATION, "ts", local_time, "value", "value_lag1")
 

@@ -53,13 +53,13 @@ def log_features(series: DataFrame) -> DataFrame:
 def _with_changes(series: DataFrame, y: str, x: str, x_delay: int = 0) -> DataFrame:
     """Add the `_CHANGES` of columns `y` and `x`, the latter taken `x_delay` hours earlier."""
     window = by_time()
-    sources = [(column, delay + k) for column, delay in ((y, 0), (x, x_delay)) for k in range(3)]
-    return series.withColumns(
-        {
-            name: F.lag(column, lag).over(window) - F.lag(column, lag + DAY_HOURS).over(window)
-            for name, (column, lag) in zip(_CHANGES, sources, strict=True)
-        }
-    )
+
+    def change(column: str, lag: int) -> Column:
+        later = F.lag(column, lag).over(window) if lag else F.col(column)
+        return later - F.lag(column, lag + DAY_HOURS).over(window)
+
+    changes = [change(y, k) for k in range(3)] + [change(x, x_delay + k) for k in range(3)]
+    return series.withColumns(dict(zip(_CHANGES, changes, strict=True)))
 
 
 def _sums_of_products(columns: Sequence[str]) -> Column:

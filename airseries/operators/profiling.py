@@ -76,41 +76,34 @@ def describe_text(table: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def interval_counts(series: DataFrame) -> DataFrame:
     """How often each spacing, in whole seconds, lies between a station's consecutive readings.
 
-    No window sees a station's raw rows. Repeats of an instant are counted, instants are ordered
-    within their hour, and the step from one hour to the next comes from one row per hour.
+    No window sees a station's raw rows. Repeats of an instant are counted first, and instants
+    are ordered within their hour. An hour has room for under 90 different spacings, and only
+    those tallies meet per station, to measure the step from one hour into the next.
     """
     ts = F.col("ts")
-    instants = series.groupBy(STATION, "ts").count().withColumn("hour", hour_index(ts))
     in_hour = Window.partitionBy(STATION, "hour").orderBy("ts")
-    step = seconds_between(F.lag(ts).over(in_hour), ts)
-    within_hours = instants.withColumn("step", step).select(
-        STATION,
-        F.inline(
-            F.array(_spacing(F.col("step"), F.lit(1)), _spacing(F.lit(0), F.col("count") - 1))
-        ),
+    tallies = (
+        series.groupBy(STATION, "ts")
+        .count()
+        .withColumn("hour", hour_index(ts))
+        .withColumn("step", seconds_between(F.lag(ts).over(in_hour), ts))
+        .groupBy(STATION, "hour", "step")
+        .agg(F.count("*").alias("instants"), F.sum("count").alias("rows"), F.max(ts).alias("ts"))
     )
-    hours = instants.groupBy(STATION, "hour").agg(
-        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
+    earlier_hours = (
+        Window.partitionBy(STATION).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
     )
-    previous = F.lag("last_ts").over(Window.partitionBy(STATION).orderBy("hour"))
-    across_hours = hours.select(
-        STATION, _spacing(seconds_between(previous, F.col("first_ts")), F.lit(1)).alias("spacing")
-    ).select(STATION, "spacing.*")
+    step = F.coalesce("step", seconds_between(F.max(ts).over(earlier_hours), ts))
+    spacings = "stack(2, step, instants, 0L, rows - instants) AS (interval_seconds, occurrences)"
     return (
-        within_hours.unionByName(across_hours)
-        .where(F.col("interval_seconds").isNotNull() & (F.col("occurrences") > 0))
+        tallies.withColumn("step", step)
+        .selectExpr(STATION, spacings)
+        .where("interval_seconds IS NOT NULL AND occurrences > 0")
         .groupBy(STATION, "interval_seconds")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
 
 
-def _spacing(seconds: Column, occurrences: Column) -> Column:
-    return F.struct(
-        seconds.cast("long").alias("interval_seconds"),
-        occurrences.cast("long").alias("occurrences"),
-    )
-
-
 def approx_percentiles(
     rows: DataFrame, keys: Sequence[str], percents: Sequence[float] = PERCENTS
 ) -> DataFrame:

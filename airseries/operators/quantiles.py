@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airseries.functions.numeric import TOLERANCE
+from airseries.operators.partitioning import join_salted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -97,7 +98,7 @@ def box_stats(rows: DataFrame, keys: Sequence[str], reach: float = 1.5) -> DataF
     too_high = value > q3 + reach * (q3 - q1) + TOLERANCE
     inside = F.when(~too_low & ~too_high, value)
     return (
-        counts.join(boxes, list(keys))
+        join_salted(counts, boxes, keys, by="value")
         .groupBy(*keys)
         .agg(
             F.sum("weight").alias("n"),

@@ -178,3 +178,25 @@ def qq_student_t(series: DataFrame, column: str) -> DataFrame:
             F.regr_intercept("sample_quantile", "t_quantile").over(station).alias("intercept"),
         )
     )
+
+
+def band_calibration(standardized: DataFrame, levels: Sequence[float] = (50, 90, 99)) -> DataFrame:
+    """How often `z` stayed within the central `level` percent of its model's shock distribution.
+
+    A well-calibrated model has `coverage_pct` near the level, and as many misses on each side.
+    """
+    nu, z, edge = F.col("nu"), F.col("z"), F.col("edge")
+    quantile = student_t_quantile((100 + F.col("level")) / 200, nu)
+    blocks = in_blocks(standardized.where(nu > 2), "z", ["nu"])
+    return (
+        blocks.withColumn("level", F.explode(F.lit([float(level) for level in levels])))
+        .withColumn("edge", quantile * F.sqrt(1 - 2 / nu))
+        .withColumn("z", F.explode("values"))
+        .groupBy(STATION, "level")
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(z < -edge).alias("below"),
+            F.count_if(z > edge).alias("above"),
+            (100 * F.count_if(F.abs(z) <= edge) / F.count("*")).alias("coverage_pct"),
+        )
+    )

@@ -6,6 +6,7 @@ the 'fourier' kind adds daily and weekly cycles to the log variance.
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,66 +18,54 @@ from airseries.functions.distributions import Z_95, normal_cdf
 from airseries.functions.numeric import MIN_VARIANCE
 from airseries.functions.parsing import finite
 from airseries.operators.vectorized import Batches, list_column, scan_stations
-from airseries.operators.windows import CYCLE_HOURS, by_time, fourier_terms, whole_series
+from airseries.operators.windows import CYCLE_HOURS, fourier_terms
 from airseries.schemas import STATION
 
 MIN_RESIDUALS = 100
 CYCLE_TERMS = tuple(f"c_{wave}{period}" for period in CYCLE_HOURS for wave in ("sin", "cos"))
 
-# The recursion starts from a mean of this many squared residuals, each weighing less by this.
-_START_ROWS, _START_DECAY = 75, 0.94
-
+_RECURSION_TERMS = ("omega", "alpha", "gamma", "beta")
+_ALL_TERMS = [*egarch.TERMS, *CYCLE_TERMS]
 _FIT_COLUMNS = (
-    "kind string, estimates array<double>, std_errors array<double>, loglik double, "
+    "n bigint, kind string, estimates array<double>, std_errors array<double>, loglik double, "
     "last_sigma double, converged boolean, last_resid double"
 )
 
 
-def _with_start(residuals: DataFrame) -> DataFrame:
-    """Add each station's `start_variance` and row count `n`; drop those that start flat."""
-    position, whole = F.col("position"), whole_series()
-    weight = F.when(position < _START_ROWS, F.pow(F.lit(_START_DECAY), position))
-    squares = F.sum(weight * F.col("resid") * F.col("resid")).over(whole)
-    return residuals.withColumns(
-        {"start_variance": squares / F.sum(weight).over(whole), "n": F.count("*").over(whole)}
-    ).where(F.col("start_variance") >= MIN_VARIANCE)
-
-
 def standardized_residuals(residuals: DataFrame) -> DataFrame:
     """Run each station's model over its residuals for `sigma`, `z` and `z_squared`.
 
     The rows must carry the model's coefficients, as they do when `fitted_values` was given the
-    whole model table. `resid` and `nu` are passed on.
+    whole model table. `resid` and `nu` are passed on. A series that starts flat has no rows.
     """
-    alpha = F.col("alpha")
-    previous = F.lag("resid", 1, 0.0).over(by_time())
-    centring = F.when(F.col("position") > 0, alpha * egarch.MEAN_ABS_NORMAL).otherwise(0.0)
-    steps = _with_start(residuals).withColumns(
-        {
-            "level": F.col("omega") - centring,
-            "impact": alpha * F.abs(previous) + F.col("gamma") * previous,
-        }
-    )
     filtered = scan_stations(
-        steps,
-        ["resid", "nu", "start_variance", "level", "impact", "beta"],
+        residuals.withColumn("micros", F.unix_micros("ts")),
+        ["micros", "resid", *egarch.TERMS],
         _filter_station,
-        "location_id bigint, ts timestamp, resid double, nu double, sigma double",
+        "location_id bigint, micros bigint, resid double, nu double, sigma double",
     )
     z = F.col("resid") / F.col("sigma")
-    return filtered.withColumns({"z": z, "z_squared": z * z})
+    ts = F.timestamp_micros("micros").alias("ts")
+    return filtered.select(
+        STATION, ts, "resid", "nu", "sigma", z.alias("z"), (z * z).alias("z_squared")
+    )
 
 
 def _filter_station(batches: Batches) -> Batches:
-    """Only the latest log variance is carried from one batch to the next."""
-    latest = None
-    for batch in batches:
-        if latest is None:
-            latest = math.log(batch["start_variance"][0].as_py())
-        levels, impacts = batch["level"].to_numpy(), batch["impact"].to_numpy()
-        path = egarch.advance(latest, levels, impacts, batch["beta"][0].as_py())
-        latest = path[-1]
-        kept = batch.select([STATION, "ts", "resid", "nu"])
+    """Only the latest log variance and residual are carried from one batch to the next."""
+    head = next(batches)
+    while len(head) < egarch.START_ROWS and (more := next(batches, None)) is not None:
+        head = pa.concat_batches([head, more])
+    variance = egarch.start_variance(head["resid"].to_numpy())
+    if not variance >= MIN_VARIANCE:
+        return
+    coefficients = [head[name][0].as_py() for name in _RECURSION_TERMS]
+    h, previous = math.log(variance), None
+    for batch in chain([head], batches):
+        resid = batch["resid"].to_numpy()
+        path = egarch.log_variances(resid, coefficients, h, previous)
+        h, previous = float(path[-1]), float(resid[-1])
+        kept = batch.select([STATION, "micros", "resid", "nu"])
         yield kept.append_column("sigma", pa.array(np.exp(path / 2)))
 
 
@@ -90,38 +79,35 @@ def fit_candidates(
     best point. `constants` names columns that are the same for a whole station and are kept.
     """
     waves = fourier_terms(F.col("position")) if cycles else {}
-    wave_names, kept = list(waves), [STATION, "n", *constants]
+    wave_names, kept = list(waves), [STATION, *constants]
 
     def fit_station(batches: Batches) -> Batches:
         yield from _fit_station(pa.concat_batches(list(batches)), wave_names, kept)
 
-    rows = _with_start(residuals).where(F.col("n") >= MIN_RESIDUALS).withColumns(waves)
-    schema = f"{rows.select(kept).schema.toNullable().toDDL()}, {_FIT_COLUMNS}"
-    columns = ["n", *constants, "resid", "start_variance", *wave_names]
-    fits = scan_stations(rows, columns, fit_station, schema)
+    schema = f"{residuals.select(kept).schema.toNullable().toDDL()}, {_FIT_COLUMNS}"
+    columns = [*constants, "resid", *wave_names]
+    fits = scan_stations(residuals.withColumns(waves), columns, fit_station, schema)
 
     terms, loglik = F.size("estimates"), F.col("loglik")
-    coefficients = {name: F.get("estimates", i) for i, name in enumerate(_all_terms())}
+    coefficients = {name: F.get("estimates", i) for i, name in enumerate(_ALL_TERMS)}
     criteria = {"aic": 2 * terms - 2 * loglik, "bic": terms * F.log("n") - 2 * loglik}
     return fits.withColumns(coefficients | criteria)
 
 
-def _all_terms() -> list[str]:
-    return [*egarch.TERMS, *CYCLE_TERMS]
-
-
 def _fit_station(rows: pa.RecordBatch, waves: Sequence[str], kept: Sequence[str]) -> Batches:
-    resid, start_variance = rows["resid"].to_numpy(), rows["start_variance"][0].as_py()
-    no_regressors = np.empty((0, len(resid)))
-    fits = {"plain": egarch.fit(resid, start_variance, no_regressors, egarch.default_start(resid))}
+    resid = rows["resid"].to_numpy()
+    if len(resid) < MIN_RESIDUALS or not egarch.start_variance(resid) >= MIN_VARIANCE:
+        return
+    fits = {"plain": egarch.fit(resid, np.empty((0, len(resid))), egarch.default_start(resid))}
     if waves:
         regressors = np.array([rows[name].to_numpy() for name in waves])
         start = np.concatenate([fits["plain"].estimates, np.zeros(len(waves))])
-        fits["fourier"] = egarch.fit(resid, start_variance, regressors, start)
+        fits["fourier"] = egarch.fit(resid, regressors, start)
     for kind, fit in fits.items():
         yield pa.record_batch(
             {name: rows[name][:1] for name in kept}
             | {
+                "n": [len(resid)],
                 "kind": [kind],
                 "estimates": list_column([fit.estimates]),
                 "std_errors": list_column([fit.std_errors]),
@@ -157,7 +143,7 @@ def volatility_summary(candidates: DataFrame) -> DataFrame:
     """
     estimate, error = F.col("estimate"), F.col("std_error")
     table = F.arrays_zip(
-        F.slice(F.lit(_all_terms()), 1, F.size("estimates")).alias("term"),
+        F.slice(F.lit(_ALL_TERMS), 1, F.size("estimates")).alias("term"),
         F.col("estimates").alias("estimate"),
         F.transform("std_errors", finite).alias("std_error"),
     )

@@ -1,7 +1,9 @@
 """Forecasts from the end of the training series, and measures of forecast quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airseries.functions.numeric import inverse_log
 from airseries.operators import forecast, scoring, uncertainty
 from airseries.operators.mean_model import COEFFICIENTS
 from airseries.operators.uncertainty import Sampling
@@ -16,6 +18,16 @@ def mean_forecast(spark: SparkSession, folder: str, horizon: int = 24) -> DataFr
     return steps.select(STATION, "step", "ts", "log_point", "point")
 
 
+def back_transform_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean forecast under each way of undoing the logarithm, to reconcile older figures."""
+    steps = forecast.mean_forecast(inputs.origins(spark, folder))
+    points = (
+        inverse_log(F.col("log_point"), F.col("log_offset"), mode).alias(f"point_{mode}")
+        for mode in ("exact", "expm1", "exp")
+    )
+    return steps.select(STATION, "step", "ts", *points)
+
+
 def volatility_forecast(
     spark: SparkSession, folder: str, horizon: int = 72, paths: int = 1_000, seed: int = 0
 ) -> DataFrame:
@@ -38,6 +50,12 @@ def quantile_forecast(
     return steps.select(STATION, "step", "ts", "median", "lower", "upper")
 
 
+def quantile_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training series' last 30 hours and, given a model, its median forecast and 90% band."""
+    series = inputs.training_series(spark, folder)
+    return forecast.with_history(quantile_forecast(spark, folder), series)
+
+
 def empirical_band_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Put a band around the 24-hour mean forecast from the station's own past residuals."""
     points = mean_forecast(spark, folder).drop("log_point")

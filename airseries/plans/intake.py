@@ -49,7 +49,8 @@ def reading_id_assignment(
     """The readings that a backfill of the year would insert, with the ids they would get."""
     stored = snapshot.readings(spark, folder)
     candidates = merge.archive_candidates(inputs.archive_year(spark, folder, year))
-    numbered = merge.assign_reading_ids(merge.absent_from(candidates, stored), stored)
+    new = merge.absent_from(candidates, stored)
+    numbered = merge.assign_reading_ids(new, merge.greatest_id(stored))
     return numbered.select("id", STATION, "captured_at_utc", "pm25_value")
 
 

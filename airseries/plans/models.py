@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airseries.functions import egarch
+from airseries.functions.times import hour_index
 from airseries.operators import mean_model, volatility, windows
 from airseries.plans import inputs
 from airseries.schemas import STATION
@@ -21,6 +22,12 @@ def fourier_terms(spark: SparkSession, folder: str) -> DataFrame:
     return positions.withColumns(windows.fourier_terms(F.col("position")))
 
 
+def clock_fourier_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The same regressors by the clock, whose phase stays true to the time of day across gaps."""
+    hours = inputs.residuals(spark, folder).select(STATION, "ts")
+    return hours.withColumns(windows.fourier_terms(hour_index(F.col("ts"))))
+
+
 def fit_seasonal_ar(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the first candidate: a seasonal autoregression on the log series, gaps left open."""
     return mean_model.fit_seasonal_ar(inputs.training_series(spark, folder))

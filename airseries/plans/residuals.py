@@ -64,3 +64,8 @@ def residual_density(spark: SparkSession, folder: str) -> DataFrame:
 def residual_qq(spark: SparkSession, folder: str) -> DataFrame:
     """The standardized residuals against the quantiles of their model's Student-t distribution."""
     return residual_checks.qq_student_t(inputs.standardized(spark, folder), "z")
+
+
+def band_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each saved model's one-step 50%, 90% and 99% bands held, over its whole history."""
+    return residual_checks.band_calibration(inputs.standardized(spark, folder))

@@ -54,6 +54,26 @@ def forecast_timeline(
     return dashboard.forecast_timeline(_origins(spark, folder, HISTORY_HOURS), horizon)
 
 
+def dashboard_bulletin(
+    spark: SparkSession, folder: str, clock: datetime = STATUS_CLOCK
+) -> DataFrame:
+    """The dashboard's texts per station: local times, current and peak value, health outlook."""
+    return dashboard.bulletin(_origins(spark, folder), clock)
+
+
+def refreshed_band_forecast(
+    spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON
+) -> DataFrame:
+    """The served forecast with a log-scale band that starts from the latest readings' volatility."""
+    readings = snapshot.readings(spark, folder)
+    models = dashboard.refresh_volatility_state(
+        hourly.forecast_ready(readings), snapshot.saved_models(spark, folder)
+    )
+    origins = dashboard.serving_origins(readings, models)
+    steps = dashboard.hybrid_forecast(origins, horizon, log_band=True)
+    return steps.select(STATION, "step", "ts", "point", "volatility", "lower", "upper")
+
+
 def _origins(spark: SparkSession, folder: str, history: int = STATE_HOURS) -> DataFrame:
     readings, models = snapshot.readings(spark, folder), snapshot.saved_models(spark, folder)
     return dashboard.serving_origins(readings, models, history)

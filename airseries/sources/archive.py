@@ -3,7 +3,8 @@
 <root>/locationid=<id>/year=<yyyy>/month=<mm>/location-<id>-<yyyymmdd>.csv.gz
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,25 @@ _CSV = {"header": True, "escape": '"', "multiLine": True, "pathGlobFilter": _FIL
 # The longest list of file names that is written into a filter; beyond it a join selects them.
 _MAX_NAMED_FILES = 100_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def coarse_listing(spark: SparkSession) -> Iterator[None]:
+    """Have Spark list folders with one task per core, unless the session says otherwise.
+
+    By default it starts a task for every folder, and in an archive of many small folders the
+    starts take far longer than the listing.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 16))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
 
 def read_archive(
     spark: SparkSession, root: str, stations: Sequence[int] | None = None, year: int | None = None
@@ -33,7 +53,8 @@ def read_archive(
         folders = [f"{root}/{name}" for name in list_folder(spark, root) if name in wanted]
     if not folders:
         return spark.createDataFrame([], ARCHIVE_ROWS)
-    rows = spark.read.schema(_SCHEMA).options(basePath=root, **_CSV).csv(folders)
+    with coarse_listing(spark):
+        rows = spark.read.schema(_SCHEMA).options(basePath=root, **_CSV).csv(folders)
     rows = rows.withColumn("day", _day())
     return rows if year is None else rows.where(F.col("year") == year)
 
@@ -41,9 +62,12 @@ def read_archive(
 def read_newest_days(spark: SparkSession, root: str) -> DataFrame:
     """The rows of each station's newest file. The files are chosen by name, unopened."""
     name = F.col("_metadata.file_name")
+    with coarse_listing(spark):
+        listed = spark.read.load(
+            root, "binaryFile", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True
+        )
     newest = (
-        spark.read.load(root, "binaryFile", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
-        .groupBy(F.regexp_extract(name, r"^(.*)-", 1))
+        listed.groupBy(F.regexp_extract(name, r"^(.*)-", 1))
         .agg(F.max(name).alias("file_name"))
         .select("file_name")
     )

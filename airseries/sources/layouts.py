@@ -7,6 +7,7 @@ from airseries.sources.warehouse import Layout
 MEASUREMENTS = Layout("measurements", schemas.MEASUREMENTS, partitions=("year", "month"))
 
 # `origin` names the writer of a row: 'archive', 'live', or 'stored' for an imported one.
+# Each batch's ids lie above those of the batches before it.
 READINGS = Layout("readings", f"{schemas.READINGS}, origin string", time_column="captured_at_utc")
 
 DISTINCT_READINGS = Layout(

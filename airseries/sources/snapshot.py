@@ -44,5 +44,11 @@ def saved_models(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "saved_models", schemas.MODELS)
 
 
+def write(rows: DataFrame, folder: str, name: str) -> None:
+    """Add a table to a snapshot. It is an error if the snapshot has it already."""
+    spelt = rows.withColumnRenamed("ingestion_datetime", _MISSPELT_INGESTION)
+    spelt.write.parquet(f"{folder}/{name}.parquet")
+
+
 def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")

@@ -8,8 +8,9 @@ system that renames folders atomically.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 _BATCH, _MONTH = "batch", "utc_month"
 _NUMBER_DIGITS = 8
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -69,12 +71,14 @@ class Table:
         """The number of the last batch, 0 for a new table."""
         return len(self.labels())
 
-    def read(self, after: int = 0, label: str | None = None) -> DataFrame:
-        """The current rows: all, those written `after` a version, or those of one batch."""
-        rows = self._scan().where(F.col(_BATCH) >= f"{after + 1:0{_NUMBER_DIGITS}}")
-        if label is not None:
-            rows = rows.where(F.substr(_BATCH, F.lit(_NUMBER_DIGITS + 2)) == label)
-        return self._current(rows)
+    def read(self, after: int = 0) -> DataFrame:
+        """The current rows, or those of them that were written `after` a version."""
+        return self._read_batches(after + 1, self.version())
+
+    def read_batch(self, label: str) -> DataFrame:
+        """The rows that one write added."""
+        number = self.labels().index(label) + 1
+        return self._read_batches(number, number)
 
     def match(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Freeze `rows`, and return them together with the stored rows that share a key.
@@ -87,8 +91,11 @@ class Table:
         count, months = frozen.agg(F.count("*"), F.collect_set(month)).first()
         keys = frozen.select(*key)
         keys = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-        stored = self._scan().where(F.col(_MONTH).isin(months)).join(keys, list(key), "left_semi")
-        return frozen, self._current(stored)
+
+        def matching(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col(_MONTH).isin(months)).join(keys, list(key), "left_semi")
+
+        return frozen, self._read_batches(1, self.version(), matching)
 
     def write(self, rows: DataFrame, label: str | None = None) -> str:
         """Add the rows as one batch and return its label. A label is only ever written once."""
@@ -102,25 +109,51 @@ class Table:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
         if self.layout.time_column:
             typed = typed.withColumn(_MONTH, month_number(F.col(self.layout.time_column)))
+        # Rebalancing merges small partitions and splits hot ones, so files come out well sized.
+        writer = typed.hint("rebalance", *self._partitions).write.partitionBy(self._partitions)
         hidden = f"{self.location}/_unfinished-{uuid.uuid4().hex}"
-        typed.write.partitionBy(self._partitions).parquet(hidden)
-        batch = f"{len(labels) + 1:0{_NUMBER_DIGITS}}-{label}"
-        files.rename(self.spark, hidden, f"{self.location}/{_BATCH}={batch}")
-        self.spark.catalog.recoverPartitions(self.name)
+        writer.parquet(hidden)
+        folder = f"{_BATCH}={len(labels) + 1:0{_NUMBER_DIGITS}}-{label}"
+        files.rename(self.spark, hidden, f"{self.location}/{folder}")
+        self._register(folder)
         return label
 
-    def _scan(self) -> DataFrame:
-        """The batches that exist now; a later write does not change what this frame returns."""
-        end = f"{self.version() + 1:0{_NUMBER_DIGITS}}"
-        return self.spark.table(self.name).where(F.col(_BATCH) < end)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if self.layout.key:
+    def _register(self, batch_folder: str) -> None:
+        """Tell the catalog of one batch's partitions, without listing those of all the others."""
+        folders = [batch_folder]
+        for column in self._partitions:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_folder(self.spark, f"{self.location}/{folder}")
+                if name.startswith(f"{column}=")
+            ]
+        if folders:
+            partitions = " ".join(map(_partition_clause, folders))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+
+    def _read_batches(
+        self, first: int, last: int, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The batches are fixed here, so a later write does not change what the frame returns."""
+        low, high = (f"{number:0{_NUMBER_DIGITS}}" for number in (first, last + 1))
+        rows = self.spark.table(self.name).where(f"{_BATCH} >= '{low}' AND {_BATCH} < '{high}'")
+        rows = narrow(rows) if narrow else rows
+        if self.layout.key and last > first:
             newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(_BATCH))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
+            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
         return rows.select(*(field.name for field in self._fields))
 
 
+def _partition_clause(folder: str) -> str:
+    """The SQL for a path of `column=value` folders."""
+    terms = []
+    for column, _, value in (level.partition("=") for level in folder.split("/")):
+        quoted = re.sub(r"(['\\])", r"\\\1", unquote(value))
+        terms.append(f"{column} = NULL" if value == _NULL_FOLDER else f"{column} = '{quoted}'")
+    return f"PARTITION ({', '.join(terms)})"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A catalog database whose tables lie under `root`."""
