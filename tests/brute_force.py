@@ -72,7 +72,7 @@ def least_mean_square(y: np.ndarray, x: np.ndarray) -> float:
         return np.mean((rows[:, 0] - rows[:, 1:] @ ar) ** 2)
 
     centre = 0.0
-    for reach in (12, 0.2, 0.004):
+    for reach in 12 / 50 ** np.arange(5):
         centre = min(np.linspace(centre - reach, centre + reach, 121), key=best_for)
     return best_for(centre)
 

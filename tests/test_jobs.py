@@ -49,9 +49,11 @@ def test_the_earlier_write_wins_and_ids_run_on_past_an_empty_write(spark, wareho
 
 def test_live_sync_stores_the_whole_results_of_the_first_poll(spark, odd):
     inserted = to_pandas(dry_runs.live_sync(spark, odd))
-    merged = brute_force.stated("history_live_merge", odd).query("origin == 'live'")
-    expected = merged.merge(brute_force.stated("live_readings", odd))
-    assert inserted.iloc[:, :4].equals(expected.iloc[:, :4])
+    stored, key = brute_force.stated("stored_readings", odd), ["location_id", "captured_at_utc"]
+    polled = brute_force.stated("live_readings", odd).merge(stored[[*key, "id"]], "left")
+    expected = polled[polled.id.isna()].sort_values(key[::-1], ignore_index=True)
+    assert inserted[[*key, "pm25_value"]].equals(expected[[*key, "pm25_value"]])
+    assert (inserted.id - stored.id.max()).tolist() == list(range(1, len(expected) + 1))
     results = expected.results.map(json.loads).tolist()
     assert inserted.raw_json.map(json.loads).tolist() == results
     assert inserted.result_count.tolist() == [len(array) for array in results]

@@ -58,7 +58,12 @@ def test_known_coefficients_are_recovered(spark):
 def test_summary_follows_from_its_estimates(spark, odd):
     stations = brute_force.per_station("log_features", odd)
     summary = to_pandas(models.mean_model_summary(spark, odd))
-    assert set(summary.location_id) == {1, 2, 5, -14, 2**40}
+    assert set(summary.location_id) == {
+        station
+        for station, features in stations.items()
+        if len(features) >= 126
+        and brute_force.least_mean_square(*brute_force.mean_model_changes(features)) >= 1e-12
+    }
     for station, terms in summary.set_index("term").groupby("location_id"):
         y, x = brute_force.mean_model_changes(stations[station])
 

@@ -24,11 +24,11 @@ def fittable(folder):
     }
 
 
-def generated_residuals(spark, *cycle_sizes):
+def generated_residuals(spark, hours, *cycle_sizes):
     """Series of one known model, each with a daily cycle of the given size in its log variance."""
     stations = []
     for size in cycle_sizes:
-        shocks = np.random.default_rng(11).standard_t(6, 6_000) * math.sqrt(4 / 6)
+        shocks = np.random.default_rng(11).standard_t(6, hours) * math.sqrt(4 / 6)
         h, z, values = 0.0, 0.0, []
         for t, shock in enumerate(shocks):
             h = 0.02 + 0.2 * (abs(z) - math.sqrt(2 / math.pi)) - 0.05 * z + 0.9 * h
@@ -61,18 +61,20 @@ def test_both_fits_are_local_optima(spark, request, snapshot_name):
 
 
 def test_a_known_model_is_recovered_and_the_right_kind_is_chosen(spark):
-    _, both = generated_residuals(spark, 0.0, 0.15)
+    (plain, _), both = generated_residuals(spark, 30_000, 0.0, 0.15)
     chosen = to_pandas(volatility.select_model(volatility.fit_candidates(both), "bic"))
     assert chosen.kind.tolist() == ["plain", "fourier"]
     assert chosen.converged.all()
+    truth = np.array([0.02, 0.2, -0.05, 0.9, 6])
+    assert chosen.loglik[0] >= brute_force.row_logliks(plain, truth).sum()
     found = chosen[["omega", "alpha", "gamma", "beta"]]
-    np.testing.assert_allclose(found, [[0.02, 0.2, -0.05, 0.9]] * 2, atol=0.04)
+    np.testing.assert_allclose(found, [truth[:4]] * 2, atol=0.04)
     np.testing.assert_allclose(chosen.nu, 6, atol=1)
     np.testing.assert_allclose(chosen.c_sin24, [np.nan, 0.15], atol=0.03)
 
 
 def test_standard_errors_match_a_numerical_sandwich(spark):
-    (resid,), frame = generated_residuals(spark, 0.1)
+    (resid,), frame = generated_residuals(spark, 3_000, 0.1)
     summary = to_pandas(volatility.volatility_summary(volatility.fit_candidates(frame)))
     for _, rows in summary.groupby("kind"):
         rows = rows.set_index("term").loc[FOURIER_TERMS[: len(rows)]]
