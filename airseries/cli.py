@@ -189,7 +189,10 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "train": (_train, (*_WAREHOUSE, "--clock", "--output")),
     "status": (_status, (*_WAREHOUSE, "--clock", "--output")),
     "forecast": (_forecast, (*_WAREHOUSE, "--horizon", "--output")),
-    "run": (_run, ("name", *_WAREHOUSE, *_ARCHIVE, "--payloads", "--clock", "--horizon", "--output")),
+    "run": (
+        _run,
+        ("name", *_WAREHOUSE, *_ARCHIVE, "--payloads", "--clock", "--horizon", "--output"),
+    ),
     "cycle": (_cycle, (*_WAREHOUSE, "--payloads", *_STREAM, "--renew")),
     "watch": (_watch, (*_WAREHOUSE, "--archive", *_STREAM)),
     "stations": (_stations, ("--catalog", "--area", "--lookup", "--output")),
@@ -223,7 +226,7 @@ def _parser() -> ArgumentParser:
         },
         "--horizon": {"type": int, "default": dashboard.DEFAULT_HORIZON, "help": "hours, 1 to 72"},
         "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
-        "--every": {"default": SYNC_INTERVAL, "help": "time between batches (default: %(default)s)"},
+        "--every": {"default": SYNC_INTERVAL, "help": "batch interval (default: %(default)s)"},
         "--drain": {"action": "store_true", "help": "handle what has landed, then stop"},
         "--renew": {"choices": ("audits", "advisories"), "default": "audits"},
         "--output": {"help": "new folder to write the whole result to, as Parquet"},

@@ -74,7 +74,10 @@ def _refresh(
             seen = [int(version) for version in label.removeprefix(_LABEL_PREFIX).split("-")]
     if seen == versions:
         return
-    added = [source.read(after=version) for source, version in zip(sources, seen, strict=True)]
+    added = [
+        source.read(after, until)
+        for source, after, until in zip(sources, seen, versions, strict=True)
+    ]
     narrow = _narrow_to(added) if any(seen) else _keep_all
     target.write(compute(narrow, added), _LABEL_PREFIX + "-".join(map(str, versions)))
 

@@ -95,7 +95,8 @@ def quantile_forecast(
 
 def with_history(forecast: DataFrame, series: DataFrame, hours: int = 30) -> DataFrame:
     """A `quantile_forecast` as `kind` 'forecast', after the series' last hours as 'history'."""
-    history = tail_rows(series, hours).select(STATION, "ts", F.lit("history").alias("kind"), "value")
+    recent = tail_rows(series, hours)
+    history = recent.select(STATION, "ts", F.lit("history").alias("kind"), "value")
     ahead = forecast.withColumns({"kind": F.lit("forecast"), "value": F.col("median")})
     return history.unionByName(
         ahead.select(*history.columns, "lower", "upper"), allowMissingColumns=True

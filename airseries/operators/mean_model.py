@@ -88,7 +88,14 @@ def _solved(sums: DataFrame, third: str) -> DataFrame:
 
 
 def _solve_all(products: pa.Array) -> pa.Array:
-    return list_column([_solve(_symmetric(triangle)) for triangle in list_rows(products)])
+    """A station whose numbers defeat the solver gets nulls and does not stop the others."""
+    solutions = []
+    for triangle in list_rows(products):
+        try:
+            solutions.append(_solve(_symmetric(triangle)))
+        except np.linalg.LinAlgError:
+            solutions.append(None)
+    return list_column(solutions)
 
 
 def _solve(products: np.ndarray) -> np.ndarray:

@@ -64,7 +64,7 @@ def dashboard_bulletin(
 def refreshed_band_forecast(
     spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
-    """The served forecast with a log-scale band that starts from the latest readings' volatility."""
+    """The served forecast with a log-scale band that starts from the latest volatility."""
     readings = snapshot.readings(spark, folder)
     models = dashboard.refresh_volatility_state(
         hourly.forecast_ready(readings), snapshot.saved_models(spark, folder)

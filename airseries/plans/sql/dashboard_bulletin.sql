@@ -1,8 +1,8 @@
 -- uses: served_points, dashboard_status
 WITH peaks AS (
     SELECT location_id, max(point) AS peak, min(ts) AS peak_ts
-    FROM (FROM served_points
-          QUALIFY ln(point + 0.005) >= max(ln(point + 0.005)) OVER (PARTITION BY location_id) - 1e-9)
+    FROM (SELECT *, ln(point + 0.005) AS u FROM served_points
+          QUALIFY u >= max(u) OVER (PARTITION BY location_id) - 1e-9)
     GROUP BY ALL
 )
 SELECT location_id, 'Friday, 02 Jan 2026' AS date_label, '03:30' AS clock_label,
@@ -11,5 +11,6 @@ SELECT location_id, 'Friday, 02 Jan 2026' AS date_label, '03:30' AS clock_label,
        concat(round_even(peak * 10, 0) / 10 + 0.0, ' µg/m³') AS peak_label,
        strftime(peak_ts + INTERVAL 3 HOUR, '%H:00') AS peak_hour_label,
        concat(if(peak * 10 > 350.5, 'Health Advisory: Pollution levels are expected to spike. ',
-                 'Clear Air Outlook: Conditions are expected to remain stable. '), advice) AS outlook
+                 'Clear Air Outlook: Conditions are expected to remain stable. '),
+              advice) AS outlook
 FROM peaks JOIN dashboard_status USING (location_id)

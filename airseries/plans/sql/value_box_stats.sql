@@ -8,7 +8,8 @@ WITH raw AS (
     FROM raw
     GROUP BY ALL
 ), fenced AS (
-    SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 AS low, value > q3 + 1.5 * (q3 - q1) + 1e-9 AS high
+    SELECT *, value < q1 - 1.5 * (q3 - q1) - 1e-9 AS low,
+           value > q3 + 1.5 * (q3 - q1) + 1e-9 AS high
     FROM raw JOIN boxes USING (location_id)
 )
 SELECT location_id, n, q1, median, q3,

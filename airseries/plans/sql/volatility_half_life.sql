@@ -11,7 +11,8 @@ WITH centred AS (
     JOIN centred b ON b.location_id = a.location_id AND b.position = a.position - lag
     GROUP BY ALL
 ), correlations AS (
-    SELECT *, if(varies, total / first(total) OVER (PARTITION BY location_id ORDER BY lag), NULL) AS r
+    SELECT *,
+           if(varies, total / first(total) OVER (PARTITION BY location_id ORDER BY lag), NULL) AS r
     FROM sums
 )
 SELECT location_id, n, min(lag) FILTER (r < 0.5) AS half_life,

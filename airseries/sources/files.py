@@ -36,6 +36,7 @@ def concatenate(
 ) -> None:
     """Write one file from the bytes of the parts, streamed through a fixed buffer."""
     system, path = _resolve(spark, target)
+    copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
     output = system.create(path)
     try:
         output.write(header.encode())
@@ -43,7 +44,7 @@ def concatenate(
             part_system, part_path = _resolve(spark, part)
             stream = part_system.open(part_path)
             try:
-                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
+                copy_bytes(stream, output, _COPY_BUFFER_BYTES)
             finally:
                 stream.close()
         output.write(footer.encode())

@@ -24,10 +24,13 @@ from airseries.sources.scratch import freeze
 MAX_BROADCAST_KEYS = 1_000_000
 
 _BATCH, _MONTH = "batch", "utc_month"
-_NUMBER_DIGITS = 8
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table in the meantime. Nothing was stored; run the job again."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """What a table holds and how it is laid out.
@@ -48,8 +51,9 @@ class Table:
 
     def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout) -> None:
         self.spark, self.name, self.location, self.layout = spark, name, location, layout
-        self._fields = StructType.fromDDL(layout.schema).fields
+        self._schema = StructType.fromDDL(layout.schema)
         self._partitions = [*layout.partitions, *([_MONTH] if layout.time_column else [])]
+        self._registered = 0
 
     def create(self) -> None:
         """Declare the table if the catalog lacks it, and register the batches it already has."""
@@ -57,23 +61,31 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.schema}, {_BATCH} string{month})"
             f" USING parquet PARTITIONED BY ({', '.join([_BATCH, *self._partitions])})"
-            " LOCATION {location}",
-            location=files.make_folder(self.spark, self.location),
+            f" LOCATION {_quoted(files.make_folder(self.spark, self.location))}"
         )
-        self.spark.catalog.recoverPartitions(self.name)
+        self._registered = len(self._batch_folders())
+        if self._registered:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def labels(self) -> list[str]:
-        """The labels of the batches from the first to the last. Their count is the `version`."""
-        folders = files.list_folder(self.spark, self.location)
-        return [name.partition("-")[2] for name in folders if name.startswith(f"{_BATCH}=")]
+        """The labels of the batches, from the first to the last.
+
+        The folders are the truth. Any that the catalog has not heard of yet, because another
+        process wrote them or a write died just after its rename, are registered here.
+        """
+        folders = self._batch_folders()
+        for folder in folders[self._registered :]:
+            self._register(folder)
+        self._registered = len(folders)
+        return [folder.partition("-")[2] for folder in folders]
 
     def version(self) -> int:
         """The number of the last batch, 0 for a new table."""
         return len(self.labels())
 
-    def read(self, after: int = 0) -> DataFrame:
-        """The current rows, or those of them that were written `after` a version."""
-        return self._read_batches(after + 1, self.version())
+    def read(self, after: int = 0, until: int | None = None) -> DataFrame:
+        """The current rows, or those that were written `after` one version and `until` another."""
+        return self._read_batches(after + 1, self.version() if until is None else until)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one write added."""
@@ -83,40 +95,51 @@ class Table:
     def match(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Freeze `rows`, and return them together with the stored rows that share a key.
 
-        The key must include the time column. Only the months that `rows` touch are read, and
-        up to `MAX_BROADCAST_KEYS` the stored rows are filtered where they lie, not shuffled.
+        The key must include the time column, as only the months that `rows` touch are read. Up
+        to `MAX_BROADCAST_KEYS` the stored rows are filtered where they lie. Beyond that, a table
+        without a key gives those months whole: it may repeat one row without end, so its rows
+        should be aggregated before they are shuffled.
         """
         frozen = freeze(rows)
         month = month_number(F.col(self.layout.time_column))
-        count, months = frozen.agg(F.count("*"), F.collect_set(month)).first()
-        keys = frozen.select(*key)
-        keys = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+        sizes = dict(frozen.groupBy(month).count().collect())
 
         def matching(stored: DataFrame) -> DataFrame:
-            return stored.where(F.col(_MONTH).isin(months)).join(keys, list(key), "left_semi")
+            nearby, keys = stored.where(F.col(_MONTH).isin(list(sizes))), frozen.select(*key)
+            if sum(sizes.values()) <= MAX_BROADCAST_KEYS:
+                return nearby.join(F.broadcast(keys), list(key), "left_semi")
+            return nearby.join(keys, list(key), "left_semi") if self.layout.key else nearby
 
         return frozen, self._read_batches(1, self.version(), matching)
 
-    def write(self, rows: DataFrame, label: str | None = None) -> str:
-        """Add the rows as one batch and return its label. A label is only ever written once."""
+    def write(self, rows: DataFrame, label: str | None = None, based_on: int | None = None) -> str:
+        """Add the rows as one batch and return its label. A label is only ever written once.
+
+        `based_on` is the version that the rows were worked out from; the write is refused if
+        the table has moved on since.
+        """
         label = label or uuid.uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        labels = self.labels()
-        if label in labels:
+        if label in self.labels():
             return label
 
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        typed = rows.select(self._schema.names).to(self._schema)
         if self.layout.time_column:
             typed = typed.withColumn(_MONTH, month_number(F.col(self.layout.time_column)))
-        # Rebalancing merges small partitions and splits hot ones, so files come out well sized.
-        writer = typed.hint("rebalance", *self._partitions).write.partitionBy(self._partitions)
         hidden = f"{self.location}/_unfinished-{uuid.uuid4().hex}"
-        writer.parquet(hidden)
-        folder = f"{_BATCH}={len(labels) + 1:0{_NUMBER_DIGITS}}-{label}"
+        typed.write.partitionBy(self._partitions).parquet(hidden)
+
+        version = self.version()
+        if based_on not in (None, version):
+            raise ConcurrentWriteError(f"{self.name} went from version {based_on} to {version}")
+        folder = f"{_BATCH}={_number(version + 1)}-{label}"
         files.rename(self.spark, hidden, f"{self.location}/{folder}")
-        self._register(folder)
-        return label
+        return self.labels()[version]
+
+    def _batch_folders(self) -> list[str]:
+        names = files.list_folder(self.spark, self.location)
+        return [name for name in names if name.startswith(f"{_BATCH}=")]
 
     def _register(self, batch_folder: str) -> None:
         """Tell the catalog of one batch's partitions, without listing those of all the others."""
@@ -136,22 +159,13 @@ class Table:
         self, first: int, last: int, narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The batches are fixed here, so a later write does not change what the frame returns."""
-        low, high = (f"{number:0{_NUMBER_DIGITS}}" for number in (first, last + 1))
-        rows = self.spark.table(self.name).where(f"{_BATCH} >= '{low}' AND {_BATCH} < '{high}'")
+        wanted = f"{_BATCH} >= '{_number(first)}' AND {_BATCH} < '{_number(last + 1)}'"
+        rows = self.spark.table(self.name).where(wanted)
         rows = narrow(rows) if narrow else rows
         if self.layout.key and last > first:
             newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(_BATCH))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.select(*(field.name for field in self._fields))
-
-
-def _partition_clause(folder: str) -> str:
-    """The SQL for a path of `column=value` folders."""
-    terms = []
-    for column, _, value in (level.partition("=") for level in folder.split("/")):
-        quoted = re.sub(r"(['\\])", r"\\\1", unquote(value))
-        terms.append(f"{column} = NULL" if value == _NULL_FOLDER else f"{column} = '{quoted}'")
-    return f"PARTITION ({', '.join(terms)})"
+        return rows.select(self._schema.names)
 
 
 @dataclass(frozen=True)
@@ -164,11 +178,27 @@ class Warehouse:
 
     def table(self, layout: Layout) -> Table:
         """The table with this layout; it and the database are created if they are absent."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{root}}",
-            root=files.make_folder(self.spark, self.root),
-        )
+        root = _quoted(files.make_folder(self.spark, self.root))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {root}")
         name, location = f"{self.database}.{layout.name}", f"{self.root}/{layout.name}"
         table = Table(self.spark, name, location, layout)
         table.create()
         return table
+
+
+def _number(version: int) -> str:
+    """Padded, so that batches sort in the order in which they were written."""
+    return f"{version:08}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_clause(folder: str) -> str:
+    """The SQL for a path of `column=value` folders."""
+    terms = (
+        f"{column} = {'NULL' if value == _NULL_FOLDER else _quoted(unquote(value))}"
+        for column, _, value in (level.partition("=") for level in folder.split("/"))
+    )
+    return f"PARTITION ({', '.join(terms)})"

@@ -54,7 +54,7 @@ def start_sync_and_forecast(
 def start_reading_dedup(
     payloads: DataFrame, emitted: Table, checkpoint: str, every: str | None = SYNC_INTERVAL
 ) -> StreamingQuery:
-    """Append a reading to `emitted` when a poll first gives its station and instant, never again."""
+    """Append a reading to `emitted` the first time that a poll gives its station and instant."""
     key = ("ts", STATION)
 
     def emit(batch: DataFrame, label: str) -> None:

@@ -11,7 +11,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_a_named_query_is_written_whole(odd, tmp_path):
     main(["query", "data_reliability", "--snapshot", odd, "--output", str(tmp_path / "out")])
-    assert len(pd.read_parquet(tmp_path / "out")) == len(brute_force.stated("data_reliability", odd))
+    expected = brute_force.stated("data_reliability", odd)
+    assert len(pd.read_parquet(tmp_path / "out")) == len(expected)
 
 
 def test_from_archive_and_live_responses_to_status_and_snapshot(odd, warehouse, tmp_path, capsys):
@@ -20,7 +21,8 @@ def test_from_archive_and_live_responses_to_status_and_snapshot(odd, warehouse,
     main(["backfill", *target, "--archive", root, "--year", "2025", "--stations", "8"])
     main(["sync", *target, "--payloads", f"{odd}/live_payloads.parquet"])
     main(["status", *target, "--clock", odd_network.hour(47).isoformat()])
-    station_8 = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("|8 "))
+    shown = capsys.readouterr().out.splitlines()
+    station_8 = next(line for line in shown if line.startswith("|8 "))
     assert "Unhealthy" in station_8 and "Delayed" in station_8
 
     main(["export", *target, "--snapshot", str(tmp_path / "snapshot")])
@@ -29,7 +31,8 @@ def test_from_archive_and_live_responses_to_status_and_snapshot(odd, warehouse,
 
 
 def test_stations_exports_the_lookup_of_an_area(tmp_path):
-    record = {"record_no": 1, "id": 5, "name": "Mill", "coordinates": {"latitude": 1, "longitude": 2}}
+    place = {"latitude": 1, "longitude": 2}
+    record = {"record_no": 1, "id": 5, "name": "Mill", "coordinates": place}
     (tmp_path / "catalog.json").write_text(json.dumps(record))
     lookup = tmp_path / "lookup.json"
     area = ["--area", "0", "0", "3", "3"]

@@ -38,7 +38,7 @@ def test_to_instant_honours_offsets_and_assumes_utc(spark):
 
 
 def test_to_instant_refuses_other_text(spark):
-    texts = ["2025-03-09", "now", "2025-3-9T02:30:00", "2025-02-30T10:00:00", "2025-03-09T02:30 EAT"]
+    texts = ["2025-03-09", "now", "2025-3-9T02:30", "2025-02-30T10:00:00", "2025-03-09T02:30 EAT"]
     assert set(evaluate(spark, parsing.to_instant(F.col("x")), texts)) == {None}
     strict = parsing.to_instant(F.col("x"), strict=True)
     assert evaluate(spark, strict, [None, "2025-03-09 02:30"]) == [None, utc(2025, 3, 9, 2, 30)]

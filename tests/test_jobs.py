@@ -60,7 +60,9 @@ def test_live_sync_stores_the_whole_results_of_the_first_poll(spark, odd):
 
 
 @pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_a_refreshed_series_equals_a_recomputed_one(spark, odd, warehouse, monkeypatch, broadcast_limit):
+def test_a_refreshed_series_equals_a_recomputed_one(
+    spark, odd, warehouse, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(refresh, "MAX_BROADCAST_KEYS", broadcast_limit)
     readings = ingest.import_snapshot(odd, layouts.READINGS, warehouse)
     stored = warehouse.table(layouts.HOURLY_SERIES)
@@ -105,8 +107,8 @@ def test_a_run_that_stops_after_every_stage_equals_an_unbroken_one(
 
     write = Table.write
 
-    def write_and_stop(*arguments):
-        raise InterruptedError(write(*arguments))
+    def write_and_stop(*arguments, **options):
+        raise InterruptedError(write(*arguments, **options))
 
     monkeypatch.setattr(Table, "write", write_and_stop)
     for stage in ("load", "backfill", "sync", "train", "forecast"):

@@ -30,7 +30,8 @@ def test_every_station_is_reported_and_fitted_if_it_can_be(report, odd):
     assert report[~report.fitted][[*MODEL_TERMS, "sigma2", "loglik"]].isna().all(axis=None)
     for station, features in stations.items():
         inputs = len(features), (features.is_missing[26:] == 0).sum(), features.log_offset.max()
-        assert tuple(report.loc[station, ["hours", "n_resid", "log_offset"]]) == pytest.approx(inputs)
+        row = report.loc[station]
+        assert (row.hours, row.n_resid, row.log_offset) == pytest.approx(inputs)
 
 
 def test_the_volatility_model_is_fitted_to_the_new_residuals(report, odd):
@@ -60,7 +61,7 @@ def test_publishing_replaces_fitted_stations_with_the_same_models(spark, odd, wa
     after, fitted = to_pandas(models.read()).set_index("location_id"), report.index[report.fitted]
     pd.testing.assert_frame_equal(after.drop(fitted), before.drop(fitted, errors="ignore"))
     terms = list(MODEL_TERMS)
-    pd.testing.assert_frame_equal(after.loc[fitted, terms], report.loc[fitted, terms], rtol=0, atol=0)
+    np.testing.assert_array_equal(after.loc[fitted, terms], report.loc[fitted, terms])
     assert (after.saved_at[fitted] == RUN_CLOCK.replace(tzinfo=None)).all()
 
 

@@ -1,11 +1,10 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from airseries.sources import files
 from airseries.sources import warehouse as warehouse_module
-from airseries.sources.warehouse import Layout
+from airseries.sources.warehouse import ConcurrentWriteError, Layout
 from tests.odd_network import hour
 
 NOTES = Layout("notes", "id bigint, text string")
@@ -13,8 +12,8 @@ LATEST_NOTES = replace(NOTES, key=("id",))
 EVENTS = Layout("events", "id bigint, ts timestamp", time_column="ts")
 
 
-def write(table, rows, label=None):
-    return table.write(table.spark.createDataFrame(rows, table.layout.schema), label)
+def write(table, rows, label=None, based_on=None):
+    return table.write(table.spark.createDataFrame(rows, table.layout.schema), label, based_on)
 
 
 def rows_of(frame):
@@ -55,19 +54,32 @@ def test_a_write_that_stops_before_its_rename_leaves_no_rows(warehouse, monkeypa
     assert rows_of(notes.read()) == [(1, "a")]
 
 
-def test_a_new_catalog_finds_the_batches_with_their_odd_partition_values(warehouse):
+def test_a_write_based_on_an_old_version_is_refused(warehouse):
+    notes = warehouse.table(NOTES)
+    write(notes, [(1, "a")], based_on=0)
+    with pytest.raises(ConcurrentWriteError):
+        write(notes, [(1, "b")], based_on=0)
+    assert rows_of(notes.read()) == [(1, "a")]
+
+
+def test_other_catalogs_find_the_batches_with_their_odd_partition_values(warehouse):
     layout = replace(NOTES, partitions=("text",))
     rows = list(enumerate(["01", None, "it's", "a/b=c\\d", "50% {x}"]))
     notes = warehouse.table(layout)
+    opened_before = replace(warehouse, database=f"{warehouse.database}_before").table(layout)
     write(notes, rows)
-    elsewhere = replace(warehouse, database=f"{warehouse.database}_again").table(layout)
-    assert rows_of(notes.read()) == rows_of(elsewhere.read()) == rows
+    opened_after = replace(warehouse, database=f"{warehouse.database}_after").table(layout)
+    assert [rows_of(table.read()) for table in (notes, opened_before, opened_after)] == [rows] * 3
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_match_reads_only_the_months_it_needs(warehouse, tmp_path, monkeypatch, broadcast_limit):
+@pytest.mark.parametrize(
+    ("broadcast_limit", "key", "ids"), [(100, (), [1]), (0, ("id", "ts"), [1]), (0, (), [1, 2])]
+)
+def test_match_reads_only_the_months_it_needs(
+    warehouse, tmp_path, monkeypatch, broadcast_limit, key, ids
+):
     monkeypatch.setattr(warehouse_module, "MAX_BROADCAST_KEYS", broadcast_limit)
-    events = warehouse.table(EVENTS)
+    events = warehouse.table(replace(EVENTS, key=key))
     write(events, [(1, hour(0)), (2, hour(0)), (1, hour(-1)), (3, None)])
     (february,) = tmp_path.rglob("utc_month=202502/*.parquet")
     # Made-up damage, which would fail any job that opened the file.
@@ -76,4 +88,4 @@ def test_match_reads_only_the_months_it_needs(warehouse, tmp_path, monkeypatch,
     asked = warehouse.spark.createDataFrame([(1, hour(0)), (1, hour(5))], EVENTS.schema)
     frozen, stored = events.match(asked, ["id", "ts"])
     assert frozen.count() == 2
-    assert rows_of(stored.select("id", F.unix_seconds("ts"))) == [(1, hour(0).timestamp())]
+    assert sorted(row.id for row in stored.collect()) == ids
