@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airseries.functions.health import SENSOR_MAX
 from airseries.functions.parsing import to_number
-from airseries.operators.columns import stacked, with_parsed
+from airseries.operators.columns import computed_once, stacked
 from airseries.schemas import PM25, STATION
 
 
@@ -22,7 +22,7 @@ def select_series(
 def type_measurements(measurements: DataFrame) -> DataFrame:
     """Turn `value` into a number, null if unreadable, and name the reading's time `ts`."""
     renamed = measurements.withColumnRenamed("datetime", "ts")
-    return with_parsed(renamed, "value", to_number(F.col("value")))
+    return computed_once(renamed, "value", to_number(F.col("value")))
 
 
 def filter_valid(series: DataFrame, low: float = 0.0, high: float = SENSOR_MAX) -> DataFrame:
@@ -36,7 +36,7 @@ def filter_positive(series: DataFrame, high: float = SENSOR_MAX) -> DataFrame:
 
 
 def _placed(series: DataFrame) -> DataFrame:
-    return series.where(F.col(STATION).isNotNull() & F.col("ts").isNotNull())
+    return series.where(f"{STATION} IS NOT NULL AND ts IS NOT NULL")
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:

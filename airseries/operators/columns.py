@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_parsed(frame: DataFrame, name: str, parsed: Column) -> DataFrame:
+def computed_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     """`withColumn` for a costly expression that later filters will test.
 
     Catalyst copies a projected expression into every predicate that mentions it, so a range
     check would parse each text several times. It does not look through a generator.
     """
-    return frame.withColumn(name, F.explode(F.array(parsed)))
+    return frame.withColumn(name, F.explode(F.array(costly)))
 
 
 def stacked(label: str, value: str, columns: dict[str, Column] | dict[int, Column]) -> Column:

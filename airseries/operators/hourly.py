@@ -14,7 +14,7 @@ from airseries.functions.numeric import TOLERANCE, stable_sum
 from airseries.functions.times import add_hours, hour_index, hour_start, to_local_time
 from airseries.operators.cleaning import dedup_first, valid_measurements, valid_readings
 from airseries.operators.partitioning import spread
-from airseries.operators.windows import by_time, lag_features, so_far, tail_rows
+from airseries.operators.windows import by_time, lag_features, so_far, tail_rows, whole_series
 from airseries.schemas import STATION
 
 # A gap is unrolled in pieces of this many hours, so a stray date cannot build a huge array.
@@ -57,54 +57,51 @@ def pool_hourly_means(first: DataFrame, second: DataFrame) -> DataFrame:
 def with_following_gap(hourly: DataFrame) -> DataFrame:
     """Add `gap_hours`, the empty hours after each observed one, and the `value_after` them.
 
-    `elapsed`, the hours since the station's first, comes from the same pass.
+    The same pass counts the hours `elapsed` since the station's first and `remaining` to its last.
     """
     hour, window = F.col("hour"), by_time()
     columns = {
         "gap_hours": F.coalesce(F.lead(hour).over(window) - hour - 1, F.lit(0)),
         "value_after": F.lead("value").over(window),
         "elapsed": hour - F.first(hour).over(so_far()),
+        "remaining": F.last(hour).over(whole_series()) - hour,
     }
     return hourly.withColumn("hour", hour_index(F.col("ts"))).withColumns(columns).drop("hour")
 
 
-def hourly_grid(hourly: DataFrame) -> DataFrame:
-    """Every hour from a station's first to its last; an empty one has `n` 0 and a null `value`.
+def hourly_grid(hourly: DataFrame, tail: int | None = None) -> DataFrame:
+    """Every hour from a station's first to its last, or only the last `tail` of them.
 
-    Each observed hour unrolls the gap that follows it, so no calendar is joined. `slot` counts
-    from 1 through a gap of `gap_hours`, between `value_before` and `value_after`; it is 0 for an
-    observed hour. That is all a repair needs, so none has to search for neighbours.
+    Each observed hour unrolls the gap that follows it, so no calendar is joined. An empty hour
+    has `n` 0 and a null `value`, and its `slot` counts from 1 through a gap of `gap_hours`
+    between `value_before` and `value_after`. No repair has to search for neighbours.
     """
-    gap_hours, piece, observed = F.col("gap_hours"), F.col("piece"), F.col("slot") == 0
-    piece_end = F.least(piece + (_PIECE_HOURS - 1), gap_hours)
+    first_slot = "0L" if tail is None else f"greatest(remaining - {tail - 1}, 0)"
+    pieces = f"explode(sequence({first_slot}, gap_hours, {_PIECE_HOURS})) AS piece"
+    slots = f"explode(sequence(piece, least(piece + {_PIECE_HOURS - 1}, gap_hours))) AS slot"
     return (
         with_following_gap(spread(hourly, STATION))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), gap_hours, F.lit(_PIECE_HOURS))))
-        .withColumn("slot", F.explode(F.sequence(piece, piece_end)))
-        .select(
+        .where(f"{first_slot} <= gap_hours")
+        .selectExpr("*", pieces)
+        .selectExpr("*", slots)
+        .selectExpr(
             STATION,
-            add_hours(F.col("ts"), F.col("slot")).alias("ts"),
-            F.when(observed, F.col("n")).otherwise(0).alias("n"),
-            F.when(observed, F.col("value")).alias("value"),
-            (F.col("elapsed") + F.col("slot")).alias("elapsed"),
+            "timestamp_seconds(unix_seconds(ts) + 3600 * slot) AS ts",
+            "if(slot = 0, n, 0) AS n",
+            "if(slot = 0, value, NULL) AS value",
+            "elapsed + slot AS elapsed",
             "slot",
             "gap_hours",
-            F.col("value").alias("value_before"),
+            "value AS value_before",
             "value_after",
         )
     )
 
 
-def interpolate_linear(hourly: DataFrame) -> DataFrame:
-    """Bridge every gap between observed hours with a straight line, whatever its length."""
-    before, after, slot = F.col("value_before"), F.col("value_after"), F.col("slot")
-    line = before + (after - before) * slot / (F.col("gap_hours") + 1)
-    return hourly_grid(hourly).select(
-        STATION,
-        "ts",
-        "n",
-        F.coalesce("value", line).alias("value"),
-        (slot > 0).alias("interpolated"),
+def interpolate_linear(hourly: DataFrame, tail: int | None = None) -> DataFrame:
+    """Bridge every gap of the `hourly_grid` with a straight line, whatever its length."""
+    return hourly_grid(hourly, tail).selectExpr(
+        STATION, "ts", "n", f"coalesce(value, {_line(0)}) AS value", "slot > 0 AS interpolated"
     )
 
 
@@ -114,17 +111,19 @@ def repair_gaps(hourly: DataFrame, limits: RepairLimits = TRAINING_LIMITS) -> Da
     This is a forward fill, an interpolation of what remains and a backward fill, each with its
     limit, worked out in one expression.
     """
-    before, after = F.col("value_before"), F.col("value_after")
-    slot, gap_hours = F.col("slot"), F.col("gap_hours")
-    line = before + (after - before) * (slot - limits.forward) / (gap_hours + 1 - limits.forward)
-    value = (
-        F.when(slot <= limits.forward, before)
-        .when(slot <= limits.forward + limits.interpolate, line)
-        .when(slot > gap_hours - limits.backward, after)
-    )
-    return hourly_grid(hourly).select(
-        STATION, "ts", value.alias("value"), (slot == 0).alias("observed"), "elapsed"
-    )
+    value = f"""
+        CASE WHEN slot <= {limits.forward} THEN value_before
+             WHEN slot <= {limits.forward + limits.interpolate} THEN {_line(limits.forward)}
+             WHEN slot > gap_hours - {limits.backward} THEN value_after
+        END AS value
+    """
+    return hourly_grid(hourly).selectExpr(STATION, "ts", value, "slot = 0 AS observed", "elapsed")
+
+
+def _line(start: int) -> str:
+    """SQL for the straight line that leaves `value_before` at slot `start` for the gap's end."""
+    rise = f"(value_after - value_before) * (slot - {start}) / (gap_hours + 1 - {start})"
+    return f"value_before + {rise}"
 
 
 def served_hours(readings: DataFrame) -> DataFrame:
@@ -147,8 +146,7 @@ def forecast_ready_tail(readings: DataFrame, hours: int) -> DataFrame:
 
     That many observed hours always reach back far enough to anchor the interpolation.
     """
-    recent = tail_rows(served_hours(readings), hours)
-    return tail_rows(interpolate_linear(recent).drop("n"), hours)
+    return interpolate_linear(tail_rows(served_hours(readings), hours), hours).drop("n")
 
 
 def changed_hours(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -213,7 +211,8 @@ def align_series(served: DataFrame, training: DataFrame) -> DataFrame:
     other = training.select(
         STATION, "ts", state.alias("training_state"), F.col("value").alias("training_value")
     )
-    return served.join(other, [STATION, "ts"], "left").select(
+    # Spark sizes a grid by the files behind it, however long its gaps, and might broadcast it.
+    return served.join(other.hint("merge"), [STATION, "ts"], "left").select(
         STATION,
         "ts",
         F.col("value").alias("serving_value"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from airseries.functions.numeric import MIN_VARIANCE, inverse_log, log_shift
 from airseries.functions.times import DAY_HOURS
+from airseries.operators.columns import computed_once
 from airseries.operators.vectorized import list_column, list_rows
 from airseries.operators.windows import by_time, position, whole_series
 from airseries.schemas import STATION
@@ -78,9 +79,9 @@ def _symmetric(triangle: np.ndarray) -> np.ndarray:
 def _solved(sums: DataFrame, third: str) -> DataFrame:
     """Replace `products` by `ar1`, `ar2`, the regressor's coefficient `third`, and `sigma2`."""
     solution = F.col("solution")
+    solve = F.arrow_udf(_solve_all, "array<double>")
     return (
-        sums.where(F.col("n") >= MIN_ERRORS)
-        .withColumn("solution", F.arrow_udf(_solve_all, "array<double>")("products"))
+        computed_once(sums.where(F.col("n") >= MIN_ERRORS), "solution", solve("products"))
         .withColumns({name: solution[i] for i, name in enumerate(("ar1", "ar2", third))})
         .withColumn("sigma2", solution[3] / F.col("n"))
         .drop("products", "solution")

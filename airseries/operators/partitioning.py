@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airseries.session import is_local
+
 # A power of two, so that a bit mask picks the salt.
 _SALTS = 32
 
@@ -15,9 +17,13 @@ def spread(frame: DataFrame, key: Column | str) -> DataFrame:
     Adaptive execution merges partitions by their bytes. That leaves most cores idle when the
     rows are small but the work on each is not, as with model fits.
     """
-    settings = frame.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return frame.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), key)
+    spark = frame.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        # On one machine, more than two waves of tasks add only their starting costs.
+        tasks = min(tasks, 2 * spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, key)
 
 
 def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airseries.operators.partitioning import spread
 from airseries.operators.windows import position
 from airseries.schemas import STATION
 
@@ -39,8 +40,7 @@ def scan_stations(
     This suits recursions, where each row needs the result of the one before.
     """
     return (
-        series.select(STATION, "ts", *columns)
-        .repartition(STATION)
+        spread(series.select(STATION, "ts", *columns), STATION)
         .sortWithinPartitions(STATION, "ts")
         .groupBy(STATION)
         .applyInArrow(scan, schema)

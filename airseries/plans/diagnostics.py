@@ -8,36 +8,43 @@ from airseries.plans import inputs
 
 
 def data_audit_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit each served series for stationarity, daily pattern, volatility and remaining gaps."""
+    """Whether each served series is fit to forecast from.
+
+    It gives the stationarity test's verdict, the strength of the daily pattern, the variance of the
+    hourly changes and any hours left empty. It reports, and does not gate.
+    """
     return audit.audit_report(inputs.served_series(spark, folder)).drop("latest_ts")
 
 
 def adf_stationarity(spark: SparkSession, folder: str) -> DataFrame:
-    """The augmented Dickey-Fuller test of each served series, its lag order chosen by AIC."""
+    """Whether each served series returns to a level or wanders, by the Dickey-Fuller test."""
     return stationarity.adf_test(inputs.served_series(spark, folder))
 
 
 def seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
-    """Split each served series into trend, daily pattern and remainder."""
+    """Each served hour as the sum of a 24-hour trend, a time-of-day effect and a remainder."""
     return audit.seasonal_decompose(inputs.served_series(spark, folder))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's correlation matrix of the training series and its one-hour lag."""
+    """How closely an hour follows the one before, as a 2 x 2 matrix per station."""
     series = inputs.training_series(spark, folder)
     return autocorrelation.correlation_matrix(series, ["value", "value_lag1"])
 
 
 def lag_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """Correlate each training series with itself 1 to 24 hours earlier, gaps left in place."""
+    """Pearson correlations with each of the previous 24 hours; lags are true hours across gaps."""
     return autocorrelation.lag_correlations(inputs.training_series(spark, folder))
 
 
 def series_acf(spark: SparkSession, folder: str) -> DataFrame:
-    """The autocorrelation function of each training series, gaps closed up, with its 95% band."""
+    """Autocorrelations of the training values; a slow decay calls for differencing.
+
+    Gaps are closed up first. Values outside plus or minus `band` are significant at 5%.
+    """
     return autocorrelation.acf(inputs.training_series(spark, folder), F.col("value"))
 
 
 def series_pacf(spark: SparkSession, folder: str) -> DataFrame:
-    """The partial autocorrelations of each training series up to lag 72, with their 95% band."""
+    """Partial autocorrelations over three days; where they cut off suggests the AR order."""
     return autocorrelation.pacf(inputs.training_series(spark, folder), F.col("value"))

@@ -40,7 +40,10 @@ def live_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_live_merge(spark: SparkSession, folder: str, year: int = ARCHIVE_YEAR) -> DataFrame:
-    """The readings table after a backfill and then a live sync; the earlier write wins."""
+    """The whole readings table after a backfill and then a live sync.
+
+    For one station and instant, a stored row beats the archive and the archive beats a poll.
+    """
     readings = ingest.import_snapshot(folder, layouts.READINGS, scratch_warehouse(spark))
     ingest.backfill_rows(archive_year(spark, folder, year), readings)
     ingest.sync_live(snapshot.live_payloads(spark, folder), readings)
@@ -60,7 +63,10 @@ def incremental_series_refresh(
 
 
 def train_hybrid_models(spark: SparkSession, folder: str, clock: datetime = RUN_CLOCK) -> DataFrame:
-    """Train every station's mean and volatility models and publish them to the model table."""
+    """Retrain all stations from the measurements, and report each one's outcome.
+
+    A station that cannot be fitted keeps the model it had.
+    """
     models = ingest.import_snapshot(folder, layouts.MODELS, scratch_warehouse(spark))
     return modelling.train_models(snapshot.measurements(spark, folder), models, clock).select(
         STATION,
@@ -80,7 +86,7 @@ def train_hybrid_models(spark: SparkSession, folder: str, clock: datetime = RUN_
 def select_volatility_model(
     spark: SparkSession, folder: str, clock: datetime = RUN_CLOCK
 ) -> DataFrame:
-    """Fit both volatility candidates for each station and save the one with the lower AIC."""
+    """Decide per station, by AIC, whether daily and weekly waves are worth their four terms."""
     chosen = scratch_warehouse(spark).table(layouts.VOLATILITY_MODELS)
     modelling.choose_volatility_models(
         snapshot.measurements(spark, folder), snapshot.saved_models(spark, folder), chosen, clock
@@ -92,7 +98,10 @@ def select_volatility_model(
 def readings_database_exchange(
     spark: SparkSession, folder: str, target: database.Database | None = None
 ) -> DataFrame:
-    """Append the readings to a relational table and read it back; by default an embedded one."""
+    """Copy the readings into a relational database and return what it then holds.
+
+    Without a `target` the database is an embedded one, which works in local mode only.
+    """
     with nullcontext(target) if target else database.embedded_database(spark) as store:
         database.append_readings(snapshot.readings(spark, folder), store)
         return freeze(database.read_readings(spark, store))
@@ -101,7 +110,7 @@ def readings_database_exchange(
 def station_lookup_export(
     spark: SparkSession, folder: str, area: BoundingBox = DEFAULT_AREA
 ) -> DataFrame:
-    """Export the id-to-name lookup of the area's stations, and read its entries back."""
+    """Write the JSON file that maps the area's station ids to names, and return its entries."""
     path = f"{scratch_folder(spark, 'export')}/stations.json"
     lookup.write_lookup(stations_in(snapshot.station_catalog(spark, folder), area), path)
     return lookup.read_lookup(spark, path)

@@ -13,7 +13,7 @@ from airseries.sources import snapshot
 
 
 def mean_forecast(spark: SparkSession, folder: str, horizon: int = 24) -> DataFrame:
-    """Forecast the hours after each training series with the station's saved mean model."""
+    """Continue each training series by `horizon` hours with the saved mean model."""
     steps = forecast.mean_forecast(inputs.origins(spark, folder), horizon)
     return steps.select(STATION, "step", "ts", "log_point", "point")
 
@@ -31,7 +31,7 @@ def back_transform_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def volatility_forecast(
     spark: SparkSession, folder: str, horizon: int = 72, paths: int = 1_000, seed: int = 0
 ) -> DataFrame:
-    """Forecast each saved model's volatility from its saved state."""
+    """The expected log-scale deviation of each coming hour, from each model's saved state."""
     models = snapshot.saved_models(spark, folder)
     return uncertainty.volatility_forecast(models, horizon, Sampling(paths, seed))
 
@@ -44,7 +44,7 @@ def quantile_forecast(
     level: float = 90.0,
     seed: int = 0,
 ) -> DataFrame:
-    """Forecast a median and a band of `level` percent from the mean and volatility models."""
+    """The mean forecast with sampled shocks: its median and a band of `level` percent."""
     origins = inputs.origins(spark, folder)
     steps = forecast.quantile_forecast(origins, horizon, level, Sampling(paths, seed))
     return steps.select(STATION, "step", "ts", "median", "lower", "upper")
@@ -57,30 +57,30 @@ def quantile_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def empirical_band_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Put a band around the 24-hour mean forecast from the station's own past residuals."""
+    """The mean forecast with a band from past errors alone, without the volatility model."""
     points = mean_forecast(spark, folder).drop("log_point")
     return forecast.empirical_band(points, inputs.residuals(spark, folder))
 
 
 def holdout_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Train without each station's last day, forecast it, and score accuracy and coverage."""
+    """The honest test of the whole method: retrain without the last day, then forecast that day."""
     return scoring.holdout_scorecard(inputs.training_series(spark, folder)).select(
         STATION, "n", "tail_n", *COEFFICIENTS, "mae", "rmse", "bias", "coverage_pct", "tail_mae"
     )
 
 
 def positional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each station's 24-hour forecast, step by step, with its last 24 known hours."""
+    """Score the next day's forecast against the last known day, as a quick plausibility check."""
     return scoring.positional_scorecard(inputs.origins(spark, folder))
 
 
 def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the served forecast from every midnight and score it by hours ahead."""
+    """How the served forecast's error grows with each hour ahead, over all past midnights."""
     series, models = inputs.served_series(spark, folder), snapshot.saved_models(spark, folder)
     return scoring.rolling_backtest(series, models)
 
 
 def advisory_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the health advisory would have been right over each station's history."""
+    """Hits, false alarms and misses of the advisory, had it been issued at every past midnight."""
     series, models = inputs.served_series(spark, folder), snapshot.saved_models(spark, folder)
     return scoring.advisory_backtest(series, models)

@@ -11,7 +11,11 @@ from airseries.sources import snapshot
 
 
 def typed_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """Every PM2.5 measurement with a numeric value, null if unreadable, and local times."""
+    """The PM2.5 measurements, ready for arithmetic.
+
+    Text that is no decimal number becomes null, and both timestamps are also given on the local
+    clock. Nothing is filtered by range and repeats stay, so this shows the data as it was loaded.
+    """
     typed = cleaning.type_measurements(cleaning.select_series(snapshot.measurements(spark, folder)))
     return typed.select(
         STATION,
@@ -24,29 +28,43 @@ def typed_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """The first valid PM2.5 measurement per station and instant, and whether copies disagree."""
+    """One valid PM2.5 measurement for each station and instant, as training sees them.
+
+    `copies` and `conflicting` reveal days that were loaded twice and sensors that disagree.
+    """
     return cleaning.dedup_first(cleaning.valid_measurements(snapshot.measurements(spark, folder)))
 
 
 def measurement_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every measurement of a station: kept for training, or dropped and why."""
+    """Where a station's measurements are lost on the way to training.
+
+    Each row is counted once, under the first rule that rejects it or as 'kept', so a station's
+    counts add up to its rows.
+    """
     return cleaning.validation_outcomes(snapshot.measurements(spark, folder))
 
 
 def archive_file_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Check each delivered archive file before it is loaded."""
+    """A health line for every archive file, to catch a bad delivery before it is loaded."""
     return archive.check_files(snapshot.archive_rows(spark, folder))
 
 
 def archive_store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the archive's PM2.5 readings with the stored ones, station by station."""
+    """Whether the readings table agrees with the archive over the period that the archive covers.
+
+    `archive_only` is what a backfill could add. `differing` is what it would not fix, since stored
+    rows are never changed.
+    """
     return merge.reconcile(snapshot.archive_rows(spark, folder), snapshot.readings(spark, folder))
 
 
 def reading_id_assignment(
     spark: SparkSession, folder: str, year: int = inputs.ARCHIVE_YEAR
 ) -> DataFrame:
-    """The readings that a backfill of the year would insert, with the ids they would get."""
+    """Preview a backfill of one archive year: its new readings and the ids they would get.
+
+    The ids continue from the greatest stored one without gaps, in order of time and then station.
+    """
     stored = snapshot.readings(spark, folder)
     candidates = merge.archive_candidates(inputs.archive_year(spark, folder, year))
     new = merge.absent_from(candidates, stored)
@@ -55,16 +73,22 @@ def reading_id_assignment(
 
 
 def payload_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten the live responses into one row per reported sensor reading."""
+    """Everything the live responses reported, one sensor reading per row, all pollutants.
+
+    Failed and malformed responses give nothing, and one that landed twice counts once.
+    """
     return payloads.flatten_records(snapshot.live_payloads(spark, folder))
 
 
 def payload_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest PM2.5 record of each live response, and its age when polled."""
+    """The one reading that a sync takes from each response.
+
+    A large `age_seconds` marks a station whose service answers but whose sensor has stopped.
+    """
     return payloads.latest_readings(snapshot.live_payloads(spark, folder))
 
 
 def poll_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each station's polls: failed, without PM2.5, known already, or new."""
+    """Why a station's polls did or did not yield a new reading; a monitor for the live feed."""
     polls, readings = snapshot.live_payloads(spark, folder), snapshot.readings(spark, folder)
     return payloads.poll_outcomes(polls, readings)

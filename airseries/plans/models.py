@@ -11,13 +11,13 @@ from airseries.schemas import STATION
 
 
 def log_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean model's inputs: a missing-hour flag, zero imputation and a shifted logarithm."""
+    """The training series as the mean model takes it: on a log scale, open gaps flagged."""
     columns = ("is_missing", "value_imputed", "log_offset", "log_value")
     return inputs.features(spark, folder).select(STATION, "ts", *columns)
 
 
 def fourier_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily and weekly sine and cosine regressors by position in each residual series."""
+    """The waves that let volatility follow the day and the week, by each residual's position."""
     positions = inputs.residuals(spark, folder).select(STATION, "ts", "position")
     return positions.withColumns(windows.fourier_terms(F.col("position")))
 
@@ -29,28 +29,28 @@ def clock_fourier_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_seasonal_ar(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the first candidate: a seasonal autoregression on the log series, gaps left open."""
+    """Fit the alternative mean model, which has a seasonal AR term and skips open gaps."""
     return mean_model.fit_seasonal_ar(inputs.training_series(spark, folder))
 
 
 def fit_mean_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the deployed mean model: AR(2) on 24-hour log differences with a missing-hour effect."""
+    """Fit the mean model that is deployed, for every station with at least 100 usable hours."""
     return mean_model.fit_mean_model(inputs.features(spark, folder))
 
 
 def mean_model_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fitted mean model's estimates, standard errors, log-likelihood, AIC and BIC."""
+    """Fit the mean model and report how well each term is determined and how good the fit is."""
     return mean_model.mean_model_summary(inputs.features(spark, folder))
 
 
 def fit_volatility_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit EGARCH(1,1,1) with Student-t shocks to the residuals of each saved mean model."""
+    """Refit each station's volatility model to the residuals of its saved mean model."""
     fits = volatility.fit_candidates(inputs.residuals(spark, folder), cycles=False)
     return fits.select(STATION, "n", *egarch.TERMS, "loglik", "aic", "bic", "converged")
 
 
 def fit_volatility_fourier(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the EGARCH variant with daily and weekly cycles in the log variance."""
+    """As `fit_volatility_model`, with daily and weekly waves added to the log variance."""
     fits = volatility.fit_candidates(inputs.residuals(spark, folder))
     return fits.where(F.col("kind") == "fourier").select(
         STATION, "n", *egarch.TERMS, *volatility.CYCLE_TERMS, "loglik", "aic", "converged"
@@ -58,5 +58,5 @@ def fit_volatility_fourier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volatility_model_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Both fitted volatility models per station, term by term, with robust inference."""
+    """Fit both kinds of volatility model and report which of their terms are significant."""
     return volatility.volatility_summary(volatility.fit_candidates(inputs.residuals(spark, folder)))

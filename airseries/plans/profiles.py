@@ -11,65 +11,80 @@ _TEXT_COLUMNS = ("location", "parameter", "units", "value", "month")
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Filled values, nulls and logical size of each column of the measurements."""
+    """How complete and how large each column of the measurements is, with a 'total' row."""
     return profiling.column_profile(snapshot.measurements(spark, folder))
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, mean, spread, extremes and exact quartiles per station and parameter."""
+    """The distribution of the raw values of each station and parameter, with exact quartiles.
+
+    Error codes and repeats are left in, so that they show.
+    """
     keys = [STATION, "parameter"]
     typed = cleaning.type_measurements(snapshot.measurements(spark, folder).dropna(subset=keys))
     return quantiles.describe_numeric(typed, keys)
 
 
 def text_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, distinct count and most frequent value of each text column per station."""
+    """How varied each text column is at each station, and which value dominates it.
+
+    More than one name or spelling points to inconsistent files.
+    """
     placed = snapshot.measurements(spark, folder).where(F.col(STATION).isNotNull())
     return profiling.describe_text(placed, [STATION], _TEXT_COLUMNS)
 
 
 def value_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's box-plot figures for raw PM2.5 values, to show outliers before cleaning."""
+    """The numbers behind a box plot of each station's uncleaned PM2.5 values."""
     placed = snapshot.measurements(spark, folder).where(F.col(STATION).isNotNull())
     typed = cleaning.type_measurements(cleaning.select_series(placed))
     return quantiles.box_stats(typed, [STATION])
 
 
 def reading_interval_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the spacings between a station's valid PM2.5 measurements, repeats included."""
+    """How often each station reports, as a tally of the seconds between its valid measurements.
+
+    A spacing of zero is a repeat or a second sensor; long ones are outages.
+    """
     return profiling.interval_counts(_valid(spark, folder))
 
 
 def exceedance_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid PM2.5 measurements above 150 µg/m³."""
+    """Every credible PM2.5 measurement over 150 µg/m³, repeats included, with its local time."""
     high = pollution.exceedances(_valid(spark, folder))
     return high.select(STATION, "sensors_id", "ts", "local_time", "value")
 
 
 def exceedance_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's distinct values above 150, which give a stuck sensor away."""
+    """The different values over 150 that a station sent. A stuck sensor sends just one."""
     return pollution.distinct_values(pollution.exceedances(_valid(spark, folder)))
 
 
 def exceedance_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and describe each station's measurements above 150, and the days they fell on."""
+    """How many, how high and over how many local days a station's exceedances were."""
     return pollution.exceedance_summary(_valid(spark, folder))
 
 
 def air_quality_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """How each station's stored readings divide over the chart's bands and the index levels."""
+    """The share of a station's stored readings in each health band, on two scales."""
     return pollution.band_shares(cleaning.valid_readings(snapshot.readings(spark, folder)))
 
 
 def approx_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate network-wide monthly percentiles of each parameter from mergeable sketches."""
+    """Monthly percentiles of each parameter over the whole network.
+
+    These groups are few and huge, so they are sketched in one pass instead of ranked.
+    """
     named = snapshot.measurements(spark, folder).where(F.col("parameter").isNotNull())
     typed = cleaning.type_measurements(named)
     return profiling.approx_percentiles(typed, ["parameter", "year", "month"])
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each month's distinct stations, sensors, readings and value texts."""
+    """Sketched monthly counts of stations, sensors, readings and value texts.
+
+    `row_count` well above `sensor_readings` means that a month was loaded more than once.
+    """
     return (
         snapshot.measurements(spark, folder)
         .groupBy("year", "month")

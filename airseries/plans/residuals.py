@@ -9,60 +9,63 @@ from airseries.schemas import STATION
 
 
 def fitted_values(spark: SparkSession, folder: str) -> DataFrame:
-    """One-step predictions and residuals of each saved mean model."""
+    """What each saved mean model would have predicted one hour ahead, all through its history."""
     columns = ("value", "is_missing", "predicted_log", "residual", "fitted")
     return inputs.fitted(spark, folder).select(STATION, "ts", *columns)
 
 
 def observed_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    """The volatility model's input: scaled residuals of the hours that were not imputed."""
+    """The errors that the volatility model describes: times ten, without the imputed hours."""
     return inputs.residuals(spark, folder).select(STATION, "ts", "position", "resid")
 
 
 def residual_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Test the mean model's residuals for normality, lag-one correlation and changing variance."""
+    """Whether the mean model's errors are normal, uncorrelated and of steady variance."""
     return residual_checks.residual_tests(inputs.fitted(spark, folder), "residual")
 
 
 def realised_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's recent error size, as a trailing mean of absolute residuals."""
+    """A model-free measure of volatility: the mean size of the last 72 residuals."""
     tracked = forecast.realised_volatility(inputs.residuals(spark, folder))
     return tracked.select(STATION, "ts", "n", "volatility")
 
 
 def volatility_half_life(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast each station forgets a shock, from the autocorrelation of squared residuals."""
+    """After how many hours a large error no longer foretells another, and what remains days on."""
     squared = F.col("resid") * F.col("resid")
     return autocorrelation.half_life(inputs.residuals(spark, folder), squared)
 
 
 def standardized_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Conditional deviations and standardized residuals under each saved volatility model."""
+    """The residuals divided by the deviation that the saved volatility model expected.
+
+    If the model is right, `z` is independent Student-t noise. The next queries check that.
+    """
     return inputs.standardized(spark, folder).select(STATION, "ts", "sigma", "z", "z_squared")
 
 
 def squared_residual_acf(spark: SparkSession, folder: str) -> DataFrame:
-    """Look for daily volatility that the model missed, over three days of lags."""
+    """Autocorrelations of `z_squared`; peaks at 24, 48 and 72 betray an unmodelled daily cycle."""
     return autocorrelation.acf(inputs.standardized(spark, folder), F.col("z_squared"), max_lag=72)
 
 
 def ljung_box(spark: SparkSession, folder: str) -> DataFrame:
-    """Test the squared standardized residuals for leftover volatility clustering."""
+    """A joint test of `z_squared` up to 10, 24 and 48 lags; a small p means clustering remains."""
     return autocorrelation.ljung_box(inputs.standardized(spark, folder), F.col("z_squared"))
 
 
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    """50-bin density histograms of the standardized residuals and of their squares."""
+    """Histograms of `z` and of `z_squared`, 50 bins each, scaled to an area of one."""
     return residual_checks.density_histogram(inputs.standardized(spark, folder), ["z", "z_squared"])
 
 
 def residual_density(spark: SparkSession, folder: str) -> DataFrame:
-    """A smooth density curve of each station's squared standardized residuals."""
+    """A kernel estimate of the density of `z_squared`, to draw over its histogram."""
     return residual_checks.kernel_density(inputs.standardized(spark, folder), "z_squared")
 
 
 def residual_qq(spark: SparkSession, folder: str) -> DataFrame:
-    """The standardized residuals against the quantiles of their model's Student-t distribution."""
+    """The points and line of a Q-Q plot; bent ends mean that the model's `nu` is off."""
     return residual_checks.qq_student_t(inputs.standardized(spark, folder), "z")
 
 

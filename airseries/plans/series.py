@@ -10,22 +10,30 @@ from airseries.sources import snapshot
 
 
 def forecast_ready_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's gapless hourly PM2.5 series, the input of the audit and the dashboard."""
+    """The served series: a value for every hour from a station's first reading to its last.
+
+    Hours without a reading from 0 to 500 µg/m³ are `interpolated`. The audit and the dashboard both
+    start from this.
+    """
     return inputs.served_series(spark, folder)
 
 
 def training_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's hourly training series, with limited gap repair and a one-hour lag."""
+    """The series that models learn from: hourly means of the deduplicated measurements.
+
+    Gaps of up to nine hours are filled; longer ones keep a null middle. A station's first hour is
+    dropped, as it has no `value_lag1`.
+    """
     return inputs.training_series(spark, folder)
 
 
 def missing_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours without a valid PM2.5 measurement, and whether gap repair fills them."""
+    """The holes in the training data, hour by hour; `repaired` tells which get a value."""
     return hourly.missing_hours(inputs.training_hours(spark, folder))
 
 
 def gap_repair_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's outages, and how many of their hours each repair step fills."""
+    """One row per outage: its length, the values around it and how it is filled."""
     return hourly.gap_report(inputs.training_hours(spark, folder))
 
 
@@ -41,34 +49,38 @@ def gap_repair_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each station's served hours that rest on real readings."""
+    """How much of each served series was measured and not interpolated, and its worst gap."""
     return status.reliability(hourly.served_hours(snapshot.readings(spark, folder)))
 
 
 def weekly_rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """The trailing seven-day mean for every hour, to tell lasting pollution from spikes."""
+    """The repaired hours with the mean of their last 168, which a brief spike hardly moves."""
     repaired = hourly.repair_gaps(inputs.training_hours(spark, folder))
     smoothed = windows.rolling_mean(repaired, F.col("value"), "weekly_mean")
     return smoothed.select(STATION, "ts", "value", "n", "weekly_mean")
 
 
 def series_differences(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly and 24-hour changes of each station's served series."""
+    """How far each served hour moved from the hour before and from the same hour a day before."""
     return windows.differences(inputs.served_series(spark, folder))
 
 
 def series_head_tail(spark: SparkSession, folder: str) -> DataFrame:
-    """The first five and the last thirty hours of each station's training series."""
+    """A glance at both ends of each training series: five hours at the start, thirty at the end."""
     ends = windows.head_and_tail(inputs.training_series(spark, folder))
     return ends.select(STATION, "ts", "position", "from_end", "value")
 
 
 def pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each station's spells above 150 µg/m³, sustained events apart from isolated spikes."""
+    """Unbroken runs of training hours over 150 µg/m³; from three hours on they are 'sustained'."""
     return pollution.episodes(inputs.training_series(spark, folder))
 
 
 def serving_training_alignment(spark: SparkSession, folder: str) -> DataFrame:
-    """The served and the training series side by side, to show where they disagree."""
+    """Each served hour beside its training hour.
+
+    The two come from different tables by different rules. Large differences mean that a model is
+    being applied to data unlike those it learnt from.
+    """
     served, training = inputs.served_series(spark, folder), inputs.training_series(spark, folder)
     return hourly.align_series(served, training)

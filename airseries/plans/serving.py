@@ -13,12 +13,12 @@ from airseries.sources import snapshot
 
 
 def dashboard_status(spark: SparkSession, folder: str, clock: datetime = STATUS_CLOCK) -> DataFrame:
-    """Each station's current PM2.5, air-quality status, advice and feed freshness."""
+    """The air at each station as of its newest hour, and whether its feed is alive at `clock`."""
     return status.station_status(hourly.served_hours(snapshot.readings(spark, folder)), clock)
 
 
 def provider_health(spark: SparkSession, folder: str, clock: datetime = STATUS_CLOCK) -> DataFrame:
-    """Freshness, air quality, reliability and model coverage of each operator's stations."""
+    """One line per station operator, to see whose stations are silent, patchy or unmodelled."""
     return status.provider_health(
         snapshot.station_catalog(spark, folder),
         hourly.served_hours(snapshot.readings(spark, folder)),
@@ -28,14 +28,17 @@ def provider_health(spark: SparkSession, folder: str, clock: datetime = STATUS_C
 
 
 def model_state_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Each saved mean model's state as of the latest readings, its coefficients unchanged."""
+    """The 26 log values and two coefficients from which a station's served forecast follows."""
     return dashboard.state_rows(_origins(spark, folder))
 
 
 def dashboard_forecast(
     spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
-    """Each station's next 1 to 72 hours with a volatility band, without refitting."""
+    """The served forecast: saved models applied to the newest readings, for 1 to 72 hours.
+
+    A station needs a model and 26 hours of series.
+    """
     steps = dashboard.hybrid_forecast(_origins(spark, folder), horizon)
     return steps.select(STATION, "step", "ts", "point", "volatility", "lower", "upper")
 
@@ -43,14 +46,14 @@ def dashboard_forecast(
 def forecast_insights(
     spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
-    """Each station's forecast as peak, peak hour, average, risk score and health advisory."""
+    """The headline figures of the served forecast, and whether it calls for an advisory."""
     return dashboard.forecast_insights(dashboard.hybrid_forecast(_origins(spark, folder), horizon))
 
 
 def forecast_timeline(
     spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
-    """The forecast chart's data: each station's last 48 hours, then its forecast and band."""
+    """One unbroken line per station to chart: two days of history, then the served forecast."""
     return dashboard.forecast_timeline(_origins(spark, folder, HISTORY_HOURS), horizon)
 
 

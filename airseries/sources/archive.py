@@ -17,7 +17,7 @@ _FILE_PATTERN = "location-*.csv.gz"
 # A quoted name may hold line breaks. Gzip cannot be split anyway, so `multiLine` costs nothing.
 _CSV = {"header": True, "escape": '"', "multiLine": True, "pathGlobFilter": _FILE_PATTERN}
 
-# The longest list of file names that is written into a filter; beyond it a join selects them.
+# The most files that are handed to the reader by name; beyond that a join selects them.
 _MAX_NAMED_FILES = 100_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -51,31 +51,34 @@ def read_archive(
     if stations is not None:
         wanted = {f"locationid={station}" for station in stations}
         folders = [f"{root}/{name}" for name in list_folder(spark, root) if name in wanted]
-    if not folders:
-        return spark.createDataFrame([], ARCHIVE_ROWS)
-    with coarse_listing(spark):
-        rows = spark.read.schema(_SCHEMA).options(basePath=root, **_CSV).csv(folders)
-    rows = rows.withColumn("day", _day())
+    rows = _read(spark, root, folders).drop("file_name")
     return rows if year is None else rows.where(F.col("year") == year)
 
 
 def read_newest_days(spark: SparkSession, root: str) -> DataFrame:
     """The rows of each station's newest file. The files are chosen by name, unopened."""
-    name = F.col("_metadata.file_name")
     with coarse_listing(spark):
         listed = spark.read.load(
             root, "binaryFile", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True
         )
     newest = (
-        listed.groupBy(F.regexp_extract(name, r"^(.*)-", 1))
-        .agg(F.max(name).alias("file_name"))
-        .select("file_name")
+        listed.select("path", "_metadata.file_name")
+        .groupBy(F.regexp_extract("file_name", r"^(.*)-", 1))
+        .agg(F.max(F.struct("file_name", "path")).alias("newest"))
+        .select("newest.*")
     )
-    rows = read_archive(spark, root).withColumn("file_name", name)
-    names = [row.file_name for row in newest.take(_MAX_NAMED_FILES + 1)]
-    if len(names) > _MAX_NAMED_FILES:
-        return rows.join(newest, "file_name", "left_semi").drop("file_name")
-    return rows.where(F.col("file_name").isin(names)).drop("file_name")
+    paths = [row.path for row in newest.take(_MAX_NAMED_FILES + 1)]
+    if len(paths) > _MAX_NAMED_FILES:
+        return _read(spark, root, [root]).join(newest, "file_name", "left_semi").drop("file_name")
+    return _read(spark, root, paths).drop("file_name")
+
+
+def _read(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], f"{ARCHIVE_ROWS}, file_name string")
+    with coarse_listing(spark):
+        rows = spark.read.schema(_SCHEMA).options(basePath=root, **_CSV).csv(paths)
+    return rows.select("*", _day().alias("day"), "_metadata.file_name")
 
 
 def stream_archive(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airseries.session import is_local
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path, not yet in use, that every executor can reach."""
@@ -18,13 +20,13 @@ def freeze(frame: DataFrame) -> DataFrame:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
+    named, context = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local(spark))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(named or _local(spark))
+    return named or context.getCheckpointDir()
 
 
 def _local(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix="airseries-")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Readings may arrive months late and must still count, so no watermark could ever release state.
-These jobs therefore keep none in the engine: each batch is reduced and merged with the stored
-rows that it touches, and the table is the only state.
+Most of these jobs therefore keep none in the engine: each batch is reduced and merged with the
+stored rows that it touches. Those in `watermarked` are for feeds whose lateness is bounded.
 """

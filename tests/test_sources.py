@@ -117,8 +117,8 @@ def test_database_write_recovers_when_committed_rows_are_sent_again(spark, monke
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch.scratch_folder(spark, "a"), scratch.scratch_folder(spark, "a")
-    assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
-    assert spark.conf.get("spark.checkpoint.dir", "") in first
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert first != second and first.startswith(shared)
 
 
 def test_a_cluster_gets_no_machine_local_scratch_space(spark, monkeypatch):
