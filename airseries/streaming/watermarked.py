@@ -4,6 +4,8 @@ That makes a batch cheaper than in `hourly` and `live`, at a price: state older
 forgotten. Use them only where the feed is known to be no later than that.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airseries.operators.cleaning import valid_readings
 from airseries.operators.payloads import poll_readings
 from airseries.schemas import STATION
+from airseries.sources.scratch import freeze
 from airseries.sources.warehouse import Table
 from airseries.streaming.runner import SYNC_INTERVAL, start
 
@@ -24,7 +27,10 @@ def start_windowed_means(
     every: str | None = SYNC_INTERVAL,
     delay: str = DEFAULT_DELAY,
 ) -> StreamingQuery:
-    """Upsert the hours that each batch changes. An hour `delay` behind the newest is closed."""
+    """Upsert the hours that each batch changes.
+
+    An hour `delay` behind the newest is closed, as is any before 1970, where watermarks start.
+    """
     hours = (
         valid_readings(readings)
         .withWatermark("ts", delay)
@@ -32,7 +38,7 @@ def start_windowed_means(
         .agg(F.count("*").alias("n"), F.avg("value").alias("value"))
         .withColumn("ts", F.col("window.start"))
     )
-    return start(hours, means.write, checkpoint, every, "update")
+    return start(hours, partial(_write, means), checkpoint, every, "update")
 
 
 def start_recent_dedup(
@@ -52,4 +58,9 @@ def start_recent_dedup(
         .withWatermark("polled_at", delay)
         .dropDuplicatesWithinWatermark([STATION, "ts"])
     )
-    return start(distinct, emitted.write, checkpoint, every)
+    return start(distinct, partial(_write, emitted), checkpoint, every)
+
+
+def _write(table: Table, batch: DataFrame, label: str) -> None:
+    """State advances only when a batch is computed, so even a replayed one must be."""
+    table.write(freeze(batch), label)

@@ -10,7 +10,7 @@ from tests import odd_network
 
 pytest.register_assert_rewrite("tests.compare")
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        # The tests run many tiny jobs, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": _QUICK_JVM,
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and clock changes exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

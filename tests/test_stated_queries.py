@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,22 @@ QUERIES = named_queries()
 STATED = sorted({file.stem for file in Path(sql.__file__).parent.glob("*.sql")} & set(QUERIES))
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd):
+    """On so few rows the time goes into planning, which several threads can share."""
+
+    def run(name):
+        return QUERIES[name](spark, odd).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in STATED}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement_on_awkward_rows(spark, odd, name):
+def test_query_matches_its_statement_on_awkward_rows(results, odd, name):
     expected = run_sql(sql.statement(name), odd)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
