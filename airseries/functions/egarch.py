@@ -22,6 +22,8 @@ START_ROWS, _START_DECAY = 75, 0.94
 
 # The search runs on (omega, alpha, gamma, beta, ln(nu - 2), *c).
 _BETA, _SHAPE = 3, 4
+# On a stuck sensor, larger terms would be fitted to the rounding noise of its zero residuals.
+_MAX_TERM = 100.0
 _MAX_TRIALS = 200
 _GAIN_AT_OPTIMUM = 1e-7
 # Past this derivative of h in omega the recursion magnifies its own rounding errors.
@@ -82,7 +84,7 @@ def default_start(resid: np.ndarray) -> np.ndarray:
 
 def fit(resid: np.ndarray, regressors: np.ndarray, start: np.ndarray) -> Fit:
     """Maximise the likelihood by damped Newton steps; the result is never worse than `start`."""
-    low, high = np.full(len(start), -np.inf), np.full(len(start), np.inf)
+    low, high = np.full(len(start), -_MAX_TERM), np.full(len(start), _MAX_TERM)
     low[_BETA], high[_BETA] = 0.0, 1.0
     low[_SHAPE], high[_SHAPE] = (math.log(nu - 2) for nu in NU_RANGE)
     theta = start.astype(float)

@@ -105,20 +105,28 @@ def _solve(products: np.ndarray) -> np.ndarray:
     For a fixed b the best sum of squares is a ratio of two determinants, polynomials in b. It
     may have several local minima, so all roots of its derivative are compared.
     """
-    yy, yx, xx = products[:3, :3], products[:3, 3:], products[3:, 3:]
+    yy, xx = products[:3, :3], products[3:, 3:]
+    yx = (products[:3, 3:] + products[3:, :3]) / 2
     noise = max(_NOISE * np.trace(yy), MIN_VARIANCE**2)
-    powers = np.stack([xx, -(yx + yx.T), yy], axis=-1)
+
+    def gram(b: np.ndarray) -> np.ndarray:
+        return yy - 2 * b * yx + b**2 * xx
+
     candidates = np.zeros(1)
     if xx[0, 0] > noise:
-        candidates = np.array([0.0, yx[0, 0] / xx[0, 0], *_stationary_points(powers)])
-
-    grams = np.moveaxis(powers @ np.vander(candidates, 3).T, -1, 0)
-    sizes = noise + _NOISE * np.trace(xx) * candidates**2
-    ar = np.linalg.solve(grams[:, 1:, 1:] + sizes[:, None, None] * np.eye(2), grams[:, 1:, :1])
-    weights = np.concatenate([np.ones((len(ar), 1)), -ar[..., 0]], axis=1)
+        # Around the plain regression slope, the polynomials lose the fewest digits.
+        slope = yx[0, 0] / xx[0, 0]
+        powers = np.stack([xx, 2 * (slope * xx - yx), gram(slope)], axis=-1)
+        candidates = np.array([0.0, slope, *(slope + _stationary_points(powers))])
+
+    b = candidates[:, None, None]
+    # A ridge the size of the rounding noise picks small coefficients where any would fit.
+    grams, ridge = gram(b), noise + _NOISE * np.trace(xx) * b**2
+    ar = np.linalg.solve(grams[:, 1:, 1:] + ridge * np.eye(2), grams[:, 1:, :1])[..., 0]
+    weights = np.column_stack([np.ones(len(ar)), -ar])
     squares = np.einsum("ci,cij,cj->c", weights, grams, weights)
-    best = np.argmin(squares + sizes)
-    return np.array([*ar[best, :, 0], candidates[best], max(squares[best], 0.0)])
+    best = np.argmin(squares + ridge.ravel())
+    return np.array([*ar[best], candidates[best], max(squares[best], 0.0)])
 
 
 def _stationary_points(g: np.ndarray) -> np.ndarray:

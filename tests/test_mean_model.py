@@ -80,3 +80,15 @@ def test_summary_follows_from_its_estimates(spark, odd):
         np.testing.assert_allclose(terms.std_error, errors, rtol=1e-4)
         expected = [n, loglik, 2 * k - 2 * loglik, k * np.log(n) - 2 * loglik]
         np.testing.assert_allclose(terms[["n", "loglik", "aic", "bic"]], [expected] * k, rtol=1e-6)
+
+
+@pytest.mark.parametrize("gap", [(40, 43), (100, 160), (300, 331)])
+def test_a_needle_sharp_optimum_is_found(spark, gap):
+    """An almost noiseless series leaves a very narrow valley in the missing-hour effect."""
+    values = np.exp(0.01 * np.arange(400))
+    values[slice(*gap)] = np.nan
+    features = mean_model.log_features(series(spark, values))
+    fit = mean_model.fit_mean_model(features).first()
+    y, x = brute_force.mean_model_changes(to_pandas(features))
+    errors = brute_force.ar_errors(y, x, fit.ar1, fit.ar2, fit.missing_coef)
+    assert np.mean(errors**2) <= brute_force.least_mean_square(y, x) * 1.0001
