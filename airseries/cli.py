@@ -1,9 +1,11 @@
 """Ingest, audit and forecast the PM2.5 readings of a sensor network."""
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,7 @@ from airseries.plans import (
 )
 from airseries.schemas import STATION
 from airseries.session import build_session
-from airseries.sources import landing, layouts, lookup
+from airseries.sources import database, landing, layouts, lookup
 from airseries.sources.archive import coarse_listing
 from airseries.sources.warehouse import Layout, Table, Warehouse
 from airseries.streaming import live
@@ -66,6 +68,11 @@ def _table(spark: SparkSession, options: Namespace, layout: Layout) -> Table:
     return _warehouse(spark, options).table(layout)
 
 
+def _relational(options: Namespace) -> database.Database:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return database.Database(options.url, options.table, properties)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a snapshot."""
     return named_queries()[options.query](spark, options.snapshot)
@@ -82,6 +89,16 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     ingest.export_snapshot(_warehouse(spark, options), options.snapshot)
 
 
+def _push(spark: SparkSession, options: Namespace) -> None:
+    """Append the stored readings to a relational database."""
+    database.append_readings(_table(spark, options, layouts.READINGS).read(), _relational(options))
+
+
+def _pull(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read the readings of a relational database, for instance into a snapshot."""
+    return database.read_readings(spark, _relational(options))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append a year of archive files to the measurements."""
     target = _table(spark, options, layouts.MEASUREMENTS)
@@ -175,12 +192,15 @@ def _stations(spark: SparkSession, options: Namespace) -> DataFrame:
 
 _WAREHOUSE = ("--warehouse", "--database")
 _ARCHIVE = ("--archive", "--year", "--stations")
+_JDBC = ("--url", "--table", "--properties")
 _STREAM = ("--checkpoint", "--every", "--drain")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "query": (_query, ("query", "--snapshot", "--output")),
     "import": (_import, (*_WAREHOUSE, "--snapshot")),
     "export": (_export, (*_WAREHOUSE, "--snapshot")),
+    "push": (_push, (*_WAREHOUSE, *_JDBC)),
+    "pull": (_pull, (*_JDBC, "--output")),
     "load": (_load, (*_WAREHOUSE, *_ARCHIVE, "--clock")),
     "backfill": (_backfill, (*_WAREHOUSE, *_ARCHIVE)),
     "sync": (_sync, (*_WAREHOUSE, "--payloads")),
@@ -207,6 +227,9 @@ def _parser() -> ArgumentParser:
         "--snapshot": {"required": True, "help": "folder of <table>.parquet"},
         "--warehouse": {"required": True, "help": "root folder of the warehouse"},
         "--database": {"default": "air_quality", "help": "its name in the catalog"},
+        "--url": {"required": True, "help": "JDBC URL"},
+        "--table": {"default": "readings", "help": "the relational table"},
+        "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the login"},
         "--archive": {"required": True, "help": "root folder of the gzip CSV archive"},
         "--year": {"required": True, "type": int, "help": "the year folder to read"},
         "--stations": {"nargs": "+", "type": int, "help": "station ids (default: all)"},

@@ -68,6 +68,11 @@ def to_local_time(ts: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.timestamp_add("MICROSECOND", shifted, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def from_utc_wall_clock(wall_clock: Column) -> Column:
+    """The instant that a timestamp without zone names if it is meant as UTC."""
+    return F.concat(wall_clock.cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def time_label(ts: Column, pattern: str, zone: str = "UTC") -> Column:
     """The instant as English text on the clock of `zone`.
 

@@ -6,7 +6,7 @@ nothing and refreshing twice does nothing.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from airseries.operators.audit import audit_report
 from airseries.operators.dashboard import DEFAULT_HORIZON, advisory_forecast, serving_origins
 from airseries.operators.hourly import changed_hours, forecast_ready, served_hours
+from airseries.operators.partitioning import prefilter
 from airseries.schemas import STATION
-from airseries.sources.warehouse import MAX_BROADCAST_KEYS, Table
+from airseries.sources.warehouse import Table
 
 _LABEL_PREFIX = "from-"
 
@@ -69,7 +70,8 @@ def _refresh(
 ) -> None:
     """Upsert `compute(narrow, rows added to each source)` unless the target is current."""
     versions, seen = [source.version() for source in sources], [0] * len(sources)
-    for label in target.labels():
+    labels = target.labels()
+    for label in labels:
         if label.startswith(_LABEL_PREFIX):
             seen = [int(version) for version in label.removeprefix(_LABEL_PREFIX).split("-")]
     if seen == versions:
@@ -78,20 +80,11 @@ def _refresh(
         source.read(after, until)
         for source, after, until in zip(sources, seen, versions, strict=True)
     ]
-    narrow = _narrow_to(added) if any(seen) else _keep_all
-    target.write(compute(narrow, added), _LABEL_PREFIX + "-".join(map(str, versions)))
+    narrow = _narrow_to(added) if any(seen) else lambda rows: rows
+    label = _LABEL_PREFIX + "-".join(map(str, versions))
+    target.write(compute(narrow, added), label, based_on=len(labels))
 
 
 def _narrow_to(added: Sequence[DataFrame]) -> Narrow:
-    """Filter by a broadcast list of stations; with too many for that, redo all of them.
-
-    The other way, shuffling raw readings by station, would pile a hot station onto one task.
-    """
     stations = reduce(DataFrame.union, (rows.select(STATION) for rows in added)).distinct()
-    if stations.count() > MAX_BROADCAST_KEYS:
-        return _keep_all
-    return lambda rows: rows.join(F.broadcast(stations), STATION, "left_semi")
-
-
-def _keep_all(rows: DataFrame) -> DataFrame:
-    return rows
+    return partial(prefilter, keys=stations, count=stations.count())

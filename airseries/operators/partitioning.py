@@ -1,4 +1,4 @@
-"""Spread work evenly where Spark's own choice would not."""
+"""Place work well where Spark's own choice would not."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from airseries.session import is_local
 
+# The most keys that are broadcast: two 8-byte columns each, so some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # A power of two, so that a bit mask picks the salt.
 _SALTS = 32
 
@@ -31,3 +34,14 @@ def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: str
     salted = rows.withColumn("salt", F.hash(by).bitwiseAND(_SALTS - 1))
     copies = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*keys, "salt"]).drop("salt")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Drop, where they lie, the rows that match none of the `count` rows of `keys`.
+
+    With too many keys to broadcast, all rows are kept. Shuffling raw rows to filter them would
+    pile a hot key onto one task, so the caller aggregates them first.
+    """
+    if count > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -39,14 +39,29 @@ def scan_stations(
 
     This suits recursions, where each row needs the result of the one before.
     """
+
+    def checked_scan(batches: Batches) -> Batches:
+        yield from scan(_in_time_order(batches))
+
     return (
         spread(series.select(STATION, "ts", *columns), STATION)
         .sortWithinPartitions(STATION, "ts")
         .groupBy(STATION)
-        .applyInArrow(scan, schema)
+        .applyInArrow(checked_scan, schema)
     )
 
 
+def _in_time_order(batches: Batches) -> Batches:
+    """Spark keeps a group's sort but does not promise to, and a lost order would go unnoticed."""
+    latest = np.iinfo(np.int64).min
+    for batch in batches:
+        times = batch["ts"].cast(pa.int64()).to_numpy()
+        if times[0] < latest or np.any(times[1:] < times[:-1]):
+            raise RuntimeError("A station's hours reached the scan out of order")
+        latest = times[-1]
+        yield batch
+
+
 def list_rows(lists: pa.Array) -> list[np.ndarray]:
     """The entries of an Arrow list column as NumPy arrays; a null list comes out empty."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airseries.functions.numeric import inverse_log
 from airseries.operators import forecast, scoring, uncertainty
-from airseries.operators.mean_model import COEFFICIENTS
+from airseries.operators.mean_model import COEFFICIENTS, fitted_values, observed_residuals
 from airseries.operators.uncertainty import Sampling
 from airseries.plans import inputs
 from airseries.schemas import STATION
@@ -52,14 +52,17 @@ def quantile_forecast(
 
 def quantile_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each training series' last 30 hours and, given a model, its median forecast and 90% band."""
-    series = inputs.training_series(spark, folder)
-    return forecast.with_history(quantile_forecast(spark, folder), series)
+    features = inputs.features(spark, folder)
+    origins = forecast.training_origins(features, snapshot.saved_models(spark, folder))
+    return forecast.with_history(forecast.quantile_forecast(origins), features)
 
 
 def empirical_band_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The mean forecast with a band from past errors alone, without the volatility model."""
-    points = mean_forecast(spark, folder).drop("log_point")
-    return forecast.empirical_band(points, inputs.residuals(spark, folder))
+    features, models = inputs.features(spark, folder), snapshot.saved_models(spark, folder)
+    steps = forecast.mean_forecast(forecast.training_origins(features, models))
+    residuals = observed_residuals(fitted_values(features, models))
+    return forecast.empirical_band(steps.select(STATION, "step", "ts", "point"), residuals)
 
 
 def holdout_scorecard(spark: SparkSession, folder: str) -> DataFrame:

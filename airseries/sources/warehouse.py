@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airseries.functions.times import month_number
+from airseries.operators.partitioning import prefilter
 from airseries.sources import files
 from airseries.sources.scratch import freeze
 
-# The most keys that are broadcast: two 8-byte columns each, so some tens of megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
-
 _BATCH, _MONTH = "batch", "utc_month"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -93,12 +91,10 @@ class Table:
         return self._read_batches(number, number)
 
     def match(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Freeze `rows`, and return them together with the stored rows that share a key.
+        """Freeze `rows`, and return them together with the stored rows that may share a key.
 
-        The key must include the time column, as only the months that `rows` touch are read. Up
-        to `MAX_BROADCAST_KEYS` the stored rows are filtered where they lie. Beyond that, a table
-        without a key gives those months whole: it may repeat one row without end, so its rows
-        should be aggregated before they are shuffled.
+        The key must include the time column: only the months that `rows` touch are read, and
+        these go through `prefilter`. A keyed table has no hot key, so it is filtered exactly.
         """
         frozen = freeze(rows)
         month = month_number(F.col(self.layout.time_column))
@@ -106,9 +102,10 @@ class Table:
 
         def matching(stored: DataFrame) -> DataFrame:
             nearby, keys = stored.where(F.col(_MONTH).isin(list(sizes))), frozen.select(*key)
-            if sum(sizes.values()) <= MAX_BROADCAST_KEYS:
-                return nearby.join(F.broadcast(keys), list(key), "left_semi")
-            return nearby.join(keys, list(key), "left_semi") if self.layout.key else nearby
+            likely = prefilter(nearby, keys, sum(sizes.values()))
+            if likely is nearby and self.layout.key:
+                return nearby.join(keys, list(key), "left_semi")
+            return likely
 
         return frozen, self._read_batches(1, self.version(), matching)
 

@@ -4,7 +4,10 @@ import pandas as pd
 import pytest
 
 from airseries.cli import main
+from airseries.plans.series import data_reliability
+from airseries.sources.database import embedded_database
 from tests import brute_force, odd_network
+from tests.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,6 +33,16 @@ def test_from_archive_and_live_responses_to_status_and_snapshot(odd, warehouse,
     assert set(exported.location_id) == {1, 2, 8, 10, 40}
 
 
+def test_readings_pulled_from_a_database_can_be_queried(spark, odd, warehouse, tmp_path):
+    target = ["--warehouse", warehouse.root, "--database", warehouse.database]
+    main(["import", *target, "--snapshot", odd])
+    with embedded_database(spark) as store:
+        main(["push", *target, "--url", store.url])
+        main(["pull", "--url", store.url, "--output", str(tmp_path / "readings.parquet")])
+    result = data_reliability(spark, str(tmp_path))
+    assert_same_rows(result, data_reliability(spark, odd))
+
+
 def test_stations_exports_the_lookup_of_an_area(tmp_path):
     place = {"latitude": 1, "longitude": 2}
     record = {"record_no": 1, "id": 5, "name": "Mill", "coordinates": place}

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from airseries.jobs import end_to_end, ingest, refresh
+from airseries.operators import partitioning
 from airseries.operators.hourly import forecast_ready
 from airseries.plans import dry_runs
 from airseries.plans.inputs import RUN_CLOCK
@@ -63,7 +64,7 @@ def test_live_sync_stores_the_whole_results_of_the_first_poll(spark, odd):
 def test_a_refreshed_series_equals_a_recomputed_one(
     spark, odd, warehouse, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(refresh, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", broadcast_limit)
     readings = ingest.import_snapshot(odd, layouts.READINGS, warehouse)
     stored = warehouse.table(layouts.HOURLY_SERIES)
     refresh.refresh_series(readings, stored)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airseries.cli import named_queries
 from airseries.operators import hourly, partitioning, quantiles
-from airseries.plans import dry_runs, intake, profiles, series
+from airseries.plans import dry_runs, series
 
 READ_ONLY = {
     name: query for name, query in named_queries().items() if query.__module__ != dry_runs.__name__
@@ -26,8 +26,9 @@ def largest_share(frame):
 
 
 @pytest.fixture
-def as_on_large_data(configure):
+def as_on_large_data(configure, monkeypatch):
     """Neither broadcast a side nor merge partitions just because the test's data is small."""
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
@@ -58,13 +59,19 @@ def test_all_steps_on_a_series_share_one_shuffle_by_station(spark, small, name,
 
 
 @pytest.mark.parametrize(
-    ("query", "scans"),
-    [(profiles.numeric_summary, 1), (profiles.value_box_stats, 1), (intake.poll_outcomes, 2)],
+    "name",
+    [
+        "numeric_summary",
+        "value_box_stats",
+        "mean_model_summary",
+        "empirical_band_forecast",
+        "holdout_scorecard",
+    ],
 )
-def test_branches_of_a_plan_share_one_scan_per_table(spark, small, query, scans):
-    frame = query(spark, small)
+def test_branches_of_a_plan_share_one_scan_of_the_measurements(spark, small, name):
+    frame = READ_ONLY[name](spark, small)
     frame.collect()
-    assert physical_plan(frame).count("FileScan") == scans
+    assert len(re.findall(r"FileScan parquet \[\S*parameter", physical_plan(frame))) == 1
 
 
 @pytest.mark.usefixtures("as_on_large_data")

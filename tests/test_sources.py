@@ -100,6 +100,18 @@ def test_database_keeps_instants_in_a_repeated_hour_of_the_machine(spark):
         zones.setDefault(machine_zone)
 
 
+def test_a_table_with_a_plain_timestamp_column_is_read_as_utc(spark):
+    foreign = spark.sql(
+        "SELECT 1 AS id, 2 AS location_id, 12.25 AS pm25_value, "
+        "TIMESTAMP_NTZ '2025-03-09 02:30:00.5' AS captured_at_utc"
+    )
+    with database.embedded_database(spark) as store:
+        foreign.write.jdbc(store.url, store.table)
+        instant = datetime(2025, 3, 9, 2, 30, 0, 500_000, tzinfo=UTC)
+        expected = table(spark, "readings", [reading(1, 2, instant, 12.25)]).drop("raw_json")
+        assert_same_rows(database.read_readings(spark, store), expected)
+
+
 def test_database_write_recovers_when_committed_rows_are_sent_again(spark, monkeypatch):
     rows = table(spark, "readings", [reading(i, 1, None, float(i)) for i in range(20)])
     insert_absent = database._insert_absent

@@ -2,8 +2,8 @@ from dataclasses import replace
 
 import pytest
 
+from airseries.operators import partitioning
 from airseries.sources import files
-from airseries.sources import warehouse as warehouse_module
 from airseries.sources.warehouse import ConcurrentWriteError, Layout
 from tests.odd_network import hour
 
@@ -78,7 +78,7 @@ def test_other_catalogs_find_the_batches_with_their_odd_partition_values(warehou
 def test_match_reads_only_the_months_it_needs(
     warehouse, tmp_path, monkeypatch, broadcast_limit, key, ids
 ):
-    monkeypatch.setattr(warehouse_module, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", broadcast_limit)
     events = warehouse.table(replace(EVENTS, key=key))
     write(events, [(1, hour(0)), (2, hour(0)), (1, hour(-1)), (3, None)])
     (february,) = tmp_path.rglob("utc_month=202502/*.parquet")
