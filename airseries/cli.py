@@ -145,8 +145,8 @@ def _status(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     """Forecast from the published models and the latest readings."""
-    readings = _table(spark, options, layouts.READINGS).read()
-    origins = dashboard.serving_origins(readings, _table(spark, options, layouts.MODELS).read())
+    means = hourly.served_hours(_table(spark, options, layouts.READINGS).read())
+    origins = dashboard.serving_origins(means, _table(spark, options, layouts.MODELS).read())
     steps = dashboard.hybrid_forecast(origins, options.horizon)
     return steps.select(STATION, "step", "ts", "point", "volatility", "lower", "upper")
 

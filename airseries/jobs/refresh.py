@@ -5,43 +5,78 @@ the batches written since, whoever wrote them, so a crash between a sync and its
 nothing and refreshing twice does nothing.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airseries.operators import hourly
 from airseries.operators.audit import audit_report
 from airseries.operators.dashboard import DEFAULT_HORIZON, advisory_forecast, serving_origins
-from airseries.operators.hourly import changed_hours, forecast_ready, served_hours
+from airseries.operators.mean_model import STATE_HOURS
 from airseries.operators.partitioning import prefilter
+from airseries.operators.windows import tail_rows
 from airseries.schemas import STATION
 from airseries.sources.warehouse import Table
 
 _LABEL_PREFIX = "from-"
 
-# Cuts a table down to the stations that need redoing. It may leave others in.
-Narrow = Callable[[DataFrame], DataFrame]
+
+class _Backlog:
+    """What the sources of a derived table have gained since its last refresh. False if nothing."""
+
+    def __init__(self, target: Table, *sources: Table) -> None:
+        labels = target.labels()
+        self._target, self._based_on, self._sources = target, len(labels), sources
+        self._versions = [source.version() for source in sources]
+        self._seen = [0] * len(sources)
+        if labels:
+            self._seen = [int(v) for v in labels[-1].removeprefix(_LABEL_PREFIX).split("-")]
+
+    def __bool__(self) -> bool:
+        return self._seen != self._versions
+
+    def added_to(self, source: Table) -> DataFrame:
+        index = self._sources.index(source)
+        return source.read(self._seen[index], self._versions[index])
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows of the stations that need redoing, and perhaps those of others."""
+        if not any(self._seen):
+            return rows
+        added = (self.added_to(source).select(STATION) for source in self._sources)
+        stations = reduce(DataFrame.union, added).distinct()
+        return prefilter(rows, stations, stations.count())
+
+    def settle(self, rows: DataFrame) -> None:
+        label = _LABEL_PREFIX + "-".join(map(str, self._versions))
+        self._target.write(rows, label, self._based_on)
 
 
 def refresh_audits(readings: Table, audits: Table) -> None:
-    """Replace the audit row of every station with new readings."""
+    """Replace the audit row of every station with new readings. It covers the whole history."""
+    if backlog := _Backlog(audits, readings):
+        backlog.settle(audit_report(hourly.forecast_ready(backlog.affected(readings.read()))))
 
-    def compute(narrow: Narrow, _: Sequence[DataFrame]) -> DataFrame:
-        return audit_report(forecast_ready(narrow(readings.read())))
 
-    _refresh(audits, [readings], compute)
+def refresh_recent_hours(readings: Table, recent: Table) -> None:
+    """Keep each station's last 26 observed hours, which is all that a forecast needs.
+
+    An hour that has dropped out can never return, so the old readings are not read again.
+    """
+    if backlog := _Backlog(recent, readings):
+        added = hourly.served_hours(backlog.added_to(readings))
+        pooled = hourly.pool_hourly_means(backlog.affected(recent.read()), added)
+        backlog.settle(tail_rows(pooled, STATE_HOURS))
 
 
 def refresh_advisories(
-    readings: Table, models: Table, advisories: Table, horizon: int = DEFAULT_HORIZON
+    recent: Table, models: Table, advisories: Table, horizon: int = DEFAULT_HORIZON
 ) -> None:
-    """Replace the forecast and advisory of every station with new readings or a new model."""
-
-    def compute(narrow: Narrow, _: Sequence[DataFrame]) -> DataFrame:
-        return advisory_forecast(serving_origins(narrow(readings.read()), models.read()), horizon)
-
-    _refresh(advisories, [readings, models], compute)
+    """Replace the forecast and advisory of every station whose recent hours or model changed."""
+    if backlog := _Backlog(advisories, recent, models):
+        origins = serving_origins(backlog.affected(recent.read()), models.read())
+        backlog.settle(advisory_forecast(origins, horizon))
 
 
 def refresh_series(readings: Table, series: Table) -> DataFrame:
@@ -49,42 +84,13 @@ def refresh_series(readings: Table, series: Table) -> DataFrame:
 
     The stored hours carry their reading counts, so the old readings are not read again.
     """
-
-    def compute(narrow: Narrow, added: Sequence[DataFrame]) -> DataFrame:
-        return changed_hours(narrow(series.read()), served_hours(added[0]))
-
     before = series.version()
-    _refresh(series, [readings], compute)
+    if backlog := _Backlog(series, readings):
+        added = hourly.served_hours(backlog.added_to(readings))
+        backlog.settle(hourly.changed_hours(backlog.affected(series.read()), added))
     new_value = F.col("value").alias("new_value")
     return (
         series.read(after=before)
         .where(F.col("change").isNotNull())
         .select(STATION, "ts", "change", "old_value", new_value, "interpolated")
     )
-
-
-def _refresh(
-    target: Table,
-    sources: Sequence[Table],
-    compute: Callable[[Narrow, Sequence[DataFrame]], DataFrame],
-) -> None:
-    """Upsert `compute(narrow, rows added to each source)` unless the target is current."""
-    versions, seen = [source.version() for source in sources], [0] * len(sources)
-    labels = target.labels()
-    for label in labels:
-        if label.startswith(_LABEL_PREFIX):
-            seen = [int(version) for version in label.removeprefix(_LABEL_PREFIX).split("-")]
-    if seen == versions:
-        return
-    added = [
-        source.read(after, until)
-        for source, after, until in zip(sources, seen, versions, strict=True)
-    ]
-    narrow = _narrow_to(added) if any(seen) else lambda rows: rows
-    label = _LABEL_PREFIX + "-".join(map(str, versions))
-    target.write(compute(narrow, added), label, based_on=len(labels))
-
-
-def _narrow_to(added: Sequence[DataFrame]) -> Narrow:
-    stations = reduce(DataFrame.union, (rows.select(STATION) for rows in added)).distinct()
-    return partial(prefilter, keys=stations, count=stations.count())

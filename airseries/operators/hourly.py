@@ -141,12 +141,12 @@ def forecast_ready(readings: DataFrame) -> DataFrame:
     return interpolate_linear(served_hours(readings)).drop("n")
 
 
-def forecast_ready_tail(readings: DataFrame, hours: int) -> DataFrame:
-    """The last `hours` rows of `forecast_ready`, without building the rest of the grid.
+def interpolated_tail(hourly: DataFrame, hours: int) -> DataFrame:
+    """The last `hours` rows of `interpolate_linear`, without building the rest of the grid.
 
     That many observed hours always reach back far enough to anchor the interpolation.
     """
-    return interpolate_linear(tail_rows(served_hours(readings), hours), hours).drop("n")
+    return interpolate_linear(tail_rows(hourly, hours), hours)
 
 
 def changed_hours(stored: DataFrame, added: DataFrame) -> DataFrame:

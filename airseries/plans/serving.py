@@ -14,14 +14,14 @@ from airseries.sources import snapshot
 
 def dashboard_status(spark: SparkSession, folder: str, clock: datetime = STATUS_CLOCK) -> DataFrame:
     """The air at each station as of its newest hour, and whether its feed is alive at `clock`."""
-    return status.station_status(hourly.served_hours(snapshot.readings(spark, folder)), clock)
+    return status.station_status(_hours(spark, folder), clock)
 
 
 def provider_health(spark: SparkSession, folder: str, clock: datetime = STATUS_CLOCK) -> DataFrame:
     """One line per station operator, to see whose stations are silent, patchy or unmodelled."""
     return status.provider_health(
         snapshot.station_catalog(spark, folder),
-        hourly.served_hours(snapshot.readings(spark, folder)),
+        _hours(spark, folder),
         snapshot.saved_models(spark, folder),
         clock,
     )
@@ -68,15 +68,17 @@ def refreshed_band_forecast(
     spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
     """The served forecast with a log-scale band that starts from the latest volatility."""
-    readings = snapshot.readings(spark, folder)
-    models = dashboard.refresh_volatility_state(
-        hourly.forecast_ready(readings), snapshot.saved_models(spark, folder)
-    )
-    origins = dashboard.serving_origins(readings, models)
+    means, saved = _hours(spark, folder), snapshot.saved_models(spark, folder)
+    models = dashboard.refresh_volatility_state(hourly.interpolate_linear(means), saved)
+    origins = dashboard.serving_origins(means, models)
     steps = dashboard.hybrid_forecast(origins, horizon, log_band=True)
     return steps.select(STATION, "step", "ts", "point", "volatility", "lower", "upper")
 
 
+def _hours(spark: SparkSession, folder: str) -> DataFrame:
+    return hourly.served_hours(snapshot.readings(spark, folder))
+
+
 def _origins(spark: SparkSession, folder: str, history: int = STATE_HOURS) -> DataFrame:
-    readings, models = snapshot.readings(spark, folder), snapshot.saved_models(spark, folder)
-    return dashboard.serving_origins(readings, models, history)
+    models = snapshot.saved_models(spark, folder)
+    return dashboard.serving_origins(_hours(spark, folder), models, history)

@@ -49,8 +49,8 @@ def read_archive(
     """
     folders = [root]
     if stations is not None:
-        wanted = {f"locationid={station}" for station in stations}
-        folders = [f"{root}/{name}" for name in list_folder(spark, root) if name in wanted]
+        wanted = f"locationid={{{','.join(map(str, stations))}}}"
+        folders = [f"{root}/{name}" for name in list_folder(spark, root, wanted)]
     rows = _read(spark, root, folders).drop("file_name")
     return rows if year is None else rows.where(F.col("year") == year)
 

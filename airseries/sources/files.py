@@ -8,12 +8,11 @@ from pyspark.sql import SparkSession
 _COPY_BUFFER_BYTES = 1 << 20
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern."""
     system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+    entries = system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

@@ -4,6 +4,12 @@ from airseries import schemas
 from airseries.schemas import STATION
 from airseries.sources.warehouse import Layout
 
+
+def _per_station(name: str, schema: str) -> Layout:
+    """A small table in which most stations' rows are replaced at every run."""
+    return Layout(name, schema, key=(STATION,), carry_every=8)
+
+
 MEASUREMENTS = Layout("measurements", schemas.MEASUREMENTS, partitions=("year", "month"))
 
 # `origin` names the writer of a row: 'archive', 'live', or 'stored' for an imported one.
@@ -20,8 +26,6 @@ _HOURLY = "location_id bigint, ts timestamp, n bigint, value double"
 
 HOURLY_MEANS = Layout("hourly_means", _HOURLY, key=(STATION, "ts"), time_column="ts")
 
-NEWEST_HOURS = Layout("newest_hours", f"{_HOURLY}, status string", key=(STATION,))
-
 # `change` and `old_value` tell what the write that produced a row did to that hour.
 HOURLY_SERIES = Layout(
     "hourly_series",
@@ -29,35 +33,34 @@ HOURLY_SERIES = Layout(
     key=(STATION, "ts"),
 )
 
-AUDITS = Layout(
+RECENT_HOURS = _per_station("recent_hours", _HOURLY)
+
+STATION_STATUS = _per_station("station_status", f"{_HOURLY}, status string")
+
+AUDITS = _per_station(
     "audits",
     "location_id bigint, hours bigint, adf_p_value double, stationary boolean, "
     "seasonal_strength double, strong_daily_pattern boolean, volatility_score double, "
     "missing_slots bigint, latest_ts timestamp",
-    key=(STATION,),
 )
 
-MODELS = Layout("models", schemas.MODELS, key=(STATION,))
+MODELS = _per_station("models", schemas.MODELS)
 
-VOLATILITY_MODELS = Layout(
+VOLATILITY_MODELS = _per_station(
     "volatility_models",
     "location_id bigint, saved_at timestamp, kind string, n bigint, "
     "omega double, alpha double, gamma double, beta double, nu double, "
     "c_sin24 double, c_cos24 double, c_sin168 double, c_cos168 double, "
     "last_resid double, last_sigma double, converged boolean, "
     "plain_loglik double, fourier_loglik double, plain_aic double, fourier_aic double",
-    key=(STATION,),
 )
 
-ADVISORIES = Layout(
-    "advisories",
-    "location_id bigint, step int, ts timestamp, point double, advisory boolean",
-    key=(STATION,),
+ADVISORIES = _per_station(
+    "advisories", "location_id bigint, step int, ts timestamp, point double, advisory boolean"
 )
 
-FORECASTS = Layout(
+FORECASTS = _per_station(
     "forecasts",
     "location_id bigint, step int, ts timestamp, retrained boolean, ar1 double, ar2 double, "
     "point double, lower double, upper double",
-    key=(STATION,),
 )

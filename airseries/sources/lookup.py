@@ -21,7 +21,7 @@ def write_lookup(stations: DataFrame, path: str) -> None:
 
     folder = scratch_folder(spark, "lookup")
     stations.orderBy("id").select(F.concat(F.lit("    "), entry, comma)).write.text(folder)
-    names = [name for name in files.list_folder(spark, folder) if name.startswith("part-")]
+    names = files.list_folder(spark, folder, "part-*")
     names.sort(key=lambda name: int(name.split("-")[1]))
     files.concatenate(spark, [f"{folder}/{name}" for name in names], path, "{\n", "}\n")
 

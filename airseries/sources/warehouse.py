@@ -21,7 +21,7 @@ from airseries.operators.partitioning import prefilter
 from airseries.sources import files
 from airseries.sources.scratch import freeze
 
-_BATCH, _MONTH = "batch", "utc_month"
+_BATCH, _MONTH, _VERSION = "batch", "utc_month", "written_in"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,12 +34,16 @@ class Layout:
     """What a table holds and how it is laid out.
 
     With a `key`, writing is an upsert: a batch's rows replace all earlier rows with their key.
+    If most keys are replaced all the time, set `carry_every`: that often, a batch also takes
+    over the rows that are still current, so that no read has to go further back.
+
     A batch is split into folders by `partitions`, and by the UTC month of `time_column`.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    carry_every: int | None = None
     partitions: tuple[str, ...] = ()
     time_column: str | None = None
 
@@ -51,18 +55,19 @@ class Table:
         self.spark, self.name, self.location, self.layout = spark, name, location, layout
         self._schema = StructType.fromDDL(layout.schema)
         self._partitions = [*layout.partitions, *([_MONTH] if layout.time_column else [])]
-        self._registered = 0
+        self._folders: list[str] = []
 
     def create(self) -> None:
         """Declare the table if the catalog lacks it, and register the batches it already has."""
-        month = f", {_MONTH} int" if self.layout.time_column else ""
+        columns = [self.layout.schema, f"{_VERSION} int", f"{_BATCH} string"]
+        columns += [f"{_MONTH} int"] if self.layout.time_column else []
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.layout.schema}, {_BATCH} string{month})"
-            f" USING parquet PARTITIONED BY ({', '.join([_BATCH, *self._partitions])})"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet"
+            f" PARTITIONED BY ({', '.join([_BATCH, *self._partitions])})"
             f" LOCATION {_quoted(files.make_folder(self.spark, self.location))}"
         )
-        self._registered = len(self._batch_folders())
-        if self._registered:
+        self._folders = files.list_folder(self.spark, self.location, f"{_BATCH}=*")
+        if self._folders:
             self.spark.catalog.recoverPartitions(self.name)
 
     def labels(self) -> list[str]:
@@ -71,11 +76,10 @@ class Table:
         The folders are the truth. Any that the catalog has not heard of yet, because another
         process wrote them or a write died just after its rename, are registered here.
         """
-        folders = self._batch_folders()
-        for folder in folders[self._registered :]:
-            self._register(folder)
-        self._registered = len(folders)
-        return [folder.partition("-")[2] for folder in folders]
+        while found := self._next_batch():
+            self._register(found[0])
+            self._folders.append(found[0])
+        return [folder.partition("-")[2] for folder in self._folders]
 
     def version(self) -> int:
         """The number of the last batch, 0 for a new table."""
@@ -112,8 +116,8 @@ class Table:
     def write(self, rows: DataFrame, label: str | None = None, based_on: int | None = None) -> str:
         """Add the rows as one batch and return its label. A label is only ever written once.
 
-        `based_on` is the version that the rows were worked out from; the write is refused if
-        the table has moved on since.
+        `based_on` is the version that the rows were worked out from, by default the present
+        one. The write is refused if the table has moved on by the time it is done.
         """
         label = label or uuid.uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
@@ -121,32 +125,41 @@ class Table:
         if label in self.labels():
             return label
 
+        version = (self.version() if based_on is None else based_on) + 1
+        hidden = f"{self.location}/_unfinished-{uuid.uuid4().hex}"
+        self._as_batch(rows, version).write.partitionBy(self._partitions).parquet(hidden)
+        if self.version() >= version:
+            raise ConcurrentWriteError(f"{self.name} has a version {version} already")
+        files.rename(self.spark, hidden, f"{self.location}/{_BATCH}={_number(version)}-{label}")
+        return self.labels()[version - 1]
+
+    def _as_batch(self, rows: DataFrame, version: int) -> DataFrame:
         typed = rows.select(self._schema.names).to(self._schema)
+        batch = typed.withColumn(_VERSION, F.lit(version))
+        if 1 < version == self._last_carry(version):
+            earlier = self._scan(self._last_carry(version - 1), version - 1)
+            batch = self._newest(batch.unionByName(earlier.select(batch.columns)))
         if self.layout.time_column:
-            typed = typed.withColumn(_MONTH, month_number(F.col(self.layout.time_column)))
-        hidden = f"{self.location}/_unfinished-{uuid.uuid4().hex}"
-        typed.write.partitionBy(self._partitions).parquet(hidden)
+            batch = batch.withColumn(_MONTH, month_number(F.col(self.layout.time_column)))
+        return batch
 
-        version = self.version()
-        if based_on not in (None, version):
-            raise ConcurrentWriteError(f"{self.name} went from version {based_on} to {version}")
-        folder = f"{_BATCH}={_number(version + 1)}-{label}"
-        files.rename(self.spark, hidden, f"{self.location}/{folder}")
-        return self.labels()[version]
+    def _last_carry(self, version: int) -> int:
+        """The last batch up to this version that holds all rows current at its time."""
+        every = self.layout.carry_every
+        return version - (version - 1) % every if every else 1
 
-    def _batch_folders(self) -> list[str]:
-        names = files.list_folder(self.spark, self.location)
-        return [name for name in names if name.startswith(f"{_BATCH}=")]
+    def _next_batch(self) -> list[str]:
+        pattern = f"{_BATCH}={_number(len(self._folders) + 1)}-*"
+        return files.list_folder(self.spark, self.location, pattern)
 
     def _register(self, batch_folder: str) -> None:
         """Tell the catalog of one batch's partitions, without listing those of all the others."""
         folders = [batch_folder]
-        for column in self._partitions:
+        for _ in self._partitions:
             folders = [
                 f"{folder}/{name}"
                 for folder in folders
-                for name in files.list_folder(self.spark, f"{self.location}/{folder}")
-                if name.startswith(f"{column}=")
+                for name in files.list_folder(self.spark, f"{self.location}/{folder}", "*=*")
             ]
         if folders:
             partitions = " ".join(map(_partition_clause, folders))
@@ -156,14 +169,20 @@ class Table:
         self, first: int, last: int, narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The batches are fixed here, so a later write does not change what the frame returns."""
-        wanted = f"{_BATCH} >= '{_number(first)}' AND {_BATCH} < '{_number(last + 1)}'"
-        rows = self.spark.table(self.name).where(wanted)
+        start = max(first, self._last_carry(last))
+        rows = self._scan(start, last).where(f"{_VERSION} >= {first}")
         rows = narrow(rows) if narrow else rows
-        if self.layout.key and last > first:
-            newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(_BATCH))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+        rows = self._newest(rows) if self.layout.key and last > start else rows
         return rows.select(self._schema.names)
 
+    def _scan(self, first: int, last: int) -> DataFrame:
+        wanted = f"{_BATCH} >= '{_number(first)}' AND {_BATCH} < '{_number(last + 1)}'"
+        return self.spark.table(self.name).where(wanted)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc(_VERSION))
+        return rows.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airseries.jobs.ingest import sync_live
-from airseries.jobs.refresh import refresh_advisories, refresh_audits
+from airseries.jobs.refresh import refresh_advisories, refresh_audits, refresh_recent_hours
 from airseries.operators.merge import absent_from, first_sightings
 from airseries.schemas import STATION
 from airseries.sources import layouts
@@ -40,13 +40,13 @@ def start_sync_and_forecast(
     payloads: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = SYNC_INTERVAL
 ) -> StreamingQuery:
     """Store new readings, then renew those stations' forecasts and advisories. Nothing is refit."""
-    readings, models, advisories = map(
-        warehouse.table, (layouts.READINGS, layouts.MODELS, layouts.ADVISORIES)
-    )
+    readings, recent = warehouse.table(layouts.READINGS), warehouse.table(layouts.RECENT_HOURS)
+    models, advisories = warehouse.table(layouts.MODELS), warehouse.table(layouts.ADVISORIES)
 
     def cycle(batch: DataFrame, label: str) -> None:
         sync_live(batch, readings, label)
-        refresh_advisories(readings, models, advisories)
+        refresh_recent_hours(readings, recent)
+        refresh_advisories(recent, models, advisories)
 
     return start(payloads, cycle, checkpoint, every)
 

@@ -99,6 +99,6 @@ def test_head_tail_and_skip_count_rows_per_station(spark):
 
 @pytest.mark.parametrize("hours", [1, 48])
 def test_the_tail_shortcut_equals_the_tail_of_the_whole_series(spark, odd, hours):
-    readings = snapshot.readings(spark, odd)
-    whole = windows.tail_rows(hourly.forecast_ready(readings), hours)
-    assert_same_rows(hourly.forecast_ready_tail(readings, hours), whole, tolerance=0)
+    means = hourly.served_hours(snapshot.readings(spark, odd))
+    whole = windows.tail_rows(hourly.interpolate_linear(means), hours)
+    assert_same_rows(hourly.interpolated_tail(means, hours), whole, tolerance=0)

@@ -84,10 +84,11 @@ def test_a_refreshed_series_equals_a_recomputed_one(
 def test_a_new_model_renews_only_its_stations_advisory(spark, odd, warehouse):
     readings = ingest.import_snapshot(odd, layouts.READINGS, warehouse)
     models = ingest.import_snapshot(odd, layouts.MODELS, warehouse)
-    advisories = warehouse.table(layouts.ADVISORIES)
-    refresh.refresh_advisories(readings, models, advisories)
+    recent, advisories = warehouse.table(layouts.RECENT_HOURS), warehouse.table(layouts.ADVISORIES)
+    refresh.refresh_recent_hours(readings, recent)
+    refresh.refresh_advisories(recent, models, advisories)
     models.write(table(spark, "saved_models", [odd_network.model(2, ar1=0.0, ar2=0.0)]))
-    refresh.refresh_advisories(readings, models, advisories)
+    refresh.refresh_advisories(recent, models, advisories)
 
     day_before = brute_force.per_station("forecast_ready_series", odd)[2].value[-24:-12]
     assert column(advisories.read(after=1), "point") == pytest.approx(day_before.tolist())

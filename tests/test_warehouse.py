@@ -41,6 +41,18 @@ def test_a_keyed_write_replaces_all_rows_of_its_keys(warehouse):
     assert rows_of(earlier) == rows_of(notes.read_batch("first")) == [(1, "a"), (1, "b"), (2, "c")]
 
 
+def test_reads_go_no_further_back_than_the_last_carry(warehouse, tmp_path):
+    notes = warehouse.table(replace(LATEST_NOTES, carry_every=2))
+    for label, rows in enumerate([[(1, "a"), (2, "b")], [(3, "c")], [(2, "d")], [(4, "e")]], 1):
+        write(notes, rows, str(label))
+    for path in tmp_path.rglob("batch=*-[12]/*.parquet"):
+        # Made-up damage, which would fail any job that opened the file.
+        path.write_bytes(b"not parquet")
+    assert rows_of(notes.read()) == [(1, "a"), (2, "d"), (3, "c"), (4, "e")]
+    assert rows_of(notes.read(after=1, until=3)) == [(2, "d"), (3, "c")]
+    assert rows_of(notes.read_batch("3")) == [(2, "d")]
+
+
 def test_a_write_that_stops_before_its_rename_leaves_no_rows(warehouse, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
