@@ -56,12 +56,12 @@ def series_quality(series: DataFrame, period: int = DAY_HOURS) -> DataFrame:
         _trend_and_phase(period) | {"change": F.col("value") - F.lag("value").over(by_time())}
     )
     phases = (
-        changed.withColumn("change", change - F.avg(change).over(whole_series()))
-        .groupBy(STATION, "phase")
+        changed.groupBy(STATION, "phase")
         .agg(
             F.count("*").alias("rows"),
             F.avg(F.col("value") - F.col("trend")).alias("effect"),
             F.count(change).alias("changes"),
+            F.sum(change).alias("net"),
             F.sum(change * change).alias("squares"),
             F.count_if(F.isnull("value")).alias("missing"),
             F.max("ts").alias("ts"),
@@ -72,13 +72,14 @@ def series_quality(series: DataFrame, period: int = DAY_HOURS) -> DataFrame:
     strength = F.when(
         F.sum(rows) >= 2 * period, F.sqrt(F.sum(effect * effect * rows) / F.sum(rows))
     )
+    scatter = F.abs(F.sum("squares") - F.try_divide(F.sum("net") ** 2, F.sum("changes")))
     return (
         phases.withColumn("effect", centred)
         .groupBy(STATION)
         .agg(
             strength.alias("seasonal_strength"),
             (strength > STRONG_PATTERN).alias("strong_daily_pattern"),
-            F.try_divide(F.sum("squares"), F.sum("changes") - 1).alias("volatility_score"),
+            F.try_divide(scatter, F.sum("changes") - 1).alias("volatility_score"),
             F.sum("missing").alias("missing_slots"),
             F.max("ts").alias("latest_ts"),
         )

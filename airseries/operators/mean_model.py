@@ -12,11 +12,11 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airseries.functions.least_squares import ar2_with_regressor, standard_errors, symmetric
 from airseries.functions.numeric import MIN_VARIANCE, inverse_log, log_shift
 from airseries.functions.times import DAY_HOURS
 from airseries.operators.columns import computed_once
@@ -32,8 +32,6 @@ RESIDUAL_SCALE = 10.0
 
 # The 24-hour changes of the series (y) and of its regressor (x), now and one and two hours ago.
 _CHANGES = ("y0", "y1", "y2", "x0", "x1", "x2")
-# Relative to the sums of squares, anything smaller is rounding noise.
-_NOISE = 1e-13
 
 
 def log_features(series: DataFrame) -> DataFrame:
@@ -51,97 +49,6 @@ def log_features(series: DataFrame) -> DataFrame:
     ).withColumn("log_value", log_shift(F.col("value_imputed"), F.col("log_offset")))
 
 
-def _with_changes(series: DataFrame, y: str, x: str, x_delay: int = 0) -> DataFrame:
-    """Add the `_CHANGES` of columns `y` and `x`, the latter taken `x_delay` hours earlier."""
-    window = by_time()
-
-    def change(column: str, lag: int) -> Column:
-        later = F.lag(column, lag).over(window) if lag else F.col(column)
-        return later - F.lag(column, lag + DAY_HOURS).over(window)
-
-    changes = [change(y, k) for k in range(3)] + [change(x, x_delay + k) for k in range(3)]
-    return series.withColumns(dict(zip(_CHANGES, changes, strict=True)))
-
-
-def _sums_of_products(columns: Sequence[str]) -> Column:
-    """An aggregate: the upper triangle, row by row, of the columns' cross-product matrix."""
-    sums = (f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
-    return F.expr(f"array({', '.join(sums)})").cast("array<double>")
-
-
-def _symmetric(triangle: np.ndarray) -> np.ndarray:
-    size = math.isqrt(2 * len(triangle))
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = triangle
-    return matrix + np.triu(matrix, 1).T
-
-
-def _solved(sums: DataFrame, third: str) -> DataFrame:
-    """Replace `products` by `ar1`, `ar2`, the regressor's coefficient `third`, and `sigma2`."""
-    solution = F.col("solution")
-    solve = F.arrow_udf(_solve_all, "array<double>")
-    return (
-        computed_once(sums.where(F.col("n") >= MIN_ERRORS), "solution", solve("products"))
-        .withColumns({name: solution[i] for i, name in enumerate(("ar1", "ar2", third))})
-        .withColumn("sigma2", solution[3] / F.col("n"))
-        .drop("products", "solution")
-    )
-
-
-def _solve_all(products: pa.Array) -> pa.Array:
-    """A station whose numbers defeat the solver gets nulls and does not stop the others."""
-    solutions = []
-    for triangle in list_rows(products):
-        try:
-            solutions.append(_solve(_symmetric(triangle)))
-        except np.linalg.LinAlgError:
-            solutions.append(None)
-    return list_column(solutions)
-
-
-def _solve(products: np.ndarray) -> np.ndarray:
-    """The global least-squares (ar1, ar2, b, sum of squares) of an AR(2) on y - b * x.
-
-    For a fixed b the best sum of squares is a ratio of two determinants, polynomials in b. It
-    may have several local minima, so all roots of its derivative are compared.
-    """
-    yy, xx = products[:3, :3], products[3:, 3:]
-    yx = (products[:3, 3:] + products[3:, :3]) / 2
-    noise = max(_NOISE * np.trace(yy), MIN_VARIANCE**2)
-
-    def gram(b: np.ndarray) -> np.ndarray:
-        return yy - 2 * b * yx + b**2 * xx
-
-    candidates = np.zeros(1)
-    if xx[0, 0] > noise:
-        # Around the plain regression slope, the polynomials lose the fewest digits.
-        slope = yx[0, 0] / xx[0, 0]
-        powers = np.stack([xx, 2 * (slope * xx - yx), gram(slope)], axis=-1)
-        candidates = np.array([0.0, slope, *(slope + _stationary_points(powers))])
-
-    b = candidates[:, None, None]
-    # A ridge the size of the rounding noise picks small coefficients where any would fit.
-    grams, ridge = gram(b), noise + _NOISE * np.trace(xx) * b**2
-    ar = np.linalg.solve(grams[:, 1:, 1:] + ridge * np.eye(2), grams[:, 1:, :1])[..., 0]
-    weights = np.column_stack([np.ones(len(ar)), -ar])
-    squares = np.einsum("ci,cij,cj->c", weights, grams, weights)
-    best = np.argmin(squares + ridge.ravel())
-    return np.array([*ar[best], candidates[best], max(squares[best], 0.0)])
-
-
-def _stationary_points(g: np.ndarray) -> np.ndarray:
-    """Where det(G) / det(G[1:, 1:]) is flat, for a symmetric 3 x 3 matrix G of polynomials."""
-    times = np.convolve
-    minor = times(g[1, 1], g[2, 2]) - times(g[1, 2], g[1, 2])
-    determinant = (
-        times(g[0, 0], minor)
-        - times(g[0, 1], times(g[0, 1], g[2, 2]) - times(g[1, 2], g[0, 2]))
-        + times(g[0, 2], times(g[0, 1], g[1, 2]) - times(g[1, 1], g[0, 2]))
-    )
-    slope = times(np.polyder(determinant), minor) - times(determinant, np.polyder(minor))
-    return np.roots(slope).real
-
-
 def fit_mean_model(features: DataFrame) -> DataFrame:
     """Fit the mean model to the `log_features` of each station with at least 100 errors."""
     sums = (
@@ -174,20 +81,6 @@ def fit_seasonal_ar(series: DataFrame) -> DataFrame:
     return _solved(sums, "seasonal_ar")
 
 
-def _adjusted_change(hours_ago: int) -> Column:
-    """d[t - hours_ago], from `_CHANGES` and the coefficients."""
-    return F.col(f"y{hours_ago}") - F.col("missing_coef") * F.col(f"x{hours_ago}")
-
-
-def _innovation(now: Column, one_ago: Column, two_ago: Column) -> Column:
-    return now - F.col("ar1") * one_ago - F.col("ar2") * two_ago
-
-
-def _with_residuals(features: DataFrame, models: DataFrame) -> DataFrame:
-    modelled = _with_changes(features, "log_value", "is_missing").join(models, STATION)
-    return modelled.withColumn("residual", _innovation(*map(_adjusted_change, range(3))))
-
-
 def fitted_values(features: DataFrame, models: DataFrame) -> DataFrame:
     """Add the model's columns, its one-step `predicted_log`, the `residual` and the `fitted` value.
 
@@ -252,14 +145,54 @@ def mean_model_summary(features: DataFrame) -> DataFrame:
     )
 
 
+def _with_changes(series: DataFrame, y: str, x: str, x_delay: int = 0) -> DataFrame:
+    """Add the `_CHANGES` of columns `y` and `x`, the latter taken `x_delay` hours earlier."""
+    window = by_time()
+
+    def change(column: str, lag: int) -> Column:
+        later = F.lag(column, lag).over(window) if lag else F.col(column)
+        return later - F.lag(column, lag + DAY_HOURS).over(window)
+
+    changes = [change(y, k) for k in range(3)] + [change(x, x_delay + k) for k in range(3)]
+    return series.withColumns(dict(zip(_CHANGES, changes, strict=True)))
+
+
+def _with_residuals(features: DataFrame, models: DataFrame) -> DataFrame:
+    modelled = _with_changes(features, "log_value", "is_missing").join(models, STATION)
+    return modelled.withColumn("residual", _innovation(*map(_adjusted_change, range(3))))
+
+
+def _adjusted_change(hours_ago: int) -> Column:
+    """d[t - hours_ago], from `_CHANGES` and the coefficients."""
+    return F.col(f"y{hours_ago}") - F.col("missing_coef") * F.col(f"x{hours_ago}")
+
+
+def _innovation(now: Column, one_ago: Column, two_ago: Column) -> Column:
+    return now - F.col("ar1") * one_ago - F.col("ar2") * two_ago
+
+
+def _sums_of_products(columns: Sequence[str]) -> Column:
+    """An aggregate: the upper triangle, row by row, of the columns' cross-product matrix."""
+    sums = (f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
+    return F.expr(f"array({', '.join(sums)})").cast("array<double>")
+
+
+def _solved(sums: DataFrame, third: str) -> DataFrame:
+    """Replace `products` by `ar1`, `ar2`, the regressor's coefficient `third`, and `sigma2`."""
+    solution = F.col("solution")
+    solve = F.arrow_udf(_solve_all, "array<double>")
+    return (
+        computed_once(sums.where(F.col("n") >= MIN_ERRORS), "solution", solve("products"))
+        .withColumns({name: solution[i] for i, name in enumerate(("ar1", "ar2", third))})
+        .withColumn("sigma2", solution[3] / F.col("n"))
+        .drop("products", "solution")
+    )
+
+
+def _solve_all(products: pa.Array) -> pa.Array:
+    return list_column([ar2_with_regressor(symmetric(sums)) for sums in list_rows(products)])
+
+
 def _outer_product_errors(products: pa.Array, terms: pa.Array) -> pa.Array:
-    errors = []
-    for triangle, count in zip(list_rows(products), terms.to_pylist(), strict=True):
-        information = _symmetric(triangle)[:count, :count]
-        scale = np.sqrt(np.diag(information))
-        unit = information / np.outer(scale, scale) if np.all(scale > 0) else None
-        if unit is None or not np.linalg.eigvalsh(unit)[0] > _NOISE:
-            errors.append(None)
-        else:
-            errors.append(np.sqrt(np.diag(np.linalg.inv(unit))) / scale)
-    return list_column(errors)
+    stations = zip(list_rows(products), terms.to_pylist(), strict=True)
+    return list_column([standard_errors(symmetric(sums)[:k, :k]) for sums, k in stations])

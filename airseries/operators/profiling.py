@@ -1,6 +1,8 @@
 """Describe raw tables: fill, size, frequent values, spacing and cheap estimates."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,22 +23,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     A NaN counts as null. Text weighs its UTF-8 length, any other value eight bytes.
     """
-    cells = []
-    for name, data_type in table.dtypes:
-        column = F.col(name)
-        filled = F.count(F.when(~F.isnan(column), column) if data_type == "double" else column)
-        size = F.sum(F.octet_length(column)) if data_type == "string" else None
-        cells.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
-                filled.alias("non_null"),
-                (F.count("*") - filled).alias("nulls"),
-                (filled * _FIXED_WIDTH_BYTES if size is None else F.zeroifnull(size)).alias(
-                    "logical_bytes"
-                ),
-            )
-        )
+    cells = [_column_figures(name, data_type) for name, data_type in table.dtypes]
     total = F.struct(
         F.lit("total").alias("column_name"),
         F.lit(None).cast("string").alias("data_type"),
@@ -52,6 +39,20 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def _column_figures(name: str, data_type: str) -> Column:
+    filled = F.count(F.nanvl(name, F.lit(None)) if data_type == "double" else name)
+    size = filled * _FIXED_WIDTH_BYTES
+    if data_type == "string":
+        size = F.zeroifnull(F.sum(F.octet_length(name)))
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(data_type).alias("data_type"),
+        filled.alias("non_null"),
+        (F.count("*") - filled).alias("nulls"),
+        size.alias("logical_bytes"),
+    )
+
+
 def describe_text(table: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and text column: count, distinct count and the most frequent value.
 
@@ -124,6 +125,6 @@ def approx_distinct(*columns: str) -> Column:
 
     A theta sketch depends only on the set of values, so neither repeats nor order can move it.
     """
-    complete = ~F.array_contains(F.array(*(F.isnull(column) for column in columns)), True)
+    complete = reduce(operator.and_, map(F.isnotnull, columns))
     sketch = F.theta_sketch_agg(F.when(complete, F.xxhash64(*columns)), _SKETCH_BITS)
     return F.theta_sketch_estimate(sketch)
