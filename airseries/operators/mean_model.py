@@ -104,8 +104,8 @@ def observed_residuals(fitted: DataFrame) -> DataFrame:
 def mean_model_summary(features: DataFrame) -> DataFrame:
     """Fit the mean model and list its terms with standard errors, likelihood, AIC and BIC.
 
-    The errors come from the outer product of the gradients. Exact fits have no rows, and
-    `missing_coef` is a term only where an hour is missing.
+    The errors come from the outer product of the gradients, and are null if that is singular.
+    Exact fits have no rows, and `missing_coef` is a term only where an hour is missing.
     """
     n, sigma2, residual = F.col("n"), F.col("sigma2"), F.col("residual")
     pull = F.try_divide(residual, sigma2)
@@ -121,7 +121,7 @@ def mean_model_summary(features: DataFrame) -> DataFrame:
     table = F.arrays_zip(
         F.lit(list(gradients)).alias("term"),
         F.array(*gradients).alias("estimate"),
-        errors.alias("std_error"),
+        F.coalesce(errors, F.array()).alias("std_error"),
     )
     loglik = -n / 2 * (F.log(2 * math.pi * sigma2) + 1)
     return (

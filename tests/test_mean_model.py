@@ -82,6 +82,13 @@ def test_summary_follows_from_its_estimates(spark, odd):
         np.testing.assert_allclose(terms[["n", "loglik", "aic", "bic"]], [expected] * k, rtol=1e-6)
 
 
+def test_terms_that_nothing_determines_are_listed_without_errors(spark):
+    stuck_until_the_end = series(spark, [7.0] * 199 + [12.0])
+    summary = to_pandas(mean_model.mean_model_summary(mean_model.log_features(stuck_until_the_end)))
+    assert summary.term.tolist() == ["ar1", "ar2", "sigma2"]
+    assert summary.std_error.isna().all() and summary.loglik.notna().all()
+
+
 @pytest.mark.parametrize("gap", [(40, 43), (100, 160), (300, 331)])
 def test_a_needle_sharp_optimum_is_found(spark, gap):
     """An almost noiseless series leaves a very narrow valley in the missing-hour effect."""
