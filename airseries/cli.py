@@ -4,13 +4,14 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airseries.jobs import end_to_end, ingest, modelling, refresh
 from airseries.operators import dashboard, hourly, stations, status
+from airseries.operators.archive import check_files, preview_files
 from airseries.plans import (
     diagnostics,
     dry_runs,
@@ -24,8 +25,7 @@ from airseries.plans import (
 )
 from airseries.schemas import STATION
 from airseries.session import build_session
-from airseries.sources import database, landing, layouts, lookup
-from airseries.sources.archive import coarse_listing
+from airseries.sources import archive, database, landing, layouts, lookup
 from airseries.sources.warehouse import Layout, Table, Warehouse
 from airseries.streaming import live
 from airseries.streaming.archive import start_archive_load
@@ -99,6 +99,16 @@ def _pull(spark: SparkSession, options: Namespace) -> DataFrame:
     return database.read_readings(spark, _relational(options))
 
 
+def _preview(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the first rows of a day's archive files."""
+    return preview_files(archive.read_day(spark, options.archive, options.day, options.stations))
+
+
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Check a year's archive files without loading them."""
+    return check_files(archive.read_archive(spark, options.archive, options.stations, options.year))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append a year of archive files to the measurements."""
     target = _table(spark, options, layouts.MEASUREMENTS)
@@ -177,7 +187,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     """Keep loading archive files as they are delivered."""
     target = _table(spark, options, layouts.MEASUREMENTS)
     every = None if options.drain else options.every
-    with coarse_listing(spark):
+    with archive.coarse_listing(spark):
         start_archive_load(options.archive, target, options.checkpoint, every).awaitTermination()
 
 
@@ -201,6 +211,8 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "export": (_export, (*_WAREHOUSE, "--snapshot")),
     "push": (_push, (*_WAREHOUSE, *_JDBC)),
     "pull": (_pull, (*_JDBC, "--output")),
+    "preview": (_preview, ("--archive", "--day", "--stations", "--output")),
+    "check": (_check, (*_ARCHIVE, "--output")),
     "load": (_load, (*_WAREHOUSE, *_ARCHIVE, "--clock")),
     "backfill": (_backfill, (*_WAREHOUSE, *_ARCHIVE)),
     "sync": (_sync, (*_WAREHOUSE, "--payloads")),
@@ -232,6 +244,7 @@ def _parser() -> ArgumentParser:
         "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the login"},
         "--archive": {"required": True, "help": "root folder of the gzip CSV archive"},
         "--year": {"required": True, "type": int, "help": "the year folder to read"},
+        "--day": {"required": True, "type": date.fromisoformat, "help": "local date, ISO 8601"},
         "--stations": {"nargs": "+", "type": int, "help": "station ids (default: all)"},
         "--payloads": {"required": True, "help": "folder of landed live responses"},
         "--catalog": {"required": True, "help": "folder of landed station records"},

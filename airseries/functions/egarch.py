@@ -21,7 +21,7 @@ NU_RANGE = (2.05, 500.0)
 START_ROWS, _START_DECAY = 75, 0.94
 
 # The search runs on (omega, alpha, gamma, beta, ln(nu - 2), *c).
-_BETA, _SHAPE = 3, 4
+_OMEGA, _ALPHA, _GAMMA, _BETA, _SHAPE = range(len(TERMS))
 # On a stuck sensor, larger terms would be fitted to the rounding noise of its zero residuals.
 _MAX_TERM = 100.0
 _MAX_TRIALS = 200
@@ -153,15 +153,20 @@ class _Likelihood:
         z = _delayed(self.z)
         size, unclipped = np.abs(z), np.abs(self.h) < LOG_VARIANCE_LIMIT
         impact = alpha * size + gamma * z
-        carry = (beta - impact / 2) * unclipped
 
+        # A term moves h[t] directly, and through h[t-1] by the factor `carry`.
+        carry = (beta - impact / 2) * unclipped
         direct = np.zeros((len(self.theta), len(z)))
-        direct[0], direct[1, 1:], direct[2] = 1.0, size[1:] - MEAN_ABS_NORMAL, z
-        direct[_BETA], direct[len(TERMS) :] = _delayed(self.h, self.log_start), self.regressors
+        direct[_OMEGA] = 1.0
+        direct[_ALPHA, 1:] = size[1:] - MEAN_ABS_NORMAL
+        direct[_GAMMA] = z
+        direct[_BETA] = _delayed(self.h, self.log_start)
+        direct[len(TERMS) :] = self.regressors
         dh = _linear_scan(carry, direct * unclipped)
-        if not np.abs(dh[0]).max() < _MAX_SENSITIVITY:
+        if not np.abs(dh[_OMEGA]).max() < _MAX_SENSITIVITY:
             return False
 
+        # A row's log density, differentiated by h. The shape acts like h, plus `by_tail`.
         nu, excess, share = self.nu, self.nu - 2, -np.expm1(-self.surprise)
         by_h = ((nu + 1) * share - 1) / 2
         by_hh = -(nu + 1) / 2 * share * (1 - share)
@@ -173,11 +178,13 @@ class _Likelihood:
         # A backward pass weighs the bend of each step by its effect on all later rows.
         weight = _linear_scan(_delayed(carry[::-1]), by_h[::-1].copy())[::-1] * unclipped
         reach = dh[:, :-1] * weight[1:]
-        cross = np.zeros((len(self.theta),) * 2)
-        cross[1], cross[2], cross[_BETA] = reach @ size[1:] / -2, reach @ z[1:] / -2, reach.sum(1)
-        cross[_SHAPE] = dh @ (by_hh + excess * share / 2)
+        mixed = np.zeros((len(self.theta), len(self.theta)))
+        mixed[_ALPHA] = -reach @ size[1:] / 2
+        mixed[_GAMMA] = -reach @ z[1:] / 2
+        mixed[_BETA] = reach.sum(axis=1)
+        mixed[_SHAPE] = dh @ (by_hh + excess * share / 2)
         self.hessian = (dh * by_hh) @ dh.T + (reach * impact[1:] / 4) @ dh[:, :-1].T
-        self.hessian += cross + cross.T
+        self.hessian += mixed + mixed.T
         self.hessian[_SHAPE, _SHAPE] = np.sum(
             by_hh + excess * share + by_tail + excess**2 * norm_bend
         )
@@ -196,6 +203,7 @@ class _Likelihood:
 
 
 def _log_norm(nu: float) -> float:
+    """The part of the unit-variance t density's log constant that is not ln(nu - 2) / 2."""
     return math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - math.log(math.pi) / 2
 
 

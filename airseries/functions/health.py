@@ -76,4 +76,4 @@ def concentration_label(value: Column, places: int) -> Column:
     """A rounded concentration with its unit, such as '12.35 µg/m³'."""
     rounded = round_half_even(value, places)
     # Noise just below zero would otherwise show as '-0.0'.
-    return F.concat(F.when(rounded == 0, "0.0").otherwise(rounded.cast("string")), F.lit(" µg/m³"))
+    return F.format_string(f"%.{places}f µg/m³", F.when(rounded == 0, 0.0).otherwise(rounded))

@@ -23,7 +23,7 @@ def _newest_hour() -> list[Column]:
 
 
 def with_status(newest: DataFrame, clock: datetime) -> DataFrame:
-    """Judge each station's `newest_hour`: its air quality, and its age at `clock`."""
+    """Rate each station's `newest_hour`: its air quality, and its age at `clock`."""
     age = times.hours_between(F.col("ts"), times.instant(clock))
     return (
         newest.withColumns({"status": health.aqi_status(F.col("value")), "age_hours": age})

@@ -7,8 +7,8 @@ WITH peaks AS (
 )
 SELECT location_id, 'Friday, 02 Jan 2026' AS date_label, '03:30' AS clock_label,
        strftime(latest_ts + INTERVAL 3 HOUR, '%d %b, %H:%M') AS latest_label,
-       concat(round_even(current_value * 100, 0) / 100, ' µg/m³') AS current_label,
-       concat(round_even(peak * 10, 0) / 10 + 0.0, ' µg/m³') AS peak_label,
+       printf('%.2f µg/m³', round_even(current_value * 100, 0) / 100) AS current_label,
+       printf('%.1f µg/m³', round_even(peak * 10, 0) / 10 + 0.0) AS peak_label,
        strftime(peak_ts + INTERVAL 3 HOUR, '%H:00') AS peak_hour_label,
        concat(if(peak * 10 > 350.5, 'Health Advisory: Pollution levels are expected to spike. ',
                  'Clear Air Outlook: Conditions are expected to remain stable. '),

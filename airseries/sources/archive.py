@@ -5,6 +5,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,14 @@ def read_archive(
     return rows if year is None else rows.where(F.col("year") == year)
 
 
+def read_day(
+    spark: SparkSession, root: str, day: date, stations: Sequence[int] | None = None
+) -> DataFrame:
+    """The rows of the files of one local day. No other file is opened."""
+    rows = read_archive(spark, root, stations, day.year)
+    return rows.where((F.col("month") == f"{day:%m}") & (F.col("day") == f"{day:%d}"))
+
+
 def read_newest_days(spark: SparkSession, root: str) -> DataFrame:
     """The rows of each station's newest file. The files are chosen by name, unopened."""
     with coarse_listing(spark):
@@ -81,11 +90,10 @@ def _read(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     return rows.select("*", _day().alias("day"), "_metadata.file_name")
 
 
-def stream_archive(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_archive(spark: SparkSession, root: str) -> DataFrame:
     """The rows of archive files as they are delivered, with their path's fields."""
-    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     # Copied files keep their old modification time, and Spark skips old files by default.
-    reader = spark.readStream.schema(_SCHEMA).options(maxFileAge="36500d", **_CSV, **limit)
+    reader = spark.readStream.schema(_SCHEMA).options(maxFileAge="36500d", **_CSV)
     return reader.csv(root).withColumn("day", _day())
 
 

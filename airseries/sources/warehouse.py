@@ -127,12 +127,16 @@ class Table:
 
         version = (self.version() if based_on is None else based_on) + 1
         hidden = f"{self.location}/_unfinished-{uuid.uuid4().hex}"
+        self._require_free(version)
         self._as_batch(rows, version).write.partitionBy(self._partitions).parquet(hidden)
-        if self.version() >= version:
-            raise ConcurrentWriteError(f"{self.name} has a version {version} already")
+        self._require_free(version)
         files.rename(self.spark, hidden, f"{self.location}/{_BATCH}={_number(version)}-{label}")
         return self.labels()[version - 1]
 
+    def _require_free(self, version: int) -> None:
+        if self.version() >= version:
+            raise ConcurrentWriteError(f"{self.name} has a version {version} already")
+
     def _as_batch(self, rows: DataFrame, version: int) -> DataFrame:
         typed = rows.select(self._schema.names).to(self._schema)
         batch = typed.withColumn(_VERSION, F.lit(version))

@@ -41,7 +41,7 @@ def start_station_status(
 
 
 def read_station_status(newest: Table, clock: datetime) -> DataFrame:
-    """The published state at `clock`. Freshness is judged on reading, as silence also ages."""
+    """The published state at `clock`. Freshness is worked out here, as silence also ages."""
     return with_status(newest.read(), clock).select(
         STATION, "latest_ts", "n", "current_value", "status", "freshness"
     )

@@ -1,13 +1,15 @@
 import json
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from airseries.cli import main
 from airseries.plans.series import data_reliability
+from airseries.plans.sql import statement
 from airseries.sources.database import embedded_database
 from tests import brute_force, odd_network
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +45,13 @@ def test_readings_pulled_from_a_database_can_be_queried(spark, odd, warehouse, t
     assert_same_rows(result, data_reliability(spark, odd))
 
 
+def test_files_are_checked_as_their_rows_are(odd, tmp_path):
+    root = odd_network.write_archive(odd_network.tables()["archive_rows"], tmp_path / "archive")
+    main(["check", "--archive", root, "--year", "2025", "--output", str(tmp_path / "out")])
+    expected = run_sql(f"FROM ({statement('archive_file_check')}) WHERE year = 2025", odd)
+    assert_same_rows(pq.read_table(tmp_path / "out"), expected)
+
+
 def test_stations_exports_the_lookup_of_an_area(tmp_path):
     place = {"latitude": 1, "longitude": 2}
     record = {"record_no": 1, "id": 5, "name": "Mill", "coordinates": place}

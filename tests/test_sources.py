@@ -1,7 +1,7 @@
 """Round trips through files and the relational store."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +39,14 @@ def test_other_stations_and_years_are_not_opened(spark, tmp_path):
     assert archive.read_archive(spark, folder, [77]).count() == 0
 
 
+def test_reading_one_day_opens_no_other_file(spark, tmp_path):
+    rows = [archive_row(1, "2025-03-01 00:00", day, day=day) for day in ("01", "02")]
+    folder = odd_network.write_archive(rows, tmp_path)
+    # Made-up damage, which would fail any job that opened the file.
+    next(tmp_path.rglob("*01.csv.gz")).write_bytes(b"not gzip")
+    assert column(archive.read_day(spark, folder, date(2025, 3, 2)), "value", ["day"]) == ["02"]
+
+
 @pytest.mark.parametrize("named_files", [100, 1])
 def test_preview_shows_the_start_of_each_newest_file(spark, root, monkeypatch, named_files):
     monkeypatch.setattr(archive, "_MAX_NAMED_FILES", named_files)
