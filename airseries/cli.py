@@ -2,6 +2,7 @@
 
 import inspect
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -53,6 +54,8 @@ def named_queries() -> dict[str, Query]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its result, if it has one, is written to `--output` or else shown."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("airseries").setLevel(logging.INFO)
     result = options.command(SparkSession.getActiveSession() or build_session(), options)
     if result is not None and options.output:
         result.write.parquet(options.output)

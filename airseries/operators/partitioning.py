@@ -36,12 +36,12 @@ def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: str
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+def prefilter(rows: DataFrame, keys: DataFrame, count: int, unique: bool = False) -> DataFrame:
     """Drop, where they lie, the rows that match none of the `count` rows of `keys`.
 
-    With too many keys to broadcast, all rows are kept. Shuffling raw rows to filter them would
-    pile a hot key onto one task, so the caller aggregates them first.
+    With too many keys to broadcast, rows whose keys are `unique` are filtered by a shuffle. Other
+    rows are all kept: a hot key would pile onto one task, so the caller aggregates them first.
     """
-    if count > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if count <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return rows.join(keys, keys.columns, "left_semi") if unique else rows

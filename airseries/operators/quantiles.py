@@ -15,8 +15,10 @@ from airseries.operators.partitioning import join_salted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Ranges per factor of e in the value. All finite doubles together fill under 400,000 ranges.
+# Ranges per factor of e in the value. All finite doubles together fill under 750,000 ranges.
 _RANGES_PER_FACTOR = 256
+# The logarithm of every positive double lies above this.
+_LEAST_LOG = -750
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +33,7 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     value = F.col("value")
     weight = F.when(value.isNotNull(), F.col("weight")).otherwise(0)
-    signed_log = F.signum(value) * F.log1p(F.abs(value))
+    signed_log = F.signum(value) * (F.log(F.abs(value)) - _LEAST_LOG)
     ranged = counts.withColumn(
         "range", F.coalesce(F.floor(signed_log * _RANGES_PER_FACTOR), F.lit(0))
     )

@@ -6,6 +6,7 @@ tells a restarted job that the write is done. A table expects one writer at a ti
 system that renames folders atomically.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -21,6 +22,8 @@ from airseries.operators.partitioning import prefilter
 from airseries.sources import files
 from airseries.sources.scratch import freeze
 
+logger = logging.getLogger(__name__)
+
 _BATCH, _MONTH, _VERSION = "batch", "utc_month", "written_in"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -105,11 +108,8 @@ class Table:
         sizes = dict(frozen.groupBy(month).count().collect())
 
         def matching(stored: DataFrame) -> DataFrame:
-            nearby, keys = stored.where(F.col(_MONTH).isin(list(sizes))), frozen.select(*key)
-            likely = prefilter(nearby, keys, sum(sizes.values()))
-            if likely is nearby and self.layout.key:
-                return nearby.join(keys, list(key), "left_semi")
-            return likely
+            nearby, count = stored.where(F.col(_MONTH).isin(list(sizes))), sum(sizes.values())
+            return prefilter(nearby, frozen.select(*key), count, unique=bool(self.layout.key))
 
         return frozen, self._read_batches(1, self.version(), matching)
 
@@ -123,6 +123,7 @@ class Table:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-', not {label!r}")
         if label in self.labels():
+            logger.info("%s holds %s already", self.name, label)
             return label
 
         version = (self.version() if based_on is None else based_on) + 1
@@ -131,6 +132,7 @@ class Table:
         self._as_batch(rows, version).write.partitionBy(self._partitions).parquet(hidden)
         self._require_free(version)
         files.rename(self.spark, hidden, f"{self.location}/{_BATCH}={_number(version)}-{label}")
+        logger.info("Wrote %s as version %d of %s", label, version, self.name)
         return self.labels()[version - 1]
 
     def _require_free(self, version: int) -> None:
