@@ -15,6 +15,12 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """The one spelling that all paths to the same place share."""
+    system, path = _resolve(spark, folder)
+    return system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is absent, and return its full URI."""
     system, path = _resolve(spark, folder)

@@ -6,6 +6,7 @@ tells a restarted job that the write is done. A table expects one writer at a ti
 system that renames folders atomically.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -62,6 +63,8 @@ class Table:
 
     def create(self) -> None:
         """Declare the table if the catalog lacks it, and register the batches it already has."""
+        if self.spark.catalog.tableExists(self.name):
+            self._require_same_location()
         columns = [self.layout.schema, f"{_VERSION} int", f"{_BATCH} string"]
         columns += [f"{_MONTH} int"] if self.layout.time_column else []
         self.spark.sql(
@@ -135,6 +138,13 @@ class Table:
         logger.info("Wrote %s as version %d of %s", label, version, self.name)
         return self.labels()[version - 1]
 
+    def _require_same_location(self) -> None:
+        """Otherwise writes would go to one folder and reads to another."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+        declared = files.full_uri(self.spark, json.loads(described)["location"])
+        if declared != files.full_uri(self.spark, self.location):
+            raise ValueError(f"{self.name} lies in {declared}; choose another database name")
+
     def _require_free(self, version: int) -> None:
         if self.version() >= version:
             raise ConcurrentWriteError(f"{self.name} has a version {version} already")

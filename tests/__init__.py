@@ -1,0 +1 @@
+"""Tests of the airseries package, and the helpers that they share."""

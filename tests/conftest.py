@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and clock changes exposes any use of the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it can on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -74,6 +74,14 @@ def test_a_write_based_on_an_old_version_is_refused(warehouse):
     assert rows_of(notes.read()) == [(1, "a")]
 
 
+def test_a_name_cannot_stand_for_two_locations(warehouse):
+    spaced = replace(warehouse, root=f"{warehouse.root} with spaces")
+    spaced.table(NOTES)
+    replace(spaced, root=f"file://{spaced.root}/").table(NOTES)
+    with pytest.raises(ValueError, match="another database name"):
+        warehouse.table(NOTES)
+
+
 def test_other_catalogs_find_the_batches_with_their_odd_partition_values(warehouse):
     layout = replace(NOTES, partitions=("text",))
     rows = list(enumerate(["01", None, "it's", "a/b=c\\d", "50% {x}"]))
