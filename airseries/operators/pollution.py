@@ -7,7 +7,7 @@ from airseries.functions.health import CHART_SCALE, INDEX_SCALE, SPIKE_LEVEL, cl
 from airseries.functions.numeric import clearly_above
 from airseries.functions.times import hour_index, to_local_time
 from airseries.operators.columns import stacked
-from airseries.operators.quantiles import describe_numeric
+from airseries.operators.quantiles import describe_counts
 from airseries.operators.windows import position
 from airseries.schemas import STATION
 
@@ -31,12 +31,17 @@ def distinct_values(series: DataFrame) -> DataFrame:
 
 def exceedance_summary(series: DataFrame, threshold: float = SPIKE_LEVEL) -> DataFrame:
     """Describe each station's exceedances, and count the local dates on which they fell."""
-    high = exceedances(series, threshold)
-    days = high.groupBy(STATION).agg(
-        F.count_distinct(F.col("local_time").cast("date")).alias("days")
+    day, weight = F.col("local_time").cast("date").alias("day"), F.sum("count").alias("weight")
+    # Both branches need all of this, so Spark reads and shuffles it only once.
+    tallies = exceedances(series, threshold).groupBy(STATION, day, "value").count()
+    days = (
+        tallies.groupBy(STATION, "day")
+        .agg(weight)
+        .groupBy(STATION)
+        .agg(F.sum("weight").alias("n"), F.count("*").alias("days"))
     )
-    figures = describe_numeric(high, [STATION]).drop("missing")
-    return figures.join(days, STATION).select(STATION, "n", "days", *figures.columns[2:])
+    figures = describe_counts(tallies.groupBy(STATION, "value").agg(weight), [STATION])
+    return days.join(figures.drop("n", "missing"), STATION)
 
 
 def episodes(series: DataFrame, threshold: float = SPIKE_LEVEL) -> DataFrame:

@@ -69,11 +69,16 @@ def quantile(p: float) -> Column:
 
 def describe_numeric(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, missing count, mean, sample deviation, extremes and quartiles of `value` per group."""
+    return describe_counts(value_counts(rows, keys), keys)
+
+
+def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`describe_numeric` from `value_counts`."""
     value, weight = F.col("value"), F.col("weight")
     deviation = value - F.col("mean")
     variance = F.try_divide(F.sum(weight * deviation * deviation), F.max("n") - 1)
     return (
-        rank_values(value_counts(rows, keys), keys)
+        rank_values(counts, keys)
         .groupBy(*keys)
         .agg(
             F.max("n").alias("n"),

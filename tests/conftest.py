@@ -10,7 +10,7 @@ from tests import odd_network
 
 pytest.register_assert_rewrite("tests.compare")
 
-_JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

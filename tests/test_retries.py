@@ -1,5 +1,6 @@
 """Tasks that die after doing their work, and are run again, leave no trace in the results."""
 
+import pytest
 from pyspark import TaskContext
 
 from airseries.jobs import ingest
@@ -12,6 +13,12 @@ from tests.compare import assert_same_rows, run_sql
 from tests.frames import column
 
 
+@pytest.fixture(autouse=True)
+def require_retries(spark):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("The session was started elsewhere and does not retry tasks")
+
+
 def dying_once(frame):
     """The same rows, but each task's first attempt fails after it has passed them all on."""
 

@@ -63,6 +63,7 @@ def test_all_steps_on_a_series_share_one_shuffle_by_station(spark, small, name,
     [
         "numeric_summary",
         "value_box_stats",
+        "exceedance_summary",
         "mean_model_summary",
         "empirical_band_forecast",
         "holdout_scorecard",
