@@ -79,6 +79,7 @@ def autocorrelations(series: DataFrame, value: Column, max_lag: int) -> DataFram
     )
     parts = F.posexplode(lag_products("values", "previous")).alias("lag", "product")
     acf = F.when(F.col("varies"), F.try_divide("product", F.first("product").over(_by_lag())))
+    # One shuffle by station serves the sum and all the windows that follow it.
     return (
         blocks.select(STATION, "n", "varies", parts)
         .where(F.col("lag") < F.col("n"))

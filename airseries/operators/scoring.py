@@ -45,7 +45,8 @@ def holdout_scorecard(
 ) -> DataFrame:
     """Train on all but each station's last `horizon` hours, then forecast and score those.
 
-    Nothing of the held-out hours reaches training, not even through the log offset.
+    No held-out row reaches training, not even through the log offset. The series is split as it
+    is given, so a gap that was repaired across the split stays repaired.
     """
     marked = series.withColumn("held_out", position_from_end() <= horizon)
     features = log_features(marked.where(~F.col("held_out")))
