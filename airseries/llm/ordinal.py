@@ -87,7 +87,7 @@ def slopes(
 def _screen(
     features: np.ndarray, levels: np.ndarray, examples: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose log odds ratio across some threshold is surest, and that ratio."""
+    """The strongest features: by the log odds ratio across a threshold, less its standard error."""
     size = features.max(initial=0) + 1
     present, lower = np.bincount(features, minlength=size), np.zeros(size)
     strength = np.zeros(size)
@@ -98,6 +98,6 @@ def _screen(
         prior = np.array([examples_below, examples_above] * 2)[:, None] / examples.sum()
         cells = np.stack([lower, upper, examples_below - lower, examples_above - upper]) + 2 * prior
         ratio = np.abs(np.log(cells[0] * cells[3] / (cells[1] * cells[2])))
-        strength = np.maximum(strength, ratio - 2 * np.sqrt((1 / cells).sum(axis=0)))
+        strength = np.maximum(strength, ratio - np.sqrt((1 / cells).sum(axis=0)))
     chosen = np.argsort(-strength, kind="stable")[: min(limit, np.count_nonzero(strength))]
     return chosen, strength[chosen]

@@ -24,7 +24,7 @@ from airseries.sources.scratch import scratch_folder
 
 END_ID = 2
 # The grades that the labels stand for.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,11 +103,11 @@ def ordinal_quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Grade the documents by a model of `labels` (`doc_id`, `quality`, `toxic`); keep clean ones.
 
-    Poor quality is the lowest grade, well-formed but toxic text the next. A label whose null
-    leaves the grade open is not used.
+    Harmful text ranks below text that is merely useless. A label whose null leaves the grade open
+    is not used.
     """
-    well_formed = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
+    harmless = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     model = fit_grader(docs, labels.select("doc_id", grade.alias("grade")))
     return grade_documents(docs, model, min_grade=CLEAN)
 
