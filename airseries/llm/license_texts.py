@@ -114,7 +114,6 @@ _NOTICE_OPENINGS = (
     "This work is licensed under",
     "This project is licensed under",
 )
-_ARTICLES = ("", "the", "a")
 
 # Not a licence, but the statement that none is given.
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -129,5 +128,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield identifier, f"{article} {name}\n{text}"
     for identifier, names in _NAMES.items():
         yield identifier, f"SPDX-License-Identifier: {identifier}"
-        for notice in product(_NOTICE_OPENINGS, _ARTICLES, [identifier, *names]):
+        # Only Creative Commons notices say "a". Without its spaces, "a GPL" would read as "AGPL".
+        articles = ("", "the", "a") if identifier.startswith("CC") else ("", "the")
+        for notice in product(_NOTICE_OPENINGS, articles, [identifier, *names]):
             yield identifier, " ".join(notice)

@@ -44,7 +44,8 @@ def remove_repeats(
     Occurrences are ordered by `rank` (lower first; a crawl date, say), then `doc_id`, then offset,
     with nulls last. Lines of fewer than `min_line_words` words recur by chance and are no units.
     Any repeat of `passage_words` words or more is found wherever it lies, and is cut but for less
-    than a quarter of that number at either end; `None` leaves only the lines as units.
+    than a quarter of that number at either end. One of up to three quarters of that number is cut
+    only if it is a line. `None` leaves only the lines as units.
 
     Adds `removed_spans`, as code-point offsets into the original text, `n_removed_spans` and
     `n_removed_chars`. Every row is returned and texts of any length are read whole. Null and empty
