@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from airseries.jobs import end_to_end, ingest, modelling, refresh
-from airseries.operators import dashboard, hourly, stations, status
+from airseries.operators import dashboard, stations, status
 from airseries.operators.archive import check_files, preview_files
+from airseries.operators.cleaning import select_stations
+from airseries.operators.uncertainty import Sampling
 from airseries.plans import (
     diagnostics,
     dry_runs,
@@ -26,7 +28,7 @@ from airseries.plans import (
 )
 from airseries.schemas import STATION
 from airseries.session import build_session
-from airseries.sources import archive, database, landing, layouts, lookup
+from airseries.sources import archive, database, landing, layouts, lookup, snapshot
 from airseries.sources.warehouse import Layout, Table, Warehouse
 from airseries.streaming import live
 from airseries.streaming.archive import start_archive_load
@@ -36,6 +38,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _SHOWN_ROWS = 50
+_QUERY_SETTINGS = ("horizon", "clock", "paths", "level", "seed")
 
 
 def named_queries() -> dict[str, Query]:
@@ -71,6 +74,28 @@ def _table(spark: SparkSession, options: Namespace, layout: Layout) -> Table:
     return _warehouse(spark, options).table(layout)
 
 
+def _rows(spark: SparkSession, options: Namespace, layout: Layout) -> DataFrame:
+    return select_stations(_table(spark, options, layout).read(), options.stations)
+
+
+def _given(options: Namespace, *names: str) -> dict[str, object]:
+    """Those of the named options that were set, so that the others keep their defaults."""
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
+def _clock(options: Namespace) -> datetime:
+    return options.clock or datetime.now(UTC)
+
+
+def _serving_tables(spark: SparkSession, options: Namespace) -> list[Table]:
+    return [_table(spark, options, layout) for layout in (layouts.READINGS, layouts.RECENT_HOURS)]
+
+
+def _current_hours(spark: SparkSession, options: Namespace) -> DataFrame:
+    hours = refresh.current_hours(*_serving_tables(spark, options))
+    return select_stations(hours, options.stations)
+
+
 def _relational(options: Namespace) -> database.Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     return database.Database(options.url, options.table, properties)
@@ -78,13 +103,18 @@ def _relational(options: Namespace) -> database.Database:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a snapshot."""
-    return named_queries()[options.query](spark, options.snapshot)
+    query, settings = named_queries()[options.query], _given(options, *_QUERY_SETTINGS)
+    if unknown := sorted(settings.keys() - inspect.signature(query).parameters.keys()):
+        raise ValueError(f"{options.query} takes no --{' or --'.join(unknown)}")
+    with snapshot.only_stations(options.stations):
+        return query(spark, options.snapshot, **settings)
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Fill an empty warehouse from a snapshot."""
     for layout in ingest.SNAPSHOT_READERS:
         ingest.import_snapshot(options.snapshot, layout, _warehouse(spark, options))
+    refresh.refresh_recent_hours(*_serving_tables(spark, options))
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -115,19 +145,27 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Append a year of archive files to the measurements."""
     target = _table(spark, options, layouts.MEASUREMENTS)
-    ingest.load_archive(options.archive, options.stations, options.year, target, options.clock)
+    ingest.load_archive(options.archive, options.stations, options.year, target, _clock(options))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Insert a year's archived PM2.5 readings that are not stored yet."""
-    target = _table(spark, options, layouts.READINGS)
-    ingest.backfill_archive(options.archive, options.stations, options.year, target)
+    readings, recent = _serving_tables(spark, options)
+    ingest.backfill_archive(options.archive, options.stations, options.year, readings)
+    refresh.refresh_recent_hours(readings, recent)
 
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
     """Insert the new PM2.5 readings of the landed live responses."""
-    payloads = landing.read_payloads(spark, options.payloads)
-    ingest.sync_live(payloads, _table(spark, options, layouts.READINGS))
+    readings, recent = _serving_tables(spark, options)
+    ingest.sync_live(landing.read_payloads(spark, options.payloads), readings)
+    refresh.refresh_recent_hours(readings, recent)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the many small writes of some tables into few files."""
+    for name in options.tables:
+        _table(spark, options, layouts.BY_NAME[name]).compact()
 
 
 def _series(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -138,29 +176,49 @@ def _series(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean and audit the stored readings."""
-    audits = _table(spark, options, layouts.AUDITS)
-    refresh.refresh_audits(_table(spark, options, layouts.READINGS), audits)
-    return audits.read()
+    readings, hours, audits = map(
+        _warehouse(spark, options).table, (layouts.READINGS, layouts.SERVED_HOURS, layouts.AUDITS)
+    )
+    refresh.refresh_audits(readings, hours, audits)
+    return select_stations(audits.read(), options.stations)
 
 
 def _train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train and publish every station's models."""
-    measurements = _table(spark, options, layouts.MEASUREMENTS).read()
+    measurements = _rows(spark, options, layouts.MEASUREMENTS)
+    target = _table(spark, options, layouts.MODELS)
+    return modelling.train_models(measurements, target, _clock(options))
+
+
+def _choose(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train both kinds of model, publish the better one, and forecast with a sampled band."""
+    steps = modelling.forecast_with_chosen_models(
+        _rows(spark, options, layouts.MEASUREMENTS),
+        _table(spark, options, layouts.MODELS),
+        _clock(options),
+        sampling=Sampling(**_given(options, "paths", "seed")),
+        **_given(options, "horizon", "level"),
+    )
+    return steps.select(STATION, "step", "ts", "median", "lower", "upper", "kind", "degenerate")
+
+
+def _promote(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Retrain, and publish only the models that are sound and beat the deployed ones."""
+    measurements = _rows(spark, options, layouts.MEASUREMENTS)
     target = _table(spark, options, layouts.MODELS)
-    return modelling.train_models(measurements, target, options.clock)
+    return modelling.promote_models(measurements, target, _clock(options)).drop("last_logs")
 
 
 def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give each station's current value, status and freshness."""
-    readings = _table(spark, options, layouts.READINGS).read()
-    return status.station_status(hourly.served_hours(readings), options.clock)
+    return status.station_status(_current_hours(spark, options), _clock(options))
 
 
 def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     """Forecast from the published models and the latest readings."""
-    means = hourly.served_hours(_table(spark, options, layouts.READINGS).read())
-    origins = dashboard.serving_origins(means, _table(spark, options, layouts.MODELS).read())
-    steps = dashboard.hybrid_forecast(origins, options.horizon)
+    published = _rows(spark, options, layouts.MODELS)
+    origins = dashboard.serving_origins(_current_hours(spark, options), published)
+    steps = dashboard.hybrid_forecast(origins, **_given(options, "horizon"))
     return steps.select(STATION, "step", "ts", "point", "volatility", "lower", "upper")
 
 
@@ -170,9 +228,9 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
         options.name,
         options.archive,
         options.year,
-        options.clock,
+        _clock(options),
         options.stations,
-        options.horizon,
+        **_given(options, "horizon"),
     )
     payloads = landing.read_payloads(spark, options.payloads)
     return end_to_end.run_end_to_end(run, payloads, _warehouse(spark, options))
@@ -181,7 +239,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 def _cycle(spark: SparkSession, options: Namespace) -> None:
     """Keep syncing landed responses, and renew the audits or the advisories after each sync."""
     start = live.start_sync_and_audit if options.renew == "audits" else live.start_sync_and_forecast
-    payloads = landing.stream_payloads(spark, options.payloads)
+    payloads = landing.stream_payloads(spark, options.payloads, options.batch_bytes)
     every = None if options.drain else options.every
     start(payloads, _warehouse(spark, options), options.checkpoint, every).awaitTermination()
 
@@ -191,7 +249,9 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     target = _table(spark, options, layouts.MEASUREMENTS)
     every = None if options.drain else options.every
     with archive.coarse_listing(spark):
-        start_archive_load(options.archive, target, options.checkpoint, every).awaitTermination()
+        start_archive_load(
+            options.archive, target, options.checkpoint, every, batch_bytes=options.batch_bytes
+        ).awaitTermination()
 
 
 def _stations(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -206,10 +266,11 @@ def _stations(spark: SparkSession, options: Namespace) -> DataFrame:
 _WAREHOUSE = ("--warehouse", "--database")
 _ARCHIVE = ("--archive", "--year", "--stations")
 _JDBC = ("--url", "--table", "--properties")
-_STREAM = ("--checkpoint", "--every", "--drain")
+_STREAM = ("--checkpoint", "--every", "--drain", "--batch-bytes")
+_SETTINGS = tuple(f"--{name}" for name in _QUERY_SETTINGS)
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
-    "query": (_query, ("query", "--snapshot", "--output")),
+    "query": (_query, ("query", "--snapshot", "--stations", *_SETTINGS, "--output")),
     "import": (_import, (*_WAREHOUSE, "--snapshot")),
     "export": (_export, (*_WAREHOUSE, "--snapshot")),
     "push": (_push, (*_WAREHOUSE, *_JDBC)),
@@ -220,10 +281,13 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "backfill": (_backfill, (*_WAREHOUSE, *_ARCHIVE)),
     "sync": (_sync, (*_WAREHOUSE, "--payloads")),
     "series": (_series, (*_WAREHOUSE, "--output")),
-    "audit": (_audit, (*_WAREHOUSE, "--output")),
-    "train": (_train, (*_WAREHOUSE, "--clock", "--output")),
-    "status": (_status, (*_WAREHOUSE, "--clock", "--output")),
-    "forecast": (_forecast, (*_WAREHOUSE, "--horizon", "--output")),
+    "compact": (_compact, ("tables", *_WAREHOUSE)),
+    "audit": (_audit, (*_WAREHOUSE, "--stations", "--output")),
+    "train": (_train, (*_WAREHOUSE, "--stations", "--clock", "--output")),
+    "choose": (_choose, (*_WAREHOUSE, "--stations", *_SETTINGS, "--output")),
+    "promote": (_promote, (*_WAREHOUSE, "--stations", "--clock", "--output")),
+    "status": (_status, (*_WAREHOUSE, "--stations", "--clock", "--output")),
+    "forecast": (_forecast, (*_WAREHOUSE, "--stations", "--horizon", "--output")),
     "run": (
         _run,
         ("name", *_WAREHOUSE, *_ARCHIVE, "--payloads", "--clock", "--horizon", "--output"),
@@ -239,6 +303,7 @@ def _parser() -> ArgumentParser:
     arguments = {
         "query": {"choices": names, "metavar": "QUERY", "help": ", ".join(names)},
         "name": {"help": "the name of this run"},
+        "tables": {"nargs": "+", "choices": sorted(layouts.BY_NAME), "metavar": "TABLE"},
         "--snapshot": {"required": True, "help": "folder of <table>.parquet"},
         "--warehouse": {"required": True, "help": "root folder of the warehouse"},
         "--database": {"default": "air_quality", "help": "its name in the catalog"},
@@ -258,12 +323,12 @@ def _parser() -> ArgumentParser:
             "metavar": ("WEST", "SOUTH", "EAST", "NORTH"),
         },
         "--lookup": {"help": "JSON file to write the id-to-name lookup to"},
-        "--clock": {
-            "type": datetime.fromisoformat,
-            "default": datetime.now(UTC),
-            "help": "ISO 8601 time with an offset (default: now)",
-        },
-        "--horizon": {"type": int, "default": dashboard.DEFAULT_HORIZON, "help": "hours, 1 to 72"},
+        "--clock": {"type": datetime.fromisoformat, "help": "ISO 8601 time with an offset"},
+        "--horizon": {"type": int, "help": "hours to forecast"},
+        "--paths": {"type": int, "help": "random paths per station"},
+        "--level": {"type": float, "help": "percent of the paths inside the band"},
+        "--seed": {"type": int, "help": "seed of the random paths"},
+        "--batch-bytes": {"type": int, "help": "take a backlog in batches of this size"},
         "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
         "--every": {"default": SYNC_INTERVAL, "help": "batch interval (default: %(default)s)"},
         "--drain": {"action": "store_true", "help": "handle what has landed, then stop"},

@@ -16,6 +16,7 @@ TERMS = ("omega", "alpha", "gamma", "beta", "nu")
 MEAN_ABS_NORMAL = math.sqrt(2 / math.pi)
 LOG_VARIANCE_LIMIT = 30.0
 NU_RANGE = (2.05, 500.0)
+_MAX_SOUND_BETA, _MIN_SOUND_NU = 0.999, 2.051
 
 # The recursion starts from a mean of this many squared residuals, each weighing less by this.
 START_ROWS, _START_DECAY = 75, 0.94
@@ -23,13 +24,12 @@ START_ROWS, _START_DECAY = 75, 0.94
 # The search runs on (omega, alpha, gamma, beta, ln(nu - 2), *c).
 _OMEGA, _ALPHA, _GAMMA, _BETA, _SHAPE = range(len(TERMS))
 # On a stuck sensor, larger terms would be fitted to the rounding noise of its zero residuals.
+# A search that ends on this bound counts as not converged.
 _MAX_TERM = 100.0
 _MAX_TRIALS = 200
 _GAIN_AT_OPTIMUM = 1e-7
 # Past this derivative of h in omega the recursion magnifies its own rounding errors.
 _MAX_SENSITIVITY = 1e5
-# Short series often climb towards that limit. The search gives up after meeting it this often.
-_MAX_UNSTABLE_TRIALS = 3
 
 
 class Fit(NamedTuple):
@@ -38,9 +38,16 @@ class Fit(NamedTuple):
     estimates: np.ndarray
     std_errors: np.ndarray
     loglik: float
-    last_sigma: float
+    log_variances: np.ndarray
     converged: bool
 
+    @property
+    def degenerate(self) -> bool:
+        """Whether big shocks calm the model, it never forgets, or it needs one of its limits."""
+        _, alpha, _, beta, nu = self.estimates[: len(TERMS)]
+        held = np.abs(self.log_variances).max() >= LOG_VARIANCE_LIMIT
+        return bool(alpha < 0 or beta > _MAX_SOUND_BETA or nu < _MIN_SOUND_NU or held)
+
 
 def start_variance(resid: np.ndarray) -> float:
     """The variance before the first residual, from the first `START_ROWS` of them."""
@@ -92,22 +99,22 @@ def fit(resid: np.ndarray, regressors: np.ndarray, start: np.ndarray) -> Fit:
 
     with np.errstate(all="ignore"):
         best = _Likelihood(resid, math.log(start_variance(resid)), regressors, theta)
-        usable, converged, damping, unstable = best.differentiate(), False, 0.01, 0
+        usable, converged, damping = best.differentiate(), False, 0.01
         for _ in range(_MAX_TRIALS if usable else 0):
             step, gain = _newton_step(best, low, high, damping)
             converged = gain < _GAIN_AT_OPTIMUM
-            if converged or damping > 1e6 or unstable == _MAX_UNSTABLE_TRIALS:
+            if converged or damping > 1e6:
                 break
             trial = best.moved_to(np.clip(best.theta + step, low, high))
-            better = trial.loglik > best.loglik
-            if better and trial.differentiate():
+            if trial.loglik > best.loglik and trial.differentiate():
                 best, damping = trial, damping / 5
             else:
-                damping, unstable = max(damping * 8, 1e-9), unstable + better
+                damping = max(damping * 8, 1e-9)
         estimates = best.theta.copy()
         estimates[_SHAPE] = best.nu
         std_errors = best.robust_errors() if usable else np.full(len(start), np.nan)
-    return Fit(estimates, std_errors, best.loglik, math.exp(best.h[-1] / 2), bool(converged))
+    unbounded = np.abs(best.theta).max() < _MAX_TERM
+    return Fit(estimates, std_errors, best.loglik, best.h, bool(converged and unbounded))
 
 
 def _newton_step(

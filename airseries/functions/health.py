@@ -29,8 +29,25 @@ ADVICE = {
     "Moderate": "Sensitive groups should reduce exertion.",
     "Unhealthy": "Avoid prolonged outdoor exposure.",
 }
-ADVISORY_OUTLOOK = "Health Advisory: Pollution levels are expected to spike."
-CLEAR_OUTLOOK = "Clear Air Outlook: Conditions are expected to remain stable."
+ADVISORY_OUTLOOK = "Advisory: PM2.5 is forecast to reach an unhealthy level."
+CLEAR_OUTLOOK = "No advisory: PM2.5 is forecast to stay below the unhealthy level."
+
+# What each band of the index means for health.
+INDEX_IMPACT = {
+    "Good": "Hardly any effect on health.",
+    "Satisfactory": "Sensitive people may have slight trouble breathing.",
+    "Moderately polluted": (
+        "Lung and heart patients, children and older people may have trouble breathing."
+    ),
+    "Poor": "Heart patients may have trouble breathing, and so may anyone after long exposure.",
+    "Very Poor": (
+        "Long exposure may cause respiratory illness, and lung and heart patients fare worse."
+    ),
+    "Severe": (
+        "Harms even healthy people, also during light activity, and is a serious danger to lung "
+        "and heart patients."
+    ),
+}
 
 # Ages in hours from which a feed counts as delayed and as offline.
 DELAYED_FROM = 1.5
@@ -52,6 +69,11 @@ def advice(status: Column) -> Column:
     return F.coalesce(*(F.when(status == name, text) for name, text in ADVICE.items()))
 
 
+def health_impact(band: Column) -> Column:
+    """What a band of the index means for health."""
+    return F.coalesce(*(F.when(band == name, text) for name, text in INDEX_IMPACT.items()))
+
+
 def freshness(age_hours: Column) -> Column:
     """'Active', 'Delayed' or 'Offline', by the age of a station's newest hour."""
     return (

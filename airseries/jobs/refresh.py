@@ -14,9 +14,9 @@ from airseries.operators import hourly
 from airseries.operators.audit import audit_report
 from airseries.operators.dashboard import DEFAULT_HORIZON, advisory_forecast, serving_origins
 from airseries.operators.mean_model import STATE_HOURS
-from airseries.operators.partitioning import prefilter
 from airseries.operators.windows import tail_rows
 from airseries.schemas import STATION
+from airseries.sources.scratch import freeze
 from airseries.sources.warehouse import Table
 
 _LABEL_PREFIX = "from-"
@@ -36,27 +36,37 @@ class _Backlog:
     def __bool__(self) -> bool:
         return self._seen != self._versions
 
+    def settled(self) -> DataFrame:
+        return self._target.read(until=self._based_on)
+
     def added_to(self, source: Table) -> DataFrame:
         index = self._sources.index(source)
         return source.read(self._seen[index], self._versions[index])
 
     def affected(self, rows: DataFrame) -> DataFrame:
-        """The rows of the stations that need redoing, and perhaps those of others."""
+        """The hourly rows of the stations that need redoing. The calendar bounds a hot one."""
         if not any(self._seen):
             return rows
         added = (self.added_to(source).select(STATION) for source in self._sources)
-        stations = reduce(DataFrame.union, added).distinct()
-        return prefilter(rows, stations, stations.count())
+        return rows.join(reduce(DataFrame.union, added).distinct(), STATION, "left_semi")
 
     def settle(self, rows: DataFrame) -> None:
         label = _LABEL_PREFIX + "-".join(map(str, self._versions))
         self._target.write(rows, label, self._based_on)
 
 
-def refresh_audits(readings: Table, audits: Table) -> None:
-    """Replace the audit row of every station with new readings. It covers the whole history."""
-    if backlog := _Backlog(audits, readings):
-        backlog.settle(audit_report(hourly.forecast_ready(backlog.affected(readings.read()))))
+def refresh_served_hours(readings: Table, hours: Table) -> None:
+    """Fold new readings into the stored hourly means, without reading the old readings again."""
+    if backlog := _Backlog(hours, readings):
+        added = freeze(hourly.served_hours(backlog.added_to(readings)))
+        backlog.settle(hourly.pool_hourly_means(hours.read_near(added), added))
+
+
+def refresh_audits(readings: Table, hours: Table, audits: Table) -> None:
+    """Replace the audit row of every station with new readings, from its stored hourly means."""
+    refresh_served_hours(readings, hours)
+    if backlog := _Backlog(audits, hours):
+        backlog.settle(audit_report(hourly.interpolate_linear(backlog.affected(hours.read()))))
 
 
 def refresh_recent_hours(readings: Table, recent: Table) -> None:
@@ -70,6 +80,16 @@ def refresh_recent_hours(readings: Table, recent: Table) -> None:
         backlog.settle(tail_rows(pooled, STATE_HOURS))
 
 
+def current_hours(readings: Table, recent: Table) -> DataFrame:
+    """The stored recent hours, together with any readings that came after their last refresh.
+
+    Status and forecast are served from these. Nothing is written, so it may run beside a sync.
+    """
+    backlog = _Backlog(recent, readings)
+    added = hourly.served_hours(backlog.added_to(readings))
+    return hourly.pool_hourly_means(backlog.settled(), added) if backlog else backlog.settled()
+
+
 def refresh_advisories(
     recent: Table, models: Table, advisories: Table, horizon: int = DEFAULT_HORIZON
 ) -> None:

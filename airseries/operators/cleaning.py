@@ -15,8 +15,14 @@ def select_series(
     rows: DataFrame, parameter: str = PM25, stations: Sequence[int] | None = None
 ) -> DataFrame:
     """Keep one pollutant, spelt exactly, for the given stations or for all."""
-    selected = rows.where(F.col("parameter") == parameter)
-    return selected if stations is None else selected.where(F.col(STATION).isin(*stations))
+    return select_stations(rows.where(F.col("parameter") == parameter), stations)
+
+
+def select_stations(
+    rows: DataFrame, stations: Sequence[int] | None, column: str = STATION
+) -> DataFrame:
+    """Keep the given stations, or all for None."""
+    return rows if stations is None else rows.where(F.col(column).isin(list(stations)))
 
 
 def type_measurements(measurements: DataFrame) -> DataFrame:

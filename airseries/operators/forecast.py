@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airseries.functions.numeric import clip, inverse_log
+from airseries.functions.parsing import finite
 from airseries.functions.times import DAY_HOURS, add_hours
 from airseries.operators.mean_model import STATE_HOURS
-from airseries.operators.uncertainty import DEFAULT_SAMPLING, Sampling, shock_factors
+from airseries.operators.partitioning import spread
+from airseries.operators.uncertainty import (
+    DEFAULT_SAMPLING,
+    Sampling,
+    path_percentiles,
+    shock_factors,
+)
+from airseries.operators.volatility import CYCLE_TERMS
 from airseries.operators.windows import position_from_end, rolling_mean, tail_rows
 from airseries.schemas import STATION
 
@@ -43,6 +51,12 @@ def training_origins(features: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def saved_origins(models: DataFrame) -> DataFrame:
+    """An origin at the end of training, for the models that were saved with their end state."""
+    complete = spread(models.where(F.col("last_logs").isNotNull()), STATION)
+    return complete.withColumnsRenamed({"last_ts": "ts", "last_logs": "state"})
+
+
 def log_path(horizon: int) -> Column:
     """From an origin: the array of log forecasts for steps 1 to `horizon`."""
     if horizon < 1:
@@ -93,6 +107,27 @@ def quantile_forecast(
     return mean_forecast(drawn, horizon).withColumns(band).drop("factors")
 
 
+def path_forecast(
+    origins: DataFrame,
+    horizon: int = DAY_HOURS,
+    level: float = 90.0,
+    sampling: Sampling = DEFAULT_SAMPLING,
+) -> DataFrame:
+    """As `quantile_forecast`, but a shock also moves later hours, so the band widens as it should.
+
+    Origins that have the cycle terms of a trained model, and its `n_resid`, continue its cycles.
+    A median that overflows is null.
+    """
+    cycles = set(CYCLE_TERMS) <= set(origins.columns)
+    percentiles = path_percentiles(log_path(horizon), horizon, level, sampling, cycles)
+    median, lower, upper = (
+        F.get("percentiles", 3 * (F.col("step") - 1) + i) - F.col("log_offset") for i in range(3)
+    )
+    edges = {"lower": clip(lower, *BAND_RANGE), "upper": clip(upper, *BAND_RANGE)}
+    steps = mean_forecast(origins.withColumn("percentiles", percentiles), horizon)
+    return steps.withColumns({"median": finite(median)} | edges).drop("percentiles")
+
+
 def with_history(forecast: DataFrame, series: DataFrame, hours: int = 30) -> DataFrame:
     """A `quantile_forecast` as `kind` 'forecast', after the series' last hours as 'history'."""
     recent = tail_rows(series, hours)

@@ -172,7 +172,12 @@ def changed_hours(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def training_series(measurements: DataFrame) -> DataFrame:
     """Each station's repaired hourly series with a one-hour lag, less its lagless first hour."""
-    lagged = lag_features(repair_gaps(training_hours(measurements))).where("elapsed > 0")
+    return repaired_series(training_hours(measurements))
+
+
+def repaired_series(hourly: DataFrame) -> DataFrame:
+    """`training_series` from `training_hours`."""
+    lagged = lag_features(repair_gaps(hourly)).where("elapsed > 0")
     local_time = to_local_time(F.col("ts")).alias("local_time")
     return lagged.select(STATION, "ts", local_time, "value", "value_lag1")
 

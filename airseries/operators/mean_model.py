@@ -20,6 +20,7 @@ from airseries.functions.least_squares import ar2_with_regressor, standard_error
 from airseries.functions.numeric import MIN_VARIANCE, inverse_log, log_shift
 from airseries.functions.times import DAY_HOURS
 from airseries.operators.columns import computed_once
+from airseries.operators.residual_checks import residual_tests
 from airseries.operators.vectorized import list_column, list_rows
 from airseries.operators.windows import by_time, position, whole_series
 from airseries.schemas import STATION
@@ -71,10 +72,8 @@ def fit_seasonal_ar(series: DataFrame) -> DataFrame:
     Its seasonal factor subtracts a multiple of the previous day's change, so it is the mean
     model with the series itself, a day earlier, as the regressor.
     """
-    logs = series.withColumn("log_value", F.log("value"))
     sums = (
-        _with_changes(logs, "log_value", "log_value", x_delay=DAY_HOURS)
-        .dropna(subset=_CHANGES)
+        _seasonal_changes(series)
         .groupBy(STATION)
         .agg(F.count("*").alias("n"), _sums_of_products(_CHANGES).alias("products"))
     )
@@ -107,29 +106,51 @@ def mean_model_summary(features: DataFrame) -> DataFrame:
     The errors come from the outer product of the gradients, and are null if that is singular.
     Exact fits have no rows, and `missing_coef` is a term only where an hour is missing.
     """
-    n, sigma2, residual = F.col("n"), F.col("sigma2"), F.col("residual")
+    return _summary(_with_residuals(features, fit_mean_model(features)), "missing_coef", _terms())
+
+
+def seasonal_ar_summary(series: DataFrame) -> DataFrame:
+    """The same table for `fit_seasonal_ar`, followed by the `residual_tests` of its errors."""
+    errors = _modelled(_seasonal_changes(series), fit_seasonal_ar(series), "seasonal_ar")
+    tests = residual_tests(errors, "residual").drop("n")
+    return _summary(errors, "seasonal_ar", F.lit(4)).join(tests, STATION, "left")
+
+
+def mean_model_aic() -> Column:
+    """From a row of `fit_mean_model`: its AIC, or null for an exact fit."""
+    return F.when(F.col("sigma2") >= MIN_VARIANCE, 2 * _terms() - 2 * _loglik())
+
+
+def _terms() -> Column:
+    """Both AR terms and the variance, and `missing_coef` where there is a missing hour to fit."""
+    return 3 + (F.col("missing_hours") > 0).cast("int")
+
+
+def _loglik() -> Column:
+    return -F.col("n") / 2 * (F.log(2 * math.pi * F.col("sigma2")) + 1)
+
+
+def _summary(errors: DataFrame, third: str, term_count: Column) -> DataFrame:
+    sigma2, residual, terms = F.col("sigma2"), F.col("residual"), F.col("terms")
     pull = F.try_divide(residual, sigma2)
     gradients = {
-        "ar1": pull * _adjusted_change(1),
-        "ar2": pull * _adjusted_change(2),
+        "ar1": pull * _adjusted_change(1, third),
+        "ar2": pull * _adjusted_change(2, third),
         "sigma2": F.try_divide(pull * residual - 1, 2 * sigma2),
-        "missing_coef": pull * _innovation(F.col("x0"), F.col("x1"), F.col("x2")),
+        third: pull * _innovation(F.col("x0"), F.col("x1"), F.col("x2")),
     }
-    fits = fit_mean_model(features)
-    terms = F.when(F.col("missing_hours") > 0, len(gradients)).otherwise(len(gradients) - 1)
-    errors = F.arrow_udf(_outer_product_errors, "array<double>")("products", terms)
+    std_errors = F.arrow_udf(_outer_product_errors, "array<double>")("products", terms)
     table = F.arrays_zip(
         F.lit(list(gradients)).alias("term"),
         F.array(*gradients).alias("estimate"),
-        F.coalesce(errors, F.array()).alias("std_error"),
+        F.coalesce(std_errors, F.array()).alias("std_error"),
     )
-    loglik = -n / 2 * (F.log(2 * math.pi * sigma2) + 1)
     return (
-        _with_residuals(features, fits)
-        .withColumns({f"by_{term}": gradient for term, gradient in gradients.items()})
+        errors.withColumns({f"by_{term}": gradient for term, gradient in gradients.items()})
         .groupBy(STATION)
         .agg(
-            *(F.max(name).alias(name) for name in fits.columns[1:]),
+            F.max(term_count).alias("terms"),
+            *(F.max(name).alias(name) for name in ("n", *gradients)),
             _sums_of_products([f"by_{term}" for term in gradients]).alias("products"),
         )
         .where(sigma2 >= MIN_VARIANCE)
@@ -137,14 +158,19 @@ def mean_model_summary(features: DataFrame) -> DataFrame:
             STATION,
             "n",
             F.inline(F.slice(table, 1, terms)),
-            loglik.alias("loglik"),
-            (2 * terms - 2 * loglik).alias("aic"),
-            (terms * F.log(n) - 2 * loglik).alias("bic"),
+            _loglik().alias("loglik"),
+            (2 * terms - 2 * _loglik()).alias("aic"),
+            (terms * F.log("n") - 2 * _loglik()).alias("bic"),
         )
         .select(STATION, "term", "n", "estimate", "std_error", "loglik", "aic", "bic")
     )
 
 
+def _seasonal_changes(series: DataFrame) -> DataFrame:
+    logs = series.withColumn("log_value", F.log("value"))
+    return _with_changes(logs, "log_value", "log_value", x_delay=DAY_HOURS).dropna(subset=_CHANGES)
+
+
 def _with_changes(series: DataFrame, y: str, x: str, x_delay: int = 0) -> DataFrame:
     """Add the `_CHANGES` of columns `y` and `x`, the latter taken `x_delay` hours earlier."""
     window = by_time()
@@ -158,13 +184,17 @@ def _with_changes(series: DataFrame, y: str, x: str, x_delay: int = 0) -> DataFr
 
 
 def _with_residuals(features: DataFrame, models: DataFrame) -> DataFrame:
-    modelled = _with_changes(features, "log_value", "is_missing").join(models, STATION)
-    return modelled.withColumn("residual", _innovation(*map(_adjusted_change, range(3))))
+    return _modelled(_with_changes(features, "log_value", "is_missing"), models, "missing_coef")
+
+
+def _modelled(changes: DataFrame, models: DataFrame, third: str) -> DataFrame:
+    residual = _innovation(*(_adjusted_change(hours_ago, third) for hours_ago in range(3)))
+    return changes.join(models, STATION).withColumn("residual", residual)
 
 
-def _adjusted_change(hours_ago: int) -> Column:
-    """d[t - hours_ago], from `_CHANGES` and the coefficients."""
-    return F.col(f"y{hours_ago}") - F.col("missing_coef") * F.col(f"x{hours_ago}")
+def _adjusted_change(hours_ago: int, third: str) -> Column:
+    """d[t - hours_ago], from `_CHANGES` and the regressor's coefficient `third`."""
+    return F.col(f"y{hours_ago}") - F.col(third) * F.col(f"x{hours_ago}")
 
 
 def _innovation(now: Column, one_ago: Column, two_ago: Column) -> Column:

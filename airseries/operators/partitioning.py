@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airseries.session import is_local
-
-# The most keys that are broadcast: two 8-byte columns each, so some tens of megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
-
 # A power of two, so that a bit mask picks the salt.
 _SALTS = 32
 
@@ -22,11 +17,7 @@ def spread(frame: DataFrame, key: Column | str) -> DataFrame:
     """
     spark = frame.sparkSession
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    tasks = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    if is_local(spark):
-        # On one machine, more than two waves of tasks add only their starting costs.
-        tasks = min(tasks, 2 * spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, key)
+    return frame.repartition(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
@@ -36,12 +27,18 @@ def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], by: str
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, count: int, unique: bool = False) -> DataFrame:
-    """Drop, where they lie, the rows that match none of the `count` rows of `keys`.
+def shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys of `stored` that also occur in `batch`.
 
-    With too many keys to broadcast, rows whose keys are `unique` are filtered by a shuffle. Other
-    rows are all kept: a hot key would pile onto one task, so the caller aggregates them first.
+    Repeats collapse before any shuffle, so a hot key does no harm. Where Spark finds the batch
+    small enough to broadcast, it moves the filter below that aggregation, next to the scan.
     """
-    if count <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return rows.join(keys, keys.columns, "left_semi") if unique else rows
+    return stored.select(*key).distinct().join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
+def during(stored: DataFrame, batch: DataFrame, time_column: str) -> DataFrame:
+    """The stored rows from the batch's first instant to its last; the bounds reach the scan."""
+    micros = F.unix_micros(time_column)
+    bounds = batch.agg(F.min(micros), F.max(micros)).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    return stored.where(F.col(time_column).between(first, last))

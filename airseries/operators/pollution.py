@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airseries.functions.health import CHART_SCALE, INDEX_SCALE, SPIKE_LEVEL, classify_bands
-from airseries.functions.numeric import clearly_above
+from airseries.functions.health import (
+    CHART_SCALE,
+    INDEX_SCALE,
+    SPIKE_LEVEL,
+    classify_bands,
+    health_impact,
+)
+from airseries.functions.numeric import TOLERANCE, clearly_above
 from airseries.functions.times import hour_index, to_local_time
 from airseries.operators.columns import stacked
 from airseries.operators.quantiles import describe_counts
@@ -75,3 +81,17 @@ def band_shares(series: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(STATION, "scale")))
     )
+
+
+def daily_impact(hourly: DataFrame, zone: str = "+03:00") -> DataFrame:
+    """Rate each day on the clock of `zone` by the mean of its observed hours, on the index."""
+    return (
+        hourly.groupBy(STATION, to_local_time(F.col("ts"), zone).cast("date").alias("day"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("peak_value"),
+        )
+        .withColumn("band", classify_bands(F.col("mean_value") - TOLERANCE, INDEX_SCALE))
+        .withColumn("impact", health_impact(F.col("band")))
+    )

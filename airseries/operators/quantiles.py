@@ -29,7 +29,8 @@ def value_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to `value_counts` the number of values `at_or_below`, and the group's `n` and `mean`.
 
-    Keys must not be null. A null value keeps its row but counts in none of the three.
+    `scale` is the group's greatest absolute value. Keys must not be null. A null value keeps its
+    row but counts in none of these.
     """
     value = F.col("value")
     weight = F.when(value.isNotNull(), F.col("weight")).otherwise(0)
@@ -43,19 +44,24 @@ def rank_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     n = F.sum("size").over(group)
     ranges = (
         ranged.groupBy(*keys, "range")
-        .agg(F.sum(weight).alias("size"), F.sum(value * weight).alias("total"))
+        .agg(
+            F.sum(weight).alias("size"),
+            F.sum(value * weight).alias("total"),
+            F.max(F.abs(value)).alias("greatest"),
+        )
         .select(
             *keys,
             "range",
             (F.sum("size").over(in_order) - F.col("size")).alias("below"),
             n.alias("n"),
             F.try_divide(F.sum("total").over(group), n).alias("mean"),
+            F.max("greatest").over(group).alias("scale"),
         )
     )
     in_range = Window.partitionBy(*keys, "range").orderBy("value")
     at_or_below = (F.col("below") + F.sum(weight).over(in_range)).alias("at_or_below")
     return ranged.join(ranges, [*keys, "range"]).select(
-        *keys, "value", "weight", at_or_below, "n", "mean"
+        *keys, "value", "weight", at_or_below, "n", "mean", "scale"
     )
 
 
@@ -75,7 +81,9 @@ def describe_numeric(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`describe_numeric` from `value_counts`."""
     value, weight = F.col("value"), F.col("weight")
-    deviation = value - F.col("mean")
+    # In units of the greatest value, the square of a readable 1e200 does not overflow.
+    unit = F.greatest("scale", F.lit(1.0))
+    deviation = (value - F.col("mean")) / unit
     variance = F.try_divide(F.sum(weight * deviation * deviation), F.max("n") - 1)
     return (
         rank_values(counts, keys)
@@ -84,7 +92,7 @@ def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max("n").alias("n"),
             (F.sum(weight) - F.max("n")).alias("missing"),
             F.max("mean").alias("mean"),
-            F.sqrt(variance).alias("std"),
+            (F.max(unit) * F.sqrt(variance)).alias("std"),
             F.min(value).alias("min_value"),
             *(quantile(p).alias(name) for name, p in QUARTILES.items()),
             F.max(value).alias("max_value"),

@@ -12,7 +12,9 @@ from airseries.operators.dashboard import DEFAULT_HORIZON, served_state
 from airseries.operators.forecast import (
     log_path,
     mean_forecast,
+    path_forecast,
     quantile_forecast,
+    saved_origins,
     training_origins,
 )
 from airseries.operators.mean_model import COEFFICIENTS, STATE_HOURS, log_features
@@ -61,6 +63,46 @@ def holdout_scorecard(
     )
 
 
+def split_last_hours(hourly: DataFrame, hours: int = DAY_HOURS) -> tuple[DataFrame, DataFrame]:
+    """Split observed hours, before any repair, into the past and each station's last `hours`."""
+    hour = hour_index(F.col("ts"))
+    held_out = hour > F.max(hour).over(Window.partitionBy(STATION)) - hours
+    marked = hourly.withColumn("held_out", held_out)
+    return tuple(marked.where(F.col("held_out") == side).drop("held_out") for side in (False, True))
+
+
+def compare_models(
+    new: DataFrame,
+    saved: DataFrame,
+    features: DataFrame,
+    held_out: DataFrame,
+    sampling: Sampling = DEFAULT_SAMPLING,
+) -> DataFrame:
+    """Score both models' forecasts of the day after `features` against the `held_out` hours.
+
+    Adds to each `new` model `n`, `new_mae`, `saved_mae` and its band's `coverage_pct`. It is
+    `promoted` if it is not degenerate and has either no rival or the smaller error.
+    """
+    rivals = mean_forecast(training_origins(features, saved.select(STATION, *COEFFICIENTS)))
+    actual, hour = F.col("actual"), [STATION, "ts"]
+    scores = (
+        path_forecast(saved_origins(new), sampling=sampling)
+        .join(rivals.select(*hour, F.col("point").alias("saved_point")), hour, "left")
+        .join(held_out.select(*hour, F.col("value").alias("actual")), hour, "left")
+        .groupBy(STATION)
+        .agg(
+            F.count(actual).alias("n"),
+            F.avg(F.abs(F.col("point") - actual)).alias("new_mae"),
+            F.avg(F.abs(F.col("saved_point") - actual)).alias("saved_mae"),
+            band_coverage(),
+            (F.count("saved_point") == 0).alias("unrivalled"),
+        )
+    )
+    better = F.coalesce(F.col("new_mae") < F.col("saved_mae"), F.col("unrivalled"))
+    promoted = ~F.col("degenerate") & better
+    return new.join(scores, STATION).withColumn("promoted", promoted).drop("unrivalled")
+
+
 def positional_scorecard(origins: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
     """Compare a day's forecast from `training_origins` with the day before it, hour by hour.
 

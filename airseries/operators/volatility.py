@@ -14,21 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airseries.functions import egarch
-from airseries.functions.distributions import Z_95, normal_cdf
-from airseries.functions.numeric import MIN_VARIANCE
+from airseries.functions.distributions import Z_95, chi_square_tail, normal_cdf
+from airseries.functions.numeric import MIN_VARIANCE, TOLERANCE
 from airseries.functions.parsing import finite
 from airseries.operators.vectorized import Batches, list_column, scan_stations
 from airseries.operators.windows import CYCLE_HOURS, fourier_terms
 from airseries.schemas import STATION
 
 MIN_RESIDUALS = 100
+# The lags up to which a fit is tested for leftover clustering.
+TEST_LAGS = (10, 24, 48)
 CYCLE_TERMS = tuple(f"c_{wave}{period}" for period in CYCLE_HOURS for wave in ("sin", "cos"))
 
 _RECURSION_TERMS = ("omega", "alpha", "gamma", "beta")
 _ALL_TERMS = [*egarch.TERMS, *CYCLE_TERMS]
 _FIT_COLUMNS = (
     "n bigint, kind string, estimates array<double>, std_errors array<double>, loglik double, "
-    "last_sigma double, converged boolean, last_resid double"
+    "last_sigma double, converged boolean, last_resid double, degenerate boolean, "
+    "ljung_box array<double>"
 )
 
 
@@ -76,7 +79,8 @@ def fit_candidates(
 
     With `cycles` the 'fourier' kind follows the 'plain' one. Its search starts at the plain
     optimum, so it is never the less likely. A search that does not converge still reports its
-    best point. `constants` names columns that are the same for a whole station and are kept.
+    best point. `ljung_box` has the statistics of the fit's squared standardized residuals at
+    `TEST_LAGS`. `constants` names columns that are the same for a whole station and are kept.
     """
     waves = fourier_terms(F.col("position")) if cycles else {}
     wave_names, kept = list(waves), [STATION, *constants]
@@ -112,27 +116,53 @@ def _fit_station(rows: pa.RecordBatch, waves: Sequence[str], kept: Sequence[str]
                 "estimates": list_column([fit.estimates]),
                 "std_errors": list_column([fit.std_errors]),
                 "loglik": [fit.loglik],
-                "last_sigma": [fit.last_sigma],
+                "last_sigma": [math.exp(fit.log_variances[-1] / 2)],
                 "converged": [fit.converged],
                 "last_resid": resid[-1:],
+                "degenerate": [fit.degenerate],
+                "ljung_box": list_column([_ljung_box(resid**2 * np.exp(-fit.log_variances))]),
             }
         )
 
 
+def _ljung_box(values: np.ndarray) -> np.ndarray | None:
+    """Done here, where the series is in memory already, this spares a second filtering pass."""
+    if not np.ptp(values) >= TOLERANCE:
+        return None
+    n, centred, lags = len(values), values - values.mean(), np.arange(1, max(TEST_LAGS) + 1)
+    products = np.correlate(np.pad(centred, (0, len(lags))), centred)
+    statistics = n * (n + 2) * np.cumsum((products[1:] / products[0]) ** 2 / (n - lags))
+    return statistics[np.array(TEST_LAGS) - 1]
+
+
+def is_chosen(criterion: str = "aic") -> Column:
+    """True for a station's candidate with the lowest 'aic' or 'bic'; the smaller wins a tie."""
+    ranking = Window.partitionBy(STATION).orderBy(criterion, F.size("estimates"))
+    return F.row_number().over(ranking) == 1
+
+
+def clustering_tests() -> dict[str, Column]:
+    """From a candidate: the Ljung-Box statistic `q_<lag>` and p-value `p_<lag>` at `TEST_LAGS`."""
+    statistics = {lag: F.col("ljung_box")[i] for i, lag in enumerate(TEST_LAGS)}
+    return {f"q_{lag}": q for lag, q in statistics.items()} | {
+        f"p_{lag}": F.when(q.isNotNull(), chi_square_tail(q, F.lit(lag)))
+        for lag, q in statistics.items()
+    }
+
+
 def select_model(candidates: DataFrame, criterion: str = "aic") -> DataFrame:
-    """Keep each station's candidate with the lowest 'aic' or 'bic'; the smaller model wins a tie.
+    """Keep the candidates for which `is_chosen` holds.
 
     The likelihood and AIC of both kinds are added as `<kind>_loglik` and `<kind>_aic`.
     """
-    ranking = Window.partitionBy(STATION).orderBy(criterion, F.size("estimates"))
-    both = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    both = Window.partitionBy(STATION)
     comparison = {
         f"{kind}_{measure}": F.max(F.when(F.col("kind") == kind, F.col(measure))).over(both)
         for measure in ("loglik", "aic")
         for kind in ("plain", "fourier")
     }
-    ranked = candidates.withColumns(comparison | {"rank": F.row_number().over(ranking)})
-    return ranked.where(F.col("rank") == 1).drop("rank")
+    ranked = candidates.withColumns(comparison | {"chosen": is_chosen(criterion)})
+    return ranked.where("chosen").drop("chosen")
 
 
 def volatility_summary(candidates: DataFrame) -> DataFrame:

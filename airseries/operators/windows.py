@@ -39,24 +39,10 @@ def position_from_end() -> Column:
     return F.count("*").over(whole_series()) - position() + 1
 
 
-def head_rows(series: DataFrame, n: int = 5) -> DataFrame:
-    """Each station's first `n` rows."""
-    return _keep(series, F.row_number().over(by_time()), F.col("rank") <= n)
-
-
 def tail_rows(series: DataFrame, n: int = 48) -> DataFrame:
     """Each station's last `n` rows."""
-    newest_first = Window.partitionBy(STATION).orderBy(F.desc("ts"))
-    return _keep(series, F.row_number().over(newest_first), F.col("rank") <= n)
-
-
-def skip_rows(series: DataFrame, n: int = 1) -> DataFrame:
-    """All but each station's first `n` rows."""
-    return _keep(series, F.row_number().over(by_time()), F.col("rank") > n)
-
-
-def _keep(series: DataFrame, rank: Column, condition: Column) -> DataFrame:
-    return series.withColumn("rank", rank).where(condition).drop("rank")
+    rank = F.row_number().over(Window.partitionBy(STATION).orderBy(F.desc("ts")))
+    return series.withColumn("rank", rank).where(F.col("rank") <= n).drop("rank")
 
 
 def head_and_tail(series: DataFrame, head: int = 5, tail: int = 30) -> DataFrame:

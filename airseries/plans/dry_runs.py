@@ -11,6 +11,8 @@ from airseries.functions import egarch
 from airseries.jobs import ingest, modelling, refresh
 from airseries.operators.mean_model import COEFFICIENTS
 from airseries.operators.stations import DEFAULT_AREA, BoundingBox, stations_in
+from airseries.operators.uncertainty import Sampling
+from airseries.operators.volatility import CYCLE_TERMS
 from airseries.plans.inputs import ARCHIVE_YEAR, RUN_CLOCK, archive_year
 from airseries.schemas import STATION
 from airseries.sources import database, layouts, lookup, snapshot
@@ -83,6 +85,38 @@ def train_hybrid_models(spark: SparkSession, folder: str, clock: datetime = RUN_
     )
 
 
+def chosen_model_forecast(
+    spark: SparkSession,
+    folder: str,
+    horizon: int = 24,
+    paths: int = 1_000,
+    level: float = 90.0,
+    seed: int = 0,
+    clock: datetime = RUN_CLOCK,
+) -> DataFrame:
+    """Train and publish each station's better model, and forecast with a band that is to hold."""
+    steps = modelling.forecast_with_chosen_models(
+        snapshot.measurements(spark, folder),
+        scratch_warehouse(spark).table(layouts.MODELS),
+        clock,
+        horizon=horizon,
+        level=level,
+        sampling=Sampling(paths, seed),
+    )
+    forecast = ("step", "ts", "median", "lower", "upper")
+    model = ("kind", "converged", "degenerate", "log_offset")
+    return steps.select(STATION, *forecast, *model, *COEFFICIENTS, *egarch.TERMS, *CYCLE_TERMS)
+
+
+def model_promotion(spark: SparkSession, folder: str, clock: datetime = RUN_CLOCK) -> DataFrame:
+    """Let each retrained model compete with the deployed one on a held-out day."""
+    models = ingest.import_snapshot(folder, layouts.MODELS, scratch_warehouse(spark))
+    scores = ("n", "new_mae", "saved_mae", "coverage_pct", "promoted")
+    return modelling.promote_models(snapshot.measurements(spark, folder), models, clock).select(
+        STATION, "kind", "degenerate", "log_offset", *COEFFICIENTS, *scores
+    )
+
+
 def select_volatility_model(
     spark: SparkSession, folder: str, clock: datetime = RUN_CLOCK
 ) -> DataFrame:

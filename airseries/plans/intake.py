@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from airseries.functions.times import to_local_time
 from airseries.operators import archive, cleaning, merge, payloads
+from airseries.operators.partitioning import during
 from airseries.plans import inputs
 from airseries.schemas import STATION
 from airseries.sources import snapshot
+from airseries.sources.scratch import freeze
 
 
 def typed_measurements(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +68,8 @@ def reading_id_assignment(
     The ids continue from the greatest stored one without gaps, in order of time and then station.
     """
     stored = snapshot.readings(spark, folder)
-    candidates = merge.archive_candidates(inputs.archive_year(spark, folder, year))
-    new = merge.absent_from(candidates, stored)
+    candidates = freeze(merge.archive_candidates(inputs.archive_year(spark, folder, year)))
+    new = merge.absent_from(candidates, during(stored, candidates, "captured_at_utc"))
     numbered = merge.assign_reading_ids(new, merge.greatest_id(stored))
     return numbered.select("id", STATION, "captured_at_utc", "pm25_value")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airseries.functions import egarch
 from airseries.functions.times import hour_index
-from airseries.operators import mean_model, volatility, windows
+from airseries.operators import mean_model, training, volatility, windows
 from airseries.plans import inputs
 from airseries.schemas import STATION
 
@@ -33,6 +33,11 @@ def fit_seasonal_ar(spark: SparkSession, folder: str) -> DataFrame:
     return mean_model.fit_seasonal_ar(inputs.training_series(spark, folder))
 
 
+def seasonal_ar_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the alternative mean model and report its terms, its fit and tests of its errors."""
+    return mean_model.seasonal_ar_summary(inputs.training_series(spark, folder))
+
+
 def fit_mean_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the mean model that is deployed, for every station with at least 100 usable hours."""
     return mean_model.fit_mean_model(inputs.features(spark, folder))
@@ -60,3 +65,18 @@ def fit_volatility_fourier(spark: SparkSession, folder: str) -> DataFrame:
 def volatility_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both kinds of volatility model and report which of their terms are significant."""
     return volatility.volatility_summary(volatility.fit_candidates(inputs.residuals(spark, folder)))
+
+
+def fresh_fit_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Train from scratch and report, for both kinds of volatility model, whether to trust it.
+
+    A small p-value means that the model has left volatility clustering unexplained.
+    """
+    tests = volatility.clustering_tests()
+    verdicts = ("chosen", "converged", "degenerate", "mean_aic", "loglik", "aic", *tests)
+    terms = (*mean_model.COEFFICIENTS, *egarch.TERMS, *volatility.CYCLE_TERMS)
+    return (
+        training.train_candidates(inputs.features(spark, folder))
+        .withColumns({"chosen": volatility.is_chosen()} | tests)
+        .select(STATION, "kind", "n", *verdicts, *terms)
+    )

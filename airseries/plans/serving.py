@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airseries.operators import dashboard, hourly, status
+from airseries.operators import dashboard, hourly, pollution, status
 from airseries.operators.dashboard import DEFAULT_HORIZON, HISTORY_HOURS
 from airseries.operators.mean_model import STATE_HOURS
 from airseries.plans.inputs import STATUS_CLOCK
@@ -27,6 +27,11 @@ def provider_health(spark: SparkSession, folder: str, clock: datetime = STATUS_C
     )
 
 
+def daily_health_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's local days on the six-level index, and what each level means for health."""
+    return pollution.daily_impact(_hours(spark, folder))
+
+
 def model_state_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The 26 log values and two coefficients from which a station's served forecast follows."""
     return dashboard.state_rows(_origins(spark, folder))
@@ -67,11 +72,11 @@ def dashboard_bulletin(
 def refreshed_band_forecast(
     spark: SparkSession, folder: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
-    """The served forecast with a log-scale band that starts from the latest volatility."""
+    """The served forecast with a sampled 95% band that starts from the latest volatility."""
     means, saved = _hours(spark, folder), snapshot.saved_models(spark, folder)
     models = dashboard.refresh_volatility_state(hourly.interpolate_linear(means), saved)
     origins = dashboard.serving_origins(means, models)
-    steps = dashboard.hybrid_forecast(origins, horizon, log_band=True)
+    steps = dashboard.sampled_band_forecast(origins, horizon)
     return steps.select(STATION, "step", "ts", "point", "volatility", "lower", "upper")
 
 

@@ -37,3 +37,10 @@ MODELS = (
     "omega double, alpha double, gamma double, beta double, nu double, "
     "last_resid double, last_sigma double"
 )
+# What training adds to a model; null for an imported one. `last_logs` are the 26 adjusted log
+# values that end at `last_ts`, and the cycles of the 'fourier' kind go on from position `n_resid`.
+MODEL_DETAILS = (
+    "kind string, converged boolean, degenerate boolean, log_offset double, "
+    "c_sin24 double, c_cos24 double, c_sin168 double, c_cos168 double, "
+    "n_resid bigint, last_ts timestamp, last_logs array<double>"
+)

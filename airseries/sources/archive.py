@@ -7,20 +7,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airseries.schemas import ARCHIVE_FILE, ARCHIVE_FOLDERS, ARCHIVE_ROWS
-from airseries.sources.files import list_folder
+from airseries.sources import files
+from airseries.sources.landing import stream_options
 
 _SCHEMA = f"{ARCHIVE_FILE}, {ARCHIVE_FOLDERS}"
 _FILE_PATTERN = "location-*.csv.gz"
 # A quoted name may hold line breaks. Gzip cannot be split anyway, so `multiLine` costs nothing.
 _CSV = {"header": True, "escape": '"', "multiLine": True, "pathGlobFilter": _FILE_PATTERN}
 
-# The most files that are handed to the reader by name; beyond that a join selects them.
-_MAX_NAMED_FILES = 100_000
-
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -46,26 +45,24 @@ def read_archive(
 ) -> DataFrame:
     """The rows of the given stations' and year's folders, or of all, with their path's fields.
 
-    Other stations' folders are not listed, and other years' files are not opened.
+    The folders of other stations and years are not even listed.
     """
-    folders = [root]
-    if stations is not None:
-        wanted = f"locationid={{{','.join(map(str, stations))}}}"
-        folders = [f"{root}/{name}" for name in list_folder(spark, root, wanted)]
-    rows = _read(spark, root, folders).drop("file_name")
-    return rows if year is None else rows.where(F.col("year") == year)
+    return _read_matching(spark, root, stations, "" if year is None else f"/year={year}")
 
 
 def read_day(
     spark: SparkSession, root: str, day: date, stations: Sequence[int] | None = None
 ) -> DataFrame:
-    """The rows of the files of one local day. No other file is opened."""
-    rows = read_archive(spark, root, stations, day.year)
-    return rows.where((F.col("month") == f"{day:%m}") & (F.col("day") == f"{day:%d}"))
+    """The rows of one local day. No other month is listed, and no other file is opened."""
+    rows = _read_matching(spark, root, stations, f"/year={day.year}/month={day:%m}")
+    return rows.where(F.col("day") == f"{day:%d}")
 
 
 def read_newest_days(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of each station's newest file. The files are chosen by name, unopened."""
+    """The rows of each station's newest file.
+
+    The files are chosen by name, unopened, so the reader is given one path for each station.
+    """
     with coarse_listing(spark):
         listed = spark.read.load(
             root, "binaryFile", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True
@@ -73,27 +70,34 @@ def read_newest_days(spark: SparkSession, root: str) -> DataFrame:
     newest = (
         listed.select("path", "_metadata.file_name")
         .groupBy(F.regexp_extract("file_name", r"^(.*)-", 1))
-        .agg(F.max(F.struct("file_name", "path")).alias("newest"))
-        .select("newest.*")
+        .agg(F.max_by("path", "file_name").alias("path"))
     )
-    paths = [row.path for row in newest.take(_MAX_NAMED_FILES + 1)]
-    if len(paths) > _MAX_NAMED_FILES:
-        return _read(spark, root, [root]).join(newest, "file_name", "left_semi").drop("file_name")
-    return _read(spark, root, paths).drop("file_name")
+    return _read(spark, root, [row.path for row in newest.select("path").collect()])
+
+
+def _read_matching(
+    spark: SparkSession, root: str, stations: Sequence[int] | None, subfolder: str
+) -> DataFrame:
+    wanted = "*" if stations is None else f"{{{','.join(map(str, stations))}}}"
+    try:
+        return _read(spark, root, [f"{root}/locationid={wanted}{subfolder}"])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not files.exists(spark, root):
+            raise
+        return _read(spark, root, [])
 
 
 def _read(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
     if not paths:
-        return spark.createDataFrame([], f"{ARCHIVE_ROWS}, file_name string")
+        return spark.createDataFrame([], ARCHIVE_ROWS)
     with coarse_listing(spark):
         rows = spark.read.schema(_SCHEMA).options(basePath=root, **_CSV).csv(paths)
-    return rows.select("*", _day().alias("day"), "_metadata.file_name")
+    return rows.withColumn("day", _day())
 
 
-def stream_archive(spark: SparkSession, root: str) -> DataFrame:
+def stream_archive(spark: SparkSession, root: str, batch_bytes: int | None = None) -> DataFrame:
     """The rows of archive files as they are delivered, with their path's fields."""
-    # Copied files keep their old modification time, and Spark skips old files by default.
-    reader = spark.readStream.schema(_SCHEMA).options(maxFileAge="36500d", **_CSV)
+    reader = spark.readStream.schema(_SCHEMA).options(**stream_options(batch_bytes), **_CSV)
     return reader.csv(root).withColumn("day", _day())
 
 

@@ -1,5 +1,6 @@
 """The few file-system calls that Spark's readers and writers do not offer, for any Hadoop URI."""
 
+import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +16,32 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def exists(spark: SparkSession, target: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = _resolve(spark, target)
+    return system.exists(path)
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    system, path = _resolve(spark, file)
+    stream = system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file that is not there yet."""
+    system, path = _resolve(spark, file)
+    output = system.create(path, False)
+    try:
+        output.write(text.encode())
+    finally:
+        output.close()
+
+
 def full_uri(spark: SparkSession, folder: str) -> str:
     """The one spelling that all paths to the same place share."""
     system, path = _resolve(spark, folder)
@@ -39,10 +66,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def concatenate(
     spark: SparkSession, parts: Sequence[str], target: str, header: str = "", footer: str = ""
 ) -> None:
-    """Write one file from the bytes of the parts, streamed through a fixed buffer."""
+    """Write one file from the bytes of the parts, streamed through a fixed buffer.
+
+    It is finished beside the target and then renamed, so a crash leaves an earlier file whole.
+    """
     system, path = _resolve(spark, target)
+    unfinished = path.suffix(f".unfinished-{uuid.uuid4().hex}")
     copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-    output = system.create(path)
+    output = system.create(unfinished)
     try:
         output.write(header.encode())
         for part in parts:
@@ -55,6 +86,15 @@ def concatenate(
         output.write(footer.encode())
     finally:
         output.close()
+    _rename_over(spark, system.makeQualified(unfinished), system.makeQualified(path))
+
+
+def _rename_over(spark: SparkSession, source: JavaObject, target: JavaObject) -> None:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
 
 
 def _resolve(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:

@@ -26,6 +26,9 @@ _HOURLY = "location_id bigint, ts timestamp, n bigint, value double"
 
 HOURLY_MEANS = Layout("hourly_means", _HOURLY, key=(STATION, "ts"), time_column="ts")
 
+# The same means, kept in step with the warehouse's own readings, as the input of the audit.
+SERVED_HOURS = Layout("served_hours", _HOURLY, key=(STATION, "ts"), time_column="ts")
+
 # `change` and `old_value` tell what the write that produced a row did to that hour.
 HOURLY_SERIES = Layout(
     "hourly_series",
@@ -44,7 +47,7 @@ AUDITS = _per_station(
     "missing_slots bigint, latest_ts timestamp",
 )
 
-MODELS = _per_station("models", schemas.MODELS)
+MODELS = _per_station("models", f"{schemas.MODELS}, {schemas.MODEL_DETAILS}")
 
 VOLATILITY_MODELS = _per_station(
     "volatility_models",
@@ -64,3 +67,5 @@ FORECASTS = _per_station(
     "location_id bigint, step int, ts timestamp, retrained boolean, ar1 double, ar2 double, "
     "point double, lower double, upper double",
 )
+
+BY_NAME = {layout.name: layout for layout in list(vars().values()) if isinstance(layout, Layout)}

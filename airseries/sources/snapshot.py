@@ -1,12 +1,29 @@
 """A snapshot: a folder that holds each of the network's tables as `<name>.parquet`."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airseries import schemas
+from airseries.operators.cleaning import select_stations
 
 # Snapshots carry this misspelling of `ingestion_datetime`.
 _MISSPELT_INGESTION = "ingenstion_datetime"
 
+_stations: ContextVar[Sequence[int] | None] = ContextVar("stations", default=None)
+
+
+@contextmanager
+def only_stations(stations: Sequence[int] | None) -> Iterator[None]:
+    """Queries that are built inside the block read just these stations; None means all."""
+    token = _stations.set(stations)
+    try:
+        yield
+    finally:
+        _stations.reset(token)
+
 
 def normalize_columns(measurements: DataFrame) -> DataFrame:
     """Give the ingestion time its proper name."""
@@ -36,7 +53,7 @@ def live_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records of the station search."""
-    return _read(spark, folder, "station_catalog", schemas.STATION_CATALOG)
+    return _read(spark, folder, "station_catalog", schemas.STATION_CATALOG, station="id")
 
 
 def saved_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,5 +67,8 @@ def write(rows: DataFrame, folder: str, name: str) -> None:
     spelt.write.parquet(f"{folder}/{name}.parquet")
 
 
-def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+def _read(
+    spark: SparkSession, folder: str, name: str, schema: str, station: str = schemas.STATION
+) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+    return select_stations(rows, _stations.get(), station)

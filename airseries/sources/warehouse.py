@@ -4,13 +4,16 @@ Every write becomes a folder `batch=<number>-<label>` of its table. It is writte
 name and then renamed, so readers see all of it or nothing, and a label that is already there
 tells a restarted job that the write is done. A table expects one writer at a time, and a file
 system that renames folders atomically.
+
+Compaction starts a folder `compacted/<version>` in the same way. It holds the merged rows and the
+labels so far, and later batches are written there, so that earlier ones are never listed again.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -19,14 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airseries.functions.times import month_number
-from airseries.operators.partitioning import prefilter
 from airseries.sources import files
-from airseries.sources.scratch import freeze
 
 logger = logging.getLogger(__name__)
 
-_BATCH, _MONTH, _VERSION = "batch", "utc_month", "written_in"
+_BATCH, _MONTH, _VERSION, _COMPACTED = "batch", "utc_month", "written_in", "compacted"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Hidden names, so that a stream which follows the table's folder gets no row twice.
+_MERGED_ROWS, _MERGED_RECORD = "_merged/rows", "_merged/record.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -57,35 +60,49 @@ class Table:
 
     def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout) -> None:
         self.spark, self.name, self.location, self.layout = spark, name, location, layout
-        self._schema = StructType.fromDDL(layout.schema)
+        self.schema = StructType.fromDDL(layout.schema)
         self._partitions = [*layout.partitions, *([_MONTH] if layout.time_column else [])]
-        self._folders: list[str] = []
+        self._labels: list[str] = []
+        # The version of the last compaction, the compaction that holds each partition's merged
+        # rows, and the partitions that have been written to since.
+        self._compacted = 0
+        self._merged_in: dict[str, int] = {}
+        self._touched: set[str] = set()
 
     def create(self) -> None:
         """Declare the table if the catalog lacks it, and register the batches it already has."""
         if self.spark.catalog.tableExists(self.name):
             self._require_same_location()
+        self.location = files.make_folder(self.spark, self.location)
         columns = [self.layout.schema, f"{_VERSION} int", f"{_BATCH} string"]
         columns += [f"{_MONTH} int"] if self.layout.time_column else []
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet"
             f" PARTITIONED BY ({', '.join([_BATCH, *self._partitions])})"
-            f" LOCATION {_quoted(files.make_folder(self.spark, self.location))}"
+            f" LOCATION {_quoted(self.location)}"
         )
-        self._folders = files.list_folder(self.spark, self.location, f"{_BATCH}=*")
-        if self._folders:
-            self.spark.catalog.recoverPartitions(self.name)
+        self.labels()
 
     def labels(self) -> list[str]:
-        """The labels of the batches, from the first to the last.
+        """The labels of all writes, from the first to the last.
 
         The folders are the truth. Any that the catalog has not heard of yet, because another
         process wrote them or a write died just after its rename, are registered here.
         """
-        while found := self._next_batch():
-            self._register(found[0])
-            self._folders.append(found[0])
-        return [folder.partition("-")[2] for folder in self._folders]
+        places = self._adopt_compaction()
+        home = self._home(self._compacted)
+        while found := files.list_folder(self.spark, home, _batch(len(self._labels) + 1, "*")):
+            for partition in self._list_partitions(f"{home}/{found[0]}"):
+                places[f"{found[0]}{partition}"] = f"{home}/{found[0]}{partition}"
+                self._touched.add(partition)
+            self._labels.append(found[0].partition("-")[2])
+        if places:
+            clauses = " ".join(
+                f"PARTITION ({', '.join(_terms(partition, '='))}) LOCATION {_quoted(place)}"
+                for partition, place in places.items()
+            )
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        return list(self._labels)
 
     def version(self) -> int:
         """The number of the last batch, 0 for a new table."""
@@ -93,28 +110,27 @@ class Table:
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The current rows, or those that were written `after` one version and `until` another."""
-        return self._read_batches(after + 1, self.version() if until is None else until)
+        version = self.version()
+        return self._read_batches(after + 1, version if until is None else until)
 
     def read_batch(self, label: str) -> DataFrame:
-        """The rows that one write added."""
+        """The rows that one write added, less any that were replaced before a compaction."""
         number = self.labels().index(label) + 1
         return self._read_batches(number, number)
 
-    def match(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """Freeze `rows`, and return them together with the stored rows that may share a key.
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the months that `rows` touch; in a keyed table, of their keys.
 
-        The key must include the time column: only the months that `rows` touch are read, and
-        these go through `prefilter`. A keyed table has no hot key, so it is filtered exactly.
+        `rows` are read at once, so freeze them first.
         """
-        frozen = freeze(rows)
-        month = month_number(F.col(self.layout.time_column))
-        sizes = dict(frozen.groupBy(month).count().collect())
+        months = rows.select(month_number(F.col(self.layout.time_column))).distinct().collect()
 
-        def matching(stored: DataFrame) -> DataFrame:
-            nearby, count = stored.where(F.col(_MONTH).isin(list(sizes))), sum(sizes.values())
-            return prefilter(nearby, frozen.select(*key), count, unique=bool(self.layout.key))
+        def near(stored: DataFrame) -> DataFrame:
+            stored = stored.where(F.col(_MONTH).isin([month for (month,) in months]))
+            key = list(self.layout.key)
+            return stored.join(rows, key, "left_semi") if key else stored
 
-        return frozen, self._read_batches(1, self.version(), matching)
+        return self._read_batches(1, self.version(), near)
 
     def write(self, rows: DataFrame, label: str | None = None, based_on: int | None = None) -> str:
         """Add the rows as one batch and return its label. A label is only ever written once.
@@ -134,10 +150,34 @@ class Table:
         self._require_free(version)
         self._as_batch(rows, version).write.partitionBy(self._partitions).parquet(hidden)
         self._require_free(version)
-        files.rename(self.spark, hidden, f"{self.location}/{_BATCH}={_number(version)}-{label}")
+        files.rename(self.spark, hidden, f"{self._home(self._compacted)}/{_batch(version, label)}")
         logger.info("Wrote %s as version %d of %s", label, version, self.name)
         return self.labels()[version - 1]
 
+    def compact(self) -> None:
+        """Merge the batches into few files. The rows, the version and the labels stay as they are.
+
+        Only the partitions that have been written to since the last compaction are rewritten. A
+        compaction that stops before its one rename has no effect, and a repeated one has no work.
+        """
+        version = self.version()
+        if version == self._compacted:
+            return
+        touched = (" AND ".join(_terms(partition, "<=>")) or "true" for partition in self._touched)
+        rows = self._scan(self._last_carry(version), version).where(" OR ".join(touched) or "false")
+        rows = (self._newest(rows) if self.layout.key else rows).drop(_BATCH)
+
+        hidden = f"{self.location}/_unfinished-{uuid.uuid4().hex}"
+        gathered = rows.hint("rebalance", *self._partitions)
+        gathered.write.partitionBy(self._partitions).parquet(f"{hidden}/{_MERGED_ROWS}")
+        rewritten = dict.fromkeys(self._list_partitions(f"{hidden}/{_MERGED_ROWS}"), version)
+        record = {"labels": self._labels, "merged_in": self._merged_in | rewritten}
+        files.write_text(self.spark, f"{hidden}/{_MERGED_RECORD}", json.dumps(record))
+        files.make_folder(self.spark, f"{self.location}/{_COMPACTED}")
+        self._require_free(version + 1)
+        files.rename(self.spark, hidden, self._home(version))
+        logger.info("Compacted %s at version %d", self.name, version)
+
     def _require_same_location(self) -> None:
         """Otherwise writes would go to one folder and reads to another."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
@@ -150,7 +190,7 @@ class Table:
             raise ConcurrentWriteError(f"{self.name} has a version {version} already")
 
     def _as_batch(self, rows: DataFrame, version: int) -> DataFrame:
-        typed = rows.select(self._schema.names).to(self._schema)
+        typed = rows.select(self.schema.names).to(self.schema)
         batch = typed.withColumn(_VERSION, F.lit(version))
         if 1 < version == self._last_carry(version):
             earlier = self._scan(self._last_carry(version - 1), version - 1)
@@ -164,35 +204,53 @@ class Table:
         every = self.layout.carry_every
         return version - (version - 1) % every if every else 1
 
-    def _next_batch(self) -> list[str]:
-        pattern = f"{_BATCH}={_number(len(self._folders) + 1)}-*"
-        return files.list_folder(self.spark, self.location, pattern)
-
-    def _register(self, batch_folder: str) -> None:
-        """Tell the catalog of one batch's partitions, without listing those of all the others."""
-        folders = [batch_folder]
+    def _home(self, compacted: int) -> str:
+        """The folder of a compaction and of the batches that follow it."""
+        return f"{self.location}/{_COMPACTED}/{_number(compacted)}" if compacted else self.location
+
+    def _adopt_compaction(self) -> dict[str, str]:
+        """Move on to a newer compaction, if there is one, and return where its partitions lie."""
+        folder = f"{self.location}/{_COMPACTED}"
+        names = files.list_folder(self.spark, folder) if files.exists(self.spark, folder) else []
+        newest = max(map(int, names), default=0)
+        if newest == self._compacted:
+            return {}
+        record = json.loads(files.read_text(self.spark, f"{self._home(newest)}/{_MERGED_RECORD}"))
+        self._labels, self._merged_in = record["labels"], record["merged_in"]
+        self._compacted, self._touched = newest, set()
+        return {
+            f"{_BATCH}=merged-{newest}{partition}": f"{self._home(held)}/{_MERGED_ROWS}{partition}"
+            for partition, held in self._merged_in.items()
+        }
+
+    def _list_partitions(self, folder: str) -> list[str]:
+        """The paths below `folder`, such as '/year=2025/month=03', or '' without partitions."""
+        paths = [""]
         for _ in self._partitions:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in files.list_folder(self.spark, f"{self.location}/{folder}", "*=*")
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in files.list_folder(self.spark, f"{folder}{path}", "*=*")
             ]
-        if folders:
-            partitions = " ".join(map(_partition_clause, folders))
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        return paths
 
     def _read_batches(
         self, first: int, last: int, narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The batches are fixed here, so a later write does not change what the frame returns."""
         start = max(first, self._last_carry(last))
-        rows = self._scan(start, last).where(f"{_VERSION} >= {first}")
+        rows = self._scan(start, last).where(f"{_VERSION} BETWEEN {first} AND {last}")
         rows = narrow(rows) if narrow else rows
-        rows = self._newest(rows) if self.layout.key and last > start else rows
-        return rows.select(self._schema.names)
+        if self.layout.key and last > max(start, self._compacted):
+            rows = self._newest(rows)
+        return rows.select(self.schema.names)
 
     def _scan(self, first: int, last: int) -> DataFrame:
-        wanted = f"{_BATCH} >= '{_number(first)}' AND {_BATCH} < '{_number(last + 1)}'"
+        """The batches of these versions, with the merged rows in place of compacted ones."""
+        unmerged = max(first, self._compacted + 1)
+        wanted = f"{_BATCH} >= '{_number(unmerged)}' AND {_BATCH} < '{_number(last + 1)}'"
+        if first <= self._compacted:
+            wanted += f" OR {_BATCH} = 'merged-{self._compacted}'"
         return self.spark.table(self.name).where(wanted)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -223,14 +281,17 @@ def _number(version: int) -> str:
     return f"{version:08}"
 
 
+def _batch(version: int, label: str) -> str:
+    return f"{_BATCH}={_number(version)}-{label}"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_clause(folder: str) -> str:
-    """The SQL for a path of `column=value` folders."""
-    terms = (
-        f"{column} = {'NULL' if value == _NULL_FOLDER else _quoted(unquote(value))}"
-        for column, _, value in (level.partition("=") for level in folder.split("/"))
-    )
-    return f"PARTITION ({', '.join(terms)})"
+def _terms(partition: str, equals: str) -> list[str]:
+    """The SQL comparison for each folder of a path of `column=value` folders."""
+    return [
+        f"{column} {equals} {'NULL' if value == _NULL_FOLDER else _quoted(unquote(value))}"
+        for column, _, value in (level.partition("=") for level in partition.split("/") if level)
+    ]

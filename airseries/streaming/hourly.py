@@ -10,6 +10,7 @@ from airseries.functions.health import aqi_status
 from airseries.operators.hourly import pool_hourly_means, served_hours
 from airseries.operators.status import newest_hour, with_status
 from airseries.schemas import STATION
+from airseries.sources.scratch import freeze
 from airseries.sources.warehouse import Table
 from airseries.streaming.runner import SYNC_INTERVAL, start
 
@@ -20,8 +21,8 @@ def start_hourly_means(
     """After each batch, upsert the hours that it has readings for, open and long past alike."""
 
     def update(batch: DataFrame, label: str) -> None:
-        added, stored = means.match(served_hours(batch), (STATION, "ts"))
-        means.write(pool_hourly_means(stored, added), label)
+        added = freeze(served_hours(batch))
+        means.write(pool_hourly_means(means.read_near(added), added), label)
 
     return start(readings, update, checkpoint, every)
 

@@ -1,5 +1,8 @@
 """Streams of live responses: store their readings, then renew what depends on them."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,8 +11,9 @@ from airseries.jobs.refresh import refresh_advisories, refresh_audits, refresh_r
 from airseries.operators.merge import absent_from, first_sightings
 from airseries.schemas import STATION
 from airseries.sources import layouts
+from airseries.sources.scratch import freeze
 from airseries.sources.warehouse import Table, Warehouse
-from airseries.streaming.runner import SYNC_INTERVAL, start
+from airseries.streaming.runner import SYNC_INTERVAL, start, with_heartbeat
 
 
 def start_live_ingest(
@@ -26,29 +30,24 @@ def start_live_ingest(
 def start_sync_and_audit(
     payloads: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = SYNC_INTERVAL
 ) -> StreamingQuery:
-    """The recurring cycle: store new readings, then audit the stations that received any."""
-    readings, audits = warehouse.table(layouts.READINGS), warehouse.table(layouts.AUDITS)
+    """The recurring cycle: store new readings, then audit the stations that received any.
 
-    def cycle(batch: DataFrame, label: str) -> None:
-        sync_live(batch, readings, label)
-        refresh_audits(readings, audits)
-
-    return start(payloads, cycle, checkpoint, every)
+    It also runs while the feed is silent, and so audits what a backfill has added meanwhile.
+    """
+    tables = map(warehouse.table, (layouts.READINGS, layouts.SERVED_HOURS, layouts.AUDITS))
+    return _start_cycle(payloads, warehouse, partial(refresh_audits, *tables), checkpoint, every)
 
 
 def start_sync_and_forecast(
     payloads: DataFrame, warehouse: Warehouse, checkpoint: str, every: str | None = SYNC_INTERVAL
 ) -> StreamingQuery:
-    """Store new readings, then renew those stations' forecasts and advisories. Nothing is refit."""
-    readings, recent = warehouse.table(layouts.READINGS), warehouse.table(layouts.RECENT_HOURS)
-    models, advisories = warehouse.table(layouts.MODELS), warehouse.table(layouts.ADVISORIES)
-
-    def cycle(batch: DataFrame, label: str) -> None:
-        sync_live(batch, readings, label)
-        refresh_recent_hours(readings, recent)
-        refresh_advisories(recent, models, advisories)
+    """Store new readings, then renew those stations' forecasts and advisories. Nothing is refit.
 
-    return start(payloads, cycle, checkpoint, every)
+    It also runs while the feed is silent, and so picks up backfills and retrained models.
+    """
+    tables = map(warehouse.table, (layouts.RECENT_HOURS, layouts.MODELS, layouts.ADVISORIES))
+    renew = partial(refresh_advisories, *tables)
+    return _start_cycle(payloads, warehouse, renew, checkpoint, every)
 
 
 def start_reading_dedup(
@@ -58,7 +57,25 @@ def start_reading_dedup(
     key = ("ts", STATION)
 
     def emit(batch: DataFrame, label: str) -> None:
-        seen, known = emitted.match(first_sightings(batch, ["sensor_id", "value"]), key)
-        emitted.write(absent_from(seen, known, key), label)
+        seen = freeze(first_sightings(batch, ["sensor_id", "value"]))
+        emitted.write(absent_from(seen, emitted.read_near(seen), key), label)
 
     return start(payloads, emit, checkpoint, every)
+
+
+def _start_cycle(
+    payloads: DataFrame,
+    warehouse: Warehouse,
+    renew: Callable[[], None],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    readings, recent = warehouse.table(layouts.READINGS), warehouse.table(layouts.RECENT_HOURS)
+
+    def cycle(batch: DataFrame, label: str) -> None:
+        if not batch.isEmpty():
+            sync_live(batch, readings, label)
+        refresh_recent_hours(readings, recent)
+        renew()
+
+    return start(with_heartbeat(payloads), cycle, checkpoint, every)

@@ -17,15 +17,14 @@ from airseries.sources.scratch import freeze
 from airseries.sources.warehouse import Table
 from airseries.streaming.runner import SYNC_INTERVAL, start
 
-DEFAULT_DELAY = "7 days"
-
 
 def start_windowed_means(
     readings: DataFrame,
     means: Table,
     checkpoint: str,
     every: str | None = SYNC_INTERVAL,
-    delay: str = DEFAULT_DELAY,
+    *,
+    delay: str,
 ) -> StreamingQuery:
     """Upsert the hours that each batch changes.
 
@@ -46,7 +45,8 @@ def start_recent_dedup(
     emitted: Table,
     checkpoint: str,
     every: str | None = SYNC_INTERVAL,
-    delay: str = DEFAULT_DELAY,
+    *,
+    delay: str,
 ) -> StreamingQuery:
     """Append each reading unless a poll within `delay` has given it already.
 

@@ -81,24 +81,54 @@ def mean_model_changes(features: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return daily_change(features.log_value.to_numpy()), daily_change(features.is_missing.to_numpy())
 
 
-def extend(u: np.ndarray, ar1: float, ar2: float, horizon: int) -> np.ndarray:
+def extend(
+    u: np.ndarray, ar1: float, ar2: float, horizon: int, shocks: np.ndarray | None = None
+) -> np.ndarray:
+    """The next log values; with `shocks` as steps by paths, those of each path."""
     known = list(u)
-    for _ in range(horizon):
-        known.append(known[-24] + ar1 * (known[-1] - known[-25]) + ar2 * (known[-2] - known[-26]))
+    for shock in np.zeros(horizon) if shocks is None else shocks:
+        changes = ar1 * (known[-1] - known[-25]) + ar2 * (known[-2] - known[-26])
+        known.append(known[-24] + changes + shock)
     return np.array(known[-horizon:])
 
 
+def autocorrelation(x: np.ndarray, lag: int) -> float:
+    centred = x - x.mean()
+    return np.sum(centred[lag:] * centred[:-lag]) / np.sum(centred**2)
+
+
+def ljung_box(x: np.ndarray, lags: int) -> float:
+    n = len(x)
+    return n * (n + 2) * sum(autocorrelation(x, k) ** 2 / (n - k) for k in range(1, lags + 1))
+
+
+def chi_square_tail(x: float, even_degrees: int) -> float:
+    return math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(even_degrees // 2))
+
+
+def residual_tests(e: np.ndarray) -> list[float]:
+    """Skewness, excess kurtosis, Jarque-Bera and its p-value, lag-one Ljung-Box, variance ratio."""
+    z, third = (e - e.mean()) / e.std(), round(len(e) / 3)
+    skewness, kurtosis = np.mean(z**3), np.mean(z**4) - 3
+    statistic = len(e) / 6 * (skewness**2 + kurtosis**2 / 4)
+    ratio = np.sum(e[-third:] ** 2) / np.sum(e[:third] ** 2)
+    return [skewness, kurtosis, statistic, math.exp(-statistic / 2), ljung_box(e, 1), ratio]
+
+
 def start_variance(resid: np.ndarray) -> float:
     pairs = [(0.94**i, r * r) for i, r in enumerate(resid[:75])]
     return sum(weight * square for weight, square in pairs) / sum(weight for weight, _ in pairs)
 
 
+def waves(positions: np.ndarray) -> np.ndarray:
+    angles = [2 * np.pi * positions / period for period in (24, 168)]
+    return np.array([wave(angle) for angle in angles for wave in (np.sin, np.cos)])
+
+
 def deviations(resid: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """Conditional deviations under (omega, alpha, gamma, beta, nu) and any four cycle terms."""
     omega, alpha, gamma, beta = map(float, terms[:4])
-    angles = [2 * np.pi * np.arange(len(resid)) / period for period in (24, 168)]
-    waves = np.array([wave(angle) for angle in angles for wave in (np.sin, np.cos)])
-    shifts = terms[5:] @ waves if len(terms) > 5 else np.zeros(len(resid))
+    shifts = terms[5:] @ waves(np.arange(len(resid))) if len(terms) > 5 else np.zeros(len(resid))
     h, shock, sigmas = math.log(start_variance(resid)), 0.0, []
     for value, shift in zip(resid.tolist(), shifts.tolist(), strict=True):
         h = max(-30, min(30, omega + shock + beta * h + shift))
@@ -138,14 +168,16 @@ def best_nearby_gain(resid: np.ndarray, terms: np.ndarray) -> float:
     return max(row_logliks(resid, move).sum() for move in moves) - row_logliks(resid, terms).sum()
 
 
-def paths(model: pd.Series, horizon: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+def paths(
+    model: pd.Series, horizon: int, count: int, shifts: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray]:
     """Log-scale deviations and unit shocks of independent paths, as steps by paths."""
     random = np.random.default_rng(12345)
     h = np.full(count, 2 * math.log(model.last_sigma))
     z, sigmas, shocks = model.last_resid / model.last_sigma, [], []
-    for _ in range(horizon):
+    for shift in np.zeros(horizon) + shifts:
         shock = model.alpha * (abs(z) - math.sqrt(2 / math.pi)) + model.gamma * z
-        h = np.clip(model.omega + shock + model.beta * h, -30, 30)
+        h = np.clip(model.omega + shock + model.beta * h + shift, -30, 30)
         z = random.normal(size=count) * np.sqrt((model.nu - 2) / random.chisquare(model.nu, count))
         sigmas.append(np.exp(h / 2) / 10)
         shocks.append(z)

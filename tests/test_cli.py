@@ -20,6 +20,28 @@ def test_a_named_query_is_written_whole(odd, tmp_path):
     assert len(pd.read_parquet(tmp_path / "out")) == len(expected)
 
 
+def test_a_named_query_takes_stations_and_settings(odd, tmp_path):
+    query = ["query", "volatility_forecast", "--snapshot", odd]
+    settings = ["--stations", "1", "3", "--horizon", "2", "--paths", "50", "--seed", "4"]
+    main([*query, *settings, "--output", str(tmp_path / "out")])
+    steps = pd.read_parquet(tmp_path / "out")
+    assert sorted(zip(steps.location_id, steps.step)) == [(1, 1), (1, 2), (3, 1), (3, 2)]
+    with pytest.raises(ValueError, match="takes no --level"):
+        main([*query, "--level", "80"])
+
+
+def test_one_station_is_trained_compacted_and_served(odd, warehouse, tmp_path):
+    target = ["--warehouse", warehouse.root, "--database", warehouse.database]
+    main(["import", *target, "--snapshot", odd])
+    one = [*target, "--stations", "1", "--horizon", "3", "--output"]
+    main(["choose", *one, str(tmp_path / "chosen"), "--level", "80"])
+    main(["compact", "readings", "models", *target])
+    main(["forecast", *one, str(tmp_path / "served")])
+    for name in ("chosen", "served"):
+        steps = pd.read_parquet(tmp_path / name)
+        assert steps.location_id.tolist() == [1] * 3 and (steps.lower < steps.upper).all()
+
+
 def test_from_archive_and_live_responses_to_status_and_snapshot(odd, warehouse, tmp_path, capsys):
     root = odd_network.write_archive(odd_network.tables()["archive_rows"], tmp_path / "archive")
     target = ["--warehouse", warehouse.root, "--database", warehouse.database]

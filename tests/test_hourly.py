@@ -90,11 +90,10 @@ def test_rolling_mean_matches_pandas(spark, stations, rows):
     np.testing.assert_allclose(to_pandas(rolled)["mean"], expected)
 
 
-def test_head_tail_and_skip_count_rows_per_station(spark):
+def test_head_and_tail_count_rows_per_station(spark):
     two = series(spark, [1, None, 3, 4], [5])
-    assert column(windows.head_rows(two, 2), "value") == [1, None, 5]
+    assert column(windows.head_and_tail(two, 2, 0), "value") == [1, None, 5]
     assert column(windows.tail_rows(two, 2), "value") == [3, 4, 5]
-    assert column(windows.skip_rows(two), "value") == [None, 3, 4]
 
 
 @pytest.mark.parametrize("hours", [1, 48])

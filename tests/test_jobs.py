@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 
 from airseries.jobs import end_to_end, ingest, refresh
-from airseries.operators import partitioning
-from airseries.operators.hourly import forecast_ready
+from airseries.operators import dashboard
+from airseries.operators.hourly import forecast_ready, served_hours
+from airseries.operators.status import station_status
 from airseries.plans import dry_runs
 from airseries.plans.inputs import RUN_CLOCK
-from airseries.sources import layouts
+from airseries.sources import layouts, snapshot
 from airseries.sources.warehouse import Table
 from tests import brute_force, odd_network
 from tests.compare import assert_same_rows, to_pandas
@@ -48,6 +49,36 @@ def test_the_earlier_write_wins_and_ids_run_on_past_an_empty_write(spark, wareho
     assert stored.collect() == [(1, 1, None, "archive"), (2, 2, 9.0, "live")]
 
 
+def test_compacted_readings_are_the_same_and_take_further_syncs(spark, odd, warehouse):
+    readings = ingest.import_snapshot(odd, layouts.READINGS, warehouse)
+    archived = table(spark, "archive_rows", odd_network.tables()["archive_rows"])
+    ingest.backfill_rows(archived, readings, "backfill")
+    before = readings.read().toArrow()
+    readings.compact()
+    ingest.backfill_rows(archived, readings, "backfill")
+    ingest.backfill_rows(archived, readings)
+    assert_same_rows(readings.read(), before, tolerance=0)
+
+    polls = table(spark, "live_payloads", [poll(1, 77, body(record(hour(0), 9)))])
+    ingest.sync_live(polls, readings)
+    assert column(readings.read(after=2), "id", ["id"]) == [max(before["id"].to_pylist()) + 1]
+
+
+def test_serving_from_recent_hours_equals_serving_from_all_readings(spark, odd, warehouse):
+    readings = ingest.import_snapshot(odd, layouts.READINGS, warehouse)
+    recent, models = warehouse.table(layouts.RECENT_HOURS), snapshot.saved_models(spark, odd)
+    refresh.refresh_recent_hours(readings, recent)
+    ingest.sync_live(snapshot.live_payloads(spark, odd), readings)
+
+    def served(hours):
+        forecast = dashboard.advisory_forecast(dashboard.serving_origins(hours, models))
+        return station_status(hours, RUN_CLOCK).join(forecast, "location_id", "left")
+
+    stored = refresh.current_hours(readings, recent)
+    assert_same_rows(served(stored), served(served_hours(readings.read())))
+    assert stored.count() < served_hours(readings.read()).count() / 2
+
+
 def test_live_sync_stores_the_whole_results_of_the_first_poll(spark, odd):
     inserted = to_pandas(dry_runs.live_sync(spark, odd))
     stored, key = brute_force.stated("stored_readings", odd), ["location_id", "captured_at_utc"]
@@ -60,11 +91,11 @@ def test_live_sync_stores_the_whole_results_of_the_first_poll(spark, odd):
     assert inserted.result_count.tolist() == [len(array) for array in results]
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 0])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_a_refreshed_series_equals_a_recomputed_one(
-    spark, odd, warehouse, monkeypatch, broadcast_limit
+    spark, odd, warehouse, configure, broadcast_limit
 ):
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     readings = ingest.import_snapshot(odd, layouts.READINGS, warehouse)
     stored = warehouse.table(layouts.HOURLY_SERIES)
     refresh.refresh_series(readings, stored)
@@ -87,7 +118,8 @@ def test_a_new_model_renews_only_its_stations_advisory(spark, odd, warehouse):
     recent, advisories = warehouse.table(layouts.RECENT_HOURS), warehouse.table(layouts.ADVISORIES)
     refresh.refresh_recent_hours(readings, recent)
     refresh.refresh_advisories(recent, models, advisories)
-    models.write(table(spark, "saved_models", [odd_network.model(2, ar1=0.0, ar2=0.0)]))
+    replacement = table(spark, "saved_models", [odd_network.model(2, ar1=0.0, ar2=0.0)])
+    models.write(replacement.to(models.schema))
     refresh.refresh_advisories(recent, models, advisories)
 
     day_before = brute_force.per_station("forecast_ready_series", odd)[2].value[-24:-12]

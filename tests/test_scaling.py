@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airseries.cli import named_queries
 from airseries.operators import hourly, partitioning, quantiles
 from airseries.plans import dry_runs, series
+from airseries.sources import snapshot
 
 READ_ONLY = {
     name: query for name, query in named_queries().items() if query.__module__ != dry_runs.__name__
@@ -26,9 +27,8 @@ def largest_share(frame):
 
 
 @pytest.fixture
-def as_on_large_data(configure, monkeypatch):
+def as_on_large_data(configure):
     """Neither broadcast a side nor merge partitions just because the test's data is small."""
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
@@ -92,3 +92,23 @@ def test_one_group_of_distinct_values_is_ranked_and_joined_across_tasks(spark):
     assert largest_share(quantiles.rank_values(counts, ["location_id"])) < 0.25
     groups = spark.range(1).toDF("location_id")
     assert largest_share(partitioning.join_salted(rows, groups, ["location_id"], "value")) < 0.3
+
+
+def test_stations_and_a_batchs_time_range_reach_the_scan(spark, small, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    with snapshot.only_stations([7, 9]):
+        assert "In(location_id, [7,9])" in physical_plan(series.forecast_ready_series(spark, small))
+    batch = spark.range(2).selectExpr("timestamp_seconds(id) AS captured_at_utc")
+    nearby = partitioning.during(snapshot.readings(spark, small), batch, "captured_at_utc")
+    assert "LessThanOrEqual(captured_at_utc" in physical_plan(nearby)
+    assert "In(location_id" not in physical_plan(nearby)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.usefixtures("as_on_large_data")
+def test_shared_keys_are_exact_and_a_hot_one_stays_spread(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    stored = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    shared = partitioning.shared_keys(stored, spark.range(-50, 900), ["id"])
+    assert sorted(row.id for row in shared.collect()) == [i for i in range(900) if i % 3 or not i]
+    assert largest_share(shared) < 0.25

@@ -4,12 +4,14 @@ import json
 from datetime import UTC, date, datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from airseries.functions.parsing import empty_to_null
 from airseries.operators import stations
 from airseries.operators.archive import preview_files
-from airseries.sources import archive, database, landing, lookup, scratch, snapshot
+from airseries.sources import archive, database, files, landing, lookup, scratch, snapshot
 from tests import odd_network
 from tests.compare import assert_same_rows
 from tests.frames import column, table
@@ -47,9 +49,17 @@ def test_reading_one_day_opens_no_other_file(spark, tmp_path):
     assert column(archive.read_day(spark, folder, date(2025, 3, 2)), "value", ["day"]) == ["02"]
 
 
-@pytest.mark.parametrize("named_files", [100, 1])
-def test_preview_shows_the_start_of_each_newest_file(spark, root, monkeypatch, named_files):
-    monkeypatch.setattr(archive, "_MAX_NAMED_FILES", named_files)
+def test_other_years_and_months_are_not_listed(spark, tmp_path):
+    rows = [archive_row(1, "2025-03-01 00:00", "5", year=year) for year in (2024, 2025)]
+    folder = odd_network.write_archive([*rows, rows[1] | {"month": "04"}], tmp_path)
+    assert len(archive.read_archive(spark, folder, year=2025).inputFiles()) == 2
+    assert len(archive.read_day(spark, folder, date(2025, 4, 1)).inputFiles()) == 1
+    assert archive.read_archive(spark, folder, year=2023).count() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        archive.read_archive(spark, f"{folder}/misspelt", year=2025)
+
+
+def test_preview_shows_the_start_of_each_newest_file(spark, root):
     preview = preview_files(archive.read_newest_days(spark, root)).toArrow().to_pandas()
     assert preview.groupby("file_name").position.max().to_dict() == {
         "location-1-20250318.csv.gz": 5,
@@ -94,6 +104,14 @@ def test_lookup_is_one_json_object_in_numeric_order(spark, tmp_path, configure):
         assert read == [(*entry, place) for place, entry in enumerate(rows, 1)]
 
 
+def test_a_failed_export_leaves_the_earlier_file_whole(spark, tmp_path):
+    path = tmp_path / "stations.json"
+    path.write_text("{}")
+    with pytest.raises(Py4JJavaError):
+        files.concatenate(spark, [str(tmp_path / "lost part")], str(path), "{", "}")
+    assert path.read_text() == "{}"
+
+
 def test_database_keeps_instants_in_a_repeated_hour_of_the_machine(spark):
     times = [datetime(2025, 11, 2, h, 30, 0, 123456, tzinfo=UTC) for h in (5, 6)]
     rows = table(spark, "readings", [reading(2**62 + t.hour, 1, t, 0.1 + 0.2) for t in times])

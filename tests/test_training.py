@@ -79,7 +79,8 @@ def test_holdout_errors_follow_from_the_coefficients(spark, medium):
         assert (row.n, row.tail_n) == (errors.count(), spikes.count())
         expected = errors.abs().mean(), (errors**2).mean() ** 0.5, errors.mean(), spikes.mean()
         assert (row.mae, row.rmse, row.bias, row.tail_mae) == pytest.approx(expected, nan_ok=True)
-    assert 50 < scores.coverage_pct.mean() <= 100
+    # Shocks do not carry forward in this band, so it holds well under its nominal 90%.
+    assert 60 < scores.coverage_pct.mean() < 82
 
 
 def test_held_out_hours_do_not_reach_training(spark):

@@ -1,8 +1,9 @@
+from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from airseries.operators import partitioning
 from airseries.sources import files
 from airseries.sources.warehouse import ConcurrentWriteError, Layout
 from tests.odd_network import hour
@@ -92,13 +93,12 @@ def test_other_catalogs_find_the_batches_with_their_odd_partition_values(warehou
     assert [rows_of(table.read()) for table in (notes, opened_before, opened_after)] == [rows] * 3
 
 
-@pytest.mark.parametrize(
-    ("broadcast_limit", "key", "ids"), [(100, (), [1]), (0, ("id", "ts"), [1]), (0, (), [1, 2])]
-)
-def test_match_reads_only_the_months_it_needs(
-    warehouse, tmp_path, monkeypatch, broadcast_limit, key, ids
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize(("key", "ids"), [(("id", "ts"), [1]), ((), [1, 2])])
+def test_only_the_months_that_are_needed_are_read(
+    warehouse, tmp_path, configure, broadcast_limit, key, ids
 ):
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     events = warehouse.table(replace(EVENTS, key=key))
     write(events, [(1, hour(0)), (2, hour(0)), (1, hour(-1)), (3, None)])
     (february,) = tmp_path.rglob("utc_month=202502/*.parquet")
@@ -106,6 +106,68 @@ def test_match_reads_only_the_months_it_needs(
     february.write_bytes(b"not parquet")
 
     asked = warehouse.spark.createDataFrame([(1, hour(0)), (1, hour(5))], EVENTS.schema)
-    frozen, stored = events.match(asked, ["id", "ts"])
-    assert frozen.count() == 2
-    assert sorted(row.id for row in stored.collect()) == ids
+    assert sorted(row.id for row in events.read_near(asked).collect()) == ids
+
+
+def files_read(table):
+    return {row[0] for row in table.read().select(F.input_file_name()).collect()}
+
+
+def test_compaction_merges_files_and_keeps_rows_versions_and_labels(warehouse):
+    events = warehouse.table(EVENTS)
+    for number in range(1, 5):
+        write(events, [(number, hour(0)), (number, hour(-1)), (None, None)], f"run-{number}")
+    earlier, rows = events.read(), Counter(events.read().collect())
+    assert len(files_read(events)) == 12
+    events.compact()
+    events.compact()
+
+    reopened = replace(warehouse, database=f"{warehouse.database}_other").table(EVENTS)
+    for table in (events, reopened):
+        write(table, [(9, hour(0))], "run-2")
+        assert Counter(table.read().collect()) == rows and len(files_read(table)) == 3
+        assert table.labels() == [f"run-{number}" for number in range(1, 5)]
+        assert {row.id for row in table.read(after=1, until=3).collect()} == {2, 3, None}
+    assert Counter(earlier.collect()) == rows
+
+
+def test_a_later_compaction_rewrites_only_the_months_written_to(warehouse):
+    events = warehouse.table(EVENTS)
+    write(events, [(1, hour(-1)), (2, hour(0))])
+    events.compact()
+    before = files_read(events)
+    write(events, [(3, hour(1))])
+    write(events, [])
+    assert len(files_read(events)) == 3
+    events.compact()
+    (unchanged,) = files_read(events) & before
+    assert "202502" in unchanged and len(files_read(events)) == 2
+    assert sorted(row.id for row in events.read().collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("carry_every", [None, 3])
+def test_a_compacted_keyed_table_goes_on_replacing_rows(warehouse, carry_every):
+    notes = warehouse.table(replace(LATEST_NOTES, carry_every=carry_every))
+    write(notes, [(1, "a"), (2, "b")])
+    write(notes, [(2, "c")], "second")
+    notes.compact()
+    assert rows_of(notes.read()) == [(1, "a"), (2, "c")]
+    assert rows_of(notes.read_batch("second")) == [(2, "c")]
+    write(notes, [(3, "d")])
+    write(notes, [(1, "e")])
+    assert rows_of(notes.read()) == [(1, "e"), (2, "c"), (3, "d")]
+
+
+def test_a_compaction_that_stops_partway_changes_nothing(warehouse, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    notes = warehouse.table(NOTES)
+    write(notes, [(1, "a")])
+    write(notes, [(1, "a")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "rename", stop)
+        notes.compact()
+    assert rows_of(warehouse.table(NOTES).read()) == [(1, "a")] * 2
+    notes.compact()
+    assert rows_of(notes.read()) == [(1, "a")] * 2
