@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         order = F.xxhash64("label", F.lit(step)) if step else F.col("label")
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         reachable = ends.select("node", F.explode(F.array("a", "b")).alias("label"))
-        merges.append(freeze(reachable.groupBy("node").agg(F.min_by("label", order).alias("label"))))
+        firsts = reachable.groupBy("node").agg(F.min_by("label", order).alias("label"))
+        merges.append(freeze(firsts))
         merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges = freeze(
             merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from airseries.llm import spans, storage
 from airseries.llm.fm_index import FMIndex
-from airseries.llm.frames import Batches, bind, fold_columns, unfold_columns, with_fields
+from airseries.llm.frames import bind, fold_columns, unfold_columns, with_fields
 from airseries.llm.words import ALPHANUMERIC, CHUNK_BYTES, grouped, map_texts, split_words
+from airseries.operators.vectorized import Batches
 from airseries.sources import files
 from airseries.sources.scratch import scratch_folder
 

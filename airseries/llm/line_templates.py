@@ -76,10 +76,8 @@ def recurring_lines(
     if min_documents < 2 or leading_tokens < 1 or not 0 <= similarity <= 1:
         raise ValueError("Expected min_documents >= 2, leading_tokens >= 1, similarity in [0, 1]")
     lines = _in_busy_leaves(_parsed_lines(docs, leading_tokens), min_documents)
-    lines = freeze(
-        lines.select("document", "line_no", "leaf", _tokens(F.col("line")).alias("tokens"))
-        .withColumn("form", F.xxhash64("tokens"))
-    )
+    lines = lines.select("document", "line_no", "leaf", _tokens(F.col("line")).alias("tokens"))
+    lines = freeze(lines.withColumn("form", F.xxhash64("tokens")))
     templates = _templates(lines, min_documents, leading_tokens, similarity)
     matched = freeze(lookup(lines.select("document", "line_no", "form"), templates, "form"))
     recurring = (

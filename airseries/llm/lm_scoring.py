@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airseries.llm.frames import Batches, id_and_text, sum_vectors
+from airseries.llm.frames import id_and_text
 from airseries.llm.gru import END, LanguageModel
+from airseries.llm.vectors import sum_vectors
 from airseries.llm.words import CHUNK_BYTES, NON_SPACE, chunks, grouped, owners, split_words
+from airseries.operators.vectorized import Batches
 from airseries.sources.scratch import freeze
 
 # No word is empty, so this spelling of the end token cannot clash with one.
@@ -58,7 +60,9 @@ class _Lexicon(NamedTuple):
     total_mass: int
 
 
-def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, settings: Settings = Settings()
+) -> DataFrame:
     """Train on the rows where `held_out` is not true, and score all rows.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token.

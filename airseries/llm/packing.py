@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airseries.llm import bm25
-from airseries.llm.frames import Batches, id_and_text, sum_vectors
+from airseries.llm.frames import id_and_text
 from airseries.llm.tokenizer import SharedTokenizer, packed_ids
+from airseries.llm.vectors import sum_vectors
 from airseries.llm.words import CHUNK_BYTES, ROW_BYTES, bounds_of, chunks
+from airseries.operators.vectorized import Batches
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -62,27 +64,31 @@ def pack_by_retrieval(
     shared_idf = spark.sparkContext.broadcast(idf)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = shard["text"].combine_chunks()
-        ids, bounds = tokenizer.encoder().encode(texts, end_id)
-        index = bm25.ShardIndex(texts, shared_idf.value, mean_length)
-        pieces = sorted(_fill_windows(np.diff(bounds).tolist(), index, window))
-        rows, starts, lengths, sequences, offsets = np.array(pieces).T
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(rows),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": np.diff(bounds)[rows],
-                "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequences,
-                "offset": offsets,
-                "ids": packed_ids(ids, bounds_of(lengths)).cast(pa.binary()),
-            }
-        )
+    def pack_shard(batches: Batches) -> Batches:
+        first_id = None
+        # Only a very long text or a much repeated row makes a shard big enough for a second part.
+        for part in chunks(batches, 2 * shard_bytes):
+            first_id = first_id or part["shard"][0].as_py() << _SEQUENCE_BITS
+            ids, bounds = tokenizer.encoder().encode(part["text"], end_id)
+            index = bm25.ShardIndex(part["text"], shared_idf.value, mean_length)
+            pieces = sorted(_fill_windows(np.diff(bounds).tolist(), index, window))
+            rows, starts, lengths, sequences, offsets = np.array(pieces).T
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"].take(rows),
+                    "start": starts,
+                    "length": lengths,
+                    "doc_tokens": np.diff(bounds)[rows],
+                    "sequence_id": first_id + sequences,
+                    "offset": offsets,
+                    "ids": packed_ids(ids, bounds_of(lengths)).cast(pa.binary()),
+                }
+            )
+            first_id += sequences.max() + 1
 
     sharded = routed.select("doc_id", "text", _shard(route_bytes, shard_bytes).alias("shard"))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text")
+    return ordered.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 def _corpus_statistics(routed: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:

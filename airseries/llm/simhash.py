@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from airseries.llm.components import connected_components, spanning_stars
-from airseries.llm.frames import Batches, document_key, lookup
+from airseries.llm.frames import document_key, lookup
 from airseries.llm.words import map_texts
-from airseries.operators.vectorized import list_rows
+from airseries.operators.vectorized import Batches, list_rows
 from airseries.sources.scratch import freeze
 
 _SEED = 42
@@ -111,9 +111,8 @@ def hamming_links(
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
     """Each row's `document` key and `fingerprint`, and the `first` key of its class."""
-    printed = freeze(
-        docs.select(document_key().alias("document"), fingerprint(shingle_words).alias("fingerprint"))
-    )
+    fingerprints = fingerprint(shingle_words).alias("fingerprint")
+    printed = freeze(docs.select(document_key().alias("document"), fingerprints))
     distinct = freeze(printed.groupBy("fingerprint").agg(F.min("document").alias("first")))
     labels = connected_components(hamming_links(distinct, max_distance, segments))
     labelled = freeze(

@@ -69,7 +69,7 @@ def test_overlap_equals_brute_force_over_many_shards_and_blocks(spark, monkeypat
 
 
 def test_a_phrase_does_not_reach_across_documents(spark):
-    docs = corpus.frame(spark, [(1, "alpha beta"), (2, "gamma delta")]).orderBy("doc_id").coalesce(1)
+    docs = corpus.frame(spark, [(1, "alpha beta"), (2, "gamma delta")]).sort("doc_id").coalesce(1)
     benchmark = corpus.frame(spark, [(1, "beta gamma")], "item_id")
     assert {row.n_hit for row in find_contamination(docs, benchmark).collect()} == {0}
 
@@ -94,5 +94,6 @@ def test_contaminated_documents_go_and_traces_are_cut(spark):
 def test_empty_tables(spark):
     some, none = [(1, "some text")], []
     for rows, items, expected in [(some, none, [0]), (none, some, []), ([(1, None)], some, [0])]:
-        result = find_contamination(corpus.frame(spark, rows), corpus.frame(spark, items, "item_id"))
+        benchmark = corpus.frame(spark, items, "item_id")
+        result = find_contamination(corpus.frame(spark, rows), benchmark)
         assert [row.n_hit for row in result.collect()] == expected

@@ -56,7 +56,8 @@ def test_notices_are_found_inside_longer_texts(spark):
 
 
 def test_a_catalogue_of_ones_own_may_hold_ties_and_nulls(spark):
-    entries = [("A", "Do as you like"), ("B", "do AS you like!"), ("C", None), (None, "x"), ("D", "")]
+    entries = [("A", "Do as you like"), ("B", "do AS you like!")]
+    entries += [("C", None), (None, "x"), ("D", "")]
     catalogue = spark.createDataFrame(entries * 2, "license string, text string")
     assert matches(spark, ["Do, as you like.", "x", "", None], catalogue) == [
         (["A", "B"], "text"),

@@ -45,7 +45,8 @@ def test_one_leaf_may_hold_several_templates_and_ordinary_lines(spark):
 
 
 def test_copies_and_repeats_within_a_text_are_no_boilerplate(spark):
-    rows = [(i, prose(0, 20)) for i in range(6)] + [(7, "Sing it again\n" * 9), (8, "Sing it again")]
+    rows = [(i, prose(0, 20)) for i in range(6)]
+    rows += [(7, "Sing it again\n" * 9), (8, "Sing it again")]
     assert {(row["doc_id"], row["text"]) for row in cleaned(spark, rows)} == set(rows)
 
 

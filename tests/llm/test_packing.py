@@ -55,7 +55,8 @@ def test_every_id_lies_in_one_piece_and_only_a_shards_last_sequence_is_short(spa
     odd = [row for row in corpus.odd_rows() if row[0] not in (None, 910, 911)]
     rows = [(i, corpus.prose(i, 3 * i)) for i in range(60)] + odd
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
-    options = {"window": 256, "shard_bytes": 30_000, "topic": F.nullif(F.col("doc_id") % 2, F.lit(1))}
+    topic = F.nullif(F.col("doc_id") % 2, F.lit(1))
+    options = {"window": 256, "shard_bytes": 30_000, "topic": topic}
     pieces = pack(docs, **options)
 
     expected = dict(zip(dict(rows), corpus.library_ids(WORDS, [text for _, text in rows])))
@@ -91,6 +92,11 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
     assert corpus.bag(found) == corpus.bag(expected)
 
 
+def test_a_row_repeated_beyond_a_shards_size_is_packed_in_parts(spark):
+    pieces = pack(corpus.frame(spark, [(1, "same")] * 100), shard_bytes=340)
+    assert [len(members) for members in by_sequence(pieces).values()] == [10] * 10
+
+
 def test_tables_without_rows_or_without_words(spark):
     assert pack(corpus.frame(spark, [])) == []
     pieces = pack(corpus.frame(spark, [(2, None), (1, "")]))

@@ -64,8 +64,9 @@ def test_a_repeat_within_a_text_goes_and_a_short_one_stays(spark):
 
 
 def test_odd_rows_without_repeats_are_left_alone(spark):
-    found = deduplicated(spark, corpus.odd_rows())
-    assert corpus.bag((row["doc_id"], row["text"]) for row in found) == corpus.bag(corpus.odd_rows())
+    rows = corpus.odd_rows()
+    found = deduplicated(spark, rows)
+    assert corpus.bag((row["doc_id"], row["text"]) for row in found) == corpus.bag(rows)
     assert {row["n_removed_chars"] for row in found} == {0}
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airseries.llm import queries
+from airseries.llm.__main__ import main
 from tests.llm import corpus
 from tests.llm.corpus import prose
 from tests.llm.test_decontamination import overlap
@@ -32,7 +33,8 @@ def write_tables(spark, folder, rows, labels):
 
 
 def table_rows(folder, name):
-    return [tuple(row.values())[:2] for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
+    rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    return [tuple(row.values())[:2] for row in rows]
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
@@ -103,15 +105,16 @@ def test_the_network_beats_the_counts_on_held_out_documents(spark, medium):
 
 
 @pytest.mark.parametrize(
-    "query",
+    "name",
     [
-        queries.template_line_dedup,
-        queries.repeated_passage_dedup,
-        queries.license_digest_scan,
-        queries.ordinal_quality_grades,
-        queries.retrieval_packing,
+        "template_line_dedup",
+        "repeated_passage_dedup",
+        "license_digest_scan",
+        "ordinal_quality_grades",
+        "retrieval_packing",
     ],
 )
-def test_a_query_covers_every_document(spark, small, query):
-    found = {row["doc_id"] for row in corpus.records(query(spark, small))}
-    assert found == dict(table_rows(small, "documents")).keys()
+@pytest.mark.usefixtures("spark")
+def test_a_command_covers_every_document(small, tmp_path, name):
+    main([name, "--tables", small, "--output", str(tmp_path / "out.parquet")])
+    assert dict(table_rows(tmp_path, "out")).keys() == dict(table_rows(small, "documents")).keys()

@@ -62,7 +62,8 @@ def test_features_do_not_depend_on_neighbouring_rows():
 def test_held_out_documents_get_their_grade(spark):
     docs = corpus.frame(spark, [(i, text_of_grade(i)) for i in range(450)] + corpus.odd_rows())
     docs = corpus.with_clashing_columns(docs)
-    rated = [(i, i % 3) for i in range(300)] + [(0, 2), (None, 0), (901, None), (5_000, 9), (911, 2)]
+    rated = [(i, i % 3) for i in range(300)]
+    rated += [(0, 2), (None, 0), (901, None), (5_000, 9), (911, 2)]
     model = fit_grader(docs, ratings(spark, rated))
     assert model.grades.tolist() == [0, 1, 2] and model.thresholds[0] < model.thresholds[1]
 

@@ -57,7 +57,8 @@ def test_each_rule_removes_its_lines(spark):
     navigation = ["Home | News | Sport | About us", "» Read more «", "12 comments"]
     boilerplate = ["© 2020 Example. All Rights Reserved.", "We use cookies to track you."]
     punctuation = ["A heading without an end", "BUY!!! NOW!!! $$$ cheap ### stuff."]
-    (row,) = judged(spark, ["\n".join(navigation + good[:2] + boilerplate + good[2:] + punctuation)])
+    lines = navigation + good[:2] + boilerplate + good[2:] + punctuation
+    (row,) = judged(spark, ["\n".join(lines)])
     assert row["text"] == "\n".join(good)
     counts = row["n_navigation_lines"], row["n_boilerplate_lines"], row["n_punctuation_lines"]
     assert counts == (3, 2, 2)

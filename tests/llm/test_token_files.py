@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, models
 
-from airseries.llm import tokenizer
+from airseries.llm import token_files, tokenizer
 from airseries.llm.token_files import map_sequences, read_documents, write_token_files
 from tests.llm import corpus
 
@@ -56,8 +57,6 @@ def test_documents_come_back_in_id_order(spark, tmp_path, configure, length):
     docs = corpus.with_clashing_columns(corpus.frame(spark, rows))
     folder = str(tmp_path / "token files")
     write_token_files(docs, folder, corpus.vocabulary(BYTES), 2, length)
-    # Stands for what a lost executor leaves behind; made up for the test.
-    Path(folder, "part-0000000-lost.arrows").write_bytes(b"cut off")
 
     rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
     ids = corpus.library_ids(BYTES, [text for _, text in rows])
@@ -68,6 +67,25 @@ def test_documents_come_back_in_id_order(spark, tmp_path, configure, length):
     assert [row["start"] for row in found] == list(accumulate(map(len, ids[:-1]), initial=0))
 
 
+def test_the_file_of_a_failed_attempt_is_never_read(spark, tmp_path, monkeypatch):
+    sequences = token_files._sequences
+
+    def failing_once(*arguments):
+        for batch in sequences(*arguments):
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a made-up loss of the executor")
+
+    monkeypatch.setattr(token_files, "_sequences", failing_once)
+    texts = [corpus.prose(i, 30) for i in range(5)]
+    docs = corpus.frame(spark, list(enumerate(texts)))
+    write_token_files(docs, str(tmp_path), corpus.vocabulary(BYTES), 2, 64)
+    assert len(list(tmp_path.glob("*.arrows"))) == 2
+    found = read_documents(spark, str(tmp_path)).orderBy("start").collect()
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in found]
+    assert ids == corpus.library_ids(BYTES, texts)
+
+
 def test_documents_that_span_batches_come_back_whole(spark, tmp_path):
     rows = [(i, "word " * (450_000 + i)) for i in range(4)]
     write_token_files(corpus.frame(spark, rows), str(tmp_path), corpus.vocabulary(BYTES), 2)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airseries.llm import spans, words
-from airseries.llm.frames import sum_vectors
+from airseries.llm.vectors import sum_vectors
 from tests.llm.corpus import ascii_words, records
 
 TEXTS = st.lists(st.none() | st.text("aZ9 \n\t.é世😀 ", max_size=20), max_size=6)
