@@ -4,7 +4,8 @@
 
 `TABLES` holds `documents.parquet` (`doc_id`, `text`, `lang`, `n_chars` and any other columns),
 `labels.parquet` and `benchmark.parquet`. Every stage but the last returns the columns that it was
-given. Nulls, repeated rows, long texts and empty tables pass as each operator defines them.
+given, whatever their names and with any nulls in them; where it may cut text, it counts `n_chars`
+anew. Every stage reads long texts whole and turns an empty table into an empty table.
 """
 
 import argparse
@@ -22,7 +23,11 @@ from airseries.sources.scratch import scratch_folder
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model of the labels takes for neither junk nor toxic."""
+    """Keep the documents that a model of the labels takes for neither junk nor toxic.
+
+    Each row is judged on its own, and a null text as an empty one. An even chance keeps a row, and
+    without any usable label all rows stay.
+    """
     graded = graded_by_labels(fold_columns(docs), read_table(spark, sf_dir, "labels"))
     return unfold_columns(graded.where("kept"))
 
@@ -31,7 +36,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop lines with a recurring template, and the documents that had nothing else.
 
     The first document with a template keeps it. Otherwise an article with many near copies would
-    be erased from all of them before the next stage could choose one.
+    be erased from all of them before the next stage could choose one. Null and empty texts stay as
+    they are, and repeated rows are treated alike.
     """
     cleaned = drop_template_lines(fold_columns(docs), keep_first=True)
     has_content = (F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S")
@@ -39,17 +45,29 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest `doc_id` of each class of exact and near copies."""
+    """Keep the lowest `doc_id` of each class of exact and near copies.
+
+    One of several repeated rows stays. Null and empty texts form one class, and a null id loses to
+    any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents, and cut smaller traces of the benchmark from the others."""
+    """Drop the contaminated documents, and cut smaller traces of the benchmark from the others.
+
+    Each row is judged on its own. Exactly 5% of benchmark words is contaminated; null and empty
+    texts never are.
+    """
     return _recount(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their ids, that fill sequences of 4,096 with related documents."""
+    """The pieces, with their ids, that fill sequences of 4,096 with related documents.
+
+    Every row is packed, a null or empty text as just the end id. Rows without a `lang` go together,
+    and of equally related documents the lower `doc_id` comes first.
+    """
     return packed_pieces(docs)
 
 
