@@ -189,7 +189,7 @@ def _with_residuals(features: DataFrame, models: DataFrame) -> DataFrame:
 
 def _modelled(changes: DataFrame, models: DataFrame, third: str) -> DataFrame:
     residual = _innovation(*(_adjusted_change(hours_ago, third) for hours_ago in range(3)))
-    return changes.join(models, STATION).withColumn("residual", residual)
+    return changes.join(models.drop("log_offset"), STATION).withColumn("residual", residual)
 
 
 def _adjusted_change(hours_ago: int, third: str) -> Column:

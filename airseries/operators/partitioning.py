@@ -33,7 +33,8 @@ def shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     Repeats collapse before any shuffle, so a hot key does no harm. Where Spark finds the batch
     small enough to broadcast, it moves the filter below that aggregation, next to the scan.
     """
-    return stored.select(*key).distinct().join(batch.select(*key).distinct(), list(key), "left_semi")
+    wanted = batch.select(*key).distinct()
+    return stored.select(*key).distinct().join(wanted, list(key), "left_semi")
 
 
 def during(stored: DataFrame, batch: DataFrame, time_column: str) -> DataFrame:

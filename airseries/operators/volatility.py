@@ -73,16 +73,20 @@ def _filter_station(batches: Batches) -> Batches:
 
 
 def fit_candidates(
-    residuals: DataFrame, cycles: bool = True, constants: Sequence[str] = ()
+    residuals: DataFrame,
+    cycles: bool = True,
+    constants: Sequence[str] = (),
+    phase: Column | None = None,
 ) -> DataFrame:
     """Fit each station with at least 100 residuals; one row per station and `kind` of model.
 
-    With `cycles` the 'fourier' kind follows the 'plain' one. Its search starts at the plain
-    optimum, so it is never the less likely. A search that does not converge still reports its
-    best point. `ljung_box` has the statistics of the fit's squared standardized residuals at
-    `TEST_LAGS`. `constants` names columns that are the same for a whole station and are kept.
+    With `cycles` the 'fourier' kind follows the 'plain' one. Its waves go by `phase`, by default
+    the residual's position, and its search starts at the plain optimum, so it is never the less
+    likely. A search that does not converge still reports its best point. `ljung_box` has the
+    statistics of the fit's squared standardized residuals at `TEST_LAGS`. `constants` names
+    columns that are the same for a whole station and are kept.
     """
-    waves = fourier_terms(F.col("position")) if cycles else {}
+    waves = fourier_terms(F.col("position") if phase is None else phase) if cycles else {}
     wave_names, kept = list(waves), [STATION, *constants]
 
     def fit_station(batches: Batches) -> Batches:

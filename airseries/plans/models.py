@@ -1,6 +1,6 @@
 """Model inputs, fits and their summaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airseries.functions import egarch
@@ -56,10 +56,12 @@ def fit_volatility_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_volatility_fourier(spark: SparkSession, folder: str) -> DataFrame:
     """As `fit_volatility_model`, with daily and weekly waves added to the log variance."""
-    fits = volatility.fit_candidates(inputs.residuals(spark, folder))
-    return fits.where(F.col("kind") == "fourier").select(
-        STATION, "n", *egarch.TERMS, *volatility.CYCLE_TERMS, "loglik", "aic", "converged"
-    )
+    return _fourier_fits(inputs.residuals(spark, folder), F.col("position"))
+
+
+def fit_volatility_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """As `fit_volatility_fourier`, with waves by the clock, which no outage shifts out of phase."""
+    return _fourier_fits(inputs.residuals(spark, folder), hour_index(F.col("ts")))
 
 
 def volatility_model_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +82,10 @@ def fresh_fit_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
         .withColumns({"chosen": volatility.is_chosen()} | tests)
         .select(STATION, "kind", "n", *verdicts, *terms)
     )
+
+
+def _fourier_fits(residuals: DataFrame, phase: Column) -> DataFrame:
+    fits = volatility.fit_candidates(residuals, phase=phase).where(F.col("kind") == "fourier")
+    return fits.select(
+        STATION, "n", *egarch.TERMS, *volatility.CYCLE_TERMS, "loglik", "aic", "converged"
+    )

@@ -103,7 +103,8 @@ def ljung_box(x: np.ndarray, lags: int) -> float:
 
 
 def chi_square_tail(x: float, even_degrees: int) -> float:
-    return math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(even_degrees // 2))
+    terms = ((x / 2) ** k / math.factorial(k) for k in range(even_degrees // 2))
+    return math.exp(-x / 2) * sum(terms)
 
 
 def residual_tests(e: np.ndarray) -> list[float]:

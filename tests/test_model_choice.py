@@ -103,7 +103,8 @@ def test_the_chosen_models_band_sits_at_its_levels(spark, small):
         model, features = steps.iloc[0].copy(), stations[station]
         _, resid = residuals_of(features, model)
         terms = model[ALL_TERMS].to_numpy(float)
-        model["last_resid"], model["last_sigma"] = resid[-1], brute_force.deviations(resid, terms)[-1]
+        model["last_resid"] = resid[-1]
+        model["last_sigma"] = brute_force.deviations(resid, terms)[-1]
         shifts = terms[5:] @ brute_force.waves(len(resid) + np.arange(24))
         sigma, z = brute_force.paths(model, 24, 10_000, shifts)
         u = features.log_value - model.missing_coef * features.is_missing
@@ -151,7 +152,8 @@ def test_only_sound_and_better_models_are_published(spark, warehouse):
     published = warehouse.table(layouts.MODELS)
     published.write(table(spark, "saved_models", rivals).to(published.schema))
     before = to_pandas(published.read()).set_index("location_id")
-    report = to_pandas(modelling.promote_models(measurements(spark, stations), published, RUN_CLOCK))
+    raw = measurements(spark, stations)
+    report = to_pandas(modelling.promote_models(raw, published, RUN_CLOCK))
     after = to_pandas(published.read()).set_index("location_id")
 
     assert report.location_id.tolist() == list(range(8)) and set(report.promoted) == {True, False}

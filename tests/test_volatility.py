@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airseries.functions.egarch import TERMS
+from airseries.functions.times import hour_index
 from airseries.operators import volatility, windows
 from airseries.plans import dry_runs, models, residuals, sql
 from tests import brute_force
@@ -73,6 +74,18 @@ def test_a_known_model_is_recovered_and_the_right_kind_is_chosen(spark):
     np.testing.assert_allclose(chosen.c_sin24, [np.nan, 0.15], atol=0.03)
 
 
+def test_only_waves_by_the_clock_find_a_daily_cycle_across_an_outage(spark):
+    _, whole = generated_residuals(spark, 6_000, 0.15)
+    broken = whole.where("position NOT BETWEEN 3000 AND 3011")
+    broken = broken.withColumn("position", windows.position() - 1)
+    by_position, by_clock = (
+        volatility.fit_candidates(broken, phase=phase).where("kind = 'fourier'").first()
+        for phase in (None, hour_index(F.col("ts")))
+    )
+    assert by_clock.c_sin24 == pytest.approx(0.15, abs=0.03) and abs(by_position.c_sin24) < 0.05
+    assert by_clock.loglik > by_position.loglik + 50
+
+
 def test_standard_errors_match_a_numerical_sandwich(spark):
     (resid,), frame = generated_residuals(spark, 3_000, 0.1)
     summary = to_pandas(volatility.volatility_summary(volatility.fit_candidates(frame)))

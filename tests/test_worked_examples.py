@@ -95,21 +95,23 @@ def test_box_statistics_and_the_deviation_of_huge_values(spark):
 
 def test_spacings_between_readings(spark):
     times = [(1, hour(t)) for t in (0, 0, 0.25, 0.5, 1.5, 2.5, 900)]
-    counts = profiling.interval_counts(spark.createDataFrame(times, "location_id long, ts timestamp"))
+    readings = spark.createDataFrame(times, "location_id long, ts timestamp")
+    counts = profiling.interval_counts(readings)
     assert rows_of(counts, *counts.columns[1:3]) == [(0, 1), (900, 2), (3_600, 2), (3_231_000, 1)]
 
 
 def test_reconciliation_tells_four_cases_apart(spark):
     archived = [archive_row(1, hour(t).isoformat(), v) for t, v in [(1, "5"), (2, "6"), (4, "7")]]
-    stored = [reading(t, 1, hour(t), 5.0) for t in range(4)]
-    found = merge.reconcile(table(spark, "archive_rows", archived), table(spark, "readings", stored))
+    stored = table(spark, "readings", [reading(t, 1, hour(t), 5.0) for t in range(4)])
+    found = merge.reconcile(table(spark, "archive_rows", archived), stored)
     assert rows_of(found, "matching", "differing", "archive_only", "store_only") == [(1, 1, 1, 1)]
 
 
 def test_provider_health(spark):
     listed = [{"record_no": i, "id": i, "provider": {"name": "A"}} for i in range(4)]
     hours = series(spark, [5, None, None, 5, 40], [5, 5, 5], [5]).dropna().withColumn("n", F.lit(1))
-    catalog, models = table(spark, "station_catalog", listed), table(spark, "saved_models", [model(3)])
+    catalog = table(spark, "station_catalog", listed)
+    models = table(spark, "saved_models", [model(3)])
     (row,) = status.provider_health(catalog, hours, models, hour(4)).collect()
     assert tuple(row) == ("A", 4, 1, 1, 1, 1, 1, 1, pytest.approx(700 / 9))
 
