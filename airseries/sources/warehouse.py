@@ -44,7 +44,9 @@ class Layout:
     If most keys are replaced all the time, set `carry_every`: that often, a batch also takes
     over the rows that are still current, so that no read has to go further back.
 
-    A batch is split into folders by `partitions`, and by the UTC month of `time_column`.
+    A batch is split into folders by `partitions`, and by the UTC month of `time_column`. The
+    write that makes `compact_every` unmerged batches also compacts them, so a table's one writer
+    keeps it from slowing with age.
     """
 
     name: str
@@ -53,6 +55,7 @@ class Layout:
     carry_every: int | None = None
     partitions: tuple[str, ...] = ()
     time_column: str | None = None
+    compact_every: int = 48
 
 
 class Table:
@@ -89,19 +92,13 @@ class Table:
         The folders are the truth. Any that the catalog has not heard of yet, because another
         process wrote them or a write died just after its rename, are registered here.
         """
-        places = self._adopt_compaction()
+        self._adopt_compaction()
         home = self._home(self._compacted)
         while found := files.list_folder(self.spark, home, _batch(len(self._labels) + 1, "*")):
-            for partition in self._list_partitions(f"{home}/{found[0]}"):
-                places[f"{found[0]}{partition}"] = f"{home}/{found[0]}{partition}"
-                self._touched.add(partition)
+            partitions = self._list_partitions(f"{home}/{found[0]}")
+            self._register(found[0], dict.fromkeys(partitions, f"{home}/{found[0]}"))
+            self._touched.update(partitions)
             self._labels.append(found[0].partition("-")[2])
-        if places:
-            clauses = " ".join(
-                f"PARTITION ({', '.join(_terms(partition, '='))}) LOCATION {_quoted(place)}"
-                for partition, place in places.items()
-            )
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
         return list(self._labels)
 
     def version(self) -> int:
@@ -152,7 +149,9 @@ class Table:
         self._require_free(version)
         files.rename(self.spark, hidden, f"{self._home(self._compacted)}/{_batch(version, label)}")
         logger.info("Wrote %s as version %d of %s", label, version, self.name)
-        return self.labels()[version - 1]
+        if self.version() - self._compacted >= self.layout.compact_every:
+            self.compact()
+        return label
 
     def compact(self) -> None:
         """Merge the batches into few files. The rows, the version and the labels stay as they are.
@@ -208,20 +207,28 @@ class Table:
         """The folder of a compaction and of the batches that follow it."""
         return f"{self.location}/{_COMPACTED}/{_number(compacted)}" if compacted else self.location
 
-    def _adopt_compaction(self) -> dict[str, str]:
-        """Move on to a newer compaction, if there is one, and return where its partitions lie."""
+    def _adopt_compaction(self) -> None:
+        """Move on to the newest compaction, if there is a newer one."""
         folder = f"{self.location}/{_COMPACTED}"
         names = files.list_folder(self.spark, folder) if files.exists(self.spark, folder) else []
         newest = max(map(int, names), default=0)
         if newest == self._compacted:
-            return {}
+            return
         record = json.loads(files.read_text(self.spark, f"{self._home(newest)}/{_MERGED_RECORD}"))
-        self._labels, self._merged_in = record["labels"], record["merged_in"]
+        merged_in = record["merged_in"]
+        holders = {path: f"{self._home(held)}/{_MERGED_ROWS}" for path, held in merged_in.items()}
+        self._register(f"{_BATCH}=merged-{newest}", holders)
+        self._labels, self._merged_in = record["labels"], merged_in
         self._compacted, self._touched = newest, set()
-        return {
-            f"{_BATCH}=merged-{newest}{partition}": f"{self._home(held)}/{_MERGED_ROWS}{partition}"
-            for partition, held in self._merged_in.items()
-        }
+
+    def _register(self, batch: str, holders: dict[str, str]) -> None:
+        """Tell the catalog of a batch's partitions, each given with the folder that holds it."""
+        clauses = [
+            f"PARTITION ({', '.join(_terms(batch + path, '='))}) LOCATION {_quoted(holder + path)}"
+            for path, holder in holders.items()
+        ]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
 
     def _list_partitions(self, folder: str) -> list[str]:
         """The paths below `folder`, such as '/year=2025/month=03', or '' without partitions."""

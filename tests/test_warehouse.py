@@ -158,6 +158,14 @@ def test_a_compacted_keyed_table_goes_on_replacing_rows(warehouse, carry_every):
     assert rows_of(notes.read()) == [(1, "e"), (2, "c"), (3, "d")]
 
 
+def test_a_table_that_is_written_often_compacts_itself(warehouse):
+    notes = warehouse.table(replace(NOTES, partitions=("text",), compact_every=3))
+    rows = [(number, "it's/50%") for number in range(7)]
+    for row in rows:
+        write(notes, [row])
+    assert rows_of(notes.read()) == rows and len(files_read(notes)) == 2
+
+
 def test_a_compaction_that_stops_partway_changes_nothing(warehouse, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
