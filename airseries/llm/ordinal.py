@@ -4,6 +4,7 @@ A text's score is the sum of the weights of its features, and the probability th
 exceeds level `k` is `sigmoid(score - thresholds[k])`. All levels share the weights.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,22 +23,24 @@ class OrdinalModel(NamedTuple):
 
 
 def fit_ordinal(
-    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, penalty: float, max_features: int
+    examples: Sequence[np.ndarray], grades: np.ndarray, penalty: float, max_features: int
 ) -> OrdinalModel:
     """Maximise the likelihood of `grades` by proximal Adam, under an adaptive elastic net.
 
-    Example `rows[i]` has feature `features[i]`. Only the `max_features` features most associated
-    with a grade get a weight, and the stronger that association the less a weight is shrunk. One
-    telling word can then decide a long text, while thousands of common ones add no noise.
+    An example is an array of distinct features. Only the `max_features` most associated with a
+    grade get a weight, and the stronger that association the less a weight is shrunk. One telling
+    word can then decide a long text, while thousands of common ones add no noise.
     """
     levels, level_of = np.unique(grades, return_inverse=True)
     if len(levels) < 2:
         return OrdinalModel(levels, np.empty(0), np.empty(0, np.int64), np.empty(0))
-    chosen, strength = _screen(features, level_of[rows], np.bincount(level_of), max_features)
-    column_of = np.full(features.max(initial=0) + 1, -1, np.int32)
+    size = max(features.max(initial=0) for features in examples) + 1
+    chosen, strength = _screen(examples, level_of, size, max_features)
+    column_of = np.full(size, -1, np.int32)
     column_of[chosen] = np.arange(len(chosen))
-    used = column_of[features] >= 0
-    rows, columns = rows[used].astype(np.intp), column_of[features[used]].astype(np.intp)
+    kept = [found[found >= 0] for found in map(column_of.take, examples)]
+    rows = np.repeat(np.arange(len(kept)), list(map(len, kept)))
+    columns = np.concatenate(kept, dtype=np.intp)
 
     below = np.cumsum(np.bincount(level_of))[:-1] / len(grades)
     start = np.log(below / (1 - below))
@@ -85,19 +88,25 @@ def slopes(
 
 
 def _screen(
-    features: np.ndarray, levels: np.ndarray, examples: np.ndarray, limit: int
+    examples: Sequence[np.ndarray], levels: np.ndarray, size: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The strongest features: by the log odds ratio across a threshold, less its standard error."""
-    size = features.max(initial=0) + 1
-    present, lower = np.bincount(features, minlength=size), np.zeros(size)
-    strength = np.zeros(size)
-    for level, examples_below in enumerate(np.cumsum(examples)[:-1]):
-        lower += np.bincount(features[levels == level], minlength=size)
-        upper, examples_above = present - lower, examples.sum() - examples_below
+
+    def count_features(among: np.ndarray) -> np.ndarray:
+        counts = np.zeros(size, np.float32)
+        for row in np.flatnonzero(among):
+            counts[examples[row]] += 1
+        return counts
+
+    present = count_features(levels >= 0)
+    recurring = np.flatnonzero(present > 1)
+    present, strength = present[recurring], np.zeros(len(recurring), np.float32)
+    for level in range(levels.max()):
+        lower, below = count_features(levels <= level)[recurring], int((levels <= level).sum())
         # The pseudo-counts follow the sizes of the two sides, so that rarity alone shows nothing.
-        prior = np.array([examples_below, examples_above] * 2)[:, None] / examples.sum()
-        cells = np.stack([lower, upper, examples_below - lower, examples_above - upper]) + 2 * prior
-        ratio = np.abs(np.log(cells[0] * cells[3] / (cells[1] * cells[2])))
-        strength = np.maximum(strength, ratio - np.sqrt((1 / cells).sum(axis=0)))
-    chosen = np.argsort(-strength, kind="stable")[: min(limit, np.count_nonzero(strength))]
-    return chosen, strength[chosen]
+        sides = [(lower, below), (present - lower, len(levels) - below)]
+        a, b, c, d = (cell + 2 * n / len(levels) for has, n in sides for cell in (has, n - has))
+        error = np.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
+        strength = np.maximum(strength, np.abs(np.log(a * d / (b * c))) - error)
+    best = np.argsort(-strength, kind="stable")[: min(limit, np.count_nonzero(strength))]
+    return recurring[best], strength[best]

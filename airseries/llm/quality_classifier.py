@@ -22,9 +22,12 @@ from airseries.llm.words import (
     scramble,
     split_words,
 )
+from airseries.operators.vectorized import list_rows
 
 _FEATURE_BITS = 20
 _STEM_BYTES = 5
+# Several features for each word take much memory, and larger chunks would gain nothing here.
+_CHUNK_BYTES = 1 << 19
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 # A share is a feature once for each of these marks that it exceeds.
 _SHARE_MARKS = np.arange(1, 10) / 10
@@ -53,18 +56,18 @@ def fit_grader(
     drawn = sizes.join(grades, "doc_id").where(F.col("bytes") <= max_sample_bytes)
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= max_sample_bytes)
+    hashed = map_texts(_feature_lists, "array<int>", _CHUNK_BYTES)
     examples = (
         texts.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "doc_id")
-        .select("doc_id", "grade", map_texts(_feature_lists, "array<int>").alias("features"))
+        .select("doc_id", "grade", hashed.alias("features"))
         .groupBy("doc_id", "grade")
         .agg(F.min("features").alias("features"))
         .toArrow()
-        .sort_by("doc_id")
     )
-    lists = examples["features"].combine_chunks()
-    rows = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
-    features, grade = lists.flatten().to_numpy(), examples["grade"].to_numpy()
-    return fit_ordinal(rows, features, grade, penalty, max_features)
+    features = [row for chunk in examples["features"].chunks for row in list_rows(chunk)]
+    order = np.argsort(examples["doc_id"].to_numpy())
+    in_order = [features[row] for row in order]
+    return fit_ordinal(in_order, examples["grade"].to_numpy()[order], penalty, max_features)
 
 
 def grade_documents(
@@ -98,7 +101,7 @@ def grade_documents(
             "kept": tail >= min_probability,
         }
 
-    return with_fields(docs, map_texts(score, "double"), fields)
+    return with_fields(docs, map_texts(score, "double", _CHUNK_BYTES), fields)
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

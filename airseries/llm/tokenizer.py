@@ -50,6 +50,8 @@ class Encoder:
         cuts = _cuts(data, text_bounds) if self._cut_texts else np.unique(text_bounds)
         pieces = from_bytes(data, cuts, pa.large_binary()).dictionary_encode()
         ids, piece_bounds = to_bytes(self._recall(pieces.dictionary).take(pieces.indices))
+        # The memo outgrows its blocks at every call, and Arrow would keep them all.
+        pa.default_memory_pool().release_unused()
         bounds = piece_bounds[cuts.searchsorted(text_bounds)] // 4
         ended = np.insert(np.frombuffer(ids, "<u4"), bounds[1:], end_id)
         return ended, bounds + np.arange(len(bounds))

@@ -19,7 +19,6 @@ ROW_BYTES = 64
 
 # Any large odd number serves as the base; being odd, it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -94,9 +93,13 @@ def from_bytes(data: bytes | np.ndarray, bounds: np.ndarray, kind: pa.DataType)
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each `values[start:end]`, the same wherever it lies."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(_powers(_BASE, len(values)) * values, out=sums[1:])
-    return scramble((sums[ends] - sums[starts]) * _powers(_INVERSE_BASE, len(sums))[starts])
+    sums = _powers(_BASE, len(values) + 1)
+    sums[1:] *= values
+    np.cumsum(sums, out=sums)
+    # Two short tables give the inverse power at each start, without one entry for every value.
+    coarse = _powers(pow(_BASE, -256, 2**64), len(sums) // 256 + 1)[starts >> 8]
+    fine = _powers(pow(_BASE, -1, 2**64), 256)[starts & 255]
+    return scramble((sums[ends] - sums[starts]) * coarse * fine)
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
@@ -169,4 +172,5 @@ def map_texts(
 
 def _powers(base: int, count: int) -> np.ndarray:
     powers = np.full(count, base, np.uint64)
+    powers[0] = 1
     return np.cumprod(powers, out=powers)

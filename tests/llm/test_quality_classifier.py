@@ -45,7 +45,8 @@ def test_known_weights_and_thresholds_are_recovered():
     choose, weights = np.random.default_rng(0), np.array([2.0, -1.5, 0.0, 1.0])
     present, thresholds = choose.random((8_000, 4)) < 0.4, np.array([-1.0, 0.5, 1.2, 3.0])
     grades = 1.0 + thresholds.searchsorted(present @ weights + choose.logistic(size=8_000))
-    model = ordinal.fit_ordinal(*np.nonzero(present), grades, penalty=1.0, max_features=10)
+    examples = list(map(np.flatnonzero, present))
+    model = ordinal.fit_ordinal(examples, grades, penalty=1.0, max_features=10)
     assert model.grades.tolist() == [1, 2, 3, 4, 5]
     np.testing.assert_allclose(model.thresholds, thresholds, atol=0.15)
     np.testing.assert_allclose(np.bincount(model.features, model.weights, 4), weights, atol=0.15)
@@ -78,7 +79,7 @@ def test_held_out_documents_get_their_grade(spark):
 
 @pytest.mark.parametrize("bound", [{"max_examples": 7}, {"max_sample_bytes": 75}])
 def test_the_sample_is_bounded(spark, monkeypatch, bound):
-    monkeypatch.setattr(quality_classifier, "fit_ordinal", lambda _, __, grades, *rest: len(grades))
+    monkeypatch.setattr(quality_classifier, "fit_ordinal", lambda examples, *rest: len(examples))
     docs = corpus.frame(spark, [(i, "ten bytes!") for i in range(50)])
     assert fit_grader(docs, docs.withColumn("grade", F.col("doc_id") % 2), **bound) == 7
 
