@@ -17,11 +17,11 @@ _PIECES_PER_CALL = 4_096
 _BLANK = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[!-~]")
 _LETTER = byte_class(rb"[A-Za-z]")
+_CAPITAL = byte_class(rb"[A-Z]")
 _STOP = byte_class(rb"[.,]")
 # First bytes of the characters U+00C0 to U+07FF, none of which is white space.
 _TWO_BYTE_LEAD = byte_class(rb"[\xc3-\xdf]")
 
-# Has every kind of place at which a text is cut.
 _PROBE = "It's a café au lait,  e.g. U.S.A., 1,000.5 'll...\nNew line.\n\n  End!\n x.com ,y \n"
 
 
@@ -30,7 +30,8 @@ class Encoder:
 
     Texts are cut into pieces where the vocabulary's own pre-tokenizer cuts them anyway, and the
     ids of pieces are remembered up to a fixed number of bytes. A vocabulary whose tokens reach
-    across such cuts, as shown by a probe text, gets whole texts as its pieces.
+    across such cuts, as shown by a probe text, gets whole texts as its pieces. One that ignores
+    case and line breaks gets them folded first, which leaves fewer distinct pieces.
     """
 
     def __init__(self, definition: str) -> None:
@@ -39,14 +40,12 @@ class Encoder:
         self._tokenizer.no_padding()
         self._pieces = self._ids = pa.array([], pa.large_binary())
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        probe = pa.array([_PROBE])
-        data, bounds = to_bytes(probe)
-        in_pieces = self._ask(from_bytes(data, _cuts(data, bounds), pa.large_binary()))
-        self._cut_texts = to_bytes(in_pieces)[0] == to_bytes(self._ask(probe))[0]
+        self._cut_texts, self._fold_texts = self._passes_probe(False), self._passes_probe(True)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with `end_id` after each text, and the bounds of each text. Null is empty."""
         data, text_bounds = to_bytes(texts)
+        data = _fold(data) if self._fold_texts else data
         cuts = _cuts(data, text_bounds) if self._cut_texts else np.unique(text_bounds)
         pieces = from_bytes(data, cuts, pa.large_binary()).dictionary_encode()
         ids, piece_bounds = to_bytes(self._recall(pieces.dictionary).take(pieces.indices))
@@ -56,6 +55,15 @@ class Encoder:
         ended = np.insert(np.frombuffer(ids, "<u4"), bounds[1:], end_id)
         return ended, bounds + np.arange(len(bounds))
 
+    def _passes_probe(self, folded: bool) -> bool:
+        """Whether a text with every kind of cut and all added tokens keeps its ids in pieces."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *added, *map(str.title, added)])])
+        data, bounds = to_bytes(probe)
+        data = _fold(data) if folded else data
+        in_pieces = self._ask(from_bytes(data, _cuts(data, bounds), pa.large_binary()))
+        return to_bytes(in_pieces)[0] == to_bytes(self._ask(probe))[0]
+
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of distinct pieces, from the memo or else from the library."""
         matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
@@ -100,6 +108,15 @@ def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return from_bytes(ids.astype("<u4", copy=False), 4 * bounds, pa.large_binary())
 
 
+def _fold(data: bytes) -> bytes:
+    """Make line feeds spaces, and lower a word's first A-Z unless an accent might follow it."""
+    folded = np.frombuffer(bytearray(data.replace(b"\n", b" ")), np.uint8)
+    capitals = np.flatnonzero(np.frombuffer(data.translate(_CAPITAL), bool)[1:-1]) + 1
+    initials = capitals[(folded[capitals - 1] == ord(" ")) & (folded[capitals + 1] < 0x80)]
+    folded[initials] += ord("a") - ord("A")
+    return folded.tobytes()
+
+
 def _cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Cut between texts, where a word meets a blank, and where a letter meets `.` or `,`."""
 

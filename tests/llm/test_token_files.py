@@ -16,6 +16,7 @@ from tests.llm import corpus
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*"aB7 \n\t.,'s#é́ßΣ \u0085 　世😀", "'ll", "<|endoftext|>", "  "]
+FRAGMENTS += [" J\u030c", "\nJo", " <|Endoftext|>"]
 
 
 @cache
