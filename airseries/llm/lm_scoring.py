@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from airseries.llm.frames import id_and_text
 from airseries.llm.gru import END, LanguageModel
 from airseries.llm.vectors import sum_vectors
-from airseries.llm.words import CHUNK_BYTES, NON_SPACE, chunks, grouped, owners, split_words
+from airseries.llm.words import (
+    CHUNK_BYTES,
+    NON_SPACE,
+    chunks,
+    grouped,
+    owners,
+    split_words,
+    use_small_batches,
+)
 from airseries.operators.vectorized import Batches
 from airseries.sources.scratch import freeze
 
@@ -76,6 +84,7 @@ def score_documents(
     is 0 and the network is untrained. The weights, and so `score`, vary slightly with the input's
     partitioning; all other columns are exact.
     """
+    use_small_batches(docs.sparkSession)
     rows = id_and_text(docs, held_out=F.coalesce(held_out, F.lit(False)))
     training = rows.where("NOT held_out")
     counts = _count_tokens(training)

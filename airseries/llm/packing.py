@@ -18,7 +18,7 @@ from airseries.llm import bm25
 from airseries.llm.frames import id_and_text
 from airseries.llm.tokenizer import SharedTokenizer, packed_ids
 from airseries.llm.vectors import sum_vectors
-from airseries.llm.words import CHUNK_BYTES, ROW_BYTES, bounds_of, chunks
+from airseries.llm.words import CHUNK_BYTES, ROW_BYTES, bounds_of, chunks, use_small_batches
 from airseries.operators.vectorized import Batches
 
 _PIECES = (
@@ -58,6 +58,7 @@ def pack_by_retrieval(
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be at least 1")
     spark = docs.sparkSession
+    use_small_batches(spark)
     route = F.pmod(F.xxhash64(F.lit(0) if topic is None else topic), F.lit(_ROUTES))
     routed = id_and_text(docs, route=route.cast("int"))
     route_bytes, idf, mean_length = _corpus_statistics(routed)

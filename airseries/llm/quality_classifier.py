@@ -21,6 +21,7 @@ from airseries.llm.words import (
     range_hashes,
     scramble,
     split_words,
+    use_small_batches,
 )
 from airseries.operators.vectorized import list_rows
 
@@ -50,6 +51,7 @@ def fit_grader(
     more than once takes its lowest grade, and rows with equal ids are one example. If the sample
     has only one grade, every text gets that grade; if it is empty, the model knows no grades.
     """
+    use_small_batches(docs.sparkSession)
     grades = ratings.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade")).dropna()
     texts = id_and_text(docs)
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("bytes")).fillna(0)

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from airseries.llm.components import connected_components, spanning_stars
 from airseries.llm.frames import document_key, lookup
-from airseries.llm.words import map_texts
+from airseries.llm.words import map_texts, use_small_batches
 from airseries.operators.vectorized import Batches, list_rows
 from airseries.sources.scratch import freeze
 
@@ -111,6 +111,7 @@ def hamming_links(
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
     """Each row's `document` key and `fingerprint`, and the `first` key of its class."""
+    use_small_batches(docs.sparkSession)
     fingerprints = fingerprint(shingle_words).alias("fingerprint")
     printed = freeze(docs.select(document_key().alias("document"), fingerprints))
     distinct = freeze(printed.groupBy("fingerprint").agg(F.min("document").alias("first")))

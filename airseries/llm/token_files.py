@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airseries.llm import storage
 from airseries.llm.frames import id_and_text
 from airseries.llm.tokenizer import Encoder, SharedTokenizer, packed_ids
-from airseries.llm.words import bounds_of, chunks, grouped
+from airseries.llm.words import bounds_of, chunks, grouped, use_small_batches
 from airseries.operators.partitioning import spread
 from airseries.operators.vectorized import Batches
 from airseries.sources import files
@@ -48,6 +48,7 @@ def write_token_files(
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     spark = docs.sparkSession
+    use_small_batches(spark)
     folder = files.make_folder(spark, folder)
     if files.list_folder(spark, folder, "manifest"):
         raise FileExistsError(f"{folder} holds token files already")

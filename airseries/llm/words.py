@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from airseries.operators.vectorized import Batches
@@ -17,6 +17,7 @@ CHUNK_BYTES = 4 << 20
 # What a row weighs beside its text, so that empty texts fill a chunk too.
 ROW_BYTES = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Any large odd number serves as the base; being odd, it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 
@@ -139,6 +140,15 @@ def grouped(rows: np.ndarray, values: pa.Array, row_count: int) -> pa.Array:
     return pa.ListArray.from_arrays(rows.searchsorted(np.arange(row_count + 1)), values)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one chunk at a time, unless the session says otherwise.
+
+    Its default suits narrow rows. Of documents, both processes would hold tens of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
 def chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
     """Regroup rows, in order, into batches that end as soon as they hold `limit` bytes of text."""
     held, held_bytes = [], 0
