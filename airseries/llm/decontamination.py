@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from airseries.llm import spans, storage
 from airseries.llm.fm_index import FMIndex
 from airseries.llm.frames import bind, fold_columns, unfold_columns, with_fields
-from airseries.llm.words import ALPHANUMERIC, CHUNK_BYTES, grouped, map_texts, split_words
+from airseries.llm.words import (
+    ALPHANUMERIC,
+    CHUNK_BYTES,
+    grouped,
+    map_texts,
+    split_words,
+    use_small_batches,
+)
 from airseries.operators.vectorized import Batches
 from airseries.sources import files
 from airseries.sources.scratch import scratch_folder
@@ -53,6 +60,7 @@ def find_contamination(
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be at least 1")
+    use_small_batches(docs.sparkSession)
     search = partial(_search_shard, phrase_files=_write_phrases(benchmark, window))
 
     def fields(overlap: Column) -> dict[str, Column]:
@@ -139,10 +147,11 @@ def _search_shard(texts: pa.Array, phrase_files: list[str]) -> pa.Array:
     rows = shifted_bounds.searchsorted(edges[::2], "right") - 1
     first, end = edges[::2] - rows, edges[1::2] - rows
     offsets = words.char_offsets(np.stack([words.starts[first], words.ends[end - 1]]), rows)
+    hits = pa.StructArray.from_arrays(list(offsets.astype(np.int32)), ["start", "end"])
     columns = {
         "n_words": np.diff(words.bounds),
         "n_hit": np.bincount(rows, end - first, len(texts)).astype(np.int64),
         "items": pa.array(items, pa.list_(pa.string())),
-        "spans": grouped(rows, spans.span_structs(*offsets), len(texts)),
+        "spans": grouped(rows, hits, len(texts)),
     }
     return pa.record_batch(columns).to_struct_array()

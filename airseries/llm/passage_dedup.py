@@ -4,9 +4,13 @@ The units are lines, which in extracted prose are paragraphs. A passage quoted i
 changes that line's digest, so lines alone cannot find it. Stretches of words at positions chosen
 by their content (winnowing, Schleimer et al. 2003) are therefore units too, treated in the same
 way. A unit is normalised to its lower-cased letters and digits, word by word, and has a 64-bit
-digest. Only digests and offsets are shuffled to find the repeats.
+digest.
+
+Only digests and offsets are shuffled to find the repeats. Each chunk of a few megabytes settles its
+own repeats first and enters a digest once, so even the commonest passage makes a small group.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,16 +25,15 @@ from airseries.llm.frames import document_key, id_and_text, with_findings
 from airseries.llm.words import (
     ALPHANUMERIC,
     Words,
-    grouped,
-    map_texts,
+    chunks,
     range_hashes,
     split_words,
     to_bytes,
+    use_small_batches,
 )
+from airseries.operators.vectorized import Batches
 
-_UNITS = "array<struct<start: int, end: int, digest: long>>"
-# The occurrences of one digest are first ranked in this many separate groups.
-_SALTS = 4_096
+_UNIT = "start int, end int, digest long, later boolean"
 
 
 def remove_repeats(
@@ -54,14 +57,23 @@ def remove_repeats(
     """
     if min_line_words < 1 or (passage_words is not None and passage_words < 4):
         raise ValueError("Expected min_line_words >= 1 and passage_words >= 4")
-    find_units = partial(_units, min_line_words=min_line_words, passage_words=passage_words)
+    use_small_batches(docs.sparkSession)
     ranks = {} if rank is None else {"rank": rank}
-    units = id_and_text(docs, text_hash=F.hash("text"), **ranks).select(
-        *ranks, "doc_id", "text_hash", map_texts(find_units, _UNITS).alias("units")
+    order = [*ranks, "doc_id", "text_hash"]
+    rows = id_and_text(docs, text_hash=F.hash("text"), owner=F.xxhash64("doc_id", "text"), **ranks)
+    find_units = partial(_units, min_line_words=min_line_words, passage_words=passage_words)
+    occurrences = rows.mapInArrow(
+        partial(_occurrences, order=order, find_units=find_units),
+        f"{rows.select(order).schema.toNullable().toDDL()}, {_UNIT}",
     )
-    occurrences = units.select(*ranks, "doc_id", "text_hash", F.inline("units"))
+
+    # Occurrences that are known to be later are spread by their place, not gathered by digest.
+    place, later = F.struct("doc_id", "text_hash", "start"), F.col("later")
+    rivals = Window.partitionBy("digest", F.when(later, F.hash(place)))
+    earliest = F.first(place).over(rivals.orderBy(*map(F.asc_nulls_last, order), "start"))
     findings = (
-        _later_occurrences(occurrences, [*ranks, "doc_id", "text_hash", "start"])
+        occurrences.withColumn("later", later | (place != earliest))
+        .where("later")
         .groupBy(document_key(F.col("text_hash")).alias("document"))
         .agg(spans.merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
@@ -78,19 +90,22 @@ def remove_repeats(
     return with_findings(docs, findings, fields)
 
 
-def _later_occurrences(occurrences: DataFrame, order: list[str]) -> DataFrame:
-    """A knock-out in two rounds: only the earliest of each salted group meets the others."""
-    earliest_first = [F.asc_nulls_last(name) for name in order]
-    is_later = F.rank().over(Window.partitionBy("digest", "salt").orderBy(*earliest_first)) > 1
-    return (
-        occurrences.withColumn("salt", F.pmod(F.hash(*order), F.lit(_SALTS)))
-        .withColumn("salt", F.when(is_later, F.col("salt")))
-        .withColumn("later", F.col("salt").isNotNull() | is_later)
-        .where("later")
-    )
+def _occurrences(batches: Batches, order: list[str], find_units: Callable) -> Batches:
+    """Each unit with its document's `order` columns; `later` if its chunk has an earlier one."""
+    for chunk in chunks(batches):
+        chunk = chunk.sort_by([(name, "ascending") for name in order])
+        rows, starts, ends, digests = find_units(chunk["text"])
+        _, firsts, groups = np.unique(digests, return_index=True, return_inverse=True)
+        earliest, owners = firsts[groups], chunk["owner"].to_numpy()[rows]
+        later = (owners != owners[earliest]) | (starts != starts[earliest])
+        units = {"start": starts, "end": ends, "digest": digests, "later": later}
+        yield pa.record_batch({name: chunk[name].take(rows) for name in order} | units)
 
 
-def _units(texts: pa.Array, min_line_words: int, passage_words: int | None) -> pa.Array:
+def _units(
+    texts: pa.Array, min_line_words: int, passage_words: int | None
+) -> tuple[np.ndarray, ...]:
+    """Row, start, end and digest of all units, in the order in which they begin."""
     words = split_words(texts, ALPHANUMERIC)
     folded, bounds = to_bytes(pc.utf8_lower(words.strings()))
     hashes = range_hashes(np.frombuffer(folded, np.uint8), bounds[:-1], bounds[1:])
@@ -101,8 +116,7 @@ def _units(texts: pa.Array, min_line_words: int, passage_words: int | None) -> p
     order = np.argsort(starts)
     rows = words.text_bounds.searchsorted(starts[order], "right") - 1
     edges = words.char_offsets(np.stack([starts[order], ends[order]]), rows)
-    units = spans.span_structs(*edges, digest=digests[order].view(np.int64))
-    return grouped(rows, units, len(texts))
+    return rows, *edges.astype(np.int32), digests[order].view(np.int64)
 
 
 def _lines(words: Words, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:

@@ -1,7 +1,5 @@
 """Spans: arrays of half-open `(start, end)` ranges, counted from 0."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,12 +8,6 @@ from airseries.llm.frames import bind
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def span_structs(starts: np.ndarray, ends: np.ndarray, **more: np.ndarray) -> pa.Array:
-    """Spans as Arrow structs, with any further fields."""
-    fields = {"start": starts.astype(np.int32), "end": ends.astype(np.int32), **more}
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
 def merge_spans(spans: Column) -> Column:
     """The same positions as disjoint spans in order; spans that touch become one.
 

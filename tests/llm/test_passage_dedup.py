@@ -1,9 +1,9 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from airseries.llm import passage_dedup
 from airseries.llm.passage_dedup import remove_repeats
 from tests.llm import corpus
 from tests.llm.corpus import prose
@@ -14,8 +14,7 @@ def deduplicated(spark, rows, **options):
     return corpus.passed_through(remove_repeats(docs, **options))
 
 
-def test_lines_equal_brute_force_whatever_the_salts(spark, monkeypatch):
-    monkeypatch.setattr(passage_dedup, "_SALTS", 3)
+def test_lines_equal_brute_force(spark):
     choose = random.Random(0)
     styles = [str, str.upper, lambda line: f"  {line.replace(' ', ', ')}!"]
     lines = [prose(seed, 2 + seed % 5) for seed in range(25)]
@@ -57,6 +56,13 @@ def test_the_rank_decides_before_the_id_and_nulls_come_last(spark):
     assert [row["doc_id"] for row in deduplicated(spark, rows, rank=rank) if row["text"]] == [3]
 
 
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_a_row_repeated_under_another_rank_keeps_its_text(spark, partitions):
+    crawls = spark.range(0, 2, 1, partitions).withColumns({"doc_id": F.lit(1)})
+    result = remove_repeats(crawls.withColumn("text", F.lit(prose(0, 60))), rank=F.col("id"))
+    assert [row.text for row in result.collect()] == [prose(0, 60)] * 2
+
+
 def test_a_repeat_within_a_text_goes_and_a_short_one_stays(spark):
     line, phrase = prose(0, 25), prose(1, 12)
     (row,) = deduplicated(spark, [(1, f"{line}\n{phrase}\n{line}\n{phrase}")])
