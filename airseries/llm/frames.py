@@ -32,7 +32,7 @@ def document_key(text_hash: Column | None = None) -> Column:
     return F.struct(
         F.col("doc_id").isNull().alias("anonymous"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        (F.hash("text") if text_hash is None else text_hash).alias("text_hash"),
+        (F.xxhash64("text") if text_hash is None else text_hash).alias("text_hash"),
     )
 
 

@@ -60,7 +60,8 @@ def remove_repeats(
     use_small_batches(docs.sparkSession)
     ranks = {} if rank is None else {"rank": rank}
     order = [*ranks, "doc_id", "text_hash"]
-    rows = id_and_text(docs, text_hash=F.hash("text"), owner=F.xxhash64("doc_id", "text"), **ranks)
+    hashes = {"text_hash": F.xxhash64("text"), "owner": F.xxhash64("doc_id", "text")}
+    rows = id_and_text(docs, **hashes, **ranks)
     find_units = partial(_units, min_line_words=min_line_words, passage_words=passage_words)
     occurrences = rows.mapInArrow(
         partial(_occurrences, order=order, find_units=find_units),
