@@ -57,14 +57,18 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, segments: int = 2
 ) -> DataFrame:
-    """Keep one row of each class of `near_duplicate_classes`: one with the least `doc_id`."""
+    """Keep one row of each class of `near_duplicate_classes`: one with the least `doc_id`.
+
+    Repeated rows are thinned out before the shuffle, so that each task sends one of them at most.
+    """
     firsts = _classes(docs, shingle_words, max_distance, segments).where("document = first")
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     among_repeats = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+    # Spark would move a semi-join below the window, and so shuffle every repeat.
     return (
-        rows.join(firsts, "document", "left_semi")
-        .withColumn("repeat", among_repeats)
+        rows.withColumn("repeat", among_repeats)
         .where("repeat = 1")
+        .join(firsts.select("document").distinct(), "document")
         .select("row.*")
     )
 

@@ -93,3 +93,12 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_classes(corpus.frame(spark, [])).count() == 0
+
+
+def test_a_much_repeated_row_is_thinned_out_before_the_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(7, prose(7, 30))] * 500 + [(None, prose(8, 30))] * 500 + [(9, prose(9, 30))]
+    kept = drop_near_duplicates(corpus.frame(spark, rows))
+    below_first_limit = corpus.plan(kept).split("row_number(), 1, Partial")[1]
+    assert "Join" not in below_first_limit.split("RoundRobinPartitioning")[0]
+    assert corpus.bag(map(tuple, kept.collect())) == corpus.bag(set(rows))
