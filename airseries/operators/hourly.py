@@ -77,24 +77,28 @@ def hourly_grid(hourly: DataFrame, tail: int | None = None) -> DataFrame:
     between `value_before` and `value_after`. No repair has to search for neighbours.
     """
     first_slot = "0L" if tail is None else f"greatest(remaining - {tail - 1}, 0)"
+    return _unroll(_pieces(hourly, first_slot))
+
+
+def _pieces(hourly: DataFrame, first_slot: str) -> DataFrame:
+    """Each observed hour once for every `piece` of its gap, from the slot `first_slot` on."""
     pieces = f"explode(sequence({first_slot}, gap_hours, {_PIECE_HOURS})) AS piece"
+    gaps = with_following_gap(spread(hourly, STATION))
+    return gaps.where(f"{first_slot} <= gap_hours").selectExpr("*", pieces)
+
+
+def _unroll(pieces: DataFrame) -> DataFrame:
     slots = f"explode(sequence(piece, least(piece + {_PIECE_HOURS - 1}, gap_hours))) AS slot"
-    return (
-        with_following_gap(spread(hourly, STATION))
-        .where(f"{first_slot} <= gap_hours")
-        .selectExpr("*", pieces)
-        .selectExpr("*", slots)
-        .selectExpr(
-            STATION,
-            "timestamp_seconds(unix_seconds(ts) + 3600 * slot) AS ts",
-            "if(slot = 0, n, 0) AS n",
-            "if(slot = 0, value, NULL) AS value",
-            "elapsed + slot AS elapsed",
-            "slot",
-            "gap_hours",
-            "value AS value_before",
-            "value_after",
-        )
+    return pieces.selectExpr("*", slots).selectExpr(
+        STATION,
+        "timestamp_seconds(unix_seconds(ts) + 3600 * slot) AS ts",
+        "if(slot = 0, n, 0) AS n",
+        "if(slot = 0, value, NULL) AS value",
+        "elapsed + slot AS elapsed",
+        "slot",
+        "gap_hours",
+        "value AS value_before",
+        "value_after",
     )
 
 
@@ -111,13 +115,18 @@ def repair_gaps(hourly: DataFrame, limits: RepairLimits = TRAINING_LIMITS) -> Da
     This is a forward fill, an interpolation of what remains and a backward fill, each with its
     limit, worked out in one expression.
     """
-    value = f"""
+    value = f"{_repair(limits)} AS value"
+    return hourly_grid(hourly).selectExpr(STATION, "ts", value, "slot = 0 AS observed", "elapsed")
+
+
+def _repair(limits: RepairLimits) -> str:
+    """SQL for the value of a slot after the three repair steps."""
+    return f"""
         CASE WHEN slot <= {limits.forward} THEN value_before
              WHEN slot <= {limits.forward + limits.interpolate} THEN {_line(limits.forward)}
              WHEN slot > gap_hours - {limits.backward} THEN value_after
-        END AS value
+        END
     """
-    return hourly_grid(hourly).selectExpr(STATION, "ts", value, "slot = 0 AS observed", "elapsed")
 
 
 def _line(start: int) -> str:
@@ -183,9 +192,13 @@ def repaired_series(hourly: DataFrame) -> DataFrame:
 
 
 def missing_hours(hourly: DataFrame, limits: RepairLimits = TRAINING_LIMITS) -> DataFrame:
-    """The empty hours between observed ones, and whether `repair_gaps` fills them."""
-    empty = repair_gaps(hourly, limits).where(~F.col("observed"))
-    return empty.select(STATION, "ts", F.col("value").isNotNull().alias("repaired"))
+    """The empty hours between observed ones, and whether `repair_gaps` fills them.
+
+    The pieces of the gaps are dealt out before they are unrolled, so the centuries up to a stray
+    date do not fall to one task.
+    """
+    pieces = spread(_pieces(hourly, "1L"), F.xxhash64(STATION, "ts", "piece"))
+    return _unroll(pieces).selectExpr(STATION, "ts", f"{_repair(limits)} IS NOT NULL AS repaired")
 
 
 def gap_report(hourly: DataFrame, limits: RepairLimits = TRAINING_LIMITS) -> DataFrame:

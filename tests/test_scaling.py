@@ -85,6 +85,15 @@ def test_a_hot_station_weighs_no_more_than_its_hours(spark):
     assert largest_share(hourly.forecast_ready(readings)) < 0.25
 
 
+def test_the_gap_up_to_a_stray_date_is_unrolled_across_tasks(spark):
+    observed = spark.range(2).selectExpr(
+        "1L AS location_id", "timestamp_seconds(id * 3600 * 1000001) AS ts", "1L AS n", "9d AS value"
+    )
+    missing = hourly.missing_hours(observed)
+    assert dict(missing.groupBy("repaired").count().collect()) == {True: 9, False: 999_991}
+    assert largest_share(missing) < 0.25
+
+
 @pytest.mark.usefixtures("as_on_large_data")
 def test_one_group_of_distinct_values_is_ranked_and_joined_across_tasks(spark):
     rows = spark.range(50_000).selectExpr("id DIV 50000 AS location_id", "id / 100 AS value")
