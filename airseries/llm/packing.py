@@ -3,10 +3,15 @@
 One pass gathers BM25's statistics from the whole corpus. One shuffle then deals the documents
 into shards of a few megabytes, and each shard is indexed and packed by one task. Which documents
 are still unused is thus known locally, and a lost task can simply be run again.
+
+A random shard of a large corpus would hold few related documents. So each document travels by its
+anchor, the word with the lowest hash: two documents have the same anchor with a probability equal
+to the Jaccard similarity of their words (Broder 1997).
 """
 
 from collections.abc import Iterator
 from itertools import chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +23,25 @@ from airseries.llm import bm25
 from airseries.llm.frames import id_and_text
 from airseries.llm.tokenizer import SharedTokenizer, packed_ids
 from airseries.llm.vectors import sum_vectors
-from airseries.llm.words import CHUNK_BYTES, ROW_BYTES, bounds_of, chunks, use_small_batches
+from airseries.llm.words import (
+    ALPHANUMERIC,
+    CHUNK_BYTES,
+    ROW_BYTES,
+    bag_of_hashes,
+    bounds_of,
+    chunks,
+    split_words,
+    use_small_batches,
+)
 from airseries.operators.vectorized import Batches
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
 )
-# Topics are hashed into this many routes, so the table of their sizes has a fixed length.
-_ROUTES = 1_024
+# A route is a hashed topic and a hashed anchor, so the table of their sizes has a fixed length.
+_TOPICS, _ANCHORS = 256, 2_048
+_MAX_SHARDS_PER_TASK = 64
 # A sequence's id is its shard followed by this many bits of count.
 _SEQUENCE_BITS = 32
 
@@ -44,8 +59,8 @@ def pack_by_retrieval(
     A seed document opens a sequence. The index ranks all unused documents of the shard against
     all its terms, and they follow in that order. The one that overflows is cut, and its rest seeds
     the next sequence, so only the last sequence of a shard needs padding. Documents with the same
-    `topic` (a language or a cluster, say) are dealt into the same shards, of which a large topic
-    gets many. Larger shards find closer neighbours, at a cost per document that grows with them.
+    `topic` (a language or a cluster, say) and anchor are dealt into the same shards, of which a
+    large group gets many. Larger shards find closer neighbours, at a higher cost per document.
 
     Returns one row per piece: `doc_id`; its `start` and `length` among the document's `doc_tokens`
     ids, which end with `end_id`; its `sequence_id` and `offset` there; and its `ids` as
@@ -59,20 +74,20 @@ def pack_by_retrieval(
         raise ValueError("window and shard_bytes must be at least 1")
     spark = docs.sparkSession
     use_small_batches(spark)
-    route = F.pmod(F.xxhash64(F.lit(0) if topic is None else topic), F.lit(_ROUTES))
-    routed = id_and_text(docs, route=route.cast("int"))
-    route_bytes, idf, mean_length = _corpus_statistics(routed)
+    slot = F.pmod(F.xxhash64(F.lit(0) if topic is None else topic), F.lit(_TOPICS))
+    texts = id_and_text(docs, topic=slot)
+    route_bytes, idf, mean_length = _corpus_statistics(texts)
     shared_idf = spark.sparkContext.broadcast(idf)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
 
     def pack_shard(batches: Batches) -> Batches:
-        first_id = None
+        packed = 0
         # Only a very long text or a much repeated row makes a shard big enough for a second part.
         for part in chunks(batches, 2 * shard_bytes):
-            first_id = first_id or part["shard"][0].as_py() << _SEQUENCE_BITS
+            first_id = part["shard"][0].as_py() << _SEQUENCE_BITS
             ids, bounds = tokenizer.encoder().encode(part["text"], end_id)
             index = bm25.ShardIndex(part["text"], shared_idf.value, mean_length)
-            pieces = sorted(_fill_windows(np.diff(bounds).tolist(), index, window))
+            pieces = sorted(_fill_windows(np.diff(bounds).tolist(), index, window, packed))
             rows, starts, lengths, sequences, offsets = np.array(pieces).T
             yield pa.record_batch(
                 {
@@ -85,50 +100,71 @@ def pack_by_retrieval(
                     "ids": packed_ids(ids, bounds_of(lengths)).cast(pa.binary()),
                 }
             )
-            first_id += sequences.max() + 1
+            packed += len(ids)
 
-    sharded = routed.select("doc_id", "text", _shard(route_bytes, shard_bytes).alias("shard"))
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id", "text")
+    ordered = _deal(texts, route_bytes, shard_bytes).sortWithinPartitions("shard", "doc_id", "text")
     return ordered.groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
-def _corpus_statistics(routed: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+def _routes(topics: pa.Array, word_hashes: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
+    """The route of each text. Those without words share an anchor."""
+    anchors, worded = np.zeros(len(topics), np.int64), np.diff(word_bounds) > 0
+    anchors[worded] = np.minimum.reduceat(word_hashes, word_bounds[:-1][worded]) % _ANCHORS
+    return topics.to_numpy() * _ANCHORS + anchors
+
+
+def _corpus_statistics(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """The bytes of each route, the weight of each term and the mean number of words."""
-    sections = bounds_of([2, _ROUTES, 2**bm25.TERM_BITS])
+    sections = bounds_of([2, _TOPICS * _ANCHORS, 2**bm25.TERM_BITS])
 
     def summarize(batches: Batches) -> np.ndarray:
         sums = np.zeros(sections[-1])
         totals, route_bytes, frequencies = np.split(sums, sections[1:-1])
         for chunk in chunks(batches):
-            _, terms, counts = bm25.term_counts(chunk["text"])
+            words = split_words(chunk["text"], ALPHANUMERIC)
+            hashes = words.hashes()
+            _, terms, _ = bag_of_hashes(words.rows(), hashes, bm25.TERM_BITS)
             sizes = pc.binary_length(chunk["text"]).fill_null(0).to_numpy() + ROW_BYTES
-            totals += len(chunk), counts.sum()
-            route_bytes += np.bincount(chunk["route"].to_numpy(), sizes, _ROUTES)
+            totals += len(chunk), len(hashes)
+            np.add.at(route_bytes, _routes(chunk["topic"], hashes, words.bounds), sizes)
             frequencies += np.bincount(terms, minlength=len(frequencies))
         return sums
 
-    sums = sum_vectors(routed, summarize, sections[-1])
+    sums = sum_vectors(texts.drop("doc_id"), summarize, sections[-1])
     (documents, words), route_bytes, frequencies = np.split(sums, sections[1:-1])
     return route_bytes, bm25.inverse_frequencies(frequencies, documents), words / max(documents, 1)
 
 
-def _shard(route_bytes: np.ndarray, shard_bytes: int) -> Column:
-    """Lay the routes end to end, hash each document to a place in its route, and cut evenly."""
-    bounds = F.from_json(F.lit(str(bounds_of(route_bytes).tolist())), "array<bigint>")
-    first, last = bounds[F.col("route")], bounds[F.col("route") + 1]
-    place = first + F.pmod(F.xxhash64("doc_id", "text"), last - first)
-    return F.floor(place / shard_bytes)
+def _deal(texts: DataFrame, route_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
+    """Lay the routes end to end, hash each document to a place in its route, and cut evenly.
+
+    The shards go to the tasks in turn. Hashing so few keys would give some tasks far more.
+    """
+    spark, route_bounds = texts.sparkSession, bounds_of(route_bytes)
+    shared_bounds = spark.sparkContext.broadcast(route_bounds)
+
+    @F.arrow_udf("int")
+    def shard_of(text: pa.Array, topic: pa.Array, ticket: pa.Array) -> pa.Array:
+        words = split_words(text, ALPHANUMERIC)
+        routes = _routes(topic, words.hashes(), words.bounds)
+        first, last = shared_bounds.value[routes], shared_bounds.value[routes + 1]
+        return pa.array((first + ticket.to_numpy() % (last - first)) // shard_bytes, pa.int32())
+
+    shards = int(route_bounds[-1]) // shard_bytes + 1
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(shards, usual_tasks), ceil(shards / _MAX_SHARDS_PER_TASK))
+    shard = shard_of("text", "topic", F.xxhash64("doc_id", "text")).alias("shard")
+    return texts.select("doc_id", "text", shard).repartitionById(tasks, F.col("shard"))
 
 
 def _fill_windows(
-    lengths: list[int], index: bm25.ShardIndex, window: int
+    lengths: list[int], index: bm25.ShardIndex, window: int, packed: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
-    """Row, start, length, sequence and offset of each piece of a shard."""
+    """Row, start, length, sequence and offset of each piece, after `packed` earlier ids."""
     unused = np.ones(len(lengths), bool)
-    sequence, rest = 0, None
+    (sequence, filled), rest = divmod(packed, window), None
     while rest or unused.any():
         seed, start = rest or (int(unused.argmax()), 0)
-        filled = 0
         for row in chain([seed], index.neighbours(seed, unused)):
             unused[row] = False
             length = min(lengths[row] - start, window - filled)
@@ -137,4 +173,4 @@ def _fill_windows(
             filled, start = filled + length, 0
             if filled == window:
                 break
-        sequence += 1
+        sequence, filled = sequence + 1, 0

@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from airseries.llm import bm25
+from airseries.llm import bm25, packing
 from airseries.llm.packing import pack_by_retrieval
 from tests.llm import corpus
+from tests.llm.corpus import prose
 
 WORDS = "word_bpe_49k.json"
 
@@ -92,12 +93,39 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
     assert corpus.bag(found) == corpus.bag(expected)
 
 
-def test_a_row_repeated_beyond_a_shards_size_is_packed_in_parts(spark):
+def test_a_row_repeated_beyond_a_shards_size_is_packed_in_parts(spark, monkeypatch):
+    def fill_from_ten_rows(lengths, *rest, fill=packing._fill_windows):
+        assert len(lengths) == 10
+        return fill(lengths, *rest)
+
+    monkeypatch.setattr(packing, "_fill_windows", fill_from_ten_rows)
     pieces = pack(corpus.frame(spark, [(1, "same")] * 100), shard_bytes=340)
-    assert [len(members) for members in by_sequence(pieces).values()] == [10] * 10
+    (members,) = by_sequence(pieces).values()
+    assert [piece["offset"] for piece in members] == [i * members[0]["length"] for i in range(100)]
 
 
 def test_tables_without_rows_or_without_words(spark):
     assert pack(corpus.frame(spark, [])) == []
     pieces = pack(corpus.frame(spark, [(2, None), (1, "")]))
     assert sorted((p["doc_id"], p["offset"], p["length"]) for p in pieces) == [(1, 0, 1), (2, 1, 1)]
+
+
+def shard_of_each(spark, rows, shard_bytes):
+    path = corpus.vocabulary("word_bpe_49k.json")
+    pieces = pack_by_retrieval(corpus.frame(spark, rows), path, 2, shard_bytes=shard_bytes)
+    # One of the two exchanges is that of the test's own frame.
+    assert corpus.plan(pieces).count("Exchange") <= 2
+    return {piece.doc_id: piece.sequence_id >> 32 for piece in pieces.collect()}
+
+
+def test_related_documents_meet_although_there_are_many_shards(spark):
+    rows = [(i, f"{prose(i % 100, 60)} {prose(1_000 + i, 10)}") for i in range(200)]
+    shards = shard_of_each(spark, rows, shard_bytes=8_000)
+    assert len(set(shards.values())) > 12
+    # Three quarters of a pair's words are shared. By chance, about seven pairs would meet.
+    assert sum(shards[i] == shards[i + 100] for i in range(100)) > 55
+
+
+def test_a_large_group_of_copies_is_spread_over_shards(spark):
+    shards = list(shard_of_each(spark, [(i, prose(0, 20)) for i in range(600)], 12_000).values())
+    assert max(map(shards.count, set(shards))) < 90
