@@ -52,7 +52,8 @@ class ShardIndex:
         self._dense[self._dense_row[terms[dense]], rows[dense]] = weights[dense]
 
         sparse = np.flatnonzero(~dense)
-        sparse = sparse[np.argsort(terms[sparse])]
+        # Sorting the terms with their places attached is several times faster than `argsort`.
+        sparse = np.sort(terms[sparse] << 32 | sparse) & (2**32 - 1)
         self._posting_bounds = bounds_of(np.bincount(terms[sparse], minlength=len(idf)))
         self._posting_rows, self._posting_weights = rows[sparse], weights[sparse]
 

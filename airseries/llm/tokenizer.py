@@ -1,13 +1,15 @@
 """Encode texts with a `tokenizers` vocabulary, asking the library once for each distinct word."""
 
 import os
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from airseries.llm.words import bounds_of, byte_class, from_bytes, to_bytes
 
@@ -18,11 +20,44 @@ _BLANK = byte_class(rb"[ \n]")
 _VISIBLE = byte_class(rb"[!-~]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _CAPITAL = byte_class(rb"[A-Z]")
-_STOP = byte_class(rb"[.,]")
+_STOP = byte_class(rb"[.,:;!?#$%&*]")
 # First bytes of the characters U+00C0 to U+07FF, none of which is white space.
 _TWO_BYTE_LEAD = byte_class(rb"[\xc3-\xdf]")
+# The two bytes of the letters of Latin-1: U+00C0 to U+00FF, but for the signs × and ÷.
+_LATIN_LEAD, _LATIN_LETTER = 0xC3, byte_class(rb"[^\x97\xb7]")
 
-_PROBE = "It's a café au lait,  e.g. U.S.A., 1,000.5 'll...\nNew line.\n\n  End!\n x.com ,y \n"
+# A space and lower-case letters of Latin-1, which no usual normalisation alters or splits.
+_PLAIN_WORD = "^ [a-zß-öø-ÿ]+$"
+_WORDS_PER_TEXT = 64
+
+_PROBE = (
+    "It's a café au lait,  e.g. U.S.A., 1,000.5 'll...\nNew line.\n\n  End!\n x.com ,y \n"
+    "Olé, süß! a:b; c?? C# US$ 2×. R&D x%% y*z"
+)
+
+
+class _WordMerger:
+    """The merges of a byte-level vocabulary that marks word ends, without its text preparation.
+
+    Plain words need none, and many can share a call, since the marks tell their ids apart again.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, mark: str) -> None:
+        self._bare = Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        steps = [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        data, bounds = to_bytes(words)
+        cuts = np.append(bounds[:-1:_WORDS_PER_TEXT], bounds[-1])
+        texts = from_bytes(data, cuts, pa.large_string()).to_pylist()
+        encodings = self._bare.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        return packed_ids(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
 
 
 class Encoder:
@@ -41,6 +76,7 @@ class Encoder:
         self._pieces = self._ids = pa.array([], pa.large_binary())
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._cut_texts, self._fold_texts = self._passes_probe(False), self._passes_probe(True)
+        self._ask_plain = self._plain_word_encoder()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with `end_id` after each text, and the bounds of each text. Null is empty."""
@@ -64,16 +100,34 @@ class Encoder:
         in_pieces = self._ask(from_bytes(data, _cuts(data, bounds), pa.large_binary()))
         return to_bytes(in_pieces)[0] == to_bytes(self._ask(probe))[0]
 
+    def _plain_word_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A `_WordMerger` if it agrees with the library on every plain letter, else the library."""
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            merge = _WordMerger(self._tokenizer, mark).encode
+            probe = pa.array(f" {start}{chr(code)}" for code in range(256) for start in ("", "the"))
+            probe = probe.filter(pc.match_substring_regex(probe, _PLAIN_WORD))
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            has_added_words = any(token.content.strip().isalpha() for token in added)
+            if not has_added_words and merge(probe).equals(self._ask(probe)):
+                return merge
+        return self._ask
+
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of distinct pieces, from the memo or else from the library."""
         matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         unknown = np.flatnonzero(places < 0)
+        spelled = pieces.take(unknown).cast(pa.large_string())
+        plain = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        answers = [
+            ask(pieces.take(rows[first : first + _PIECES_PER_CALL]))
+            for ask, rows in ((self._ask_plain, unknown[plain]), (self._ask, unknown[~plain]))
+            for first in range(0, len(rows), _PIECES_PER_CALL)
+        ]
+        unknown = np.concatenate([unknown[plain], unknown[~plain]])
         places[unknown] = len(self._pieces) + np.arange(len(unknown))
         new = pieces.take(unknown)
-        calls = range(0, len(new), _PIECES_PER_CALL)
-        answers = [self._ask(new.slice(first, _PIECES_PER_CALL)) for first in calls]
         ids = pa.concat_arrays([self._ids, *answers])
         if self._pieces.nbytes + new.nbytes + ids.nbytes <= _MEMO_BYTES:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
@@ -118,14 +172,17 @@ def _fold(data: bytes) -> bytes:
 
 
 def _cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, where a word meets a blank, and where a letter meets `.` or `,`."""
+    """Cut between texts, where a word meets a blank, and where a letter meets punctuation."""
 
     def has(table: bytes) -> np.ndarray:
         return np.frombuffer(data.translate(table), bool)
 
     word_end = has(_VISIBLE).copy()
     word_end[1:] |= has(_TWO_BYTE_LEAD)[:-1]
+    letter = has(_LETTER).copy()
+    seconds = np.flatnonzero(np.frombuffer(data, np.uint8) == _LATIN_LEAD) + 1
+    letter[seconds] = np.frombuffer(_LATIN_LETTER, bool)[np.frombuffer(data, np.uint8)[seconds]]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = word_end[:-1] & has(_BLANK)[1:] | has(_LETTER)[:-1] & has(_STOP)[1:]
+    cut[1:-1] = word_end[:-1] & has(_BLANK)[1:] | letter[:-1] & has(_STOP)[1:]
     cut[text_bounds] = True
     return np.flatnonzero(cut)

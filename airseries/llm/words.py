@@ -20,6 +20,7 @@ ROW_BYTES = 64
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Any large odd number serves as the base; being odd, it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -54,8 +55,22 @@ class Words(NamedTuple):
         return from_bytes(self.data, edges, pa.large_string()).take(2 * np.arange(len(self.starts)))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return range_hashes(self.data, self.starts, self.ends)
+        """A 64-bit hash of each word.
+
+        Its first and last eight bytes are read as two integers. Only the few words that are longer
+        than both are also read byte by byte.
+        """
+        padded, lengths = np.pad(self.data, (0, 8)), self.ends - self.starts
+        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        hashes = eights[self.starts] & _BYTE_MASKS.take(lengths, mode="clip")
+        longer = np.flatnonzero(lengths > 8)
+        hashes[longer] ^= scramble(eights[self.ends[longer] - 8])
+        longest = longer[lengths[longer] > 16]
+        spelled = self.data[expand_ranges(self.starts[longest], lengths[longest])]
+        edges = bounds_of(lengths[longest])
+        hashes[longest] ^= range_hashes(spelled, edges[:-1], edges[1:])
+        hashes += lengths.view(np.uint64) * np.uint64(_BASE)
+        return scramble(hashes)
 
     def char_offsets(self, positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Turn byte positions in `data` into code-point offsets within the texts `rows`."""
@@ -105,17 +120,23 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, after which every bit depends on all the others."""
-    hashes = (hashes ^ (hashes >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes = (hashes ^ (hashes >> 27)) * np.uint64(0x94D049BB133111EB)
-    return hashes ^ (hashes >> 31)
+    hashes = hashes ^ (hashes >> 30)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> 27
+    hashes *= np.uint64(0x94D049BB133111EB)
+    hashes ^= hashes >> 31
+    return hashes
 
 
 def bag_of_hashes(
     rows: np.ndarray, hashes: np.ndarray, bits: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a row and a `bits`-bit hash bucket, in order, and their counts."""
-    buckets = (hashes >> (64 - bits)).astype(np.int64)
-    pairs, counts = np.unique(rows << bits | buckets, return_counts=True)
+    # Narrow integers sort twice as fast.
+    kind = np.uint32 if int(rows.max(initial=0)) < 2 ** (32 - bits) else np.int64
+    keys = rows.astype(kind) << bits | (hashes >> (64 - bits)).astype(kind)
+    pairs, counts = np.unique(keys, return_counts=True)
+    pairs = pairs.astype(np.int64, copy=False)
     return pairs >> bits, pairs & (2**bits - 1), counts
 
 

@@ -17,6 +17,7 @@ from tests.llm import corpus
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 FRAGMENTS = [*"aB7 \n\t.,'s#é́ßΣ \u0085 　世😀", "'ll", "<|endoftext|>", "  "]
 FRAGMENTS += [" J\u030c", "\nJo", " <|Endoftext|>"]
+FRAGMENTS += [*"!?:;$%&*×÷Éÿ", " the", " süß"]
 
 
 @cache
@@ -39,6 +40,13 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(name, texts):
     assert encoded(encoder, texts) == expected
 
 
+def test_plain_words_skip_the_text_preparation_and_keep_their_ids():
+    encoder, _ = both_encoders(WORDS)
+    assert encoder._ask_plain != encoder._ask
+    texts = [corpus.prose(seed, 3_000) for seed in range(4)]
+    assert encoded(encoder, texts) == corpus.library_ids(WORDS, texts)
+
+
 def test_a_full_memo_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 2_000)
     encoder = tokenizer.Encoder(Path(corpus.vocabulary(BYTES)).read_text(encoding="utf-8"))

@@ -32,6 +32,12 @@ def test_words_have_equal_hashes_just_when_they_are_equal(texts):
     assert len(set(spellings)) == len(set(hashes)) == len(set(zip(spellings, hashes)))
 
 
+def test_every_byte_and_the_length_of_a_word_change_its_hash():
+    spellings = {f"{'a' * i}{odd}{'a' * j}" for i in range(25) for j in range(25) for odd in "ab\0"}
+    found = words.split_words(pa.array([" ".join(spellings)] * 2), words.NON_SPACE)
+    assert len(set(found.hashes().tolist())) == len(spellings)
+
+
 def test_chunks_split_and_merge_batches_in_order():
     texts = ["a" * 36, None, "b" * 900, "c" * 36, "d" * 36, "e" * 36]
     batches = [pa.record_batch({"text": pa.array(texts[i : i + 4])}) for i in (0, 4)]
