@@ -18,6 +18,10 @@ END = 0
 
 _LANES = 256
 _MIN_UPDATES_PER_CALL = 64
+# A softmax takes this many positions at a time, so that its scores stay in the processor's cache.
+_SOFTMAX_BLOCK = 768
+# Scores up to this size can be exponentiated in single precision as they are.
+_SAFE_SCORE = 60
 
 
 class Weights(NamedTuple):
@@ -141,13 +145,22 @@ class LanguageModel:
         driven = weights.input @ weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
         driven += weights.bias
         states, trace = np.empty((len(inputs), *state.shape), state.dtype), []
+        half = np.array(0.5, state.dtype)
         for step, goes_on in enumerate((inputs != END).astype(state.dtype, order="C")):
             before = state * goes_on
             fed_back = weights.recurrent @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[step, : 2 * size] + fed_back[: 2 * size]))
+            gates, candidate = driven[step, : 2 * size], driven[step, 2 * size :]
+            gates += fed_back[: 2 * size]
+            gates *= half
+            np.tanh(gates, out=gates)
+            gates *= half
+            gates += half
             echo = fed_back[2 * size :]
-            candidate = np.tanh(driven[step, 2 * size :] + gates[size:] * echo)
-            state = np.add(candidate, gates[:size] * (before - candidate), out=states[step])
+            candidate += gates[size:] * echo
+            np.tanh(candidate, out=candidate)
+            state = np.subtract(before, candidate, out=states[step])
+            state *= gates[:size]
+            state += candidate
             trace.append((before, gates, echo, candidate, goes_on))
         return states, trace
 
@@ -168,26 +181,32 @@ class LanguageModel:
         biased[:, :, :size] = states.transpose(0, 2, 1)
         features = biased.reshape(-1, size + 1).take(order, axis=0)
 
-        factors = [("classes", slice(None), slice(None), classes)]
+        factors = [("classes", slice(None), 0, len(order), classes)]
+        within_class = targets - self._class_bounds[classes]
         members = pairwise(classes.searchsorted(np.arange(len(self._class_bounds))).tolist())
         for (low, high), (first, last) in zip(pairwise(self._class_bounds.tolist()), members):
             if high - low > 1 and last > first:
-                rows = slice(first, last)
-                factors.append(("tokens", slice(low, high), rows, targets[rows] - low))
+                factors.append(("tokens", slice(low, high), first, last, within_class))
 
         log_probabilities, at_features = np.zeros(len(order)), np.zeros_like(features)
-        for layer, outputs, rows, picks in factors:
-            matrix, picked = getattr(self._weights, layer)[outputs], (picks, np.arange(len(picks)))
-            scores = matrix @ features[rows].T
-            scores -= scores.max(axis=0)
-            chosen = scores[picked]
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            log_probabilities[rows] += chosen - np.log(totals)
-            if slopes is not None:
-                scores *= 1 / totals
-                scores[picked] -= 1
-                getattr(slopes, layer)[outputs] = scores @ features[rows]
-                at_features[rows] += scores.T @ matrix
+        columns = np.arange(_SOFTMAX_BLOCK)
+        for layer, outputs, first, last, picks in factors:
+            matrix = getattr(self._weights, layer)[outputs]
+            ones = np.ones(len(matrix), matrix.dtype)
+            for start in range(first, last, _SOFTMAX_BLOCK):
+                rows = slice(start, min(start + _SOFTMAX_BLOCK, last))
+                scores = matrix @ features[rows].T
+                if max(scores.max(), -scores.min()) > _SAFE_SCORE:
+                    scores -= scores.max(axis=0)
+                picked = picks[rows], columns[: rows.stop - start]
+                chosen = scores[picked]
+                totals = ones @ np.exp(scores, out=scores)
+                log_probabilities[rows] += chosen - np.log(totals)
+                if slopes is not None:
+                    scores *= 1 / totals
+                    scores[picked] -= 1
+                    getattr(slopes, layer)[outputs] += scores @ features[rows]
+                    at_features[rows] += scores.T @ matrix
         if slopes is None:
             return order, log_probabilities, None
         at_states = np.zeros((steps * lanes, size), states.dtype)

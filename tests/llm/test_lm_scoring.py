@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airseries.llm import gru
 from airseries.llm.gru import END, LanguageModel
 from airseries.llm.lm_scoring import Settings, score_documents
 from airseries.llm.words import bounds_of
@@ -44,6 +45,20 @@ def test_backpropagation_equals_finite_differences():
     np.testing.assert_allclose(gradient, numeric, atol=1e-6)
 
 
+@pytest.mark.parametrize("constant", ["_SOFTMAX_BLOCK", "_SAFE_SCORE"])
+def test_blocks_and_shifts_of_the_softmax_change_no_gradient(monkeypatch, constant):
+    tokens = np.random.default_rng(0).integers(0, len(COUNTS), (21, 3))
+    window = tokens[:-1], tokens[1:], np.zeros((3, 3))
+    expected, _ = random_model().gradient(*window)
+    monkeypatch.setattr(gru, constant, 1)
+    np.testing.assert_allclose(random_model().gradient(*window)[0], expected, atol=1e-12)
+
+
+def test_huge_weights_give_finite_scores():
+    model = LanguageModel(COUNTS, 3, 3, 500 * random_model().vector.astype(np.float32))
+    assert np.isfinite(likelihoods(model, [[*range(1, 8), END]])).all()
+
+
 def test_the_probabilities_of_all_continuations_add_up_to_one():
     model = random_model()
     total = sum(
