@@ -1,74 +1,114 @@
-"""A BM25 inverted index over the documents of one shard, queried by whole documents."""
+"""A BM25 inverted index over the documents of one shard, queried by documents of any shard."""
 
 from collections.abc import Iterator
+from io import BytesIO
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from airseries.llm.words import ALPHANUMERIC, bag_of_hashes, bounds_of, expand_ranges, split_words
-
-# Terms are words hashed into this many bits, which bounds the corpus statistics.
-TERM_BITS = 20
+from airseries.llm.words import ALPHANUMERIC, bounds_of, expand_ranges, owners, split_words
 
 # The usual saturation and length-normalisation constants.
 _K1, _B = 1.2, 0.75
 # A term in more than this share of a shard is faster to add as a row with a slot per document.
 _DENSE_SHARE = 1 / 16
-
-
-def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term and frequency of each distinct term of each text, ordered by row."""
-    words = split_words(texts, ALPHANUMERIC)
-    return bag_of_hashes(words.rows(), words.hashes(), TERM_BITS)
+# Queries are scored this many at a time, which bounds the temporaries.
+_QUERY_BATCH = 128
 
 
 def inverse_frequencies(document_frequencies: np.ndarray, documents: float) -> np.ndarray:
     """The weight of each term; it is never negative."""
     odds = (documents - document_frequencies + 0.5) / (document_frequencies + 0.5)
-    return np.log1p(odds).astype(np.float32)
-
-
-class ShardIndex:
-    """Postings with their BM25 weights, under the `idf` and `mean_length` of the whole corpus."""
-
-    def __init__(self, texts: pa.Array, idf: np.ndarray, mean_length: float) -> None:
-        self._size = len(texts)
-        rows, terms, counts = term_counts(texts)
-        lengths = np.bincount(rows, counts, self._size)
-        frequencies = np.bincount(terms, minlength=len(idf))
-
-        # A term of a single document leads to no other one.
-        shared = frequencies[terms] > 1
-        rows, terms, counts = rows[shared], terms[shared], counts[shared]
-        damping = _K1 * (1 - _B + _B * lengths[rows] / mean_length)
-        weights = idf[terms] * counts * (_K1 + 1) / (counts + damping)
-        self._terms, self._term_bounds = terms, rows.searchsorted(np.arange(self._size + 1))
-
-        common = np.flatnonzero(frequencies > max(1, _DENSE_SHARE * self._size))
-        self._dense_row = np.full(len(idf), -1, np.int32)
-        self._dense_row[common] = np.arange(len(common))
-        dense = self._dense_row[terms] >= 0
-        self._dense = np.zeros((len(common), self._size), np.float32)
-        self._dense[self._dense_row[terms[dense]], rows[dense]] = weights[dense]
-
-        sparse = np.flatnonzero(~dense)
-        # Sorting the terms with their places attached is several times faster than `argsort`.
-        sparse = np.sort(terms[sparse] << 32 | sparse) & (2**32 - 1)
-        self._posting_bounds = bounds_of(np.bincount(terms[sparse], minlength=len(idf)))
-        self._posting_rows, self._posting_weights = rows[sparse], weights[sparse]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of each other document for the query of all distinct terms of `seed`."""
-        terms = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
-        starts = self._posting_bounds[terms]
-        postings = expand_ranges(starts, self._posting_bounds[terms + 1] - starts)
-        rows, weights = self._posting_rows[postings], self._posting_weights[postings]
-        dense = self._dense_row[terms]
-        return np.bincount(rows, weights, self._size) + self._dense[dense[dense >= 0]].sum(axis=0)
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
-        """All `unused` documents, the most similar to `seed` first; ties go to the lower row."""
-        scores = np.where(unused, self.scores(seed), -1.0)
-        while scores[best := int(scores.argmax())] >= 0:
-            scores[best] = -1.0
-            yield best
+    return np.log1p(odds)
+
+
+class Queries(NamedTuple):
+    """Sorted distinct `terms`, their `idf` in the corpus, and each query's `places` among them."""
+
+    terms: np.ndarray
+    idf: np.ndarray
+    places: list[np.ndarray]
+
+
+class ShardIndex(NamedTuple):
+    """The postings of `size` documents. A term is the 64-bit hash of a word.
+
+    `terms[i]` has the `rows` and `weights` at `bounds[i:i + 2]`. Queries bring the idf.
+    """
+
+    size: int
+    terms: np.ndarray
+    bounds: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array, mean_length: float) -> "ShardIndex":
+        """Index texts of a corpus whose documents have `mean_length` words on average."""
+        words = split_words(texts, ALPHANUMERIC)
+        terms, slots = np.unique(words.hashes(), return_inverse=True)
+        pairs, counts = np.unique(slots << 32 | words.rows(), return_counts=True)
+        rows = (pairs & (2**32 - 1)).astype(np.min_scalar_type(len(texts)))
+        damping = _K1 * (1 - _B + _B * np.diff(words.bounds)[rows] / mean_length)
+        weights = counts * (_K1 + 1) / (counts + damping)
+        bounds = bounds_of(np.bincount(pairs >> 32)).astype(np.int32)
+        return cls(len(texts), terms, bounds, rows, weights.astype(np.float32))
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "ShardIndex":
+        """An index that was stored with `to_bytes`."""
+        stored = BytesIO(data)
+        size, *arrays = (np.load(stored) for _ in cls._fields)
+        return cls(int(size), *arrays)
+
+    def to_bytes(self) -> bytes:
+        """The index in the form that `from_bytes` reads."""
+        stored = BytesIO()
+        for values in self:
+            np.save(stored, values)
+        return stored.getvalue()
+
+    def terms_of(self, row: int) -> np.ndarray:
+        """All distinct terms of a document."""
+        postings = np.flatnonzero(self.rows == row).astype(self.bounds.dtype)
+        return self.terms[self.bounds.searchsorted(postings, "right") - 1]
+
+    def shared_terms(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where those of the sorted `terms` that the shard has stand: among them, and here."""
+        places = terms.searchsorted(self.terms)
+        slots = np.flatnonzero(places < len(terms))
+        slots = slots[terms[places[slots]] == self.terms[slots]]
+        return places[slots], slots
+
+    def scores(self, queries: Queries, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """For one batch of queries after the other, their scores for all `wanted` documents."""
+        size, kept = int(wanted.sum()), wanted.take(self.rows)
+        columns = (np.cumsum(wanted) - 1).take(self.rows[kept])
+        bounds = bounds_of(kept)[self.bounds]
+        frequencies = np.diff(bounds)
+        places, slots = self.shared_terms(queries.terms)
+        slot_of, idf = np.full(len(queries.terms), -1, np.int32), np.zeros(len(self.terms))
+        slot_of[places], idf[slots] = slots, queries.idf[places]
+        weights = self.weights[kept] * np.repeat(idf, frequencies)
+
+        common = (frequencies > max(1, _DENSE_SHARE * size)) & (idf > 0)
+        dense_row, dense = np.cumsum(common) - 1, np.zeros((common.sum(), size))
+        postings = expand_ranges(bounds[:-1][common], frequencies[common])
+        dense[owners(bounds_of(frequencies[common])), columns[postings]] = weights[postings]
+
+        for first in range(0, len(queries.places), _QUERY_BATCH):
+            batch = queries.places[first : first + _QUERY_BATCH]
+            slots = slot_of.take(np.concatenate(batch))
+            known = np.flatnonzero(slots >= 0)
+            askers, slots = owners(bounds_of(list(map(len, batch))))[known], slots[known]
+            is_common = common[slots]
+            asked = np.zeros((len(batch), len(dense)))
+            asked[askers[is_common], dense_row[slots[is_common]]] = 1
+            scores = asked @ dense
+
+            askers, slots = askers[~is_common], slots[~is_common]
+            postings = expand_ranges(bounds[slots], frequencies[slots])
+            cells = np.repeat(askers * size, frequencies[slots]) + columns[postings]
+            np.add.at(scores.reshape(-1), cells, weights[postings])
+            yield scores

@@ -1,16 +1,17 @@
 """Pack documents into training sequences so that lexically related ones share a context window.
 
-One pass gathers BM25's statistics from the whole corpus. One shuffle then deals the documents
-into shards of a few megabytes, and each shard is indexed and packed by one task. Which documents
-are still unused is thus known locally, and a lost task can simply be run again.
-
-A random shard of a large corpus would hold few related documents. So each document travels by its
-anchor, the word with the lowest hash: two documents have the same anchor with a probability equal
-to the Jaccard similarity of their words (Broder 1997).
+One pass measures the lengths of the whole corpus. One shuffle then deals the documents
+into shards of a few megabytes, whose ids and indexes go to shared storage. Many sequences are
+filled side by side: their seeds are sent as a block to all shards, and each takes the best unused
+documents of the whole corpus. The search is exact, so its cost is seeds times documents.
+
+Shards only lay out the index, which is faster where documents share their words. So each document
+travels by its anchor, the word with the lowest hash: two documents have the same anchor with a
+probability equal to the Jaccard similarity of their words (Broder 1997).
 """
 
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
@@ -21,29 +22,37 @@ from pyspark.sql import functions as F
 
 from airseries.llm import bm25
 from airseries.llm.frames import id_and_text
+from airseries.llm.retrieval import CorpusSearch
 from airseries.llm.tokenizer import SharedTokenizer, packed_ids
 from airseries.llm.vectors import sum_vectors
 from airseries.llm.words import (
     ALPHANUMERIC,
     CHUNK_BYTES,
     ROW_BYTES,
-    bag_of_hashes,
     bounds_of,
     chunks,
+    expand_ranges,
+    owners,
     split_words,
     use_small_batches,
 )
 from airseries.operators.vectorized import Batches
+from airseries.sources.scratch import scratch_folder
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
 )
+_PARTS = "part long, doc_ids array<long>, lengths array<long>, ids binary, index binary"
 # A route is a hashed topic and a hashed anchor, so the table of their sizes has a fixed length.
 _TOPICS, _ANCHORS = 256, 2_048
 _MAX_SHARDS_PER_TASK = 64
-# A sequence's id is its shard followed by this many bits of count.
+# A lane is a chain of sequences. A sequence's id is its lane followed by this many bits of count.
 _SEQUENCE_BITS = 32
+# There is a lane for this much text. More lanes need fewer searches, but compete for neighbours.
+_LANE_BYTES, _MAX_LANES = 256 << 10, 4_096
+# The neighbours that one search returns for all its seeds. A seed that runs out asks again.
+_HITS_PER_SEARCH = 2**18
 
 
 def pack_by_retrieval(
@@ -56,11 +65,12 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut the documents' ids into pieces that fill sequences of `window` ids.
 
-    A seed document opens a sequence. The index ranks all unused documents of the shard against
-    all its terms, and they follow in that order. The one that overflows is cut, and its rest seeds
-    the next sequence, so only the last sequence of a shard needs padding. Documents with the same
-    `topic` (a language or a cluster, say) and anchor are dealt into the same shards, of which a
-    large group gets many. Larger shards find closer neighbours, at a higher cost per document.
+    A seed document opens a sequence. All unused documents of the corpus are ranked against all its
+    terms, and they follow in that order. The one that overflows is cut, and its rest seeds the next
+    sequence. Once there are enough sequences for all ids, a rest counts as unused instead, so all
+    padding together is less than one window. Documents with the same `topic` (a language or a
+    cluster, say) are indexed together, `shard_bytes` at a time; neither limits what a seed finds.
+    The calling process keeps a few integers for each document, but no text and no ids.
 
     Returns one row per piece: `doc_id`; its `start` and `length` among the document's `doc_tokens`
     ids, which end with `end_id`; its `sequence_id` and `offset` there; and its `ids` as
@@ -76,34 +86,37 @@ def pack_by_retrieval(
     use_small_batches(spark)
     slot = F.pmod(F.xxhash64(F.lit(0) if topic is None else topic), F.lit(_TOPICS))
     texts = id_and_text(docs, topic=slot)
-    route_bytes, idf, mean_length = _corpus_statistics(texts)
-    shared_idf = spark.sparkContext.broadcast(idf)
+    route_bytes, mean_length = _corpus_statistics(texts)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
 
-    def pack_shard(batches: Batches) -> Batches:
-        packed = 0
+    def index_shard(batches: Batches) -> Batches:
         # Only a very long text or a much repeated row makes a shard big enough for a second part.
-        for part in chunks(batches, 2 * shard_bytes):
-            first_id = part["shard"][0].as_py() << _SEQUENCE_BITS
+        for count, part in enumerate(chunks(batches, 2 * shard_bytes)):
             ids, bounds = tokenizer.encoder().encode(part["text"], end_id)
-            index = bm25.ShardIndex(part["text"], shared_idf.value, mean_length)
-            pieces = sorted(_fill_windows(np.diff(bounds).tolist(), index, window, packed))
-            rows, starts, lengths, sequences, offsets = np.array(pieces).T
             yield pa.record_batch(
                 {
-                    "doc_id": part["doc_id"].take(rows),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": np.diff(bounds)[rows],
-                    "sequence_id": first_id + sequences,
-                    "offset": offsets,
-                    "ids": packed_ids(ids, bounds_of(lengths)).cast(pa.binary()),
+                    "part": [part["shard"][0].as_py() << 32 | count],
+                    "doc_ids": pa.ListArray.from_arrays([0, len(part)], part["doc_id"]),
+                    "lengths": [np.diff(bounds)],
+                    "ids": [ids.tobytes()],
+                    "index": [_stored_index(part["text"], mean_length)],
                 }
             )
-            packed += len(ids)
 
     ordered = _deal(texts, route_bytes, shard_bytes).sortWithinPartitions("shard", "doc_id", "text")
-    return ordered.groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    folder = scratch_folder(spark, "packing")
+    # A row holds megabytes, so readers must not get many in one batch.
+    writer = ordered.groupBy("shard").applyInArrow(index_shard, _PARTS).write
+    writer.option("maxRecordsPerFile", 1).parquet(folder, compression="zstd")
+    parts = spark.read.schema(_PARTS).parquet(folder)
+
+    listed = parts.select("part", "doc_ids", "lengths").toArrow().sort_by("part")
+    if not len(listed):
+        return spark.createDataFrame([], _PIECES)
+    numbers, lengths = _number_documents(listed)
+    lanes = min(ceil(route_bytes.sum() / min(shard_bytes, _LANE_BYTES)), _MAX_LANES)
+    pieces = _fill_windows(lengths, CorpusSearch(parts, numbers).neighbours, window, lanes)
+    return _cut_pieces(parts, numbers, pieces)
 
 
 def _routes(topics: pa.Array, word_hashes: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
@@ -113,26 +126,24 @@ def _routes(topics: pa.Array, word_hashes: np.ndarray, word_bounds: np.ndarray)
     return topics.to_numpy() * _ANCHORS + anchors
 
 
-def _corpus_statistics(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """The bytes of each route, the weight of each term and the mean number of words."""
-    sections = bounds_of([2, _TOPICS * _ANCHORS, 2**bm25.TERM_BITS])
+def _corpus_statistics(texts: DataFrame) -> tuple[np.ndarray, float]:
+    """The bytes of each route and the mean number of words."""
+    sections = bounds_of([2, _TOPICS * _ANCHORS])
 
     def summarize(batches: Batches) -> np.ndarray:
         sums = np.zeros(sections[-1])
-        totals, route_bytes, frequencies = np.split(sums, sections[1:-1])
+        totals, route_bytes = np.split(sums, sections[1:-1])
         for chunk in chunks(batches):
             words = split_words(chunk["text"], ALPHANUMERIC)
             hashes = words.hashes()
-            _, terms, _ = bag_of_hashes(words.rows(), hashes, bm25.TERM_BITS)
             sizes = pc.binary_length(chunk["text"]).fill_null(0).to_numpy() + ROW_BYTES
             totals += len(chunk), len(hashes)
             np.add.at(route_bytes, _routes(chunk["topic"], hashes, words.bounds), sizes)
-            frequencies += np.bincount(terms, minlength=len(frequencies))
         return sums
 
     sums = sum_vectors(texts.drop("doc_id"), summarize, sections[-1])
-    (documents, words), route_bytes, frequencies = np.split(sums, sections[1:-1])
-    return route_bytes, bm25.inverse_frequencies(frequencies, documents), words / max(documents, 1)
+    (documents, words), route_bytes = np.split(sums, sections[1:-1])
+    return route_bytes, words / max(documents, 1)
 
 
 def _deal(texts: DataFrame, route_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
@@ -157,20 +168,84 @@ def _deal(texts: DataFrame, route_bytes: np.ndarray, shard_bytes: int) -> DataFr
     return texts.select("doc_id", "text", shard).repartitionById(tasks, F.col("shard"))
 
 
-def _fill_windows(
-    lengths: list[int], index: bm25.ShardIndex, window: int, packed: int
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """Row, start, length, sequence and offset of each piece, after `packed` earlier ids."""
-    unused = np.ones(len(lengths), bool)
-    (sequence, filled), rest = divmod(packed, window), None
-    while rest or unused.any():
-        seed, start = rest or (int(unused.argmax()), 0)
-        for row in chain([seed], index.neighbours(seed, unused)):
-            unused[row] = False
-            length = min(lengths[row] - start, window - filled)
-            yield row, start, length, sequence, filled
-            rest = (row, start + length) if start + length < lengths[row] else None
-            filled, start = filled + length, 0
-            if filled == window:
-                break
-        sequence, filled = sequence + 1, 0
+def _stored_index(texts: pa.Array, mean_length: float) -> bytes:
+    return bm25.ShardIndex.of_texts(texts, mean_length).to_bytes()
+
+
+def _number_documents(parts: pa.Table) -> tuple[dict[int, np.ndarray], np.ndarray]:
+    """Number the documents by `doc_id`: the numbers in each part, and the length of each number."""
+    order = pc.sort_indices(pc.list_flatten(parts["doc_ids"])).to_numpy()
+    ends = np.cumsum(pc.list_value_length(parts["doc_ids"]).to_numpy())
+    numbers = dict(zip(parts["part"].to_pylist(), np.split(np.argsort(order), ends[:-1])))
+    return numbers, pc.list_flatten(parts["lengths"]).to_numpy()[order]
+
+
+def _fill_windows(lengths: np.ndarray, neighbours: Callable, window: int, lanes: int) -> np.ndarray:
+    """Document number, start, length, sequence id and offset of each piece, in order of placing."""
+    left, unused = lengths.copy(), np.ones(len(lengths), bool)
+    unopened = ceil(lengths.sum() / window)
+    # `seeds` has the seed of each lane whose latest sequence is not full yet.
+    packed, seeds, pieces = [0] * lanes, {}, array("q")
+
+    def place(lane: int, document: int) -> None:
+        nonlocal unopened
+        while left[document] and (lane in seeds or unopened):
+            if lane not in seeds:
+                seeds[lane], unopened = document, unopened - 1
+            sequence, filled = divmod(packed[lane], window)
+            start, length = lengths[document] - left[document], min(left[document], window - filled)
+            pieces.extend((document, start, length, lane << _SEQUENCE_BITS | sequence, filled))
+            left[document] -= length
+            packed[lane] += length
+            if filled + length == window:
+                del seeds[lane]
+        unused[document] = left[document] > 0
+
+    while True:
+        for lane in range(lanes):
+            while lane not in seeds and unopened:
+                place(lane, int(unused.argmax()))
+        free = np.flatnonzero(unused)
+        if not len(free):
+            return np.frombuffer(pieces, np.int64).reshape(-1, 5)
+        asked = list(seeds.values())
+        # With few documents left, one search ranks them all for every seed that may yet come.
+        if (len(asked) + len(free)) * len(free) <= _HITS_PER_SEARCH:
+            asked += free.tolist()
+        rankings = dict(zip(asked, neighbours(asked, unused, ceil(_HITS_PER_SEARCH / len(asked)))))
+        for lane in list(seeds):
+            while (ranking := rankings.get(seed := seeds.get(lane))) is not None:
+                for document in ranking[unused[ranking]]:
+                    place(lane, int(document))
+                    if seeds.get(lane) != seed:
+                        break
+                del rankings[seed]
+
+
+def _cut_pieces(parts: DataFrame, numbers: dict[int, np.ndarray], pieces: np.ndarray) -> DataFrame:
+    """Cut the stored ids where they lie, so that they need no shuffle."""
+    pieces = pieces[np.argsort(pieces[:, 0], kind="stable")]
+    bounds = bounds_of(np.bincount(pieces[:, 0]))
+    shared = parts.sparkSession.sparkContext.broadcast((numbers, bounds, pieces[:, 1:]))
+
+    def cut(batches: Batches) -> Batches:
+        numbers, bounds, pieces = shared.value
+        for batch in batches:
+            for part, doc_ids, doc_tokens, packed in zip(*batch.columns):
+                members, ids = numbers[part.as_py()], np.frombuffer(packed.as_py(), "<u4")
+                counts = bounds[members + 1] - bounds[members]
+                rows, own = owners(bounds_of(counts)), expand_ranges(bounds[members], counts)
+                starts, lengths, sequences, offsets = pieces[own].T
+                yield pa.record_batch(
+                    {
+                        "doc_id": doc_ids.values.take(rows),
+                        "start": starts,
+                        "length": lengths,
+                        "doc_tokens": doc_tokens.values.take(rows),
+                        "sequence_id": sequences,
+                        "offset": offsets,
+                        "ids": packed_ids(ids, bounds_of(lengths)).cast(pa.binary()),
+                    }
+                )
+
+    return parts.select("part", "doc_ids", "lengths", "ids").mapInArrow(cut, _PIECES)

@@ -113,7 +113,7 @@ def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, seeking neighbours within each `lang`, and give each piece a checksum."""
+    """Pack the documents, seeking neighbours among them all, and give each piece a checksum."""
     vocabulary = _vocabulary(tokenizer_dir, "word_bpe_49k.json")
     pieces = pack_by_retrieval(docs, vocabulary, END_ID, window=4_096, topic=F.col("lang"))
     checksum = F.crc32("ids").alias("ids_crc32")

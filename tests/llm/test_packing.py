@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from airseries.llm import bm25, packing
 from airseries.llm.packing import pack_by_retrieval
+from airseries.llm.retrieval import CorpusSearch
 from tests.llm import corpus
 from tests.llm.corpus import prose
 
@@ -30,7 +32,7 @@ def on_topic(doc_id, topics):
     return " ".join(random.Random(doc_id).choices(words, k=30) + ["the", "of"])
 
 
-def test_scores_equal_the_bm25_formula():
+def test_scores_equal_the_bm25_formula(spark):
     texts = [on_topic(i, 25) for i in range(60)] + ["", None]
     bags = [Counter(corpus.ascii_words(text, rb"[^ .]+")) for text in texts]
     mean_length = sum(bag.total() for bag in bags) / len(bags)
@@ -40,14 +42,16 @@ def test_scores_equal_the_bm25_formula():
         idf = math.log(1 + (len(bags) - frequency[term] + 0.5) / (frequency[term] + 0.5))
         return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
-    counted = np.bincount(bm25.term_counts(pa.array(texts))[1], minlength=2**bm25.TERM_BITS)
-    idf = bm25.inverse_frequencies(counted, len(texts))
-    index = bm25.ShardIndex(pa.array(texts), idf, mean_length)
+    index = bm25.ShardIndex.of_texts(pa.array(texts), mean_length)
+    idf = bm25.inverse_frequencies(np.diff(index.bounds), len(texts))
+    queries = bm25.Queries(index.terms, idf, [index.terms.searchsorted(index.terms_of(0))])
+    ((scores,),) = index.scores(queries, np.ones(len(texts), bool))
     expected = [sum(weight(term, bag) for term in bags[0]) for bag in bags[1:]]
-    np.testing.assert_allclose(index.scores(0)[1:], expected, rtol=1e-5)
+    np.testing.assert_allclose(scores[1:], expected, rtol=1e-5)
 
     unused = np.arange(len(texts)) > 25
-    ranked = list(index.neighbours(0, unused))
+    parts = spark.createDataFrame([(0, index.to_bytes())], "part long, index binary")
+    (ranked,) = CorpusSearch(parts, {0: np.arange(62)}).neighbours([0], unused, 62).tolist()
     assert ranked[0] == 50 and ranked[-2:] == [60, 61]
     assert sorted(ranked) == list(range(26, 62))
 
@@ -94,11 +98,11 @@ def test_repeated_rows_and_null_ids_are_all_packed(spark):
 
 
 def test_a_row_repeated_beyond_a_shards_size_is_packed_in_parts(spark, monkeypatch):
-    def fill_from_ten_rows(lengths, *rest, fill=packing._fill_windows):
-        assert len(lengths) == 10
-        return fill(lengths, *rest)
+    def index_ten_rows(texts, *rest, index=packing._stored_index):
+        assert len(texts) == 10
+        return index(texts, *rest)
 
-    monkeypatch.setattr(packing, "_fill_windows", fill_from_ten_rows)
+    monkeypatch.setattr(packing, "_stored_index", index_ten_rows)
     pieces = pack(corpus.frame(spark, [(1, "same")] * 100), shard_bytes=340)
     (members,) = by_sequence(pieces).values()
     assert [piece["offset"] for piece in members] == [i * members[0]["length"] for i in range(100)]
@@ -110,22 +114,64 @@ def test_tables_without_rows_or_without_words(spark):
     assert sorted((p["doc_id"], p["offset"], p["length"]) for p in pieces) == [(1, 0, 1), (2, 1, 1)]
 
 
-def shard_of_each(spark, rows, shard_bytes):
+def shard_and_lane_of_each(spark, rows, shard_bytes):
     path = corpus.vocabulary("word_bpe_49k.json")
     pieces = pack_by_retrieval(corpus.frame(spark, rows), path, 2, shard_bytes=shard_bytes)
     # One of the two exchanges is that of the test's own frame.
     assert corpus.plan(pieces).count("Exchange") <= 2
-    return {piece.doc_id: piece.sequence_id >> 32 for piece in pieces.collect()}
+    parts = spark.read.parquet(*pieces.inputFiles()).select("part", "doc_ids").collect()
+    shards = {doc_id: part >> 32 for part, doc_ids in parts for doc_id in doc_ids}
+    return shards, {piece.doc_id: piece.sequence_id >> 32 for piece in pieces.collect()}
 
 
 def test_related_documents_meet_although_there_are_many_shards(spark):
     rows = [(i, f"{prose(i % 100, 60)} {prose(1_000 + i, 10)}") for i in range(200)]
-    shards = shard_of_each(spark, rows, shard_bytes=8_000)
+    shards, lanes = shard_and_lane_of_each(spark, rows, shard_bytes=8_000)
     assert len(set(shards.values())) > 12
     # Three quarters of a pair's words are shared. By chance, about seven pairs would meet.
     assert sum(shards[i] == shards[i + 100] for i in range(100)) > 55
+    assert sum(lanes[i] == lanes[i + 100] for i in range(100)) > 55
 
 
 def test_a_large_group_of_copies_is_spread_over_shards(spark):
-    shards = list(shard_of_each(spark, [(i, prose(0, 20)) for i in range(600)], 12_000).values())
-    assert max(map(shards.count, set(shards))) < 90
+    for places in shard_and_lane_of_each(spark, [(i, prose(0, 20)) for i in range(600)], 12_000):
+        assert max(Counter(places.values()).values()) < 90
+
+
+def test_a_seed_finds_its_best_neighbour_in_another_shard(spark):
+    rows = [(i, " ".join(f"w{i}x{word}" for word in range(30))) for i in range(100)]
+    rows[0], rows[99] = (0, f"{rows[0][1]} heron"), (99, f"{rows[99][1]} heron")
+    pieces = pack(corpus.frame(spark, rows), shard_bytes=1_000, topic=F.col("doc_id"))
+    sequences = [[p["doc_id"] for p in members] for members in by_sequence(pieces).values()]
+    assert [0, 99] in [members[:2] for members in sequences]
+
+
+@pytest.mark.parametrize("hits", [40, 2**21])
+def test_each_follower_is_the_best_unused_document_of_the_corpus(spark, monkeypatch, hits):
+    texts = [f"{on_topic(i % 50, 7)} {prose(i % 50, i % 5)}" for i in range(60)]
+    bags = [Counter(corpus.ascii_words(text, rb"[^ .]+")) for text in texts]
+    mean_length = sum(bag.total() for bag in bags) / len(bags)
+    frequency = Counter(term for bag in bags for term in bag)
+
+    def weight(term, bag):
+        idf = math.log(1 + (len(bags) - frequency[term] + 0.5) / (frequency[term] + 0.5))
+        return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
+
+    placed = []
+
+    def record(*arguments, fill=packing._fill_windows):
+        placed.extend(pieces := fill(*arguments))
+        return pieces
+
+    monkeypatch.setattr(packing, "_fill_windows", record)
+    monkeypatch.setattr(packing, "_HITS_PER_SEARCH", hits)
+    pieces = pack(corpus.frame(spark, list(enumerate(texts))), window=500, shard_bytes=2_000)
+    left = Counter({piece["doc_id"]: piece["doc_tokens"] for piece in pieces})
+    sequences = by_sequence(pieces)
+    assert len(sequences) == math.ceil(left.total() / 500)
+    for doc_id, _, length, sequence_id, offset in placed:
+        seed = bags[sequences[sequence_id][0]["doc_id"]]
+        scores = {i: math.fsum(weight(term, bags[i]) for term in seed) for i in sorted(+left)}
+        assert offset == 0 or doc_id == max(scores, key=scores.get)
+        left[doc_id] -= length
+    assert set(left.values()) == {0}
