@@ -1,6 +1,7 @@
-"""The built-in catalogue: short public licences, standard headers and one-line notices."""
+"""The built-in catalogue: entire public licences, standard headers and one-line notices."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _MIT = """
@@ -119,9 +120,22 @@ _NOTICE_OPENINGS = (
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """Each long licence, with and without the advice on applying it that follows its terms."""
+    for identifier in _NAMES:
+        file = files(__package__) / "full_licenses" / f"{identifier}.txt"
+        if file.is_file():
+            text = file.read_text(encoding="utf-8")
+            yield identifier, text
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            if end:
+                yield identifier, terms + end
+
+
 def known_texts() -> Iterator[tuple[str, str]]:
     """Identifier and wording of each text, with and without a title, and of each notice."""
     yield RESERVED, "All rights reserved."
+    yield from _full_texts()
     for identifier, text in TEXTS.items():
         yield identifier, text
         for article, name in product(("", "The"), _NAMES[identifier]):

@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 
 from airseries.llm import queries
 from airseries.llm.license_texts import RESERVED, TEXTS, known_texts
@@ -75,3 +76,12 @@ def test_odd_rows_and_an_empty_table(spark):
 
 def test_the_catalogue_is_hash_joined(spark, small):
     assert "BroadcastHashJoin" in corpus.plan(queries.license_digest_scan(spark, small))
+
+
+def test_long_licences_match_as_whole_texts(spark):
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    folder = files("airseries.llm") / "full_licenses"
+    texts = [(folder / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    texts.append(texts[0].partition("APPENDIX: How to apply")[0])
+    commented = [textwrap.indent(text.upper(), "# ") for text in texts]
+    assert matches(spark, commented) == [([name], "text") for name in [*names, "Apache-2.0"]]
