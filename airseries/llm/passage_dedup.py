@@ -3,8 +3,8 @@
 The units are lines, which in extracted prose are paragraphs. A passage quoted inside a line
 changes that line's digest, so lines alone cannot find it. Stretches of words at positions chosen
 by their content (winnowing, Schleimer et al. 2003) are therefore units too, treated in the same
-way. A unit is normalised to its lower-cased letters and digits, word by word, and has a 64-bit
-digest.
+way, and so is each whole text, however short. A unit is normalised to its lower-cased letters and
+digits, word by word, and has a 64-bit digest.
 
 Only digests and offsets are shuffled to find the repeats. Each chunk of a few megabytes settles its
 own repeats first and enters a digest once, so even the commonest passage makes a small group.
@@ -27,6 +27,7 @@ from airseries.llm.words import (
     Words,
     chunks,
     range_hashes,
+    scramble,
     split_words,
     to_bytes,
     use_small_batches,
@@ -45,7 +46,8 @@ def remove_repeats(
     """Keep the earliest occurrence of each unit and cut all others out of `text`.
 
     Occurrences are ordered by `rank` (lower first; a crawl date, say), then `doc_id`, then offset,
-    with nulls last. Lines of fewer than `min_line_words` words recur by chance and are no units.
+    with nulls last. Lines of fewer than `min_line_words` words are no units and stay, however often
+    they recur. A whole text with at least one word is always a unit, so its later copies go.
     Any repeat of `passage_words` words or more is found wherever it lies, and is cut but for less
     than a quarter of that number at either end. One of up to three quarters of that number is cut
     only if it is a line. `None` leaves only the lines as units.
@@ -110,7 +112,7 @@ def _units(
     words = split_words(texts, ALPHANUMERIC)
     folded, bounds = to_bytes(pc.utf8_lower(words.strings()))
     hashes = range_hashes(np.frombuffer(folded, np.uint8), bounds[:-1], bounds[1:])
-    found = [_lines(words, hashes, min_line_words)]
+    found = [_whole_texts(words, hashes), _lines(words, hashes, min_line_words)]
     if passage_words is not None and len(hashes) >= passage_words:
         found.append(_stretches(words, hashes, passage_words))
     starts, ends, digests = (np.concatenate(column) for column in zip(*found))
@@ -120,6 +122,14 @@ def _units(
     return rows, *edges.astype(np.int32), digests[order].view(np.int64)
 
 
+def _whole_texts(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First byte, last byte and digest of each text that has a word."""
+    rows = np.flatnonzero(np.diff(words.bounds))
+    # Scrambled again, so that a text does not pass for the repeat of a line or a stretch.
+    digests = scramble(range_hashes(hashes, words.bounds[rows], words.bounds[rows + 1]))
+    return words.text_bounds[rows], words.text_bounds[rows + 1], digests
+
+
 def _lines(words: Words, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
     """First byte, last byte and digest of each line that is long enough, with its line feed."""
     edges = np.union1d(np.flatnonzero(words.data == ord("\n")) + 1, words.text_bounds)

@@ -79,3 +79,10 @@ def test_odd_rows_without_repeats_are_left_alone(spark):
 def test_tables_without_rows_or_without_words(spark):
     assert deduplicated(spark, []) == []
     assert deduplicated(spark, [(1, None)])[0]["removed_spans"] == []
+
+
+def test_later_copies_of_a_short_text_go(spark):
+    text = f"{prose(0, 4)}\n{prose(1, 3)}"
+    rows = [(3, text), (1, text), (1, text), (2, f" {text.upper()}!"), (4, f"{text} more")]
+    found = [(row["doc_id"], row["text"]) for row in deduplicated(spark, rows)]
+    assert sorted(found) == [(1, text), (1, text), (2, ""), (3, ""), (4, f"{text} more")]
