@@ -159,3 +159,16 @@ def test_a_run_that_stops_after_every_stage_equals_an_unbroken_one(
         points = np.exp(brute_force.extend(u, used.ar1, used.ar2, 12)) - 0.005
         np.testing.assert_allclose(steps.point, points, atol=1e-9)
         assert used.retrained == (used.ar1 != saved.get(station))
+
+
+def test_small_archive_files_are_loaded_in_few_tasks(spark, warehouse, tmp_path, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    rows = [archive_row(station, "2025-03-01 00:00", "5") for station in range(100 * cores)]
+    root = odd_network.write_archive(rows, tmp_path / "archive")
+
+    def count_tasks(rows, *rest):
+        tasks.append(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(ingest, "append_measurements", count_tasks)
+    ingest.load_archive(root, None, 2025, warehouse.table(layouts.MEASUREMENTS), RUN_CLOCK)
+    assert tasks[0] < 2 * cores

@@ -165,3 +165,11 @@ def test_a_cluster_gets_no_machine_local_scratch_space(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(spark, "a")
+
+
+def test_folder_fields_come_from_the_path_without_discovering_partitions(spark, tmp_path):
+    rows = [archive_row(4, "2025-03-01 00:00", "5")]
+    read = archive.read_archive(spark, odd_network.write_archive(rows, tmp_path / "year=1999"))
+    assert read.select("locationid", "year", "month", "day").collect() == [(4, 2025, "03", "01")]
+    scan = read._jdf.queryExecution().optimizedPlan().collectLeaves().head()
+    assert scan.relation().partitionSchema().isEmpty()
