@@ -173,3 +173,9 @@ def test_folder_fields_come_from_the_path_without_discovering_partitions(spark,
     assert read.select("locationid", "year", "month", "day").collect() == [(4, 2025, "03", "01")]
     scan = read._jdf.queryExecution().optimizedPlan().collectLeaves().head()
     assert scan.relation().partitionSchema().isEmpty()
+
+
+def test_an_archive_is_listed_without_block_locations(spark, root):
+    plan = archive.read_archive(spark, root)._jdf.queryExecution().optimizedPlan()
+    listed = plan.collectLeaves().head().relation().location().allFiles().head()
+    assert listed.getClass().getSimpleName() != "LocatedFileStatus"
