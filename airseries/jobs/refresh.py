@@ -75,7 +75,7 @@ def refresh_recent_hours(readings: Table, recent: Table) -> None:
     An hour that has dropped out can never return, so the old readings are not read again.
     """
     if backlog := _Backlog(recent, readings):
-        added = hourly.served_hours(backlog.added_to(readings))
+        added = tail_rows(hourly.served_hours_in_bulk(backlog.added_to(readings)), STATE_HOURS)
         pooled = hourly.pool_hourly_means(backlog.affected(recent.read()), added)
         backlog.settle(tail_rows(pooled, STATE_HOURS))
 

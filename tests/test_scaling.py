@@ -121,3 +121,20 @@ def test_shared_keys_are_exact_and_a_hot_one_stays_spread(spark, configure, broa
     shared = partitioning.shared_keys(stored, spark.range(-50, 900), ["id"])
     assert sorted(row.id for row in shared.collect()) == [i for i in range(900) if i % 3 or not i]
     assert largest_share(shared) < 0.25
+
+
+def test_a_longer_history_is_averaged_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_TASK_BYTES", 10_000)
+    spark.range(100_000).selectExpr(
+        "id % 500 AS location_id", "timestamp_seconds(id * 9) AS captured_at_utc", "7d AS pm25_value"
+    ).write.parquet(folder := str(tmp_path / "readings"))
+    readings = spark.read.parquet(folder)
+    means = hourly.served_hours_in_bulk(readings)
+    assert largest_share(means) < 0.07
+    assert sorted(means.collect()) == sorted(hourly.served_hours(readings).collect())
+
+
+def test_screening_keeps_every_shared_key_and_few_others(spark):
+    batch = spark.range(-50, 900).select(F.col("id").cast("int"))
+    passed = {row.id for row in partitioning.screened(spark.range(90_000), batch, ["id"]).collect()}
+    assert passed >= set(range(900)) and len(passed) < 950
