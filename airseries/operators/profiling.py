@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airseries.functions.times import hour_index, seconds_between
+from airseries.functions.times import DAY_HOURS, hour_index, seconds_between
 from airseries.operators.columns import stacked
+from airseries.operators.partitioning import task_count
 from airseries.schemas import STATION
 
 PERCENTS = (5.0, 25.0, 50.0, 75.0, 95.0, 97.5)
@@ -77,24 +78,27 @@ def describe_text(table: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def interval_counts(series: DataFrame) -> DataFrame:
     """How often each spacing, in whole seconds, lies between a station's consecutive readings.
 
-    No window sees a station's raw rows. Repeats of an instant are counted first, and instants
-    are ordered within their hour. An hour has room for under 90 different spacings, and only
-    those tallies meet per station, to measure the step from one hour into the next.
+    No window sees a station's raw rows. They are dealt out by station and day, over more tasks
+    the larger the input is. There repeats of an instant are counted first, and instants are
+    ordered. A day has room for under 420 different spacings, and only those tallies meet per
+    station, to measure the step from one day into the next.
     """
-    ts = F.col("ts")
-    in_hour = Window.partitionBy(STATION, "hour").orderBy("ts")
+    ts, tasks = F.col("ts"), task_count(series)
+    in_day = Window.partitionBy(STATION, "day").orderBy("ts")
     tallies = (
-        series.groupBy(STATION, "ts")
+        series.select(STATION, ts, F.floor(hour_index(ts) / DAY_HOURS).alias("day"))
+        .repartition(tasks, STATION, "day")
+        .groupBy(STATION, "day", "ts")
         .count()
-        .withColumn("hour", hour_index(ts))
-        .withColumn("step", seconds_between(F.lag(ts).over(in_hour), ts))
-        .groupBy(STATION, "hour", "step")
+        .withColumn("step", seconds_between(F.lag(ts).over(in_day), ts))
+        .groupBy(STATION, "day", "step")
         .agg(F.count("*").alias("instants"), F.sum("count").alias("rows"), F.max(ts).alias("ts"))
+        .repartition(tasks, STATION)
     )
-    earlier_hours = (
-        Window.partitionBy(STATION).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    earlier_days = (
+        Window.partitionBy(STATION).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     )
-    step = F.coalesce("step", seconds_between(F.max(ts).over(earlier_hours), ts))
+    step = F.coalesce("step", seconds_between(F.max(ts).over(earlier_days), ts))
     spacings = "stack(2, step, instants, 0L, rows - instants) AS (interval_seconds, occurrences)"
     return (
         tallies.withColumn("step", step)

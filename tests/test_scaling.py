@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airseries.cli import named_queries
-from airseries.operators import hourly, partitioning, quantiles
+from airseries.operators import hourly, partitioning, profiling, quantiles
 from airseries.plans import dry_runs, series
 from airseries.sources import snapshot
 
@@ -138,3 +138,15 @@ def test_screening_keeps_every_shared_key_and_few_others(spark):
     batch = spark.range(-50, 900).select(F.col("id").cast("int"))
     passed = {row.id for row in partitioning.screened(spark.range(90_000), batch, ["id"]).collect()}
     assert passed >= set(range(900)) and len(passed) < 950
+
+
+def test_spacings_are_counted_in_tasks_that_follow_the_input_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_TASK_BYTES", 10_000)
+    spark.range(100_000).selectExpr(
+        "id % 2 AS location_id", "timestamp_seconds(id * 450 - 1000000) AS ts"
+    ).write.parquet(folder := str(tmp_path / "series"))
+    counts = profiling.interval_counts(spark.read.parquet(folder))
+    next_to_scan = physical_plan(counts).rpartition("Exchange")[2]
+    assert "Aggregate" not in next_to_scan
+    assert int(re.search(r", (\d+)\)", next_to_scan)[1]) > 30
+    assert sorted(counts.collect()) == [(0, 900, 49_999), (1, 900, 49_999)]
