@@ -58,8 +58,11 @@ class _Backlog:
 def refresh_served_hours(readings: Table, hours: Table) -> None:
     """Fold new readings into the stored hourly means, without reading the old readings again."""
     if backlog := _Backlog(hours, readings):
-        added = freeze(hourly.served_hours(backlog.added_to(readings)))
-        backlog.settle(hourly.pool_hourly_means(hours.read_near(added), added))
+        added = hourly.served_hours_in_bulk(backlog.added_to(readings))
+        if hours.version():
+            added = freeze(added)
+            added = hourly.pool_hourly_means(hours.read_near(added), added)
+        backlog.settle(added)
 
 
 def refresh_audits(readings: Table, hours: Table, audits: Table) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airseries.functions.times import month_number
+from airseries.operators.partitioning import screened
 from airseries.session import default_settings
 from airseries.sources import files
 
@@ -128,7 +129,7 @@ class Table:
         def near(stored: DataFrame) -> DataFrame:
             stored = stored.where(F.col(_MONTH).isin([month for (month,) in months]))
             key = list(self.layout.key)
-            return stored.join(rows, key, "left_semi") if key else stored
+            return screened(stored, rows, key).join(rows, key, "left_semi") if key else stored
 
         return self._read_batches(1, self.version(), near)
 

@@ -172,3 +172,23 @@ def test_small_archive_files_are_loaded_in_few_tasks(spark, warehouse, tmp_path,
     monkeypatch.setattr(ingest, "append_measurements", count_tasks)
     ingest.load_archive(root, None, 2025, warehouse.table(layouts.MEASUREMENTS), RUN_CLOCK)
     assert tasks[0] < 2 * cores
+
+
+def test_stored_hours_are_neither_copied_at_first_nor_all_shuffled_later(
+    spark, warehouse, monkeypatch
+):
+    readings, hours = map(warehouse.table, (layouts.READINGS, layouts.SERVED_HOURS))
+    frozen = []
+
+    def freeze(frame, freeze=refresh.freeze):
+        frozen.append(freeze(frame))
+        return frozen[-1]
+
+    monkeypatch.setattr(refresh, "freeze", freeze)
+    for minute, value in (("00", "4"), ("30", "8")):
+        rows = [archive_row(1, f"2025-03-01 00:{minute}", value)]
+        ingest.backfill_rows(table(spark, "archive_rows", rows), readings)
+        refresh.refresh_served_hours(readings, hours)
+    assert hours.read().select("n", "value").collect() == [(2, 6.0)]
+    (added,) = frozen
+    assert "bit_or" in hours.read_near(added)._jdf.queryExecution().executedPlan().toString()
